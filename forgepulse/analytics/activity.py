@@ -91,42 +91,54 @@ def recent_repo_activity(events: DataFrame, as_of: datetime, days: int = 30) ->
 
 
 def calendar_rollup(events: DataFrame) -> DataFrame:
-    """Events, accounts and repositories per day, week and month, by type and in total, with growth.
+    """Events, accounts and repositories per day, week and month, by type and in total, with growth."""
+    totals = _period_counts(events).groupBy("grain", "period_start", "all_types", "event_type").agg(
+        F.sum(_on_side("actor", "rows")).alias("event_count"),
+        F.sum(_on_side("actor", "ids")).alias("actor_count"),
+        F.sum(_on_side("repo", "ids")).alias("repo_count"),
+    )
+    in_time = Window.partitionBy("grain", "all_types", "event_type").orderBy("period_start")
+    day_before = F.date_sub("period_start", 1)
+    period_before = F.coalesce(*[F.when(F.col("grain") == g, utc.period_start(day_before, g)) for g in utc.GRAINS])
+    previous = F.when(F.lag("period_start").over(in_time) == period_before, F.lag("event_count").over(in_time))
+    return totals.withColumn("previous_count", F.coalesce(previous, F.lit(0))).withColumn(
+        "growth", F.try_divide(F.col("event_count") - F.col("previous_count"), "previous_count")
+    )
+
+
+def _period_counts(events: DataFrame) -> DataFrame:
+    """Additive parts of each period's ``rows`` and distinct ``ids``, for the actor and the repo ``side``.
 
-    Events are first reduced to one row per id, day and type. Those are brought together by id, so
-    that the six roll-ups find an id's distinct periods without a further shuffle.
+    An id counts on the first day on which it appears in a period. That makes distinct counts plain
+    sums, and all six roll-ups follow from one row per id, day and type.
     """
     sides = [F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id")) for side in ("actor", "repo")]
-    scopes = [
-        F.struct(F.lit(False).alias("all_types"), F.col("event_type")),
-        F.struct(F.lit(True).alias("all_types"), F.lit(None).cast("string").alias("event_type")),
-    ]
-    group = ["grain", "period_start", "all_types", "event_type"]
-    totals = (
+    day = F.col("event_date")
+    seen_before = {
+        "seen": F.lag(day).over(Window.partitionBy("side", "id").orderBy(day)),
+        "seen_with_type": F.lag(day).over(Window.partitionBy("side", "id", "event_type").orderBy(day)),
+    }
+
+    def part(grain: str, all_types: bool) -> Column:
+        start, seen = utc.period_start(day, grain), F.col("seen" if all_types else "seen_with_type")
+        return F.struct(
+            F.lit(grain).alias("grain"),
+            start.alias("period_start"),
+            F.lit(all_types).alias("all_types"),
+            F.when(F.lit(not all_types), F.col("event_type")).alias("event_type"),
+            F.count_if(F.col("id").isNotNull() & (seen.isNull() | (seen < start))).alias("ids"),
+        )
+
+    parts = F.array(*[part(grain, all_types) for grain in utc.GRAINS for all_types in (False, True)])
+    return (
         having(events, "created_at")
         .select(event_date(), "event_type", F.inline(F.array(*sides)))
         .groupBy("side", "id", "event_date", "event_type")
         .count()
-        .repartition("side", "id")
-        .select("*", F.inline(utc.calendar_periods(F.col("event_date"))))
-        .select("side", "id", "count", "grain", "period_start", F.inline(F.array(*scopes)))
-        .groupBy("side", "id", *group)
-        .agg(F.sum("count").alias("count"))
-        .groupBy(*group)
-        .agg(
-            F.sum(_on_side("actor", "count")).alias("event_count"),
-            F.count(_on_side("actor", "id")).alias("actor_count"),
-            F.count(_on_side("repo", "id")).alias("repo_count"),
-        )
-    )
-    in_time = Window.partitionBy("grain", "all_types", "event_type").orderBy("period_start")
-    day_before = F.date_sub("period_start", 1)
-    period_before = F.when(F.col("grain") == "day", day_before).otherwise(
-        F.call_function("trunc", day_before, F.col("grain"))
-    )
-    previous = F.when(F.lag("period_start").over(in_time) == period_before, F.lag("event_count").over(in_time))
-    return totals.withColumn("previous_count", F.coalesce(previous, F.lit(0))).withColumn(
-        "growth", F.try_divide(F.col("event_count") - F.col("previous_count"), "previous_count")
+        .withColumns(seen_before)
+        .groupBy("side", "event_date", "event_type")
+        .agg(F.sum("count").alias("rows"), parts.alias("parts"))
+        .select("side", "rows", F.inline("parts"))
     )
 
 

@@ -32,8 +32,12 @@ def _distinct(sketches: str) -> Column:
 
 def calendar_reach(sketches: DataFrame) -> DataFrame:
     """Distinct accounts and repositories per day, week and month, from ``daily_sketches`` alone."""
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), utc.period_start(F.col("event_date"), grain).alias("period_start"))
+        for grain in utc.GRAINS
+    ]
     return (
-        sketches.select("*", F.inline(utc.calendar_periods(F.col("event_date"))))
+        sketches.select("*", F.inline(F.array(*periods)))
         .groupBy("grain", "period_start")
         .agg(
             F.sum("event_count").alias("event_count"),

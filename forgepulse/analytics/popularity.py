@@ -36,6 +36,12 @@ def most_watched(counts: DataFrame, base_url: str, limit: int = 1000) -> DataFra
     )
 
 
+def total_watches(events: DataFrame) -> DataFrame:
+    """Every watch on record per repository name, most watched first, in the form of a count table."""
+    by_name = watches(events, "repo_name").groupBy(F.col("repo_name").alias("name"))
+    return by_name.agg(F.count("*").alias("watch_count")).orderBy(*most_first("watch_count", "name"))
+
+
 def daily_watches(events: DataFrame) -> DataFrame:
     by_day = watches(events, "repo_name", "created_at").groupBy("repo_name", event_date())
     return by_day.agg(F.count("*").alias("watch_count"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.analytics.activity import RANKING_LENGTH, daily_panel_counts, daily_type_counts
@@ -12,6 +12,8 @@ from forgepulse.operators.periods import PERIOD_COLUMNS, join_periods, with_requ
 from forgepulse.operators.ranking import most_first, top_rows
 from forgepulse.sources.scratch import materialize
 
+_RANKING = (*PERIOD_COLUMNS, "request_count", "panel")
+
 
 def request_trends(requests: DataFrame, events: DataFrame) -> DataFrame:
     """The daily trend of each request's type; by default the most frequent type of its period."""
@@ -29,43 +31,28 @@ def request_trends(requests: DataFrame, events: DataFrame) -> DataFrame:
 def request_rankings(requests: DataFrame, events: DataFrame, limit: int = RANKING_LENGTH) -> DataFrame:
     """The exact top accounts and repositories of each distinct requested period.
 
-    Summing every name over every period would multiply the data by the number of periods, so only
-    the names that can reach a ranking are summed.
+    Summing every name over every period would multiply the data by the number of periods, so a
+    period sums only the names that have enough events overall to reach its ranking.
     """
     periods = with_requested_period(requests).groupBy(*PERIOD_COLUMNS).agg(F.count("*").alias("request_count"))
     daily = materialize(daily_panel_counts(events, ("actors", "repos")))
-    leaders = materialize(top_rows(daily, limit, most_first("count", "label"), within=["event_date", "panel"]))
-    period_days = materialize(join_periods(leaders.select("event_date").distinct(), periods))
+    with_overall = daily.withColumn("overall", F.sum("count").over(Window.partitionBy("panel", "label")))
+    offered = lookup(with_overall, _entry_bars(daily, periods, limit), ["event_date", "panel"])
+    rankings = _sum_and_rank(offered.filter(F.col("overall") >= F.col("bar")), limit)
+    return rankings.select(*PERIOD_COLUMNS, "panel", "position", "label", "count", "request_count")
 
-    bars = _daily_bars(leaders, period_days, limit)
-    contenders = lookup(daily, bars, ["event_date", "panel"]).filter(F.col("count") >= F.col("bar"))
-    contending = lookup(daily, contenders.select("panel", "label").distinct(), ["panel", "label"], "left_semi")
-    return _period_rankings(contending, period_days, limit).select(
-        *PERIOD_COLUMNS, "panel", "position", "label", "count", "request_count"
-    )
 
+def _sum_and_rank(days: DataFrame, limit: int) -> DataFrame:
+    totals = days.groupBy(*_RANKING, "label").agg(F.sum("count").alias("count"))
+    return top_rows(totals, limit, most_first("count", "label"), within=_RANKING)
 
-def _period_rankings(daily: DataFrame, period_days: DataFrame, limit: int) -> DataFrame:
-    totals = (
-        daily.join(period_days, "event_date")
-        .groupBy(*PERIOD_COLUMNS, "request_count", "panel", "label")
-        .agg(F.sum("count").alias("count"))
-    )
-    return top_rows(totals, limit, most_first("count", "label"), within=[*PERIOD_COLUMNS, "panel"])
 
+def _entry_bars(daily: DataFrame, periods: DataFrame, limit: int) -> DataFrame:
+    """For each day of each ranking, a ``bar`` that the ranking's last place is sure to reach.
 
-def _daily_bars(leaders: DataFrame, period_days: DataFrame, limit: int) -> DataFrame:
-    """Per day and panel, a ``bar`` such that every ranked name reaches it on at least one day.
-
-    Summing the daily leaders alone gives a lower bound for the last place of a period. A name
-    with that total has at least its even share on some day (Cao and Wang, 2004).
+    It is the last place among the daily leaders, counted only on the days on which they lead.
     """
-    last_place = F.max(F.when(F.col("position") == limit, F.col("count")).otherwise(0)).alias("floor")
-    floors = _period_rankings(leaders, period_days, limit).groupBy(*PERIOD_COLUMNS, "panel").agg(last_place)
-    dates = period_days.groupBy(*PERIOD_COLUMNS).agg(F.collect_list("event_date").alias("dates"))
-    return (
-        floors.join(dates, list(PERIOD_COLUMNS))
-        .select("panel", F.floor(F.col("floor") / F.size("dates")).alias("bar"), F.explode("dates").alias("event_date"))
-        .groupBy("event_date", "panel")
-        .agg(F.min("bar").alias("bar"))
-    )
+    leaders = materialize(top_rows(daily, limit, most_first("count", "label"), within=["event_date", "panel"]))
+    last_place = F.max(F.when(F.col("position") == limit, F.col("count")).otherwise(0))
+    bars = _sum_and_rank(join_periods(leaders, periods), limit).groupBy(*_RANKING).agg(last_place.alias("bar"))
+    return materialize(join_periods(leaders.select("event_date").distinct(), bars))

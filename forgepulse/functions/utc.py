@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 HOUR = 3600
 DAY = 24 * HOUR
+GRAINS = ("day", "week", "month")
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _EPOCH_WALL_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -69,9 +70,6 @@ def to_wall_clock_millis(instant: Column | str) -> Column:
     return F.timestamp_add("MILLISECOND", F.unix_millis(instant), F.expr(_EPOCH_WALL_CLOCK))
 
 
-def calendar_periods(day: Column) -> Column:
-    """The day, week and month that hold a date, as an array of ``(grain, period_start)``."""
-    starts = {"day": day, "week": F.trunc(day, "week"), "month": F.trunc(day, "month")}
-    return F.array(
-        *[F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
-    )
+def period_start(day: Column, grain: str) -> Column:
+    """The first date of the day, week (from Monday) or month that holds a date."""
+    return day if grain == "day" else F.trunc(day, grain)

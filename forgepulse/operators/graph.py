@@ -17,16 +17,17 @@ _STEPS_PER_PLAN = 4
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
     """Give each ``node`` of an undirected graph its ``component``'s least node and ``size``.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour
-    with the lowest hash, and the graph of the resulting groups is contracted in turn. The graph
-    shrinks geometrically, so even a long chain takes only logarithmically many steps.
+    Uses randomised contraction, after Bögeholz, Brand and Todor (2020): every node joins the
+    neighbour with the lowest hash, and the graph of the resulting groups is contracted in turn.
+    The graph shrinks geometrically, so even a long chain takes only logarithmically many steps.
+    Groups keep their hashes, so a large group tends to have a low one and absorbs its fringe at once.
     """
     ends = [F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in ((source, target), (target, source))]
     with Scratch(edges.sparkSession) as scratch:
         links = scratch.table(edges.select(F.inline(F.array(*ends))).distinct())
         contractions: list[DataFrame] = []
         while not contractions or not links.isEmpty():
-            groups = scratch.table(_join_lowest_neighbour(links, seed=len(contractions)))
+            groups = scratch.table(_join_lowest_neighbour(links))
             contractions.append(groups)
             contracted = _relabel(_relabel(links, "node", groups), "other", groups)
             links = scratch.table(contracted.filter(F.col("node") != F.col("other")).distinct())
@@ -38,8 +39,8 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     return lookup(membership, components, "group").drop("group")
 
 
-def _join_lowest_neighbour(links: DataFrame, seed: int) -> DataFrame:
-    own, other = (F.xxhash64(F.lit(seed), name) for name in ("node", "other"))
+def _join_lowest_neighbour(links: DataFrame) -> DataFrame:
+    own, other = F.xxhash64("node"), F.xxhash64("other")
     lower_end = F.when(other < own, F.col("other")).otherwise(F.col("node"))
     return links.groupBy("node").agg(F.min_by(lower_end, F.least(own, other)).alias("group"))
 

@@ -14,7 +14,7 @@ _BUCKET_BITS = 14
 
 
 def stratified_sample(rows: DataFrame, stratum: str, fraction: float, seed: int) -> DataFrame:
-    """Draw ``fraction`` of each stratum of distinct rows, rounded up, every row equally likely.
+    """Draw ``fraction`` of each stratum's distinct rows, rounded up, every row equally likely.
 
     Each row draws a ticket from a seeded hash of its values and the lowest tickets win, so the
     sample does not depend on the layout of the input. No stratum is sorted: a histogram of the
@@ -26,9 +26,10 @@ def stratified_sample(rows: DataFrame, stratum: str, fraction: float, seed: int)
     columns = rows.columns
     # The hash skips nulls, so the flags tell apart rows that hold the same values in other columns.
     ticket = F.xxhash64(F.lit(seed).cast("long"), *columns, *[F.isnull(name) for name in columns])
-    drawn = materialize(rows).withColumn("_ticket", ticket)
-    drawn = drawn.withColumn("_bucket", F.shiftright("_ticket", 64 - _BUCKET_BITS))
-    placed = lookup(drawn, materialize(_last_buckets(drawn, stratum, Fraction(str(fraction)))), stratum)
+    drawn = rows.withColumn("_ticket", ticket).withColumn("_bucket", F.shiftright("_ticket", 64 - _BUCKET_BITS))
+    last_buckets = materialize(_last_buckets(drawn.distinct(), stratum, Fraction(str(fraction))))
+    in_reach = F.col("_bucket") <= F.col("_last_bucket")
+    placed = materialize(lookup(drawn, last_buckets, stratum).filter(in_reach).distinct())
 
     by_ticket = Window.partitionBy(stratum).orderBy("_ticket", *columns)
     certain = placed.filter(F.col("_bucket") < F.col("_last_bucket"))

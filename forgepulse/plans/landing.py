@@ -23,18 +23,20 @@ def land_archive(spark: SparkSession, layout: Layout, hour_keys: Collection[str]
     """
     faults = Observation()
     faulty_hour = F.when(F.col("reason").isNotNull(), hours.file_key())
-    parsed = _parse_evenly(archive.read_lines(spark, layout.archive, hour_keys))
+    parsed = archive.parse_lines(archive.read_lines(spark, layout.archive, hour_keys))
     lake.write_lake(archive.good_events(parsed.observe(faults, F.collect_set(faulty_hour).alias("hours"))), layout.lake)
     faulty = faults.get["hours"]
     if faulty:
         logger.warning("quarantining bad lines of hours %s", ", ".join(sorted(faulty, key=hours.start_of)))
-        _quarantine(_parse_evenly(archive.read_lines(spark, layout.archive, faulty)), layout)
+        quarantine_bad_lines(archive.read_lines(spark, layout.archive, faulty), layout)
     return lake.read_lake(spark, layout.lake, hour_keys)
 
 
 def quarantine_bad_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Validate lines without landing them, and return the quarantine with each bad line's reason."""
-    return _quarantine(archive.parse_lines(lines), layout)
+    rejected, folder = archive.bad_lines(archive.parse_lines(lines)), f"{layout.quarantine}/lines"
+    partitions.replace_hours(rejected, folder)
+    return lines.sparkSession.read.schema(rejected.schema).parquet(folder).select(*rejected.columns)
 
 
 def land_strictly(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -60,7 +62,7 @@ def land_strictly(lines: DataFrame, layout: Layout) -> DataFrame:
     for row in failed:
         logger.error("%s not landed: %d bad lines, first at %d", row.file_name, row.bad_lines, row.first_bad_line)
     faultless = lines.filter(~F.col("file_name").isin([row.file_name for row in failed]))
-    lake.write_lake(archive.good_events(_parse_evenly(faultless)), layout.lake)
+    lake.write_lake(partitions.rebalance(archive.good_events(archive.parse_lines(faultless)), "file_name"), layout.lake)
 
     source = F.concat(hours.file_key(), F.lit(hours.ARCHIVE_SUFFIX))
     held = lake.read_lake(lines.sparkSession, layout.lake).groupBy("file_name").count().withColumn("file_name", source)
@@ -72,14 +74,3 @@ def land_strictly(lines: DataFrame, layout: Layout) -> DataFrame:
         "first_bad_line",
         F.coalesce("count", F.lit(0)).alias("landed_rows"),
     )
-
-
-def _parse_evenly(lines: DataFrame) -> DataFrame:
-    """A gzip file can only be read by one task; spreading its lines lets many tasks parse and write it."""
-    return archive.parse_lines(partitions.rebalance(lines, "file_name"))
-
-
-def _quarantine(parsed: DataFrame, layout: Layout) -> DataFrame:
-    rejected, folder = archive.bad_lines(parsed), f"{layout.quarantine}/lines"
-    partitions.replace_hours(rejected, folder)
-    return parsed.sparkSession.read.schema(rejected.schema).parquet(folder).select(*rejected.columns)

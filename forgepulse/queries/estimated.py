@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.analytics import estimates
 from forgepulse.models import accounts, forecasts, recommendations
-from forgepulse.operators.dedupe import distinct_events
 from forgepulse.operators.sampling import stratified_sample
 from forgepulse.plans.summaries import store_report
 from forgepulse.queries import workspace
@@ -45,7 +44,7 @@ def approx_activity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_event_sample(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """Store a repeatable sample of the distinct events that keeps the mix of types and every rare type."""
-    sample = stratified_sample(distinct_events(snapshot.events(spark, folder)), "event_type", fraction, seed)
+    sample = stratified_sample(snapshot.events(spark, folder), "event_type", fraction, seed)
     return store_report(sample, workspace.empty(spark), "event_sample")
 
 

@@ -17,6 +17,17 @@ _SIGHTINGS = """sightings AS (
     SELECT * FROM events WHERE repo_id IS NOT NULL AND repo_name IS NOT NULL AND created_at IS NOT NULL)"""
 
 
+def watches_per_repo(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time watches per repository name, most watched first."""
+    return popularity.total_watches(snapshot.events(spark, folder))
+
+
+WATCHES_PER_REPO_SQL = """
+SELECT repo_name AS name, count(*) AS watch_count FROM activity_events
+WHERE event_type = 'WatchEvent' AND repo_name IS NOT NULL GROUP BY name ORDER BY watch_count DESC, name
+"""
+
+
 def repo_popularity_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each repository's daily watches with a seven-day and a running total."""
     return popularity.popularity_trend(snapshot.events(spark, folder))

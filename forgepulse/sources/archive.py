@@ -18,15 +18,17 @@ from forgepulse.sources import partitions
 
 READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.gz", "lineSep": "\n"}
 
+_LINES_PER_CHUNK = 50_000
+
 
 def waiting_hours(spark: SparkSession, folder: str) -> set[str]:
     return {key for key, _ in partitions.hour_entries(spark, folder)}
 
 
 def read_lines(spark: SparkSession, folder: str, hour_keys: Collection[str] | None = None) -> DataFrame:
-    """The ``file_name`` and ``line`` of every line of the given hours, or of all hours."""
+    """The ``line_id``, ``file_name`` and ``line`` of every line of the given hours, or of all hours."""
     paths = partitions.input_paths(spark, folder, hour_keys)
-    return named_lines(spark.read.options(**READ_OPTIONS).text(paths))
+    return spread_lines(named_lines(spark.read.options(**READ_OPTIONS).text(paths)))
 
 
 def named_lines(text: DataFrame) -> DataFrame:
@@ -35,6 +37,17 @@ def named_lines(text: DataFrame) -> DataFrame:
     return text.select(file_name.alias("file_name"), F.col("value").alias("line"))
 
 
+def spread_lines(scanned: DataFrame) -> DataFrame:
+    """Give freshly scanned lines a ``line_id`` in file order, and deal them out in chunks.
+
+    A gzip file can only be read by one task; in chunks, many tasks can parse and write it. A task
+    that is run again reads its files in the same order, so it deals the same chunks.
+    """
+    numbered = scanned.select(F.monotonically_increasing_id().alias("line_id"), "*")
+    chunked = numbered.withColumn("chunk", F.floor(F.col("line_id") / _LINES_PER_CHUNK))
+    return partitions.rebalance(chunked, "file_name", "chunk").drop("chunk")
+
+
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Store lines as the gzip hour files that their ``file_name`` names."""
     grouped = partitions.rebalance(lines.select(hours.file_key().alias("hour"), "line"), "hour")
@@ -62,7 +75,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(event["created_at"].isNotNull() & json_text.iso_instant(event["created_at"]).isNull(), "bad_time")
     )
     return (
-        lines.filter(line.rlike(r"(?U)\S"))
+        lines.filter(line.startswith("{") | line.rlike(r"(?U)\S"))
         .withColumn("frame", frame)
         .withColumn("event", json_text.framed_object(F.col("frame"), line))
         .select(*lines.columns, "event", reason.alias("reason"))
