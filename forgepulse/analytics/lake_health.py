@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from forgepulse import schemas
 from forgepulse.functions import hours, utc
 from forgepulse.functions.events import is_watch
-from forgepulse.functions.json_text import object_variant
+from forgepulse.functions.json_text import evaluated_once, object_variant
 from forgepulse.operators.filters import having
 from forgepulse.operators.joins import lookup
 from forgepulse.operators.json_paths import object_shapes, path_counts
@@ -111,7 +111,7 @@ def payload_schemas(landed: DataFrame) -> DataFrame:
 
 def organisation_actions(landed: DataFrame) -> DataFrame:
     """Events, repositories and accounts per organisation, type and the action named in the payload."""
-    found = F.explode(F.array(F.try_variant_get(object_variant(F.col("payload")), "$.action", "variant")))
+    found = evaluated_once(F.try_variant_get(object_variant(F.col("payload")), "$.action", "variant"))
     action = F.when(F.schema_of_variant("found") == "STRING", F.col("found").cast("string"))
     return (
         landed.withColumn("found", found)

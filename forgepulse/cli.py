@@ -83,7 +83,7 @@ def resume_load(spark: SparkSession, layout: Layout, args: argparse.Namespace) -
 
 def dedupe_events(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
     """Rewrite the event table with one row per event."""
-    event_table.rewrite_without_repeats(event_table.stored_events(spark, layout).read(), layout)
+    event_table.rewrite_without_repeats(spark, layout)
 
 
 def reload_day(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:

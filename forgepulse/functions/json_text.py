@@ -17,6 +17,7 @@ _STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
+_OPENS_OBJECT = r"\A\s*\{"
 # ISO-8601 date and time with an optional fraction and a mandatory zone.
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)\z"
 
@@ -36,17 +37,36 @@ def framed_object(frame: Column, text: Column) -> Column:
     return F.when(intact, F.get(frame["items"], 0))
 
 
+def is_object(text: Column) -> Column:
+    """Whether text is exactly one well-formed JSON object."""
+    return text.rlike(_OPENS_OBJECT) & _ends_in_checksum(_variant_frame(text), text)
+
+
 def object_variant(text: Column) -> Column:
     """Text as a variant; null unless it is exactly one well-formed JSON object."""
-    checksum = F.xxhash64(text)
-    frame = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
 
-    def unframe(parsed: Column) -> Column:
-        intact = F.try_variant_get(parsed, "$[1]", "bigint") == checksum
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
+    def unframe(frame: Column) -> Column:
+        return F.when(_ends_in_checksum(frame, text), F.try_variant_get(frame, "$[0]", "variant"))
 
     # Passing the frame through a one-element array has it parsed once for both of its uses.
-    return F.when(text.rlike(r"\A\s*\{"), F.get(F.transform(F.array(frame), unframe), 0))
+    return F.when(text.rlike(_OPENS_OBJECT), F.get(F.transform(F.array(_variant_frame(text)), unframe), 0))
+
+
+def _variant_frame(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _ends_in_checksum(frame: Column, text: Column) -> Column:
+    return F.try_variant_get(frame, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+
+
+def evaluated_once(value: Column) -> Column:
+    """A column that later steps use as it is.
+
+    Spark copies a plain column's expression into every filter on it, and so would parse again each
+    time. It does not do that for the output of a generator.
+    """
+    return F.explode(F.array(value))
 
 
 def json_kind(value: Column) -> Column:

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.actions import side_by_side
 from forgepulse.functions import utc
 from forgepulse.functions.events import FORK, PULL_REQUEST, PUSH, WATCH, event_date, has_bot_login, is_watch
 from forgepulse.models.regression import fit_probability
@@ -100,8 +100,7 @@ def bot_scores(events: DataFrame, folds: int = 5) -> DataFrame:
         others = accounts.filter(F.col("fold") != fold)
         return F.when(F.col("fold") == fold, fit_probability(others, features, F.col("declared_bot"), penalty=0.01))
 
-    with ThreadPoolExecutor(folds) as pool:
-        scores = list(pool.map(inheritable_thread_target(events.sparkSession)(score_of), range(folds)))
+    scores = side_by_side(events.sparkSession, *[partial(score_of, fold) for fold in range(folds)])
     return accounts.select("actor_id", "event_count", "declared_bot", F.coalesce(*scores).alias("bot_score"))
 
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.json_text import json_kind, object_variant
+from forgepulse.functions.json_text import evaluated_once, json_kind, object_variant
 from forgepulse.sources.scratch import materialize
 
 
@@ -18,7 +18,7 @@ def object_shapes(rows: DataFrame, group: str, text: str) -> DataFrame:
     Texts that are not exactly one object are left out. Objects of one shape have the same keys
     and kinds, so only the examples need to be walked.
     """
-    shape = F.explode(F.array(F.schema_of_variant(object_variant(F.col(text)))))
+    shape = evaluated_once(F.schema_of_variant(object_variant(F.col(text))))
     return materialize(
         rows.select(group, text, shape.alias("shape"))
         .filter(F.col("shape").isNotNull())

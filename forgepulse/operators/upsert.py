@@ -26,14 +26,16 @@ def newest_counts(counts: DataFrame) -> DataFrame:
 
 
 def merge_counts(main: DataFrame, staged: DataFrame) -> DataFrame:
-    """Merge staged counts into the main table; both have one row per name.
+    """Merge staged counts into the main table; a name that is staged twice fails the merge.
 
     A staged count replaces the stored one, it is not added to it, unless the stored count comes
     from a later hour. So hours may be merged in any order and any number of times. Each row also
     tells its ``old_count`` and whether the ``action`` was inserted, updated or kept.
     """
     old = main.select("name", F.col("watch_count").alias("old_count"), F.col("source_hour").alias("old_hour"))
-    new = staged.select("name", F.col("watch_count").alias("new_count"), F.col("source_hour").alias("new_hour"))
+    repeated = F.raise_error(F.concat_ws(" ", "name", F.lit("is staged more than once")))
+    only_count = F.when(F.count("*") == 1, F.max("watch_count")).otherwise(repeated)
+    new = staged.groupBy("name").agg(only_count.alias("new_count"), F.max("source_hour").alias("new_hour"))
     applies = F.col("new_count").isNotNull() & (F.col("old_hour").isNull() | (F.col("new_hour") >= F.col("old_hour")))
     action = F.when(F.col("old_count").isNull(), "inserted").when(applies, "updated").otherwise("kept")
     return old.join(new, "name", "full").select(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
+from forgepulse.actions import log_preview
 from forgepulse.functions import hours
 from forgepulse.functions.events import flat_columns
 from forgepulse.layout import Layout
@@ -35,8 +36,7 @@ def flatten_lake(spark: SparkSession, layout: Layout, hour_keys: Collection[str]
     clean = spark.read.schema(schemas.CLEAN_EVENT).parquet(layout.clean).select("folder", *schemas.EVENT_COLUMNS)
     if hour_keys is not None:
         clean = clean.filter(F.col("folder").isin([hours.CLEAN_PREFIX + key for key in hour_keys]))
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("first clean rows:\n%s", "\n".join(map(str, clean.take(_PREVIEW_ROWS))))
+    log_preview(logger, "first clean rows", clean, _PREVIEW_ROWS)
     return clean
 
 
@@ -62,4 +62,4 @@ def flatten_readable_files(spark: SparkSession, layout: Layout) -> DataFrame:
         .select("file_name", "status", "rows_loaded", "distinct_ids", "error")
         .fillna(0)
     )
-    return Table(spark, layout.table_path("lake_load_report")).replace(report)
+    return Table(spark, layout.table_path("lake_load_report")).replace(report).read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
+from forgepulse.actions import side_by_side
 from forgepulse.layout import Layout
 from forgepulse.sources import lake
 from forgepulse.sources.table import Table
@@ -24,13 +25,13 @@ def compact_lake(spark: SparkSession, layout: Layout) -> DataFrame:
     landed = lake.read_lake(spark, layout.lake)
 
     def verify(written: DataFrame) -> None:
-        before, after = _fingerprint(landed), _fingerprint(written)
+        before, after = side_by_side(spark, lambda: _fingerprint(landed), lambda: _fingerprint(written))
         if before != after:
             raise CompactionError(f"the lake has {before} but its rewritten files have {after}")
 
     table = Table(spark, layout.table_path("lake_by_event_hour"), partition_by=("event_date", "event_hour"))
     by_event_time = {"event_date": F.col("created_at").cast("date"), "event_hour": F.hour("created_at")}
-    return table.replace(landed.withColumns(by_event_time), verify)
+    return table.replace(landed.withColumns(by_event_time), verify).read()
 
 
 def _fingerprint(landed: DataFrame) -> Row:

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.actions import side_by_side
 from forgepulse.functions import utc
 from forgepulse.layout import Layout
 from forgepulse.operators import upsert
@@ -29,8 +30,9 @@ def merge_file(counts: DataFrame, file_name: str, layout: Layout) -> DataFrame:
     """Stage one count file, merge it into the main table, and tell what became of every name."""
     spark = counts.sparkSession
     rows = counts.filter(F.col("file_name") == file_name)
-    _quarantine(rows, layout)
-    staged = watch_counts.staging_table(spark, layout).replace(upsert.newest_counts(upsert.accepted_counts(rows)))
+    staging, accepted = watch_counts.staging_table(spark, layout), upsert.newest_counts(upsert.accepted_counts(rows))
+    side_by_side(spark, lambda: _quarantine(rows, layout), lambda: staging.replace(accepted))
+    staged = staging.read()
     before = watch_counts.main_table(spark, layout).create_if_absent().read()
     watch_counts.merge(staged, layout)
     return upsert.merge_counts(before, staged).drop("source_hour")
@@ -52,13 +54,13 @@ def accumulate(counts: DataFrame, opening: DataFrame, layout: Layout) -> DataFra
     _quarantine(rows, layout)
     added = upsert.accepted_counts(rows).select("name", "watch_count", F.lit(1).alias("hours_added"))
     sums = [F.sum(name).alias(name) for name in ("watch_count", "hours_added")]
-    return table.update(lambda totals: totals.unionByName(added).groupBy("name").agg(*sums), inputs=new_files)
+    return table.update(lambda totals: totals.unionByName(added).groupBy("name").agg(*sums), inputs=new_files).read()
 
 
 def log_changes(counts: DataFrame, opening: DataFrame, layout: Layout) -> DataFrame:
     """Store and return what merging the files into ``opening`` changes, hour by hour."""
     table = Table(counts.sparkSession, layout.table_path(f"{layout.watch_table}_changes"))
-    return table.replace(upsert.merge_changes(opening, counts))
+    return table.replace(upsert.merge_changes(opening, counts)).read()
 
 
 def counts_as_of(changes: DataFrame, opening: DataFrame, moment: datetime) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
+from forgepulse.actions import side_by_side
 from forgepulse.analytics import table_health
 from forgepulse.functions import hours
 from forgepulse.functions.events import event_date, flat_columns
@@ -25,25 +26,21 @@ from forgepulse.sources.table import Table
 
 
 def stored_events(spark: SparkSession, layout: Layout) -> Table:
-    return Table(spark, layout.table_path(layout.events_table), schemas.DATED_EVENT, ("event_date",))
+    return Table(spark, layout.table_path(layout.events_table), schemas.DATED_EVENT, ("event_date",), derive=dated)
 
 
 def dated(events: DataFrame) -> DataFrame:
     return events.select(*schemas.EVENT_COLUMNS, event_date())
 
 
-def import_events(events: DataFrame, layout: Layout) -> DataFrame:
-    """Start the event table from flat events that were kept elsewhere, row for row."""
-    return stored_events(events.sparkSession, layout).replace(dated(events))
-
-
 def load_lake(spark: SparkSession, layout: Layout, hour_keys: Collection[str] | None = None) -> DataFrame:
     """Flatten the given hours of the lake, or all, append the events that are new, and return those."""
     clean = flatten_lake(spark, layout, hour_keys)
-    _quarantine_without_id(clean, layout)
     table = stored_events(spark, layout).create_if_absent()
     before = table.read()
-    table.append(dated(dedupe.new_events(clean, before)))
+    side_by_side(
+        spark, lambda: _quarantine_without_id(clean, layout), lambda: table.append(dedupe.new_events(clean, before))
+    )
     return table.added_since(before)
 
 
@@ -61,7 +58,7 @@ def resume_load(spark: SparkSession, layout: Layout) -> DataFrame:
     chosen = dedupe.least_per_key(identified, "event_id", dedupe.VERSION_ORDER, file_name=oldest_file)
     stored = dedupe.ids_in_range_of(table.read(), identified).withColumn("present", F.lit(True))
     events = materialize(chosen.join(stored, "event_id", "left"))
-    table.append(dated(events.filter(F.col("present").isNull())))
+    table.append(events.filter(F.col("present").isNull()))
     return _load_states(flat, events)
 
 
@@ -82,9 +79,9 @@ def _load_states(flat: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def rewrite_without_repeats(events: DataFrame, layout: Layout) -> DataFrame:
-    """Replace the event table by one row per event of ``events``, usually the table itself."""
-    return stored_events(events.sparkSession, layout).replace(dated(dedupe.one_row_per_event(events)))
+def rewrite_without_repeats(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Replace the event table, all at once, by one row per event, and return it."""
+    return stored_events(spark, layout).update(dedupe.one_row_per_event).read()
 
 
 def reload_day(spark: SparkSession, layout: Layout, day: date) -> DataFrame:
@@ -93,9 +90,9 @@ def reload_day(spark: SparkSession, layout: Layout, day: date) -> DataFrame:
     of_day = having(lake.read_lake(spark, layout.lake), "id").filter(F.col("created_at").cast("date") == day)
     if of_day.isEmpty():
         # A partition cannot be replaced by no rows, so this case takes a new version.
-        return table.update(lambda events: events.filter(~F.col("event_date").eqNullSafe(day)))
+        return table.update(lambda events: events.filter(~F.col("event_date").eqNullSafe(day))).read()
     reloaded = dedupe.least_per_key(of_day.select(*flat_columns()), "event_id", dedupe.VERSION_ORDER)
-    table.replace_partitions(dated(reloaded))
+    table.replace_partitions(reloaded)
     return table.read()
 
 

@@ -19,7 +19,7 @@ _RANKINGS = "period_rankings"
 
 def store_report(report: DataFrame, layout: Layout, name: str) -> DataFrame:
     """Make a report the whole content of the table ``name``, and return it as stored."""
-    return Table(report.sparkSession, layout.table_path(name)).replace(report)
+    return Table(report.sparkSession, layout.table_path(name)).replace(report).read()
 
 
 def precompute_rankings(requests: DataFrame, events: DataFrame, layout: Layout) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
+from forgepulse.actions import log_preview, side_by_side
 from forgepulse.functions import hours
 from forgepulse.layout import Layout
 from forgepulse.operators import upsert
@@ -24,6 +25,8 @@ from forgepulse.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
+_PREVIEW_ROWS = 20
+
 
 def main_table(spark: SparkSession, layout: Layout) -> Table:
     return Table(spark, layout.table_path(layout.watch_table), schemas.WATCH_TABLE)
@@ -33,11 +36,6 @@ def staging_table(spark: SparkSession, layout: Layout) -> Table:
     return Table(spark, layout.table_path(f"{layout.watch_table}_staging"), schemas.WATCH_TABLE)
 
 
-def import_counts(counts: DataFrame, layout: Layout) -> DataFrame:
-    """Start the main table from names and counts that were kept elsewhere."""
-    return main_table(counts.sparkSession, layout).replace(counts.withColumn("source_hour", F.lit(None)))
-
-
 def run_hourly(spark: SparkSession, layout: Layout, run_time: datetime, missing_ok: bool = False) -> DataFrame:
     """Ingest, count and merge the hour that is due at ``run_time``, and return the main table.
 
@@ -78,7 +76,7 @@ def rebuild(spark: SparkSession, layout: Layout) -> DataFrame:
 def merge(staged: DataFrame, layout: Layout, hour_keys: Collection[str] = ()) -> DataFrame:
     """Merge counts with unique names into the main table, all or nothing, and return the table."""
     table = main_table(staged.sparkSession, layout).create_if_absent()
-    return table.update(lambda main: upsert.merge_counts(main, staged), inputs=hour_keys)
+    return table.update(lambda main: upsert.merge_counts(main, staged), inputs=hour_keys).read()
 
 
 def publish_counts(counts: DataFrame, layout: Layout) -> None:
@@ -95,8 +93,10 @@ def published_counts(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def _ingest_and_merge(spark: SparkSession, layout: Layout, hour_keys: list[str]) -> DataFrame:
     counts = upsert.count_watches(land_archive(spark, layout, hour_keys))
-    publish_counts(counts, layout)
-    staged = staging_table(spark, layout).replace(upsert.newest_counts(counts))
+    staging = staging_table(spark, layout)
+    side_by_side(spark, lambda: publish_counts(counts, layout), lambda: staging.replace(upsert.newest_counts(counts)))
+    staged = staging.read()
+    log_preview(logger, "most watched", staged.orderBy(*most_first("watch_count", "name")), _PREVIEW_ROWS)
     merged = merge(staged, layout, hour_keys)
     logger.info("merged hours %s into %s", ", ".join(hour_keys), layout.watch_table)
     return merged

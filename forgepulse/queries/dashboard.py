@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.analytics import activity, requests
 from forgepulse.operators.periods import Period
-from forgepulse.plans import dashboards, event_table, summaries, watch_counts
+from forgepulse.plans import dashboards, restore, summaries
 from forgepulse.queries import workspace
 from forgepulse.queries.sql_parts import EVENT_COLUMNS, EVENTS, LANDED, LINES, NEW_EVENTS, REQUESTS
-from forgepulse.sources import archive, lake, partitions, snapshot
+from forgepulse.sources import snapshot
 
 TODAY = date(2025, 3, 24)
 START, END = date(2025, 2, 10), date(2025, 3, 16)
@@ -50,8 +50,7 @@ FROM trends GROUP BY panel, event_date
 
 def popularity_dashboard(spark: SparkSession, folder: str, base_url: str = BASE_URL) -> DataFrame:
     """The popularity page: the 1,000 most watched repositories with their links and shares."""
-    layout = workspace.empty(spark)
-    watch_counts.import_counts(snapshot.read(spark, folder, "watch_counts"), layout)
+    layout = workspace.restored(spark, folder, restore.count_table)
     return dashboards.popularity_page(spark, layout, base_url).ranking
 
 
@@ -71,10 +70,7 @@ FROM ranked
 
 def archive_to_dashboard(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """The whole chain: land the hour files, load the lake, and count a month's events by day and type."""
-    layout = workspace.empty(spark)
-    archive.write_lines(snapshot.read(spark, folder, "archive_lines"), layout.archive)
-    lake.write_lake(partitions.rebalance(snapshot.read(spark, folder, "landed_events"), "file_name"), layout.lake)
-    event_table.import_events(snapshot.events(spark, folder), layout)
+    layout = workspace.restored(spark, folder, restore.archive_files, restore.lake_files, restore.event_table)
     return dashboards.ingest_and_serve(spark, layout, period)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.analytics import table_health
 from forgepulse.layout import Layout
-from forgepulse.plans import event_table
+from forgepulse.plans import event_table, restore
 from forgepulse.queries import workspace
 from forgepulse.queries.sql_parts import EVENT_COLUMNS, EVENTS, LANDED, NEW_EVENTS, VERSION_ORDER
 from forgepulse.sources import snapshot
@@ -17,9 +17,7 @@ RELOADED_DAY = date(2025, 3, 28)
 
 
 def _with_event_table(spark: SparkSession, folder: str) -> Layout:
-    layout = workspace.on_snapshot_lake(spark, folder)
-    event_table.import_events(snapshot.events(spark, folder), layout)
-    return layout
+    return workspace.on_snapshot_lake(spark, folder, restore.event_table)
 
 
 def clean_events_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,8 +60,7 @@ FROM counted
 
 def event_table_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the event table with one row per event."""
-    rewritten = event_table.rewrite_without_repeats(snapshot.events(spark, folder), workspace.empty(spark))
-    return rewritten.drop("event_date")
+    return event_table.rewrite_without_repeats(spark, _with_event_table(spark, folder)).drop("event_date")
 
 
 EVENT_TABLE_DEDUPE_SQL = f"""

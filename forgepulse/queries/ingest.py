@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.analytics import lake_health
-from forgepulse.plans import cleaning, compaction, landing
+from forgepulse.plans import cleaning, compaction, landing, restore
 from forgepulse.queries import workspace
 from forgepulse.queries.sql_parts import EVENT_COLUMNS, EVENTS, FILE_HOUR, JSON_KIND, LANDED, LINES
-from forgepulse.sources import archive, lake, snapshot
+from forgepulse.sources import lake, snapshot
 
 
 def archive_landing_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land every hour file as nested Parquet, quarantine bad lines, and list what the lake then holds."""
-    layout = workspace.empty(spark)
-    archive.write_lines(snapshot.read(spark, folder, "archive_lines"), layout.archive)
+    layout = workspace.restored(spark, folder, restore.archive_files)
     nested = ("actor.id", "actor.login", "repo.id", "repo.name", "org.login")
     return landing.land_archive(spark, layout).select(
         "file_name",

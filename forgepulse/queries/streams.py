@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.layout import Layout
-from forgepulse.plans import event_table, watch_counts
+from forgepulse.plans import event_table, restore
 from forgepulse.queries import workspace
 from forgepulse.queries.sql_parts import EVENT_COLUMNS, EVENTS, LANDED, LINES, VERSION_ORDER
-from forgepulse.sources import archive, lake, snapshot
+from forgepulse.sources import archive, lake
 from forgepulse.streaming import closed_hours, counts, events, feeds
 
 _BATCHES = 3
@@ -20,16 +20,14 @@ def _files_per_batch(waiting: DataFrame) -> int:
     return -(-files // _BATCHES) if files > (_BATCHES - 1) ** 2 else 1
 
 
-def _replayed_lake(spark: SparkSession, folder: str) -> tuple[Layout, int]:
-    layout = workspace.empty(spark)
-    feeds.replay_lake(snapshot.read(spark, folder, "landed_events"), layout.lake)
+def _replayed_lake(spark: SparkSession, folder: str, *tables: workspace.Restore) -> tuple[Layout, int]:
+    layout = workspace.restored(spark, folder, restore.lake_files, *tables)
     return layout, _files_per_batch(lake.read_lake(spark, layout.lake))
 
 
 def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream raw hour files into a table of flat events, each file exactly once."""
-    layout = workspace.empty(spark)
-    archive.write_lines(snapshot.read(spark, folder, "archive_lines"), layout.archive)
+    layout = workspace.restored(spark, folder, restore.archive_files)
     files_per_batch = _files_per_batch(archive.read_lines(spark, layout.archive))
     return events.ingest_archive(spark, layout, files_per_batch).drop("event_date")
 
@@ -66,9 +64,7 @@ WITH {LANDED} SELECT file_name, event_id, event_type, repo_name, created_at, hou
 
 def stream_dedupe_append(spark: SparkSession, folder: str) -> DataFrame:
     """The events that a stream of landed files adds to the event table: the first delivery of each new id."""
-    layout, files_per_batch = _replayed_lake(spark, folder)
-    event_table.import_events(snapshot.events(spark, folder), layout)
-    return events.append_new_events(spark, layout, files_per_batch)
+    return events.append_new_events(spark, *_replayed_lake(spark, folder, restore.event_table))
 
 
 STREAM_DEDUPE_APPEND_SQL = f"""
@@ -80,9 +76,7 @@ QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY file_hour, {VERSION_OR
 
 def stream_watch_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The main count table, kept current from a stream of landed hours."""
-    layout, files_per_batch = _replayed_lake(spark, folder)
-    watch_counts.import_counts(snapshot.read(spark, folder, "watch_counts"), layout)
-    return counts.merge_watch_counts(spark, layout, files_per_batch)
+    return counts.merge_watch_counts(spark, *_replayed_lake(spark, folder, restore.count_table))
 
 
 STREAM_WATCH_UPSERT_SQL = f"""
@@ -98,8 +92,8 @@ FROM watch_counts FULL JOIN newest USING (name)
 
 def stream_live_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's types and top ten accounts and repositories, kept current as events are appended."""
-    layout = workspace.empty(spark)
-    stored = event_table.import_events(snapshot.events(spark, folder), layout)
+    layout = workspace.restored(spark, folder, restore.event_table)
+    stored = event_table.stored_events(spark, layout).take_over().read()
     return counts.live_panels(spark, layout, _files_per_batch(stored))
 
 

@@ -5,35 +5,26 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forgepulse.functions import hours
-from forgepulse.layout import Layout
 from forgepulse.operators import upsert
-from forgepulse.plans import count_files, watch_counts
+from forgepulse.plans import count_files, restore, watch_counts
 from forgepulse.queries import workspace
 from forgepulse.queries.sql_parts import ACCEPTED_COUNTS, LANDED, LINES
-from forgepulse.sources import archive, snapshot
+from forgepulse.sources import snapshot
 
 RUN_TIME = datetime(2025, 3, 31, 11, 20)
 STAGED_FILE = "2025-01-05-9.parquet"
 
 
-def _with_main_table(spark: SparkSession, folder: str) -> Layout:
-    layout = workspace.empty(spark)
-    watch_counts.import_counts(snapshot.read(spark, folder, "watch_counts"), layout)
-    return layout
-
-
 def _count_files_and_main(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return snapshot.read(spark, folder, "watch_batches"), snapshot.read(spark, folder, "watch_counts")
 
 
 def hourly_watch_job(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Ingest the hour due at a run time, count its watches, and return the main table after the merge."""
-    layout = _with_main_table(spark, folder)
-    is_due = F.col("file_name") == hours.due_hour(run_time) + hours.ARCHIVE_SUFFIX
-    archive.write_lines(snapshot.read(spark, folder, "archive_lines").filter(is_due), layout.archive)
+    layout = workspace.restored(spark, folder, restore.count_table)
+    restore.archive_files(spark, folder, layout, [hours.due_hour(run_time)])
     return watch_counts.run_hourly(spark, layout, run_time, missing_ok=True).select("name", "watch_count")
 
 
@@ -51,8 +42,7 @@ def watch_backfill_job(
     spark: SparkSession, folder: str, first: datetime = datetime.min, last: datetime = datetime.max
 ) -> DataFrame:
     """Catch up on all waiting hour files, and return the main table with the file behind each count."""
-    layout = _with_main_table(spark, folder)
-    archive.write_lines(snapshot.read(spark, folder, "archive_lines"), layout.archive)
+    layout = workspace.restored(spark, folder, restore.count_table, restore.archive_files)
     merged = watch_counts.backfill(spark, layout, first, last)
     return merged.select("name", "watch_count", hours.archive_name("source_hour").alias("source_file"))
 
@@ -114,7 +104,7 @@ LEFT JOIN watch_counts main USING (name) GROUP BY file_name
 def watch_upsert(spark: SparkSession, folder: str, file_name: str = STAGED_FILE) -> DataFrame:
     """Merge one count file into the main table, and tell which names were updated, inserted or kept."""
     counts = snapshot.read(spark, folder, "watch_batches")
-    return count_files.merge_file(counts, file_name, _with_main_table(spark, folder))
+    return count_files.merge_file(counts, file_name, workspace.restored(spark, folder, restore.count_table))
 
 
 WATCH_UPSERT_SQL = f"""

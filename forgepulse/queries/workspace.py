@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from forgepulse.layout import Layout
 from forgepulse.sources import snapshot
 from forgepulse.sources.scratch import Scratch
 
+Restore = Callable[[SparkSession, str, Layout], None]
+
 
 def empty(spark: SparkSession) -> Layout:
     return Layout.under(Scratch(spark).path)
 
 
-def on_snapshot_lake(spark: SparkSession, folder: str) -> Layout:
-    """A workspace whose lake is the snapshot's landed events, read where they lie."""
-    return Layout.under(Scratch(spark).path, lake=snapshot.path(folder, "landed_events"))
+def restored(spark: SparkSession, folder: str, *parts: Restore) -> Layout:
+    """A workspace that holds the given parts of a snapshot."""
+    layout = empty(spark)
+    for restore in parts:
+        restore(spark, folder, layout)
+    return layout
+
+
+def on_snapshot_lake(spark: SparkSession, folder: str, *parts: Restore) -> Layout:
+    """The same for a job that only reads the lake, which can then be read where it lies."""
+    return replace(restored(spark, folder, *parts), lake=snapshot.path(folder, "landed_events"))

@@ -9,20 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
 from forgepulse.functions import hours, json_text, utc
 from forgepulse.sources import partitions
 
-READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.gz", "lineSep": "\n"}
+READ_OPTIONS = {**partitions.READ_EVERY_FILE, "pathGlobFilter": "*.gz", "lineSep": "\n"}
 
 _LINES_PER_CHUNK = 50_000
 
 
 def waiting_hours(spark: SparkSession, folder: str) -> set[str]:
-    return {key for key, _ in partitions.hour_entries(spark, folder)}
+    return {key for key, _ in partitions.hour_paths(spark, folder)}
 
 
 def read_lines(spark: SparkSession, folder: str, hour_keys: Collection[str] | None = None) -> DataFrame:
@@ -55,8 +55,12 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     writer.mode("overwrite").partitionBy("hour").text(folder)
 
 
+def is_blank() -> Column:
+    return ~(F.col("line").startswith("{") | F.col("line").rlike(r"(?U)\S"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Drop blank lines and give the others the parsed ``event`` and the ``reason`` to reject it.
+    """Drop blank lines and give the others the typed, nested ``event`` and the ``reason`` to reject it.
 
     The reason is null for a good line, else the first of these that applies:
 
@@ -65,32 +69,28 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     - ``bad_id``: the id is given but is not digits that fit a bigint.
     - ``bad_time``: created_at is given but is no real ISO-8601 time with a zone.
     """
-    line, event = F.col("line"), F.col("event")
-    # Later filters cannot be pushed through a generator, so each line is parsed exactly once.
-    frame = F.explode(F.array(json_text.parse_framed(line, schemas.RAW_EVENT)))
-    unparsed = F.when(json_text.object_variant(line).isNull(), "not_object").otherwise("bad_field")
+    line, raw = F.col("line"), F.col("raw")
+    raw_id, raw_time = raw["id"], raw["created_at"]
+    typed = {"id": json_text.digits_to_long(raw_id), "time": utc.to_wall_clock_millis(json_text.iso_instant(raw_time))}
+    event = raw.withField("id", F.col("id")).withField("created_at", F.col("time"))
     reason = (
-        F.when(event.isNull(), unparsed)
-        .when(event["id"].isNotNull() & json_text.digits_to_long(event["id"]).isNull(), "bad_id")
-        .when(event["created_at"].isNotNull() & json_text.iso_instant(event["created_at"]).isNull(), "bad_time")
+        F.when(raw.isNull(), F.when(json_text.is_object(line), "bad_field").otherwise("not_object"))
+        .when(raw_id.isNotNull() & F.isnull("id"), "bad_id")
+        .when(raw_time.isNotNull() & F.isnull("time"), "bad_time")
     )
     return (
-        lines.filter(line.startswith("{") | line.rlike(r"(?U)\S"))
-        .withColumn("frame", frame)
-        .withColumn("event", json_text.framed_object(F.col("frame"), line))
-        .select(*lines.columns, "event", reason.alias("reason"))
+        lines.filter(~is_blank())
+        .withColumn("frame", json_text.parse_framed(line, schemas.RAW_EVENT))
+        .withColumn("raw", json_text.framed_object(F.col("frame"), line))
+        .withColumns(typed)
+        .select(*lines.columns, event.alias("event"), json_text.evaluated_once(reason).alias("reason"))
     )
 
 
 def good_events(parsed: DataFrame) -> DataFrame:
-    """The good lines of ``parse_lines`` in the typed, nested form of the lake."""
-    typed = {
-        "id": F.col("id").try_cast("bigint"),
-        "created_at": utc.to_wall_clock_millis(F.col("created_at").try_cast("timestamp_ltz")),
-        "file_name": F.concat(hours.file_key(), F.lit(hours.LANDED_SUFFIX)),
-    }
-    good = parsed.filter(F.col("reason").isNull()).select("event.*", "file_name")
-    return good.withColumns(typed).select(*schemas.LANDED_EVENT.names)
+    """The good lines of ``parse_lines`` as rows of the lake."""
+    landed_name = F.concat(hours.file_key(), F.lit(hours.LANDED_SUFFIX))
+    return parsed.filter(F.col("reason").isNull()).select("event.*", landed_name.alias("file_name"))
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def _rows_per_file(stored: DataFrame, decode: tuple[str, ...]) -> dict[str, int]
 
 
 def _error_of(spark: SparkSession, path: str) -> str | None:
-    if files.size(spark, path) == 0:
+    if files.is_empty_file(spark, path):
         return f"{path} has zero bytes"
     try:
         _rows_per_file(lake.scan(spark, [path]), _DECODED_COLUMNS)

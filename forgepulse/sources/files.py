@@ -4,20 +4,17 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    name: str
-    path: str
-    is_empty_file: bool
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
 
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,9 +23,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
+def is_empty_file(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
-    return system.getFileStatus(location).getLen()
+    status = system.getFileStatus(location)
+    return status.getLen() == 0 and status.isFile()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -36,18 +34,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def entries(spark: SparkSession, folder: str) -> list[Entry]:
+def names(spark: SparkSession, folder: str) -> list[str]:
     """What lies directly in a folder, without the hidden names that Spark's readers skip."""
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    found = []
-    for status in system.listStatus(location):
-        path = status.getPath().toString()
-        name = path.rpartition("/")[2]
-        if not name.startswith(("_", ".")):
-            found.append(Entry(name, path, status.isFile() and status.getLen() == 0))
-    return found
+    # Years of hours make long listings, so the paths cross over from the JVM as one text.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    text = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    found = [path.rpartition("/")[2] for path in text.splitlines()]
+    return [name for name in found if not name.startswith(("_", "."))]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

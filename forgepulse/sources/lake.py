@@ -13,10 +13,7 @@ from pyspark.sql import functions as F
 
 from forgepulse import schemas
 from forgepulse.functions import hours
-from forgepulse.sources import partitions
-
-# An unreadable or vanished file fails the read, whatever the session's defaults say.
-READ_OPTIONS = {"recursiveFileLookup": "true", "ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+from forgepulse.sources import files, partitions
 
 
 def read_lake(spark: SparkSession, prefix: str, hour_keys: Collection[str] | None = None) -> DataFrame:
@@ -29,7 +26,7 @@ def read_lake(spark: SparkSession, prefix: str, hour_keys: Collection[str] | Non
 
 def scan(spark: SparkSession, paths: list[str], **options: str) -> DataFrame:
     """Parquet files under the declared schema, just as they are stored."""
-    return spark.read.schema(schemas.LANDED_EVENT).options(**{**READ_OPTIONS, **options}).parquet(*paths)
+    return spark.read.schema(schemas.LANDED_EVENT).options(**partitions.READ_EVERY_FILE | options).parquet(*paths)
 
 
 def named_events(stored: DataFrame) -> DataFrame:
@@ -48,8 +45,10 @@ def register_external_table(spark: SparkSession, name: str, prefix: str) -> Data
 
     Registering again picks up the hours that have landed since.
     """
+    if not files.exists(spark, prefix):
+        raise FileNotFoundError(prefix)
     if spark.catalog.tableExists(name):
         spark.catalog.refreshTable(name)
     else:
-        spark.catalog.createTable(name, prefix, "parquet", schemas.LANDED_EVENT, **READ_OPTIONS)
+        spark.catalog.createTable(name, prefix, "parquet", schemas.LANDED_EVENT, **partitions.READ_EVERY_FILE)
     return spark.table(name)

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from forgepulse.functions import hours
 from forgepulse.sources import files
 
+# An unreadable or vanished file fails the read, whatever the session's defaults say.
+READ_EVERY_FILE = {"recursiveFileLookup": "true", "ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+
 _HOUR_ENTRY = re.compile(rf"(?:\w+=)?({hours.KEY_PATTERN})(?:\.json\.gz|\.json\.parquet|\.parquet)?")
 
 
@@ -35,9 +38,9 @@ def hour_of_entry(name: str) -> str | None:
     return match and match.group(1)
 
 
-def hour_entries(spark: SparkSession, folder: str) -> list[tuple[str, files.Entry]]:
-    """The hour files and hour folders directly in a folder, each with its hour key."""
-    return [(key, entry) for entry in files.entries(spark, folder) if (key := hour_of_entry(entry.name))]
+def hour_paths(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """The hour key and path of each hour file and hour folder directly in a folder."""
+    return [(key, f"{folder}/{name}") for name in files.names(spark, folder) if (key := hour_of_entry(name))]
 
 
 def input_paths(spark: SparkSession, folder: str, hour_keys: Collection[str] | None) -> list[str]:
@@ -47,8 +50,8 @@ def input_paths(spark: SparkSession, folder: str, hour_keys: Collection[str] | N
     so it is refused here.
     """
     wanted = None if hour_keys is None else set(hour_keys)
-    chosen = [entry for key, entry in hour_entries(spark, folder) if wanted is None or key in wanted]
-    empty = [entry.path for entry in chosen if entry.is_empty_file]
+    chosen = [path for key, path in hour_paths(spark, folder) if wanted is None or key in wanted]
+    empty = [path for path in chosen if path.endswith((".gz", ".parquet")) and files.is_empty_file(spark, path)]
     if empty:
         raise OSError(f"hour files of zero bytes: {', '.join(empty)}")
-    return [folder] if wanted is None else [entry.path for entry in chosen]
+    return [folder] if wanted is None else chosen

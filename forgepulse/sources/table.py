@@ -32,22 +32,40 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """A committed state of a table, with the names of all inputs that were folded into it."""
+    """A state of a table: the files in ``folder`` and any ``adopted`` ones, and the ``inputs`` folded into it."""
 
     folder: str
     schema: StructType
     table_created_at: datetime
     inputs: frozenset[str]
+    adopted: str | None
+
+    @classmethod
+    def from_marker(cls, folder: str, text: str) -> Version:
+        marker = json.loads(text)
+        schema, created_at = StructType.fromJson(marker["schema"]), datetime.fromisoformat(marker["created_at"])
+        return cls(folder, schema, created_at, frozenset(marker["inputs"]), marker["adopted"])
+
+    def marker(self) -> str:
+        described = {"schema": self.schema.jsonValue(), "created_at": self.table_created_at.isoformat()}
+        return json.dumps({**described, "inputs": sorted(self.inputs), "adopted": self.adopted})
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table in a folder. Columns that ``schema`` declares not nullable are checked on every write."""
+    """A table in a folder.
+
+    Attributes:
+        schema: the declared columns; those that are not nullable are checked on every write.
+        partition_by: the columns that name subfolders.
+        derive: adds columns that follow from the others, such as a partition date, to incoming rows.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
     partition_by: tuple[str, ...] = ()
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def exists(self) -> bool:
         return self._latest() is not None
@@ -60,32 +78,54 @@ class Table:
 
     def create_if_absent(self) -> Table:
         if not self.exists():
-            self._commit(self._next_folder(), self.schema, None, ())
+            self._commit(self._successor(None, self.schema), None)
+        return self
+
+    def adopt(self, path: str) -> Table:
+        """Create the table from Parquet files that lie elsewhere, without copying or ever changing them."""
+        if self.exists():
+            raise FileExistsError(f"there is a table at {self.path} already")
+        if not files.exists(self.spark, path):
+            raise FileNotFoundError(path)
+        self._commit(self._successor(None, self.schema, adopted=path), None)
+        return self
+
+    def take_over(self) -> Table:
+        """Copy any adopted files into the table's own partitions, after which it no longer needs them."""
+        if self.version().adopted:
+            self.update(lambda rows: rows)
         return self
 
     def read(self) -> DataFrame:
-        version = self.version()
-        return self._scan(version.folder, version.schema)
+        return self._scan(self.version())
 
     def added_since(self, earlier: DataFrame) -> DataFrame:
         """The rows of the files that an earlier ``read`` of the current version did not have."""
         version = self.version()
-        added = set(self.read().inputFiles()) - set(earlier.inputFiles())
+        added = set(self._scan(version).inputFiles()) - set(earlier.inputFiles())
         reader = self.spark.read.schema(version.schema).option("basePath", version.folder)
         return reader.parquet(*map(unquote, added)).select(*version.schema.names)
 
-    def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, creating it if needed, and return it as stored.
+    def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> Table:
+        """Make ``rows`` the whole table, creating it if needed.
 
         ``verify`` sees the written rows before any reader does and can refuse them by raising.
         """
-        return self._write_version(rows, self._latest(), (), verify)
+        base = self._latest()
+        version = self._successor(base, self.schema or rows.schema)
+        self._prepare(rows).write.partitionBy(*self.partition_by).parquet(version.folder)
+        if verify:
+            verify(self._scan(version))
+        self._commit(version, base)
+        return self
 
-    def update(self, change: Callable[[DataFrame], DataFrame], inputs: Iterable[str] = ()) -> DataFrame:
+    def update(self, change: Callable[[DataFrame], DataFrame], inputs: Iterable[str] = ()) -> Table:
         """Replace the table by ``change(table)``, recording ``inputs`` in the same commit."""
         base = self.version()
-        rows = change(self._scan(base.folder, base.schema))
-        return self._write_version(rows, base, base.inputs.union(inputs), None)
+        version = self._successor(base, base.schema, base.inputs.union(inputs))
+        self._prepare(change(self._scan(base))).write.partitionBy(*self.partition_by).parquet(version.folder)
+        self._commit(version, base)
+        return self
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the current version. A failed append may have added some of the rows."""
@@ -96,24 +136,10 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for and leave the files of all others alone."""
-        partitions.replace_partitions(self._prepare(rows), self.version().folder, self.partition_by)
-
-    def _write_version(
-        self,
-        rows: DataFrame,
-        base: Version | None,
-        inputs: Iterable[str],
-        verify: Callable[[DataFrame], None] | None,
-    ) -> DataFrame:
-        folder, schema = self._next_folder(), self.schema or rows.schema
-        self._prepare(rows).write.partitionBy(*self.partition_by).parquet(folder)
-        written = self._scan(folder, schema)
-        if verify:
-            verify(written)
-        self._commit(folder, schema, base, inputs)
-        return written
+        partitions.replace_partitions(self._prepare(rows), self.take_over().version().folder, self.partition_by)
 
     def _prepare(self, rows: DataFrame) -> DataFrame:
+        rows = self.derive(rows)
         if self.schema:
             rows = rows.select(*[self._conform(field) for field in self.schema])
         return partitions.rebalance(rows, *self.partition_by) if self.partition_by else rows
@@ -124,31 +150,32 @@ class Table:
             value = F.coalesce(value, F.raise_error(f"{field.name} is required in {self.path}"))
         return value.alias(field.name)
 
-    def _scan(self, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
+    def _scan(self, version: Version) -> DataFrame:
+        rows = self.spark.read.schema(version.schema).parquet(version.folder).select(*version.schema.names)
+        if version.adopted:
+            rows = rows.unionByName(self.derive(self.spark.read.schema(version.schema).parquet(version.adopted)))
+        return rows
 
-    def _commit(self, folder: str, schema: StructType, base: Version | None, inputs: Iterable[str]) -> None:
+    def _successor(
+        self, base: Version | None, schema: StructType, inputs: Iterable[str] = (), adopted: str | None = None
+    ) -> Version:
+        created_at = base.table_created_at if base else datetime.now(timezone.utc)
+        folder = self._folder(max(self._numbers(), default=0) + 1)
+        return Version(folder, schema, created_at, frozenset(inputs), adopted)
+
+    def _commit(self, version: Version, base: Version | None) -> None:
         if self._latest() != base:
             raise ConcurrentWriteError(self.path)
-        created_at = base.table_created_at if base else datetime.now(timezone.utc)
-        marker = {"schema": schema.jsonValue(), "created_at": created_at.isoformat(), "inputs": sorted(inputs)}
-        files.publish_text(self.spark, f"{folder}/{_MARKER}", json.dumps(marker))
+        files.publish_text(self.spark, f"{version.folder}/{_MARKER}", version.marker())
 
     def _latest(self) -> Version | None:
-        for number in sorted(self._numbers(), reverse=True):
-            folder = self._folder(number)
+        for folder in map(self._folder, sorted(self._numbers(), reverse=True)):
             if files.exists(self.spark, f"{folder}/{_MARKER}"):
-                marker = json.loads(files.read_text(self.spark, f"{folder}/{_MARKER}"))
-                created_at = datetime.fromisoformat(marker["created_at"])
-                return Version(folder, StructType.fromJson(marker["schema"]), created_at, frozenset(marker["inputs"]))
+                return Version.from_marker(folder, files.read_text(self.spark, f"{folder}/{_MARKER}"))
         return None
 
     def _numbers(self) -> list[int]:
-        names = [entry.name for entry in files.entries(self.spark, self.path)]
-        return [int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)]
-
-    def _next_folder(self) -> str:
-        return self._folder(max(self._numbers(), default=0) + 1)
+        return [int(name[1:]) for name in files.names(self.spark, self.path) if re.fullmatch(r"v\d+", name)]
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/v{number:08d}"

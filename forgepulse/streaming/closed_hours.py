@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions import hours, utc
-from forgepulse.functions.events import flat_columns, is_watch
+from forgepulse.functions.events import is_watch
 from forgepulse.layout import Layout
 from forgepulse.operators.filters import having
 from forgepulse.plans.summaries import store_report
-from forgepulse.sources import lake
+from forgepulse.sources import files
 from forgepulse.streaming import feeds
 from forgepulse.streaming.feeds import FILES_PER_BATCH
+from forgepulse.streaming.sinks import write_batch
 
 logger = logging.getLogger(__name__)
 
@@ -27,42 +28,54 @@ def emit_closed_hours(spark: SparkSession, layout: Layout, files_per_batch: int
     An emitted hour leaves the stream's state, so rows that come later are dropped. How many were,
     per hour, is stored as ``closed_hours_dropped``.
     """
-    flat = feeds.landed_events(spark, layout.lake, files_per_batch).select(*flat_columns())
+    delivered = _tally_deliveries(spark, layout)
     counts = (
-        having(flat, "created_at")
-        .select("created_at", "event_type")
+        _timed_events(spark, layout, files_per_batch)
         .withWatermark("created_at", f"{hours.LAG_HOURS} hours")
         .groupBy(F.window("created_at", "1 hour"))
-        .agg(F.count("*").alias("event_count"), F.count_if(is_watch()).alias("watch_count"))
+        .agg(F.count("*").alias("event_count"), F.count_if(is_watch("type")).alias("watch_count"))
         .select(F.col("window.start").alias("hour_start"), "event_count", "watch_count")
     )
     output = layout.table_path(_NAME)
-    waiting = lake.read_lake(spark, layout.lake)
     feeds.drain(counts.writeStream.format("parquet").option("path", output), f"{layout.checkpoints}/{_NAME}")
     emitted = spark.read.schema(counts.schema).parquet(output)
 
-    dropped = store_report(dropped_rows(waiting, emitted), layout, f"{_NAME}_dropped")
+    dropped = store_report(_dropped_rows(delivered, emitted), layout, f"{_NAME}_dropped")
     total = dropped.agg(F.sum("dropped_rows")).first()[0]
     if total:
         logger.warning("%d rows came after their hour had closed", total)
     return emitted
 
 
-def dropped_rows(landed: DataFrame, emitted: DataFrame) -> DataFrame:
-    """Per closed hour, the landed rows that its emitted count lacks.
+def _timed_events(spark: SparkSession, layout: Layout, files_per_batch: int | None) -> DataFrame:
+    landed = having(feeds.landed_events(spark, layout.lake, files_per_batch), "created_at")
+    return landed.select(utc.from_wall_clock("created_at").alias("created_at"), "type")
 
-    Spark's own ``numRowsDroppedByWatermark`` counts partial aggregates, not rows, so it understates this.
+
+def _tally_deliveries(spark: SparkSession, layout: Layout) -> DataFrame:
+    """All rows ever delivered per event hour, kept up by a stream that reads only the new files.
+
+    Spark's own ``numRowsDroppedByWatermark`` counts partial aggregates, not rows, so it cannot tell
+    how much was lost.
     """
-    delivered = (
-        having(landed.select(*flat_columns()), "created_at")
-        .groupBy(utc.hour_start("created_at").alias("hour_start"))
-        .count()
-        .withColumn("newest", F.max("hour_start").over(Window.partitionBy()))
+    checkpoint = f"{layout.checkpoints}/{_NAME}_deliveries"
+    tallies = f"{checkpoint}/tallies"
+    files.make_folder(spark, tallies)
+    stream = _timed_events(spark, layout, None).select(utc.hour_start("created_at").alias("hour_start"))
+    feeds.drain_batches(
+        stream, checkpoint, lambda batch, number: write_batch(batch.groupBy("hour_start").count(), tallies, number)
     )
+    stored = spark.read.schema("hour_start timestamp_ltz, count bigint").parquet(tallies)
+    return stored.groupBy("hour_start").agg(F.sum("count").alias("delivered"))
+
+
+def _dropped_rows(delivered: DataFrame, emitted: DataFrame) -> DataFrame:
+    """Per closed hour, the delivered rows that its emitted count lacks."""
     closed = utc.slot("hour_start", utc.HOUR) + hours.LAG_HOURS < utc.slot("newest", utc.HOUR)
     return (
-        delivered.filter(closed)
+        delivered.withColumn("newest", F.max("hour_start").over(Window.partitionBy()))
+        .filter(closed)
         .join(emitted, "hour_start", "left")
-        .select("hour_start", (F.col("count") - F.coalesce("event_count", F.lit(0))).alias("dropped_rows"))
+        .select("hour_start", (F.col("delivered") - F.coalesce("event_count", F.lit(0))).alias("dropped_rows"))
         .filter(F.col("dropped_rows") > 0)
     )

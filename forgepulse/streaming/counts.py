@@ -70,7 +70,7 @@ def live_panels(spark: SparkSession, layout: Layout, files_per_batch: int = FILE
 
     The stream follows appends to one version of the table, and starts afresh on a new version.
     """
-    source = stored_events(spark, layout).version().folder
+    source = stored_events(spark, layout).take_over().version().folder
     name = f"{layout.events_table}_live_panels"
     table = _daily_table(spark, layout, name, "panel string, position int, label string, count bigint")
     checkpoint = f"{layout.checkpoints}/{name}/{source.rpartition('/')[2]}"

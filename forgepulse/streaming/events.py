@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
+from forgepulse.actions import side_by_side
 from forgepulse.functions import hours
 from forgepulse.functions.events import flat_columns
 from forgepulse.layout import Layout
 from forgepulse.operators.dedupe import new_events
 from forgepulse.plans.event_table import dated, stored_events
-from forgepulse.sources import archive, files
+from forgepulse.sources import archive, files, partitions
 from forgepulse.sources.scratch import Scratch
 from forgepulse.streaming import feeds
 from forgepulse.streaming.feeds import FILES_PER_BATCH
@@ -30,8 +31,12 @@ def ingest_archive(spark: SparkSession, layout: Layout, files_per_batch: int = F
     def handle(lines: DataFrame, number: int) -> None:
         with Scratch(spark) as scratch:
             parsed = scratch.table(archive.parse_lines(archive.spread_lines(lines)).withColumns(trimmed))
-            write_batch(archive.bad_lines(parsed), f"{layout.quarantine}/streamed_lines", number)
-            write_batch(dated(archive.good_events(parsed).select(*flat_columns())), output, number, ["event_date"])
+            good = partitions.rebalance(dated(archive.good_events(parsed).select(*flat_columns())), "event_date")
+            side_by_side(
+                spark,
+                lambda: write_batch(archive.bad_lines(parsed), f"{layout.quarantine}/streamed_lines", number),
+                lambda: write_batch(good, output, number, ["event_date"]),
+            )
 
     files.make_folder(spark, output)
     stream = feeds.archive_lines(spark, layout.archive, files_per_batch)
@@ -45,8 +50,11 @@ def route_late_events(spark: SparkSession, layout: Layout, files_per_batch: int
     is_late = F.coalesce(F.col("hours_late") > hours.LAG_HOURS, F.lit(False))
 
     def handle(batch: DataFrame, number: int) -> None:
-        write_batch(batch.filter(~is_late), timely, number)
-        write_batch(batch.filter(is_late), late, number)
+        side_by_side(
+            spark,
+            lambda: write_batch(batch.filter(~is_late), timely, number),
+            lambda: write_batch(batch.filter(is_late), late, number),
+        )
 
     files.make_folder(spark, late)
     flat = feeds.landed_events(spark, layout.lake, files_per_batch).select("file_name", *flat_columns())
@@ -67,10 +75,13 @@ def append_new_events(spark: SparkSession, layout: Layout, files_per_batch: int
     def deliveries(landed: DataFrame) -> DataFrame:
         return landed.select(*flat_columns(), hours.file_hour().alias("delivered"), "part")
 
-    def handle(batch: DataFrame, number: int) -> None:
-        write_batch(batch.filter(F.col("event_id").isNull()), f"{layout.quarantine}/streamed_events", number)
+    def append(batch: DataFrame) -> None:
         whole_hours = batch.unionByName(deliveries(feeds.remaining_parts(batch)))
-        table.append(dated(new_events(whole_hours, table.read(), prefer=["delivered"])))
+        table.append(new_events(whole_hours, table.read(), prefer=["delivered"]))
+
+    def handle(batch: DataFrame, number: int) -> None:
+        without_id, quarantine = batch.filter(F.col("event_id").isNull()), f"{layout.quarantine}/streamed_events"
+        side_by_side(spark, lambda: write_batch(without_id, quarantine, number), lambda: append(batch))
 
     stream = deliveries(feeds.landed_events(spark, layout.lake, files_per_batch))
     feeds.drain_batches(stream, f"{layout.checkpoints}/append_to_{layout.events_table}", handle)

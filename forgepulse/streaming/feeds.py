@@ -7,6 +7,7 @@ which it has seen.
 from __future__ import annotations
 
 from collections.abc import Callable
+from posixpath import basename, dirname
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,24 +15,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from forgepulse import schemas
-from forgepulse.functions import hours
 from forgepulse.sources import archive, files, lake, partitions
 
 FILES_PER_BATCH = 24
 
 
-def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark would ignore a file that is a week older than the newest one it has seen.
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def archive_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     return archive.named_lines(_reader(spark, files_per_batch).options(**archive.READ_OPTIONS).text(folder))
 
 
-def landed_events(spark: SparkSession, prefix: str, files_per_batch: int) -> DataFrame:
+def landed_events(spark: SparkSession, prefix: str, files_per_batch: int | None) -> DataFrame:
     """Landed events, each with the path of the ``part`` it was read from."""
-    reader = _reader(spark, files_per_batch).schema(schemas.LANDED_EVENT).options(**lake.READ_OPTIONS)
+    reader = _reader(spark, files_per_batch).schema(schemas.LANDED_EVENT).options(**partitions.READ_EVERY_FILE)
     return _with_part(reader.parquet(prefix))
 
 
@@ -46,18 +47,10 @@ def _with_part(stored: DataFrame) -> DataFrame:
 def remaining_parts(batch: DataFrame) -> DataFrame:
     """The landed events that complete a batch's hours, where it holds only some parts of an hour."""
     spark = batch.sparkSession
-    held = {tuple(unquote(row.part).rsplit("/", 1)) for row in batch.select("part").distinct().collect()}
-    folders = {folder for folder, _ in held if partitions.hour_of_entry(folder.rpartition("/")[2])}
-    missing = [e.path for folder in folders for e in files.entries(spark, folder) if (folder, e.name) not in held]
-    return _with_part(lake.scan(spark, missing))
-
-
-def replay_lake(landed: DataFrame, prefix: str) -> None:
-    """Store landed events as hour files dated by their hours, so that streams take them in time order."""
-    spark = landed.sparkSession
-    lake.write_lake(partitions.rebalance(landed, "file_name"), prefix)
-    for key, entry in partitions.hour_entries(spark, prefix):
-        files.set_modified(spark, entry.path, hours.start_of(key))
+    held = {unquote(row.part) for row in batch.select("part").distinct().collect()}
+    folders = [folder for folder in set(map(dirname, held)) if partitions.hour_of_entry(basename(folder))]
+    whole = {f"{folder}/{name}" for folder in folders for name in files.names(spark, folder)}
+    return _with_part(lake.scan(spark, sorted(whole - held)))
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:

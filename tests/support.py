@@ -112,7 +112,9 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in actual.column_names:
         wanted = expected[name].to_pylist()
-        assert actual[name].to_pylist() == (wanted if name in exact else pytest.approx(wanted, rel=1e-9)), name
+        if name not in exact:
+            wanted = [value if value is None else pytest.approx(value, rel=1e-9) for value in wanted]
+        assert actual[name].to_pylist() == wanted, name
 
 
 @contextmanager
