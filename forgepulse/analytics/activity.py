@@ -53,9 +53,21 @@ def activity_panels(events: DataFrame, period: Period, event_type: str | None =
     """The five panels of the activity page as rows of ``panel``, ``position``, ``label`` and ``count``.
 
     The last panel follows ``event_type``, or the period's most frequent type if none is chosen.
-    Three of the panels are derived from one small aggregate by day and type.
     """
-    by_day_and_type = daily_type_counts(within(events, period))
+    rankings = {panel: most_active(events, period, PANEL_COLUMNS[panel]) for panel in ("actors", "repos")}
+    return _stack_panels(daily_type_counts(within(events, period)), rankings, event_type)
+
+
+def summary_panels(summary: DataFrame, period: Period, event_type: str | None = None) -> DataFrame:
+    """The same panels, but for that of the accounts, from the daily summary instead of the events."""
+    shown = summary.filter(F.col("event_date").between(period.start, period.end))
+    total = F.sum("event_count").alias("count")
+    repos = top_rows(shown.groupBy("repo_name").agg(total), RANKING_LENGTH, most_first("count", "repo_name"))
+    return _stack_panels(shown.groupBy("event_date", "event_type").agg(total), {"repos": repos}, event_type)
+
+
+def _stack_panels(by_day_and_type: DataFrame, rankings: dict[str, DataFrame], event_type: str | None) -> DataFrame:
+    """Derive three panels from one small aggregate by day and type, and put the rankings beside them."""
     total = F.sum("count").alias("count")
     types = by_day_and_type.groupBy("event_type").agg(
         total, F.collect_list(F.struct("event_date", "count")).alias("days")
@@ -68,8 +80,7 @@ def activity_panels(events: DataFrame, period: Period, event_type: str | None =
     in_date_order = F.row_number().over(Window.orderBy("event_date"))
     panels = [
         ("types", "event_type", _rank_types(types)),
-        ("actors", "actor_login", most_active(events, period, "actor_login")),
-        ("repos", "repo_name", most_active(events, period, "repo_name")),
+        *[(panel, PANEL_COLUMNS[panel], rows) for panel, rows in rankings.items()],
         ("daily", "event_date", by_day_and_type.groupBy("event_date").agg(total).withColumn("position", in_date_order)),
         ("type_daily", "event_date", chosen.select(F.inline("days")).withColumn("position", in_date_order)),
     ]

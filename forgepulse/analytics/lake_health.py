@@ -11,8 +11,7 @@ from forgepulse.functions import hours, utc
 from forgepulse.functions.events import is_watch
 from forgepulse.functions.json_text import evaluated_once, object_variant
 from forgepulse.operators.filters import having
-from forgepulse.operators.joins import lookup
-from forgepulse.operators.json_paths import object_shapes, path_counts
+from forgepulse.operators.json_paths import members
 
 
 def file_inventory(landed: DataFrame) -> DataFrame:
@@ -85,40 +84,19 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     """The keys and JSON kinds that raw lines show, when each first came, and whether it is declared."""
     structs = {field.name: field.dataType for field in schemas.RAW_EVENT if isinstance(field.dataType, StructType)}
     declared = [*schemas.RAW_EVENT.names, *[f"{name}.{key}" for name, kind in structs.items() for key in kind.names]]
+    event = F.col("event")
+    by_prefix = {"": event, **{f"{name}.": F.try_variant_get(event, f"$.{name}", "variant") for name in structs}}
+    objects = [F.struct(F.lit(prefix).alias("prefix"), value.alias("object")) for prefix, value in by_prefix.items()]
+    parsed = lines.select("file_name", evaluated_once(object_variant(F.col("line"))).alias("event"))
     return (
-        path_counts(object_shapes(lines, "file_name", "line"), "file_name", enter=structs)
+        members(parsed.select("file_name", F.inline(F.array(*objects))))
+        .groupBy("file_name", "path", "kind")
+        .count()
         .groupBy("path", "kind")
         .agg(
-            F.sum("row_count").alias("line_count"),
+            F.sum("count").alias("line_count"),
             F.count("*").alias("file_count"),
             F.min_by("file_name", hours.file_hour()).alias("first_file"),
         )
         .withColumn("declared", F.col("path").isin(*declared))
     )
-
-
-def payload_schemas(landed: DataFrame) -> DataFrame:
-    """Per event type, every key path of its payloads with its kinds, their shares and any conflict."""
-    shapes = object_shapes(landed.withColumnRenamed("type", "event_type"), "event_type", "payload")
-    totals = shapes.groupBy("event_type").agg(F.sum("row_count").alias("total"))
-    kinds = F.count_if(F.col("kind") != "null").over(Window.partitionBy("event_type", "path"))
-    return (
-        lookup(path_counts(shapes, "event_type"), totals, "event_type")
-        .withColumns({"share": F.col("row_count") / F.col("total"), "conflict": kinds > 1})
-        .drop("total")
-    )
-
-
-def organisation_actions(landed: DataFrame) -> DataFrame:
-    """Events, repositories and accounts per organisation, type and the action named in the payload."""
-    found = evaluated_once(F.try_variant_get(object_variant(F.col("payload")), "$.action", "variant"))
-    action = F.when(F.schema_of_variant("found") == "STRING", F.col("found").cast("string"))
-    return (
-        landed.withColumn("found", found)
-        .groupBy(F.col("org.login").alias("org_login"), F.col("type").alias("event_type"), action.alias("action"))
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count_distinct("repo.id").alias("repo_count"),
-            F.count_distinct("actor.id").alias("actor_count"),
-        )
-    )

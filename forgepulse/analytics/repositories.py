@@ -1,4 +1,4 @@
-"""Repositories, their owners, their names over time and the people around them."""
+"""Repositories, their owners and the people around them."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from forgepulse.functions.events import FORK, PULL_REQUEST, WATCH, event_date, i
 from forgepulse.operators.dedupe import distinct_events
 from forgepulse.operators.filters import having
 from forgepulse.operators.joins import lookup
-from forgepulse.operators.sequences import with_next, with_ordinal, with_previous
 from forgepulse.sources.scratch import materialize
 
 
@@ -36,63 +35,6 @@ def owner_activity(events: DataFrame) -> DataFrame:
     )
 
 
-def _sightings(events: DataFrame) -> DataFrame:
-    return having(events, "repo_id", "repo_name", "created_at").select("repo_id", "repo_name", "created_at")
-
-
-def _name_spans(events: DataFrame) -> DataFrame:
-    """When each repository was first and last seen under each of its names."""
-    by_name = _sightings(events).groupBy("repo_id", "repo_name")
-    return by_name.agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
-
-
-def name_history(events: DataFrame) -> DataFrame:
-    """The runs of time in which each repository bore each name; a name that returns starts a new run.
-
-    Most repositories only ever have one name, and just the others have their timelines sorted.
-    """
-    repos = materialize(
-        _name_spans(events)
-        .groupBy("repo_id")
-        .agg(F.count("*").alias("names"), F.max("repo_name").alias("repo_name"), F.min("first_at").alias("valid_from"))
-    )
-    steady = repos.filter(F.col("names") == 1).select("repo_id", F.lit(1).alias("version"), "repo_name", "valid_from")
-    instants = (
-        lookup(_sightings(events), repos.filter(F.col("names") > 1).select("repo_id"), "repo_id", "left_semi")
-        .groupBy("repo_id", F.col("created_at").alias("valid_from"))
-        .agg(F.max("repo_name").alias("repo_name"))
-    )
-    changes = materialize(
-        with_previous(instants, "repo_id", "valid_from", carry=["repo_name"])
-        .filter(~F.col("repo_name").eqNullSafe(F.col("previous.repo_name")))
-        .drop("previous")
-    )
-    runs = with_next(with_ordinal(changes, "repo_id", "valid_from", "version"), "repo_id", "valid_from")
-    renamed = runs.select(
-        "repo_id", F.col("version").cast("int"), "repo_name", "valid_from", F.col("next.valid_from").alias("valid_to")
-    )
-    return renamed.unionByName(steady, allowMissingColumns=True)
-
-
-def counts_under_current_names(counts: DataFrame, events: DataFrame) -> DataFrame:
-    """Move counts that predate the events to the latest name of the repository that first bore theirs."""
-    spans = materialize(_name_spans(events))
-    bearers = spans.groupBy(F.col("repo_name").alias("name")).agg(
-        F.min(F.struct("first_at", "repo_id"))["repo_id"].alias("repo_id")
-    )
-    latest = spans.groupBy("repo_id").agg(F.max(F.struct("last_at", "repo_name"))["repo_name"].alias("repo_name"))
-    return (
-        counts.join(lookup(bearers, latest, "repo_id"), "name", "left")
-        .withColumn("repo_name", F.coalesce("repo_name", "name"))
-        .groupBy("repo_name")
-        .agg(
-            F.sum("watch_count").alias("watch_count"),
-            F.count("*").alias("name_count"),
-            F.bool_or(F.col("name") != F.col("repo_name")).alias("renamed"),
-        )
-    )
-
-
 def scorecard(events: DataFrame) -> DataFrame:
     """Per repository: volume, audience, and how far its work rests on few people. Repeats count once."""
     rows = materialize(

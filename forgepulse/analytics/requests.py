@@ -37,8 +37,10 @@ def request_rankings(requests: DataFrame, events: DataFrame, limit: int = RANKIN
     periods = with_requested_period(requests).groupBy(*PERIOD_COLUMNS).agg(F.count("*").alias("request_count"))
     daily = materialize(daily_panel_counts(events, ("actors", "repos")))
     with_overall = daily.withColumn("overall", F.sum("count").over(Window.partitionBy("panel", "label")))
-    offered = lookup(with_overall, _entry_bars(daily, periods, limit), ["event_date", "panel"])
-    rankings = _sum_and_rank(offered.filter(F.col("overall") >= F.col("bar")), limit)
+    bars, day = _entry_bars(daily, periods, limit), ["event_date", "panel"]
+    clears_bar = F.col("overall") >= F.col("bar")
+    contenders = lookup(with_overall, bars.groupBy(*day).agg(F.min("bar").alias("bar")), day).filter(clears_bar)
+    rankings = _sum_and_rank(lookup(contenders.drop("bar"), bars, day).filter(clears_bar), limit)
     return rankings.select(*PERIOD_COLUMNS, "panel", "position", "label", "count", "request_count")
 
 

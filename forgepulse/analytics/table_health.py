@@ -12,6 +12,8 @@ from forgepulse.operators.filters import having
 from forgepulse.schemas import EVENT_COLUMNS, FLAT_EVENT
 
 _TEXT_COLUMNS = [field.name for field in FLAT_EVENT if field.dataType == StringType()]
+# In an hour with fewer events, ordinary second deliveries could double the rows by chance.
+_MIN_REPEATED_IDS = 3
 
 
 def hourly_volume(events: DataFrame) -> DataFrame:
@@ -20,6 +22,27 @@ def hourly_volume(events: DataFrame) -> DataFrame:
     return by_hour.agg(F.count("*").alias("row_count"), F.count_distinct("event_id").alias("distinct_ids"))
 
 
+def load_anomalies(events: DataFrame) -> DataFrame:
+    """Hours that look ``repeated`` by a second append or ``short`` after a load that stopped.
+
+    An hour is repeated if it has at least twice as many identified rows as ids, and more than a few.
+    It is short if it has under half of ``usual_ids``, the median of its hour of the week, and the
+    gap is over four standard deviations of a Poisson count.
+    """
+    ids, usual = F.col("distinct_ids"), F.col("usual_ids")
+    hour_of_week = Window.partitionBy(F.pmod(utc.slot("hour_start", utc.HOUR), F.lit(7 * 24)))
+    repeated = (F.col("row_count") >= 2 * ids) & (ids >= _MIN_REPEATED_IDS)
+    short = (2 * ids < usual) & ((usual - ids) ** 2 > 16 * usual)
+    judged = (
+        having(events, "event_id", "created_at")
+        .groupBy(utc.hour_start("created_at").alias("hour_start"))
+        .agg(F.count("*").alias("row_count"), F.count_distinct("event_id").alias("distinct_ids"))
+        .withColumn("usual_ids", F.median(ids).over(hour_of_week))
+        .withColumn("finding", F.when(repeated, "repeated").when(short, "short"))
+    )
+    return having(judged, "finding")
+
+
 def repeat_inflation(events: DataFrame) -> DataFrame:
     """Per day, how far repeated rows inflate the counts and how many ids have differing versions."""
     identified = F.col("event_id").isNotNull()

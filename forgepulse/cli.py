@@ -6,7 +6,6 @@ No job reads the clock. The run time or date is always an argument, so a retry d
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -14,22 +13,29 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgepulse import schemas
+from forgepulse.analytics import lake_health
+from forgepulse.functions import hours
 from forgepulse.layout import Layout
 from forgepulse.operators.periods import Period
-from forgepulse.plans import cleaning, compaction, dashboards, event_table, landing, summaries, watch_counts
-from forgepulse.queries import actors, dashboard, estimated, event_upkeep, graphs, ingest, repos, streams, watch_table
+from forgepulse.plans import (
+    cleaning,
+    compaction,
+    count_files,
+    dashboards,
+    event_table,
+    landing,
+    reports,
+    restore,
+    summaries,
+    watch_counts,
+)
+from forgepulse.queries.catalogue import QUERIES
 from forgepulse.session import build_session
 from forgepulse.sources import archive, lake
 from forgepulse.streaming import closed_hours, counts, events
 from forgepulse.streaming.feeds import FILES_PER_BATCH
 
-QUERIES = {
-    name: function
-    for module in (ingest, watch_table, event_upkeep, dashboard, repos, actors, graphs, streams, estimated)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 STREAMS = {
     "archive": events.ingest_archive,
     "late-events": events.route_late_events,
@@ -42,6 +48,12 @@ STREAMS = {
 }
 
 
+def restore_snapshot(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
+    """Set up a new deployment from a snapshot folder."""
+    for part in args.parts:
+        restore.PARTS[part](spark, args.snapshot, layout)
+
+
 def hourly(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
     """Ingest the hour that is due, count its watches and merge them into the main table."""
     watch_counts.run_hourly(spark, layout, args.run_time, args.missing_ok)
@@ -57,18 +69,46 @@ def rebuild_counts(spark: SparkSession, layout: Layout, args: argparse.Namespace
     watch_counts.rebuild(spark, layout)
 
 
+def validate_counts(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> int:
+    """Check published count files for missing and repeated names."""
+    main_counts = watch_counts.main_table(spark, layout).create_if_absent().read()
+    verdicts = count_files.validate(count_files.read(spark, layout, args.hours), main_counts, layout)
+    return _show_faults(verdicts.filter(~verdicts["is_valid"]))
+
+
+def merge_counts(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
+    """Stage one published count file and merge it into the main table."""
+    rows = count_files.read(spark, layout, [args.hour])
+    count_files.merge_file(rows, args.hour + hours.COUNTS_SUFFIX, layout).groupBy("action").count().show()
+
+
+def accumulate_counts(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
+    """Add published count files to the running totals, each once."""
+    count_files.accumulate(count_files.read(spark, layout, args.hours), _opening_counts(spark, args), layout)
+
+
+def log_count_changes(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
+    """Store what merging the published count files changes, hour by hour."""
+    count_files.log_changes(count_files.read(spark, layout), _opening_counts(spark, args), layout)
+
+
+def _opening_counts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.schema(schemas.WATCH_COUNT).parquet(*args.opening)
+
+
 def land(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> int:
     """Land hour files in the lake."""
     if not args.strict:
         landing.land_archive(spark, layout, args.hours)
         return 0
-    report = landing.land_strictly(archive.read_lines(spark, layout.archive, args.hours), layout)
-    return _exit_code(report, failure="failed")
+    verdicts = landing.land_strictly(archive.read_lines(spark, layout.archive, args.hours), layout)
+    return _show_faults(verdicts.filter(verdicts["status"] == "failed"))
 
 
 def flatten(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> int:
     """Flatten every readable file of the lake and report the damaged ones."""
-    return _exit_code(cleaning.flatten_readable_files(spark, layout), failure="unreadable")
+    verdicts = cleaning.flatten_readable_files(spark, layout)
+    return _show_faults(verdicts.filter(verdicts["status"] == "unreadable"))
 
 
 def load_events(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
@@ -91,6 +131,26 @@ def reload_day(spark: SparkSession, layout: Layout, args: argparse.Namespace) ->
     event_table.reload_day(spark, layout, args.day)
 
 
+def reconcile(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> int:
+    """Store the events on which lake and event table disagree."""
+    stored = event_table.stored_events(spark, layout).read()
+    compared = event_table.reconcile(lake.read_lake(spark, layout.lake), stored, layout)
+    return _show_faults(compared.filter(compared["status"] != "equal"))
+
+
+def missing_hours(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> int:
+    """Show the ranges of hours that need a backfill."""
+    stored = event_table.stored_events(spark, layout).read()
+    return _show_faults(lake_health.missing_hours(lake.read_lake(spark, layout.lake), stored))
+
+
+def schema_drift(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
+    """Store the keys and JSON kinds found in the hour files, and show the undeclared ones."""
+    drift = lake_health.schema_drift(archive.read_lines(spark, layout.archive, args.hours))
+    stored = summaries.store_report(drift, layout, "archive_schema_drift")
+    stored.filter(~stored["declared"]).show(truncate=False)
+
+
 def compact(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
     """Rewrite the lake by event date and hour."""
     compaction.compact_lake(spark, layout)
@@ -127,8 +187,30 @@ def stream(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> Non
     STREAMS[args.name](spark, layout, args.files_per_batch)
 
 
-def _exit_code(report: DataFrame, failure: str) -> int:
-    return 0 if report.filter(report["status"] == failure).isEmpty() else 1
+def report(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
+    """Compute a report and store it as the table of the same name."""
+    reports.refresh(spark, layout, args.name, args.today).show()
+
+
+def sql(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the lake and the stored tables."""
+    reports.register_views(spark, layout)
+    _deliver(spark.sql(args.statement), args.output)
+
+
+def _show_faults(faults: DataFrame) -> int:
+    """Show the first faults, and give the exit code that tells a scheduler whether there are any."""
+    if faults.isEmpty():
+        return 0
+    faults.show(truncate=False)
+    return 1
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -137,6 +219,8 @@ def _parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     moment = {"type": datetime.fromisoformat, "metavar": "TIME", "required": True, "help": "ISO-8601, UTC by default"}
     some_hours = {"nargs": "+", "metavar": "YYYY-MM-DD-H", "help": "only these hours"}
+    opening = {"nargs": 1, "default": [], "metavar": "PARQUET", "help": "names and counts to start from"}
+    output = {"help": "a new folder for the whole result; without it the first rows are shown"}
 
     def job(run: Callable[..., int | None], **options: dict) -> argparse.ArgumentParser:
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
@@ -149,10 +233,17 @@ def _parser() -> argparse.ArgumentParser:
             places.add_argument(f"--{field.name.replace('_', '-')}")
         return command
 
-    for plain in (rebuild_counts, flatten, resume_load, dedupe_events, compact):
+    for plain in (rebuild_counts, flatten, resume_load, dedupe_events, reconcile, missing_hours, compact):
         job(plain)
+    parts = {"nargs": "+", "choices": restore.PARTS, "default": list(restore.PARTS)}
+    job(restore_snapshot, parts=parts).add_argument("snapshot")
     job(hourly, run_time=moment, missing_ok={"action": "store_true", "help": "succeed if the file has not come"})
     job(backfill, first=moment, last=moment, hours_per_commit={"type": int, "default": 24})
+    job(validate_counts, hours=some_hours)
+    job(merge_counts, hour={"required": True, "metavar": "YYYY-MM-DD-H"})
+    job(accumulate_counts, hours=some_hours, opening=opening)
+    job(log_count_changes, opening=opening)
+    job(schema_drift, hours=some_hours)
     job(land, hours=some_hours, strict={"action": "store_true", "help": "let one bad line fail its hour"})
     job(load_events, hours=some_hours)
     job(reload_day, day={**day, "required": True})
@@ -161,12 +252,14 @@ def _parser() -> argparse.ArgumentParser:
     job(activity_page, today={**day, "required": True}, start=day, end=day, event_type={})
     job(popularity_page, base_url={"required": True})
     job(stream, files_per_batch={"type": int, "default": FILES_PER_BATCH}).add_argument("name", choices=STREAMS)
+    job(report, today=day).add_argument("name", choices=reports.NAMES)
+    job(sql, output=output).add_argument("statement")
 
     commands.add_parser("queries", help="List the queries that can be run on a snapshot folder.")
     query = commands.add_parser("query", help="Run a query on a snapshot folder.")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("snapshot")
-    query.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
+    query.add_argument("--output", **output)
     return parser
 
 
@@ -180,11 +273,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("forgepulse").setLevel(logging.INFO)
     spark = spark or build_session()
     if args.command == "query":
-        result = QUERIES[args.name](spark, args.snapshot)
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            result.show()
+        _deliver(QUERIES[args.name](spark, args.snapshot), args.output)
         return 0
     overrides = {field.name: value for field in fields(Layout) if (value := getattr(args, field.name))}
     return args.run(spark, Layout.under(args.root, **overrides), args) or 0

@@ -17,6 +17,9 @@ _STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
+# The JSON kinds of Spark's variant types; all other types are numbers.
+_KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+
 _OPENS_OBJECT = r"\A\s*\{"
 # ISO-8601 date and time with an optional fraction and a mandatory zone.
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)\z"
@@ -70,13 +73,16 @@ def evaluated_once(value: Column) -> Column:
 
 
 def json_kind(value: Column) -> Column:
-    """Which of object, array, string, boolean, null and number a variant is."""
+    """The ``kind`` of a variant: object, array, string, boolean, null or number."""
     sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return (
-        F.when(sql_type.isin("OBJECT", "ARRAY", "STRING", "BOOLEAN"), F.lower(sql_type))
-        .when(sql_type == "VOID", "null")
-        .otherwise("number")
-    )
+    kinds = F.create_map(*[F.lit(text) for pair in _KINDS.items() for text in pair])
+    return F.coalesce(F.try_element_at(kinds, sql_type), F.lit("number")).alias("kind")
+
+
+def typed_member(parsed: Column, path: str, sql_type: str) -> Column:
+    """The string, boolean or bigint at a dotted path in a variant; unlike a cast, null for any other kind."""
+    value = F.try_variant_get(parsed, f"$.{path}", "variant")
+    return F.when(F.schema_of_variant(value) == sql_type.upper(), value.cast(sql_type))
 
 
 def digits_to_long(text: Column) -> Column:

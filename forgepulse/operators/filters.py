@@ -22,7 +22,10 @@ def watches(events: DataFrame, *filled: str) -> DataFrame:
     return having(events, *filled).filter(is_watch())
 
 
+def bots(events: DataFrame) -> DataFrame:
+    """The ``actor_id`` of every account that bears a bot's login anywhere in ``events``."""
+    return having(events, "actor_id").filter(has_bot_login()).select("actor_id").distinct()
+
+
 def without_bots(rows: DataFrame, events: DataFrame) -> DataFrame:
-    """Leave out the rows of every account that bears a bot's login anywhere in ``events``."""
-    bots = having(events, "actor_id").filter(has_bot_login()).select("actor_id").distinct()
-    return lookup(rows, bots, "actor_id", "left_anti")
+    return lookup(rows, bots(events), "actor_id", "left_anti")

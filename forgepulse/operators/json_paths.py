@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,6 +11,16 @@ from forgepulse.functions.json_text import evaluated_once, json_kind, object_var
 from forgepulse.sources.scratch import materialize
 
 
+def members(objects: DataFrame) -> DataFrame:
+    """Replace a variant ``object`` and its path's ``prefix`` by the ``path``, ``kind`` and ``value`` of each key.
+
+    Variants that are not objects give no rows.
+    """
+    kept = [name for name in objects.columns if name not in ("prefix", "object")]
+    entries = objects.select(*kept, "prefix", F.explode(F.col("object").try_cast("map<string, variant>")))
+    return entries.select(*kept, F.concat("prefix", "key").alias("path"), json_kind(F.col("value")), "value")
+
+
 def object_shapes(rows: DataFrame, group: str, text: str) -> DataFrame:
     """Reduce JSON texts to one ``example`` and a ``row_count`` per group and ``shape``.
 
@@ -27,21 +36,18 @@ def object_shapes(rows: DataFrame, group: str, text: str) -> DataFrame:
     )
 
 
-def path_counts(shapes: DataFrame, group: str, enter: Collection[str] | None = None) -> DataFrame:
+def path_counts(shapes: DataFrame, group: str) -> DataFrame:
     """Count the rows of each group that show a dotted key ``path`` with a ``kind`` of value.
 
-    Objects are entered to any depth, or only under the top-level keys in ``enter``. Arrays are not.
+    Objects are entered to any depth; arrays are not.
     """
     identity = [group, "shape", "row_count"]
     objects = shapes.select(*identity, F.lit("").alias("prefix"), F.parse_json("example").alias("object"))
-    entered = F.lit(True) if enter is None else F.col("path").isin(*enter)
     levels = []
     while True:
-        members = objects.lateralJoin(shapes.sparkSession.tvf.variant_explode(F.col("object").outer())).select(
-            *identity, F.concat("prefix", "key").alias("path"), json_kind(F.col("value")).alias("kind"), "value"
-        )
-        levels.append(members.drop("value"))
-        nested = members.filter((F.col("kind") == "object") & entered)
+        level = members(objects)
+        levels.append(level.drop("value"))
+        nested = level.filter(F.col("kind") == "object")
         if nested.isEmpty():
             break
         prefix = F.concat("path", F.lit(".")).alias("prefix")

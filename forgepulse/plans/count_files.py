@@ -6,13 +6,15 @@ if it has no name or if its name stands more than once in the same file.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse import schemas
 from forgepulse.actions import side_by_side
-from forgepulse.functions import utc
+from forgepulse.functions import hours, utc
 from forgepulse.layout import Layout
 from forgepulse.operators import upsert
 from forgepulse.plans import watch_counts
@@ -20,6 +22,13 @@ from forgepulse.sources import partitions
 from forgepulse.sources.table import Table
 
 
+def read(spark: SparkSession, layout: Layout, hour_keys: Collection[str] | None = None) -> DataFrame:
+    """The count files of the given hours, or all: published folders or files like ``2025-01-05-9.parquet``."""
+    paths = partitions.input_paths(spark, layout.counts, hour_keys)
+    stored = spark.read.schema(schemas.WATCH_COUNT).options(**partitions.READ_EVERY_FILE).parquet(*paths)
+    return stored.withColumn("file_name", hours.name_in_path(F.col("_metadata.file_path"), hours.COUNTS_SUFFIX))
+
+
 def validate(counts: DataFrame, main: DataFrame, layout: Layout) -> DataFrame:
     """Set offending rows aside and report what merging each file would do, without merging any."""
     _quarantine(counts, layout)

@@ -21,15 +21,18 @@ def land_archive(spark: SparkSession, layout: Layout, hour_keys: Collection[str]
 
     Landing notes which files hold bad lines, and only those are read a second time.
     """
-    faults = Observation()
-    faulty_hour = F.when(F.col("reason").isNotNull(), hours.file_key())
-    parsed = archive.parse_lines(archive.read_lines(spark, layout.archive, hour_keys))
-    lake.write_lake(archive.good_events(parsed.observe(faults, F.collect_set(faulty_hour).alias("hours"))), layout.lake)
-    faulty = faults.get["hours"]
+    seen = Observation()
+    parsed = archive.parse_lines(archive.read_lines(spark, layout.archive, hour_keys)).observe(
+        seen,
+        F.collect_set(F.when(F.isnull("reason"), hours.file_key())).alias("landed"),
+        F.collect_set(F.when(archive.is_bad(), hours.file_key())).alias("faulty"),
+    )
+    lake.write_lake(archive.good_events(parsed), layout.lake)
+    faulty = seen.get["faulty"]
     if faulty:
         logger.warning("quarantining bad lines of hours %s", ", ".join(sorted(faulty, key=hours.start_of)))
         quarantine_bad_lines(archive.read_lines(spark, layout.archive, faulty), layout)
-    return lake.read_lake(spark, layout.lake, hour_keys)
+    return lake.read_lake(spark, layout.lake, seen.get["landed"])
 
 
 def quarantine_bad_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -45,19 +48,16 @@ def land_strictly(lines: DataFrame, layout: Layout) -> DataFrame:
     ``lines`` has a ``line_id`` that orders a file's lines. All files are judged before any is
     written, so nothing of a failed file ever reaches the lake.
     """
-    is_bad = F.col("reason").isNotNull()
-    judged = (
+    is_bad = archive.is_bad()
+    verdicts = materialize(
         archive.parse_lines(lines)
         .groupBy("file_name")
         .agg(
-            F.count("*").alias("line_count"),
+            F.count_if(is_bad | F.isnull("reason")).alias("line_count"),
             F.count_if(is_bad).alias("bad_lines"),
             F.min(F.when(is_bad, F.col("line_id"))).alias("first_bad_line"),
         )
     )
-    verdicts = materialize(
-        lines.select("file_name").distinct().join(judged, "file_name", "left").fillna(0, ["line_count", "bad_lines"])
-    )
     failed = verdicts.filter(F.col("bad_lines") > 0).collect()
     for row in failed:
         logger.error("%s not landed: %d bad lines, first at %d", row.file_name, row.bad_lines, row.first_bad_line)

@@ -38,6 +38,11 @@ def daily_summary(spark: SparkSession, layout: Layout) -> Table:
     return Table(spark, layout.table_path(f"{layout.events_table}_daily"), partition_by=("event_date",))
 
 
+def rebuild_daily_summary(events: DataFrame, layout: Layout) -> Table:
+    """Summarise all events afresh: the first time, and after a repair of the event table."""
+    return daily_summary(events.sparkSession, layout).replace(_summarise(events.withColumn("is_new", F.lit(False))))
+
+
 def refresh_daily_summary(events: DataFrame, landed: DataFrame, layout: Layout) -> DataFrame:
     """Bring the daily summary of ``events`` up to date with landed events, and return it.
 
@@ -47,7 +52,7 @@ def refresh_daily_summary(events: DataFrame, landed: DataFrame, layout: Layout)
     """
     table = daily_summary(events.sparkSession, layout)
     if not table.exists():
-        table.replace(_summarise(events.withColumn("is_new", F.lit(False))))
+        rebuild_daily_summary(events, layout)
     arriving = landed.select(*flat_columns())
     dates = [row.event_date for row in having(arriving, "created_at").select(event_date()).distinct().collect()]
     old = on_dates(events, dates).select(*arriving.columns, F.lit(False).alias("is_new"))

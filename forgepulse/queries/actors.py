@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.analytics import behaviour, engagement
+from forgepulse.analytics import behaviour, engagement, names
 from forgepulse.plans.summaries import store_report
 from forgepulse.queries import workspace
 from forgepulse.queries.sql_parts import EVENTS, HUMAN_EVENTS
@@ -161,3 +161,20 @@ SELECT event_type, n AS actor_count, sum(x)::BIGINT AS event_count, avg(x) AS me
        min(x) FILTER (100 * i >= 99 * n) AS p99, max(x) AS max_events, sum((2 * i - n - 1) * x) / (n * sum(x)) AS gini
 FROM sorted GROUP BY event_type, n
 """
+
+
+def actor_login_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which each account bore each login, since rankings by login split at a change."""
+    return names.login_history(snapshot.events(spark, folder))
+
+
+ACTOR_LOGIN_HISTORY_SQL = f"""
+WITH {EVENTS}, {_USED},
+changes AS (
+    SELECT actor_id, max(actor_login) AS login, created_at FROM used WHERE actor_login IS NOT NULL
+    GROUP BY actor_id, created_at
+    QUALIFY login IS DISTINCT FROM lag(login) OVER (PARTITION BY actor_id ORDER BY created_at))
+SELECT actor_id, (row_number() OVER in_time)::INT AS version, login AS actor_login, created_at AS valid_from,
+       lead(created_at) OVER in_time AS valid_to
+FROM changes WINDOW in_time AS (PARTITION BY actor_id ORDER BY created_at)
+"""

@@ -48,6 +48,15 @@ FROM trends GROUP BY panel, event_date
 """
 
 
+def summary_dashboard(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """The panels of the activity page that the stored daily summary can serve without the events."""
+    summary = summaries.rebuild_daily_summary(snapshot.events(spark, folder), workspace.empty(spark))
+    return activity.summary_panels(summary.read(), Period.requested(today))
+
+
+SUMMARY_DASHBOARD_SQL = f"SELECT * FROM ({ACTIVITY_DASHBOARD_SQL}) WHERE panel <> 'actors'"
+
+
 def popularity_dashboard(spark: SparkSession, folder: str, base_url: str = BASE_URL) -> DataFrame:
     """The popularity page: the 1,000 most watched repositories with their links and shares."""
     layout = workspace.restored(spark, folder, restore.count_table)

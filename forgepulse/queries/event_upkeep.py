@@ -103,6 +103,21 @@ FROM events LEFT JOIN conflicts USING (event_id) GROUP BY event_date
 """
 
 
+def hourly_load_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """The hours of the event table that look appended twice or only partly loaded."""
+    return table_health.load_anomalies(snapshot.events(spark, folder))
+
+
+HOURLY_LOAD_ANOMALIES_SQL = f"""
+WITH {EVENTS}
+SELECT date_trunc('hour', created_at) AS hour_start, count(*) AS row_count, count(DISTINCT event_id) AS distinct_ids,
+       median(distinct_ids) OVER (PARTITION BY isodow(hour_start), hour(hour_start)) AS usual_ids,
+       CASE WHEN row_count >= 2 * distinct_ids AND distinct_ids >= 3 THEN 'repeated'
+            WHEN distinct_ids < least(usual_ids / 2, usual_ids - 4 * sqrt(usual_ids)) THEN 'short' END AS finding
+FROM events WHERE event_id IS NOT NULL AND created_at IS NOT NULL GROUP BY hour_start QUALIFY finding IS NOT NULL
+"""
+
+
 def lake_table_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, the events that lake and event table share, lack or disagree on."""
     landed = snapshot.read(spark, folder, "landed_events")

@@ -12,6 +12,10 @@ _WATCH_PAIRS = """pairs AS (
     SELECT actor_id, repo_id, epoch(min(created_at)) AS first_at FROM activity_events
     WHERE event_type = 'WatchEvent' AND actor_id IS NOT NULL AND repo_id IS NOT NULL GROUP BY ALL)"""
 
+_PARTNER_LINKS = """links AS (
+    SELECT a.actor_id AS node, b.actor_id AS other FROM pairs a JOIN pairs b USING (repo_id)
+    WHERE a.actor_id <> b.actor_id AND abs(a.first_at - b.first_at) <= 900 GROUP BY ALL HAVING count(*) >= 3)"""
+
 # Spreads the least node id over a table links(node, other) that holds each link in both directions.
 _COMPONENTS = """components(node, least_node) USING KEY (node) AS (
     SELECT DISTINCT node, node FROM links
@@ -108,12 +112,24 @@ def coordinated_watch_rings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 COORDINATED_WATCH_RINGS_SQL = f"""
-WITH RECURSIVE {_WATCH_PAIRS},
-links AS (
-    SELECT a.actor_id AS node, b.actor_id AS other FROM pairs a JOIN pairs b USING (repo_id)
-    WHERE a.actor_id <> b.actor_id AND abs(a.first_at - b.first_at) <= 900 GROUP BY ALL HAVING count(*) >= 3),
-{_COMPONENTS}
+WITH RECURSIVE {_WATCH_PAIRS}, {_PARTNER_LINKS}, {_COMPONENTS}
 SELECT node AS actor_id, count(*) AS partner_count, least_node AS ring_id,
        count(*) OVER (PARTITION BY least_node) AS ring_size
 FROM links JOIN components USING (node) GROUP BY node, least_node
 """
+
+
+def organic_watch_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred most watched repositories once repeats, bots and rings are discounted."""
+    return network.organic_ranking(snapshot.events(spark, folder))
+
+
+ORGANIC_WATCH_RANKING_SQL = f"""
+WITH {_WATCH_PAIRS}, {_PARTNER_LINKS},
+suspects AS (SELECT node FROM links UNION SELECT actor_id FROM activity_events WHERE ends_with(actor_login, '[bot]')),
+audiences AS (
+    SELECT repo_id, count(*) - count(node) AS organic_watchers, count(node) AS suspect_watchers
+    FROM pairs LEFT JOIN suspects ON node = actor_id GROUP BY repo_id)
+SELECT row_number() OVER (ORDER BY organic_watchers DESC, repo_id)::INT AS position, *
+FROM audiences QUALIFY position <= 100
+"""

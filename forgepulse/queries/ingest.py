@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.analytics import lake_health
+from forgepulse.analytics import lake_health, payloads
 from forgepulse.plans import cleaning, compaction, landing, restore
 from forgepulse.queries import workspace
 from forgepulse.queries.sql_parts import EVENT_COLUMNS, EVENTS, FILE_HOUR, JSON_KIND, LANDED, LINES
@@ -85,7 +85,7 @@ FROM members GROUP BY path, kind
 
 def payload_schema_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """The merged shape of the payloads of each event type."""
-    return lake_health.payload_schemas(snapshot.read(spark, folder, "landed_events"))
+    return payloads.payload_schemas(snapshot.read(spark, folder, "landed_events"))
 
 
 PAYLOAD_SCHEMA_BY_TYPE_SQL = rf"""
@@ -177,7 +177,7 @@ def lake_external_table(spark: SparkSession, folder: str) -> DataFrame:
     """Activity per organisation, type and payload action, answered from an external table over the lake."""
     prefix = snapshot.path(folder, "landed_events")
     name = f"lake_{uuid.uuid5(uuid.NAMESPACE_URL, prefix).hex}"
-    return lake_health.organisation_actions(lake.register_external_table(spark, name, prefix))
+    return payloads.organisation_actions(lake.register_external_table(spark, name, prefix))
 
 
 LAKE_EXTERNAL_TABLE_SQL = """

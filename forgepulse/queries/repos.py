@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.analytics import popularity, repositories
+from forgepulse.analytics import names, payloads, popularity, repositories
 from forgepulse.plans.summaries import store_report
 from forgepulse.queries import workspace
 from forgepulse.queries.dashboard import TODAY
@@ -110,7 +110,7 @@ GROUP BY owner
 
 def repo_name_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store the periods in which each repository bore each name."""
-    history = repositories.name_history(snapshot.events(spark, folder))
+    history = names.repo_name_history(snapshot.events(spark, folder))
     return store_report(history, workspace.empty(spark), "repo_name_history")
 
 
@@ -125,10 +125,24 @@ FROM changes WINDOW in_time AS (PARTITION BY repo_id ORDER BY created_at)
 """
 
 
+def repo_name_handovers(spark: SparkSession, folder: str) -> DataFrame:
+    """The names that passed from one repository to another, whose counts therefore mix the two."""
+    return names.name_handovers(snapshot.events(spark, folder))
+
+
+REPO_NAME_HANDOVERS_SQL = f"""
+WITH {EVENTS}, {_SIGHTINGS}
+SELECT repo_name, lag(repo_id) OVER in_turn AS from_repo_id, repo_id AS to_repo_id,
+       lag(max(created_at)) OVER in_turn AS released_at, min(created_at) AS taken_at
+FROM sightings GROUP BY repo_name, repo_id
+WINDOW in_turn AS (PARTITION BY repo_name ORDER BY min(created_at), repo_id) QUALIFY from_repo_id IS NOT NULL
+"""
+
+
 def watch_counts_current_names(spark: SparkSession, folder: str) -> DataFrame:
     """The main count table with every name replaced by its repository's current one."""
     counts = snapshot.read(spark, folder, "watch_counts")
-    return repositories.counts_under_current_names(counts, snapshot.events(spark, folder))
+    return names.counts_under_current_names(counts, snapshot.events(spark, folder))
 
 
 WATCH_COUNTS_CURRENT_NAMES_SQL = f"""
@@ -183,3 +197,31 @@ SELECT repo_id, count(*) AS watchers, count(forked_at) AS forked,
        avg(forked_at - watched) AS mean_seconds_to_fork
 FROM forked GROUP BY repo_id
 """
+
+
+def pull_request_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Per repository, the pull requests opened, merged and declined according to the landed payloads."""
+    return payloads.pull_request_throughput(snapshot.read(spark, folder, "landed_events"))
+
+
+PULL_REQUEST_THROUGHPUT_SQL = """
+WITH documents AS (
+    SELECT id, created_at, repo.id AS repo_id, CASE WHEN json_valid(payload) THEN payload END::JSON AS doc,
+           doc->'pull_request' AS request
+    FROM landed_events WHERE type = 'PullRequestEvent' AND id IS NOT NULL AND repo.id IS NOT NULL),
+facts AS (
+    SELECT repo_id, if(json_type(doc, 'action') = 'VARCHAR', doc->>'action', NULL) AS action,
+           if(json_type(request, 'merged') = 'BOOLEAN', request->>'merged', NULL)::BOOLEAN AS was_merged,
+           if(json_type(request, 'additions') LIKE '%BIGINT', request->>'additions', NULL)::BIGINT AS additions,
+           if(json_type(request, 'deletions') LIKE '%BIGINT', request->>'deletions', NULL)::BIGINT AS deletions
+    FROM documents
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY created_at, repo_id, action, was_merged, additions, deletions) = 1)
+SELECT repo_id, count(*) FILTER (action = 'opened') AS opened,
+       count(*) FILTER (action = 'closed' AND was_merged) AS merged,
+       count(*) FILTER (action = 'closed' AND was_merged IS NOT TRUE) AS declined,
+       merged / nullif(merged + declined, 0) AS merge_rate,
+       coalesce(sum(additions) FILTER (action = 'closed' AND was_merged), 0)::BIGINT AS lines_added,
+       coalesce(sum(deletions) FILTER (action = 'closed' AND was_merged), 0)::BIGINT AS lines_deleted
+FROM facts GROUP BY repo_id
+"""

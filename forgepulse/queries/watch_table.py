@@ -15,6 +15,7 @@ from forgepulse.sources import snapshot
 
 RUN_TIME = datetime(2025, 3, 31, 11, 20)
 STAGED_FILE = "2025-01-05-9.parquet"
+PAST_HOUR = datetime(2025, 1, 5, 10)
 
 
 def _count_files_and_main(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -142,3 +143,16 @@ states AS (
 SELECT *, lead(changed_at) OVER (PARTITION BY name ORDER BY changed_at) AS valid_to
 FROM states WHERE changed_at IS NOT NULL AND old_count IS DISTINCT FROM new_count
 """
+
+
+def watch_counts_at_hour(spark: SparkSession, folder: str, hour: datetime = PAST_HOUR) -> DataFrame:
+    """The main table as it stood after the merge of a past hour, read from the change log."""
+    opening = snapshot.read(spark, folder, "watch_counts")
+    return count_files.counts_as_of(watch_change_log(spark, folder), opening, hour)
+
+
+WATCH_COUNTS_AT_HOUR_SQL = f"""
+WITH {ACCEPTED_COUNTS}
+SELECT name, first(watch_count ORDER BY file_hour DESC) AS watch_count
+FROM (FROM accepted WHERE file_hour <= TIMESTAMP '{PAST_HOUR}' UNION ALL BY NAME FROM watch_counts) GROUP BY name
+"""

@@ -55,15 +55,12 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     writer.mode("overwrite").partitionBy("hour").text(folder)
 
 
-def is_blank() -> Column:
-    return ~(F.col("line").startswith("{") | F.col("line").rlike(r"(?U)\S"))
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Drop blank lines and give the others the typed, nested ``event`` and the ``reason`` to reject it.
+    """Give each line its typed, nested ``event`` and the ``reason`` not to land it.
 
     The reason is null for a good line, else the first of these that applies:
 
+    - ``blank``: the line holds only white space; it is skipped, and not a fault.
     - ``not_object``: the line is not exactly one well-formed JSON object.
     - ``bad_field``: a declared field holds a value of another type.
     - ``bad_id``: the id is given but is not digits that fit a bigint.
@@ -73,14 +70,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     raw_id, raw_time = raw["id"], raw["created_at"]
     typed = {"id": json_text.digits_to_long(raw_id), "time": utc.to_wall_clock_millis(json_text.iso_instant(raw_time))}
     event = raw.withField("id", F.col("id")).withField("created_at", F.col("time"))
+    unparsed = F.when(~line.rlike(r"(?U)\S"), "blank").when(json_text.is_object(line), "bad_field")
     reason = (
-        F.when(raw.isNull(), F.when(json_text.is_object(line), "bad_field").otherwise("not_object"))
+        F.when(raw.isNull(), unparsed.otherwise("not_object"))
         .when(raw_id.isNotNull() & F.isnull("id"), "bad_id")
         .when(raw_time.isNotNull() & F.isnull("time"), "bad_time")
     )
     return (
-        lines.filter(~is_blank())
-        .withColumn("frame", json_text.parse_framed(line, schemas.RAW_EVENT))
+        lines.withColumn("frame", json_text.parse_framed(line, schemas.RAW_EVENT))
         .withColumn("raw", json_text.framed_object(F.col("frame"), line))
         .withColumns(typed)
         .select(*lines.columns, event.alias("event"), json_text.evaluated_once(reason).alias("reason"))
@@ -93,6 +90,10 @@ def good_events(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNull()).select("event.*", landed_name.alias("file_name"))
 
 
+def is_bad() -> Column:
+    return F.col("reason").isNotNull() & (F.col("reason") != "blank")
+
+
 def bad_lines(parsed: DataFrame) -> DataFrame:
     """The rejected lines of ``parse_lines``, unchanged, each with its reason."""
-    return parsed.filter(F.col("reason").isNotNull()).drop("event")
+    return parsed.filter(is_bad()).drop("event")

@@ -47,11 +47,14 @@ def input_paths(spark: SparkSession, folder: str, hour_keys: Collection[str] | N
     """The paths to read for some hours of a folder, or for all of it.
 
     Spark passes over files of zero bytes without a word. Such an hour file is a failed delivery,
-    so it is refused here.
+    so it is refused here, as is an hour that was asked for and is not there.
     """
-    wanted = None if hour_keys is None else set(hour_keys)
-    chosen = [path for key, path in hour_paths(spark, folder) if wanted is None or key in wanted]
+    present = hour_paths(spark, folder)
+    wanted = dict(present).keys() if hour_keys is None else set(hour_keys)
+    if absent := wanted - dict(present).keys():
+        raise FileNotFoundError(f"hours missing from {folder}: {', '.join(sorted(absent))}")
+    chosen = [path for key, path in present if key in wanted]
     empty = [path for path in chosen if path.endswith((".gz", ".parquet")) and files.is_empty_file(spark, path)]
     if empty:
         raise OSError(f"hour files of zero bytes: {', '.join(empty)}")
-    return [folder] if wanted is None else chosen
+    return [folder] if hour_keys is None else chosen

@@ -91,7 +91,7 @@ def live_panels(spark: SparkSession, layout: Layout, files_per_batch: int = FILE
 
 def trending_repos(spark: SparkSession, layout: Layout, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the repositories with the most distinct watchers in 24-hour windows that start every 6 hours."""
-    name = "trending_repos"
+    name = "live_trending_repos"
     columns = "window_start timestamp_ltz, position int, repo_name string, watchers bigint"
     table = _daily_table(spark, layout, name, columns)
     checkpoint = f"{layout.checkpoints}/{name}"

@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from forgepulse.cli import QUERIES
+from forgepulse.queries.catalogue import QUERIES
 from tests.support import assert_matches_sql
 
 STATEMENTS = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
