@@ -9,9 +9,8 @@ from pyspark.sql.types import StructType
 from forgepulse import schemas
 from forgepulse.functions import hours, utc
 from forgepulse.functions.events import is_watch
-from forgepulse.functions.json_text import evaluated_once, object_variant
+from forgepulse.functions.json_text import key_kinds, object_variant
 from forgepulse.operators.filters import having
-from forgepulse.operators.json_paths import members
 
 
 def file_inventory(landed: DataFrame) -> DataFrame:
@@ -86,10 +85,11 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     declared = [*schemas.RAW_EVENT.names, *[f"{name}.{key}" for name, kind in structs.items() for key in kind.names]]
     event = F.col("event")
     by_prefix = {"": event, **{f"{name}.": F.try_variant_get(event, f"$.{name}", "variant") for name in structs}}
-    objects = [F.struct(F.lit(prefix).alias("prefix"), value.alias("object")) for prefix, value in by_prefix.items()]
-    parsed = lines.select("file_name", evaluated_once(object_variant(F.col("line"))).alias("event"))
+    # A top-level key with a dot in it can spell the same path as a nested key; the line still counts once.
+    shown = F.array_distinct(F.concat(*[key_kinds(value, prefix) for prefix, value in by_prefix.items()]))
     return (
-        members(parsed.select("file_name", F.inline(F.array(*objects))))
+        lines.withColumn("event", object_variant(F.col("line")))
+        .select("file_name", F.inline(shown))
         .groupBy("file_name", "path", "kind")
         .count()
         .groupBy("path", "kind")

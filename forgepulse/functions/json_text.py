@@ -79,6 +79,20 @@ def json_kind(value: Column) -> Column:
     return F.coalesce(F.try_element_at(kinds, sql_type), F.lit("number")).alias("kind")
 
 
+def members(value: Column) -> Column:
+    """A variant object as a map from its keys to variants; null for any other kind."""
+    return value.try_cast("map<string, variant>")
+
+
+def key_kinds(value: Column, prefix: str) -> Column:
+    """An array with the prefixed ``path`` and the ``kind`` of each key of a variant; empty unless it is an object."""
+
+    def describe(entry: Column) -> Column:
+        return F.struct(F.concat(F.lit(prefix), entry["key"]).alias("path"), json_kind(entry["value"]))
+
+    return F.coalesce(F.transform(F.map_entries(members(value)), describe), F.array())
+
+
 def typed_member(parsed: Column, path: str, sql_type: str) -> Column:
     """The string, boolean or bigint at a dotted path in a variant; unlike a cast, null for any other kind."""
     value = F.try_variant_get(parsed, f"$.{path}", "variant")

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,17 +41,29 @@ def _share(condition: Column) -> Column:
     return F.count_if(condition) / F.count("*")
 
 
-def segments(events: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
-    """Cluster accounts by k-means on their shares of pushes, watches, pull requests and issues."""
+def segments(events: DataFrame, count: int = 5, seeds: Sequence[int] = (0, 1, 2)) -> DataFrame:
+    """Cluster accounts by k-means on their shares of pushes, watches, pull requests and issues.
+
+    Most accounts have one of a few simple mixes, so the model sees each mix once, weighted by its
+    accounts. It is fitted from each of the ``seeds`` and the tightest result is kept.
+    """
     kind = F.col("event_type")
     conditions = (kind == PUSH, is_watch(), kind.startswith("PullRequest"), kind.startswith("Issue"))
     shares = [_share(condition).alias(name) for name, condition in zip(SHARE_COLUMNS, conditions)]
     accounts = materialize(having(events, "actor_id").groupBy("actor_id").agg(*shares))
-    if accounts.isEmpty():
+    features = array_to_vector(F.array(*SHARE_COLUMNS))
+    mixes = materialize(accounts.groupBy(*SHARE_COLUMNS).count()).withColumn("features", features)
+    # Spark's k-means fails if it cannot find as many different starting points as it wants clusters.
+    clusters = len(mixes.take(count))
+    if clusters < 2:
         return accounts.withColumn("segment", F.lit(0))
-    points = accounts.withColumn("features", array_to_vector(F.array(*SHARE_COLUMNS)))
-    model = KMeans(k=count, seed=seed, tol=1e-3, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, initSteps=clusters, seed=seed, tol=1e-3, weightCol="count").fit(mixes)
+
+    models = side_by_side(events.sparkSession, *[partial(fit, seed) for seed in seeds])
+    tightest = min(models, key=lambda model: model.summary.trainingCost).setPredictionCol("segment")
+    return tightest.transform(accounts.withColumn("features", features)).drop("features")
 
 
 def segment_centres(segmented: DataFrame) -> DataFrame:

@@ -7,20 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.json_text import evaluated_once, json_kind, object_variant
+from forgepulse.functions.json_text import evaluated_once, json_kind, members, object_variant
 from forgepulse.sources.scratch import materialize
 
 
-def members(objects: DataFrame) -> DataFrame:
-    """Replace a variant ``object`` and its path's ``prefix`` by the ``path``, ``kind`` and ``value`` of each key.
-
-    Variants that are not objects give no rows.
-    """
-    kept = [name for name in objects.columns if name not in ("prefix", "object")]
-    entries = objects.select(*kept, "prefix", F.explode(F.col("object").try_cast("map<string, variant>")))
-    return entries.select(*kept, F.concat("prefix", "key").alias("path"), json_kind(F.col("value")), "value")
-
-
 def object_shapes(rows: DataFrame, group: str, text: str) -> DataFrame:
     """Reduce JSON texts to one ``example`` and a ``row_count`` per group and ``shape``.
 
@@ -45,7 +35,9 @@ def path_counts(shapes: DataFrame, group: str) -> DataFrame:
     objects = shapes.select(*identity, F.lit("").alias("prefix"), F.parse_json("example").alias("object"))
     levels = []
     while True:
-        level = members(objects)
+        level = objects.select(*identity, "prefix", F.explode(members(F.col("object")))).select(
+            *identity, F.concat("prefix", "key").alias("path"), json_kind(F.col("value")), "value"
+        )
         levels.append(level.drop("value"))
         nested = level.filter(F.col("kind") == "object")
         if nested.isEmpty():

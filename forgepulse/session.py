@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the default cache holds, so each batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -37,5 +39,10 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.shuffle.partitions": str(cores),
         # Listing a local disk is quicker than starting a job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # With a single class loader, streams and models share the compiled code of the session.
+        "spark.sql.artifact.isolation.enabled": "false",
+        # Small tasks would spend much of their time clearing the large default memory pages.
+        "spark.buffer.pageSize": "2m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
     return build_session({**local, **(settings or {})})

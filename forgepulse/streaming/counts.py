@@ -82,7 +82,8 @@ def live_panels(spark: SparkSession, layout: Layout, files_per_batch: int = FILE
         position = F.row_number().over(Window.partitionBy(*panel).orderBy(*order))
         types = totals.filter(F.col("panel") == "types").withColumn("position", position)
         leaders = top_rows(totals.filter(F.col("panel") != "types"), RANKING_LENGTH, order, within=panel)
-        table.replace_partitions(types.unionByName(leaders))
+        write = table.replace_partitions if number else table.replace
+        write(types.unionByName(leaders))
 
     stream = feeds.flat_events(spark, source, files_per_batch).select("created_at", *PANEL_COLUMNS.values())
     feeds.drain_batches(stream, checkpoint, handle)

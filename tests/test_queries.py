@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
 from forgepulse.queries.catalogue import QUERIES
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 STATEMENTS = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 
@@ -16,7 +17,9 @@ STATEMENTS = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", Non
 @pytest.mark.parametrize("name", [name for name in QUERIES if STATEMENTS[name]])
 def test_query_equals_its_sql(spark, request, name, data):
     folder = request.getfixturevalue(f"{data}_snapshot")
-    assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
+    result = QUERIES[name](spark, folder)
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+    assert_matches_sql(result, folder, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not STATEMENTS[name]])
