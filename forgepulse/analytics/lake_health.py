@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from forgepulse import schemas
 from forgepulse.functions import hours, utc
 from forgepulse.functions.events import is_watch
-from forgepulse.functions.json_text import key_kinds, object_variant
+from forgepulse.functions.json_text import key_kinds
 from forgepulse.operators.filters import having
+from forgepulse.operators.json_paths import object_shapes
 
 
 def file_inventory(landed: DataFrame) -> DataFrame:
@@ -88,14 +89,13 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     # A top-level key with a dot in it can spell the same path as a nested key; the line still counts once.
     shown = F.array_distinct(F.concat(*[key_kinds(value, prefix) for prefix, value in by_prefix.items()]))
     return (
-        lines.withColumn("event", object_variant(F.col("line")))
-        .select("file_name", F.inline(shown))
-        .groupBy("file_name", "path", "kind")
-        .count()
+        object_shapes(lines, "file_name", "line")
+        .withColumn("event", F.parse_json("example"))
+        .select("file_name", "row_count", F.inline(shown))
         .groupBy("path", "kind")
         .agg(
-            F.sum("count").alias("line_count"),
-            F.count("*").alias("file_count"),
+            F.sum("row_count").alias("line_count"),
+            F.count_distinct("file_name").alias("file_count"),
             F.min_by("file_name", hours.file_hour()).alias("first_file"),
         )
         .withColumn("declared", F.col("path").isin(*declared))

@@ -11,11 +11,12 @@ from forgepulse.operators.dedupe import least_per_key
 from forgepulse.operators.filters import having
 from forgepulse.operators.joins import lookup
 from forgepulse.operators.json_paths import object_shapes, path_counts
+from forgepulse.sources.scratch import materialize
 
 
 def payload_schemas(landed: DataFrame) -> DataFrame:
     """Per event type, every key path of its payloads with its kinds, their shares and any conflict."""
-    shapes = object_shapes(landed.withColumnRenamed("type", "event_type"), "event_type", "payload")
+    shapes = materialize(object_shapes(landed.withColumnRenamed("type", "event_type"), "event_type", "payload"))
     totals = shapes.groupBy("event_type").agg(F.sum("row_count").alias("total"))
     kinds = F.count_if(F.col("kind") != "null").over(Window.partitionBy("event_type", "path"))
     return (

@@ -37,47 +37,46 @@ def owner_activity(events: DataFrame) -> DataFrame:
 
 def scorecard(events: DataFrame) -> DataFrame:
     """Per repository: volume, audience, and how far its work rests on few people. Repeats count once."""
-    rows = materialize(
-        distinct_events(having(events, "repo_id")).select("repo_id", "actor_id", "event_type", event_date())
-    )
-    volume = rows.groupBy("repo_id").agg(
-        F.count("*").alias("event_count"), F.count_distinct("event_date").alias("active_days")
-    )
-    people = (
-        having(rows, "actor_id")
-        .groupBy("repo_id", "actor_id")
+    whole = Window.partitionBy("repo_id")
+    work = F.col("made") * F.col("contributors")
+    busier = F.sum(work).over(whole.orderBy(F.desc("made"))) - work
+    short_of_half = F.ceil(F.try_divide(F.sum(work).over(whole) - 2 * busier, 2 * F.col("made")))
+    return (
+        _tiers(events)
+        .withColumn("needed", F.when(short_of_half > 0, F.least(short_of_half, "contributors")).otherwise(0))
+        .groupBy("repo_id")
         .agg(
-            F.bool_or(is_watch()).alias("watched"),
-            F.bool_or(F.col("event_type") == FORK).alias("forked"),
-            F.count_if(is_contribution()).alias("made"),
+            *[F.sum(n).alias(n) for n in ("event_count", "active_days", "watchers", "forkers", "contributors")],
+            F.try_divide(F.max("made"), F.sum(work)).alias("top_share"),
+            F.sum("needed").alias("core_contributors"),
         )
     )
-    counts = ["watchers", "forkers", "contributors", "core_contributors"]
-    return volume.join(_audience(people), "repo_id", "left").fillna(0, counts)
 
 
-def _audience(people: DataFrame) -> DataFrame:
-    """Sum up a repository's people through tiers of those who ``made`` equally many contributions.
+def _tiers(events: DataFrame) -> DataFrame:
+    """A repository's counts by tiers of the people who ``made`` equally many contributions.
 
-    A repository with n contributions has at most sqrt(2n) + 1 tiers, which bounds the window.
+    With n contributions there are at most sqrt(2n) + 1 tiers, which bounds any window over them.
+    One pass groups the events both by person and by day; the days are counted in tier 0.
     """
-    tiers = people.groupBy("repo_id", "made").agg(
-        F.count("*").alias("people"), F.count_if("watched").alias("watchers"), F.count_if("forked").alias("forkers")
-    )
-    whole = Window.partitionBy("repo_id")
-    work = F.col("made") * F.col("people")
-    busier = F.sum(work).over(whole.orderBy(F.desc("made"))) - work
-    short_of_half = F.ceil(F.try_divide(F.sum(work).over(whole) - 2 * busier, 2 * F.col("made")))
-    needed = F.when(short_of_half > 0, F.least(short_of_half, "people")).otherwise(0)
+    by_day, by_person = F.grouping("actor_id") == 1, F.col("actor_id").isNotNull()
     return (
-        tiers.withColumn("needed", needed)
-        .groupBy("repo_id")
+        distinct_events(having(events, "repo_id"))
+        .withColumn("day", event_date())
+        .groupingSets([["repo_id", "actor_id"], ["repo_id", "day"]], "repo_id", "actor_id", "day")
         .agg(
-            F.sum("watchers").alias("watchers"),
-            F.sum("forkers").alias("forkers"),
-            F.sum(F.when(F.col("made") > 0, F.col("people"))).alias("contributors"),
-            F.try_divide(F.max("made"), F.sum(work)).alias("top_share"),
-            F.sum("needed").alias("core_contributors"),
+            F.when(by_day, F.count("*")).alias("rows"),
+            (by_person & F.bool_or(is_watch())).alias("watched"),
+            (by_person & F.bool_or(F.col("event_type") == FORK)).alias("forked"),
+            F.when(by_person, F.count_if(is_contribution())).otherwise(0).alias("made"),
+        )
+        .groupBy("repo_id", "made")
+        .agg(
+            F.sum("rows").alias("event_count"),
+            F.count("day").alias("active_days"),
+            F.count_if("watched").alias("watchers"),
+            F.count_if("forked").alias("forkers"),
+            F.count_if(F.col("made") > 0).alias("contributors"),
         )
     )
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.functions.buckets import widening_bucket
 from forgepulse.schemas import EVENT_COLUMNS
 
 # Of an event's versions, the least by these columns is the one kept.
@@ -37,13 +40,16 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 
 def ids_in_range_of(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """The stored event ids that lie between the least and the greatest arriving id.
+    """The stored event ids within a few tight ranges that cover all arriving ids, which must be filled.
 
-    Only these can match. Ids rise roughly with time and the bounds reach the Parquet scan, so an
-    hourly load skips nearly all of a long history.
+    Ids rise roughly with time and the ranges reach the Parquet scan, so an hourly load skips nearly
+    all of a long history. A stray old id gets a range of its own instead of widening the others.
     """
-    low, high = arriving.agg(F.min("event_id"), F.max("event_id")).first()
-    return stored.filter(F.col("event_id").between(F.lit(low), F.lit(high))).select("event_id").distinct()
+    event_id, any_event = F.col("event_id"), arriving.select("event_id").first()
+    bucket = widening_bucket(event_id, centre=any_event.event_id if any_event else 0, growth=16)
+    ranges = arriving.groupBy(bucket).agg(F.min(event_id), F.max(event_id)).collect()
+    in_range = reduce(operator.or_, [event_id.between(low, high) for _, low, high in ranges], F.lit(False))
+    return stored.filter(in_range).select(event_id).distinct()
 
 
 def new_events(arriving: DataFrame, stored: DataFrame, prefer: Sequence[str] = ()) -> DataFrame:

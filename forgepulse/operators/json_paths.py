@@ -18,7 +18,7 @@ def object_shapes(rows: DataFrame, group: str, text: str) -> DataFrame:
     and kinds, so only the examples need to be walked.
     """
     shape = evaluated_once(F.schema_of_variant(object_variant(F.col(text))))
-    return materialize(
+    return (
         rows.select(group, text, shape.alias("shape"))
         .filter(F.col("shape").isNotNull())
         .groupBy(group, "shape")

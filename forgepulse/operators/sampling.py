@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgepulse.functions.buckets import widening_bucket
 from forgepulse.operators.joins import lookup
 from forgepulse.sources.scratch import materialize
 
@@ -23,7 +24,9 @@ def stratified_sample(rows: DataFrame, stratum: str, fraction: float, seed: int)
     columns = rows.columns
     # The hash skips nulls, so the flags tell apart rows that hold the same values in other columns.
     ticket = F.xxhash64(F.lit(seed).cast("long"), *columns, *[F.isnull(name) for name in columns])
-    drawn = rows.withColumn("_ticket", ticket).withColumn("_bucket", _bucket(F.col("_ticket"), fraction))
+    # Among n rows the last winner is some sqrt(n) rows from its expected place, so its bucket is about that small.
+    bucket = widening_bucket(F.col("_ticket"), centre=(fraction - 0.5) * 2.0**64, growth=2)
+    drawn = rows.withColumn("_ticket", ticket).withColumn("_bucket", bucket)
     last_buckets = materialize(_last_buckets(drawn.distinct(), stratum, Fraction(str(fraction))))
     in_reach = F.col("_bucket") <= F.col("_last_bucket")
     placed = materialize(lookup(drawn, last_buckets, stratum).filter(in_reach).distinct())
@@ -38,15 +41,6 @@ def stratified_sample(rows: DataFrame, stratum: str, fraction: float, seed: int)
     return certain.select(*columns).unionByName(contested.select(*columns))
 
 
-def _bucket(ticket: Column, fraction: float) -> Column:
-    """One of about 128 ordered ranges of tickets, which double in width away from the expected last winner.
-
-    Among n rows the real last winner is some sqrt(n) rows from there, so its bucket is about that small.
-    """
-    distance = ticket.cast("double") - (fraction - 0.5) * 2.0**64
-    return (F.signum(distance) * F.ceil(F.log2(F.abs(distance) + 1))).cast("int")
-
-
 def _last_buckets(drawn: DataFrame, stratum: str, share: Fraction) -> DataFrame:
     """Per stratum, the bucket in which its quota runs out and the places left for that bucket."""
     whole = Window.partitionBy(stratum)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from forgepulse.actions import log_preview
 from forgepulse.functions import hours
 from forgepulse.functions.events import flat_columns
 from forgepulse.layout import Layout
-from forgepulse.sources import damage, lake, partitions
+from forgepulse.sources import damage, files, lake, partitions
 from forgepulse.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -26,16 +27,28 @@ def clean_folder() -> Column:
     return F.concat(F.lit(hours.CLEAN_PREFIX), hours.file_key()).alias("folder")
 
 
+def flat_events(spark: SparkSession, layout: Layout, hour_keys: Collection[str] | None = None) -> DataFrame:
+    """The given hours of the lake, or all, as flat events with their ``file_name`` and clean ``folder``."""
+    return lake.read_lake(spark, layout.lake, hour_keys).select(*flat_columns(), "file_name", clean_folder())
+
+
+def write_folders(flat: DataFrame, parent: str) -> None:
+    """Write ``flat_events`` in place of their folders' earlier content: one job for all, without a shuffle."""
+    partitions.replace_partitions(flat.select(*schemas.CLEAN_EVENT.names), parent, ["folder"])
+
+
 def flatten_lake(spark: SparkSession, layout: Layout, hour_keys: Collection[str] | None = None) -> DataFrame:
     """Flatten the given hours of the lake, or all, and return their folders as read back.
 
-    All files go through one job without a shuffle. A file that cannot be read fails it.
+    A file that cannot be read fails the job.
     """
-    flat = lake.read_lake(spark, layout.lake, hour_keys).select(*flat_columns(), clean_folder())
-    partitions.replace_partitions(flat, layout.clean, ["folder"])
-    clean = spark.read.schema(schemas.CLEAN_EVENT).parquet(layout.clean).select("folder", *schemas.EVENT_COLUMNS)
+    write_folders(flat_events(spark, layout, hour_keys), layout.clean)
+    paths = [layout.clean]
     if hour_keys is not None:
-        clean = clean.filter(F.col("folder").isin([hours.CLEAN_PREFIX + key for key in hour_keys]))
+        wanted = {f"folder={hours.CLEAN_PREFIX}{key}" for key in hour_keys}
+        paths = [f"{layout.clean}/{name}" for name in wanted.intersection(files.names(spark, layout.clean))]
+    stored = spark.read.schema(schemas.CLEAN_EVENT).option("basePath", layout.clean).parquet(*paths)
+    clean = stored.select("folder", *schemas.EVENT_COLUMNS)
     log_preview(logger, "first clean rows", clean, _PREVIEW_ROWS)
     return clean
 
@@ -54,12 +67,13 @@ def flatten_readable_files(spark: SparkSession, layout: Layout) -> DataFrame:
         .groupBy("folder")
         .agg(F.count("*").alias("rows_loaded"), F.count_distinct("event_id").alias("distinct_ids"))
     )
-    listed = [(key + hours.LANDED_SUFFIX, "unreadable" if error else "loaded", error) for key, error in errors.items()]
+    listed = pa.table({"file_name": [key + hours.LANDED_SUFFIX for key in errors], "error": list(errors.values())})
+    status = F.when(F.isnull("error"), "loaded").otherwise("unreadable")
     report = (
-        spark.createDataFrame(listed, "file_name string, status string, error string")
+        spark.createDataFrame(listed, "file_name string, error string")
         .withColumn("folder", clean_folder())
         .join(loaded, "folder", "left")
-        .select("file_name", "status", "rows_loaded", "distinct_ids", "error")
+        .select("file_name", status.alias("status"), "rows_loaded", "distinct_ids", "error")
         .fillna(0)
     )
     return Table(spark, layout.table_path("lake_load_report")).replace(report).read()

@@ -19,8 +19,8 @@ from forgepulse.functions.events import event_date, flat_columns
 from forgepulse.layout import Layout
 from forgepulse.operators import dedupe
 from forgepulse.operators.filters import having
-from forgepulse.plans.cleaning import clean_folder, flatten_lake
-from forgepulse.sources import lake, partitions
+from forgepulse.plans import cleaning
+from forgepulse.sources import lake
 from forgepulse.sources.scratch import materialize
 from forgepulse.sources.table import Table
 
@@ -35,11 +35,14 @@ def dated(events: DataFrame) -> DataFrame:
 
 def load_lake(spark: SparkSession, layout: Layout, hour_keys: Collection[str] | None = None) -> DataFrame:
     """Flatten the given hours of the lake, or all, append the events that are new, and return those."""
-    clean = flatten_lake(spark, layout, hour_keys)
+    flat = cleaning.flat_events(spark, layout, hour_keys)
     table = stored_events(spark, layout).create_if_absent()
     before = table.read()
     side_by_side(
-        spark, lambda: _quarantine_without_id(clean, layout), lambda: table.append(dedupe.new_events(clean, before))
+        spark,
+        lambda: cleaning.write_folders(flat, layout.clean),
+        lambda: _quarantine_without_id(flat, layout),
+        lambda: table.append(dedupe.new_events(flat, before)),
     )
     return table.added_since(before)
 
@@ -50,15 +53,14 @@ def resume_load(spark: SparkSession, layout: Layout) -> DataFrame:
     An id counts for the oldest file that holds it. The table ends up as ``load_lake`` would leave it.
     """
     table = stored_events(spark, layout).create_if_absent()
-    flat = lake.read_lake(spark, layout.lake).select(*flat_columns(), "file_name", clean_folder())
-    _quarantine_without_id(flat, layout)
-
+    flat = cleaning.flat_events(spark, layout)
     identified = having(flat, "event_id")
     oldest_file = F.min_by("file_name", hours.file_hour())
     chosen = dedupe.least_per_key(identified, "event_id", dedupe.VERSION_ORDER, file_name=oldest_file)
     stored = dedupe.ids_in_range_of(table.read(), identified).withColumn("present", F.lit(True))
     events = materialize(chosen.join(stored, "event_id", "left"))
-    table.append(events.filter(F.col("present").isNull()))
+    owed = events.filter(F.col("present").isNull())
+    side_by_side(spark, lambda: _quarantine_without_id(flat, layout), lambda: table.append(owed))
     return _load_states(flat, events)
 
 
@@ -104,6 +106,5 @@ def reconcile(landed: DataFrame, events: DataFrame, layout: Layout) -> DataFrame
     return table_health.comparison_summary(compared)
 
 
-def _quarantine_without_id(clean: DataFrame, layout: Layout) -> None:
-    rejected = clean.filter(F.col("event_id").isNull()).select(*schemas.CLEAN_EVENT.names)
-    partitions.replace_partitions(rejected, f"{layout.quarantine}/events", ["folder"])
+def _quarantine_without_id(flat: DataFrame, layout: Layout) -> None:
+    cleaning.write_folders(flat.filter(F.col("event_id").isNull()), f"{layout.quarantine}/events")

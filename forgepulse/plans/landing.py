@@ -8,6 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.actions import side_by_side
 from forgepulse.functions import hours
 from forgepulse.layout import Layout
 from forgepulse.sources import archive, lake, partitions
@@ -17,31 +18,30 @@ logger = logging.getLogger(__name__)
 
 
 def land_archive(spark: SparkSession, layout: Layout, hour_keys: Collection[str] | None = None) -> DataFrame:
-    """Land the given hours of the archive, or all, quarantine their bad lines, and return them as landed.
-
-    Landing notes which files hold bad lines, and only those are read a second time.
-    """
-    seen = Observation()
-    parsed = archive.parse_lines(archive.read_lines(spark, layout.archive, hour_keys)).observe(
-        seen,
-        F.collect_set(F.when(F.isnull("reason"), hours.file_key())).alias("landed"),
-        F.collect_set(F.when(archive.is_bad(), hours.file_key())).alias("faulty"),
-    )
-    lake.write_lake(archive.good_events(parsed), layout.lake)
-    faulty = seen.get["faulty"]
-    if faulty:
-        logger.warning("quarantining bad lines of hours %s", ", ".join(sorted(faulty, key=hours.start_of)))
-        quarantine_bad_lines(archive.read_lines(spark, layout.archive, faulty), layout)
-    return lake.read_lake(spark, layout.lake, seen.get["landed"])
+    """Land the given hours of the archive, or all, quarantine their bad lines, and return them as landed."""
+    good, bad = Observation(), Observation()
+    with archive.parsed_once(archive.read_lines(spark, layout.archive, hour_keys)) as parsed:
+        events = archive.good_events(parsed).observe(good, F.collect_set(hours.file_key()).alias("hours"))
+        rejected = archive.bad_lines(parsed).observe(bad, F.count("*").alias("lines"))
+        side_by_side(spark, lambda: lake.write_lake(events, layout.lake), lambda: _quarantine(rejected, layout))
+    if bad.get["lines"]:
+        logger.warning("quarantined %d bad lines", bad.get["lines"])
+    return lake.read_lake(spark, layout.lake, good.get["hours"])
 
 
 def quarantine_bad_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Validate lines without landing them, and return the quarantine with each bad line's reason."""
-    rejected, folder = archive.bad_lines(archive.parse_lines(lines)), f"{layout.quarantine}/lines"
-    partitions.replace_hours(rejected, folder)
+    rejected = archive.bad_lines(archive.parse_lines(lines))
+    folder = _quarantine(rejected, layout)
     return lines.sparkSession.read.schema(rejected.schema).parquet(folder).select(*rejected.columns)
 
 
+def _quarantine(rejected: DataFrame, layout: Layout) -> str:
+    folder = f"{layout.quarantine}/lines"
+    partitions.replace_hours(rejected, folder)
+    return folder
+
+
 def land_strictly(lines: DataFrame, layout: Layout) -> DataFrame:
     """Land only the files in which every line is good, and report on each file.
 
@@ -49,20 +49,18 @@ def land_strictly(lines: DataFrame, layout: Layout) -> DataFrame:
     written, so nothing of a failed file ever reaches the lake.
     """
     is_bad = archive.is_bad()
-    verdicts = materialize(
-        archive.parse_lines(lines)
-        .groupBy("file_name")
-        .agg(
-            F.count_if(is_bad | F.isnull("reason")).alias("line_count"),
-            F.count_if(is_bad).alias("bad_lines"),
-            F.min(F.when(is_bad, F.col("line_id"))).alias("first_bad_line"),
-        )
-    )
-    failed = verdicts.filter(F.col("bad_lines") > 0).collect()
+    findings = [
+        F.count_if(is_bad | F.isnull("reason")).alias("line_count"),
+        F.count_if(is_bad).alias("bad_lines"),
+        F.min(F.when(is_bad, F.col("line_id"))).alias("first_bad_line"),
+    ]
+    with archive.parsed_once(lines) as parsed:
+        verdicts = materialize(parsed.groupBy("file_name").agg(*findings))
+        failed = verdicts.filter(F.col("bad_lines") > 0).collect()
+        faultless = parsed.filter(~F.col("file_name").isin([row.file_name for row in failed]))
+        lake.write_lake(partitions.rebalance(archive.good_events(faultless), "file_name"), layout.lake)
     for row in failed:
         logger.error("%s not landed: %d bad lines, first at %d", row.file_name, row.bad_lines, row.first_bad_line)
-    faultless = lines.filter(~F.col("file_name").isin([row.file_name for row in failed]))
-    lake.write_lake(partitions.rebalance(archive.good_events(archive.parse_lines(faultless)), "file_name"), layout.lake)
 
     source = F.concat(hours.file_key(), F.lit(hours.ARCHIVE_SUFFIX))
     held = lake.read_lake(lines.sparkSession, layout.lake).groupBy("file_name").count().withColumn("file_name", source)

@@ -14,7 +14,7 @@ from forgepulse.functions import hours
 from forgepulse.layout import Layout
 from forgepulse.plans.event_table import stored_events
 from forgepulse.plans.watch_counts import main_table
-from forgepulse.sources import archive, files, lake, partitions, snapshot
+from forgepulse.sources import archive, files, partitions, snapshot
 
 
 def archive_files(spark: SparkSession, folder: str, layout: Layout, hour_keys: Collection[str] | None = None) -> None:
@@ -27,7 +27,8 @@ def archive_files(spark: SparkSession, folder: str, layout: Layout, hour_keys: C
 
 def lake_files(spark: SparkSession, folder: str, layout: Layout) -> None:
     """Write the snapshot's landed events as files dated by their hours, so that streams take them in order."""
-    lake.write_lake(partitions.rebalance(snapshot.read(spark, folder, "landed_events"), "file_name"), layout.lake)
+    landed = snapshot.read(spark, folder, "landed_events")
+    partitions.replace_hours(partitions.rebalance(landed, "file_name"), layout.lake)
     for key, path in partitions.hour_paths(spark, layout.lake):
         files.set_modified(spark, path, hours.start_of(key))
 

@@ -22,9 +22,16 @@ BASE_URL = "http://code.example/"
 _IN_PERIOD = f"event_date BETWEEN DATE '{START}' AND DATE '{END}'"
 
 
-def activity_dashboard(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
-    """All five panels of the activity page for the month so far."""
-    return dashboards.ActivityDashboard(snapshot.events(spark, folder)).panels(today)
+def activity_dashboard(
+    spark: SparkSession,
+    folder: str,
+    today: date = TODAY,
+    start: date | None = None,
+    end: date | None = None,
+    event_type: str | None = None,
+) -> DataFrame:
+    """All five panels of the activity page, by default for the month so far and its most frequent type."""
+    return dashboards.ActivityDashboard(snapshot.events(spark, folder)).panels(today, start, end, event_type)
 
 
 ACTIVITY_DASHBOARD_SQL = f"""

@@ -7,7 +7,8 @@ kept exactly as it came.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from forgepulse.sources import partitions
 
 READ_OPTIONS = {**partitions.READ_EVERY_FILE, "pathGlobFilter": "*.gz", "lineSep": "\n"}
 
-_LINES_PER_CHUNK = 50_000
+_LINES_PER_CHUNK = 16_000
 
 
 def waiting_hours(spark: SparkSession, folder: str) -> set[str]:
@@ -84,6 +85,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def parsed_once(lines: DataFrame) -> Iterator[DataFrame]:
+    """``parse_lines``, cached for the writes inside the block. Only bad lines keep their text."""
+    parsed = parse_lines(lines).withColumn("line", F.when(is_bad(), F.col("line"))).persist()
+    try:
+        yield parsed
+    finally:
+        parsed.unpersist()
+
+
 def good_events(parsed: DataFrame) -> DataFrame:
     """The good lines of ``parse_lines`` as rows of the lake."""
     landed_name = F.concat(hours.file_key(), F.lit(hours.LANDED_SUFFIX))

@@ -23,6 +23,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def resolve(spark: SparkSession, path: str) -> str:
+    """The full URI of a path that must exist, which means the same from any working directory."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
+    return system.makeQualified(location).toString()
+
+
 def is_empty_file(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     status = system.getFileStatus(location)

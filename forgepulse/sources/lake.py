@@ -45,10 +45,9 @@ def register_external_table(spark: SparkSession, name: str, prefix: str) -> Data
 
     Registering again picks up the hours that have landed since.
     """
-    if not files.exists(spark, prefix):
-        raise FileNotFoundError(prefix)
+    location = files.resolve(spark, prefix)
     if spark.catalog.tableExists(name):
         spark.catalog.refreshTable(name)
     else:
-        spark.catalog.createTable(name, prefix, "parquet", schemas.LANDED_EVENT, **partitions.READ_EVERY_FILE)
+        spark.catalog.createTable(name, location, "parquet", schemas.LANDED_EVENT, **partitions.READ_EVERY_FILE)
     return spark.table(name)

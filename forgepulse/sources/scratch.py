@@ -38,7 +38,8 @@ class Scratch:
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as read back from this folder."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        # Dictionaries are slow to build over ids, and would make the table look smaller than it is in memory.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:

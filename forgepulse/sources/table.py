@@ -85,9 +85,7 @@ class Table:
         """Create the table from Parquet files that lie elsewhere, without copying or ever changing them."""
         if self.exists():
             raise FileExistsError(f"there is a table at {self.path} already")
-        if not files.exists(self.spark, path):
-            raise FileNotFoundError(path)
-        self._commit(self._successor(None, self.schema, adopted=path), None)
+        self._commit(self._successor(None, self.schema, adopted=files.resolve(self.spark, path)), None)
         return self
 
     def take_over(self) -> Table:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,10 +71,10 @@ def live_panels(spark: SparkSession, layout: Layout, files_per_batch: int = FILE
 
     The stream follows appends to one version of the table, and starts afresh on a new version.
     """
-    source = stored_events(spark, layout).take_over().version().folder
+    source = stored_events(spark, layout).version()
     name = f"{layout.events_table}_live_panels"
     table = _daily_table(spark, layout, name, "panel string, position int, label string, count bigint")
-    checkpoint = f"{layout.checkpoints}/{name}/{source.rpartition('/')[2]}"
+    checkpoint = f"{layout.checkpoints}/{name}/{basename(source.folder)}"
     panel, order = ["event_date", "panel"], most_first("count", "label")
 
     def handle(batch: DataFrame, number: int) -> None:

@@ -13,7 +13,6 @@ from forgepulse.layout import Layout
 from forgepulse.operators.dedupe import new_events
 from forgepulse.plans.event_table import dated, stored_events
 from forgepulse.sources import archive, files, partitions
-from forgepulse.sources.scratch import Scratch
 from forgepulse.streaming import feeds
 from forgepulse.streaming.feeds import FILES_PER_BATCH
 from forgepulse.streaming.sinks import write_batch
@@ -22,15 +21,9 @@ from forgepulse.streaming.sinks import write_batch
 def ingest_archive(spark: SparkSession, layout: Layout, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append the good lines of new hour files to ``streamed_events``, by date, and return that table."""
     output = layout.table_path("streamed_events")
-    # Neither output needs the payloads or the text of good lines.
-    trimmed = {
-        "line": F.when(F.col("reason").isNotNull(), F.col("line")),
-        "event": F.col("event").withField("payload", F.lit(None).cast("string")),
-    }
 
     def handle(lines: DataFrame, number: int) -> None:
-        with Scratch(spark) as scratch:
-            parsed = scratch.table(archive.parse_lines(archive.spread_lines(lines)).withColumns(trimmed))
+        with archive.parsed_once(archive.spread_lines(lines)) as parsed:
             good = partitions.rebalance(dated(archive.good_events(parsed).select(*flat_columns())), "event_date")
             side_by_side(
                 spark,

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from forgepulse import schemas
 from forgepulse.sources import archive, files, lake, partitions
+from forgepulse.sources.table import Version
 
 FILES_PER_BATCH = 24
 
@@ -36,8 +37,15 @@ def landed_events(spark: SparkSession, prefix: str, files_per_batch: int | None)
     return _with_part(reader.parquet(prefix))
 
 
-def flat_events(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    return _reader(spark, files_per_batch).schema(schemas.FLAT_EVENT).parquet(folder, recursiveFileLookup=True)
+def flat_events(spark: SparkSession, version: Version, files_per_batch: int) -> DataFrame:
+    """The events in a version of the event table, and those appended to it from now on."""
+
+    def stream(path: str) -> DataFrame:
+        reader = _reader(spark, files_per_batch).schema(schemas.FLAT_EVENT).options(**partitions.READ_EVERY_FILE)
+        return reader.option("basePath", dirname(path)).parquet(path)
+
+    own = stream(version.folder)
+    return own.unionByName(stream(version.adopted)) if version.adopted else own
 
 
 def _with_part(stored: DataFrame) -> DataFrame:

@@ -58,8 +58,10 @@ def test_each_line_is_parsed_once(spark, sample_snapshot, select):
 
 
 def test_a_load_looks_only_at_stored_ids_near_the_arriving_ones(spark, sample_snapshot):
-    plan = physical_plan(dedupe.new_events(frame(spark, [event(5), event(9)]), snapshot.events(spark, sample_snapshot)))
-    assert "GreaterThanOrEqual(event_id,5)" in plan and "LessThanOrEqual(event_id,9)" in plan
+    arriving = frame(spark, [event(event_id) for event_id in (9_000, 9_100, 9_200, 5)])
+    plan = physical_plan(dedupe.new_events(arriving, snapshot.events(spark, sample_snapshot)))
+    pushed = re.findall(r"GreaterThanOrEqual\(event_id,(\d+)\),LessThanOrEqual\(event_id,(\d+)\)", plan)
+    assert sorted(pushed) == [("5", "5"), ("9000", "9000"), ("9100", "9200")]
     assert "ReadSchema: struct<event_id:bigint>" in plan
 
 

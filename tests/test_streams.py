@@ -16,7 +16,7 @@ from forgepulse.queries.streams import stream_closed_hour_counts
 from forgepulse.sources import lake, snapshot
 from forgepulse.sources.table import Table
 from forgepulse.streaming import closed_hours, counts, events, feeds
-from tests.support import Stopped, at, bag, deliver, event, frame, land, landed, line, records
+from tests.support import Stopped, at, bag, deliver, event, frame, land, landed, line, records, write_snapshot
 
 FIRST_HOUR = [landed(1, time="2025-03-20 09:00"), landed(2, time="2025-03-20 09:59", actor=2), landed(None, time=None)]
 SECOND_HOUR = [
@@ -82,11 +82,12 @@ def test_the_first_delivery_is_appended_once(spark, layout, monkeypatch):
     assert spark.read.parquet(f"{layout.quarantine}/streamed_events").count() == 1
 
 
-def test_live_panels_follow_appends_and_start_afresh_after_a_rewrite(spark, layout, monkeypatch):
+def test_live_panels_follow_appends_and_start_afresh_after_a_rewrite(spark, layout, tmp_path, monkeypatch):
     def actors(panels):
         return sorted(records(panels.filter("panel = 'actors'"), "position", "label", "count"))
 
-    table = stored_events(spark, layout).replace(frame(spark, [event(actor=1), event(actor=1), event(actor=2)]))
+    export = write_snapshot(tmp_path / "export", activity_events=[event(actor=1), event(actor=1), event(actor=2)])
+    table = stored_events(spark, layout).adopt(snapshot.path(export, "activity_events"))
     table.append(frame(spark, [event(actor=2), event(actor=2)]))
     assert actors(run_with_a_stop(counts.live_panels, spark, layout, monkeypatch)) == [(1, "user2", 3), (2, "user1", 2)]
     table.replace(frame(spark, [event(actor=5, time="2025-03-01 00:00")]))
