@@ -12,18 +12,31 @@ from forgepulse.functions.events import event_date, is_watch
 from forgepulse.operators.filters import having
 from forgepulse.operators.joins import lookup
 from forgepulse.operators.periods import PERIOD_COLUMNS, join_periods, with_requested_period
+from forgepulse.sources.scratch import materialize
 
 # 2**15 HyperLogLog registers: a standard error of 0.6% in at most 32 KB per sketch.
 _HLL_BITS = 15
 # Quantile ranks are off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
+_TASKS_PER_LANE = 512
+
+
+def _lane() -> Column:
+    """Every scan task makes its own sketches. Merging them by lanes first spares one task from merging all."""
+    return F.floor(F.spark_partition_id() / _TASKS_PER_LANE).alias("lane")
 
 
 def daily_sketches(events: DataFrame) -> DataFrame:
     """One row per day: its event count and sketches of its accounts, repositories and watchers."""
     ids = {"actors": F.col("actor_id"), "repos": F.col("repo_id"), "watchers": F.when(is_watch(), F.col("actor_id"))}
     sketches = [F.hll_sketch_agg(value, _HLL_BITS).alias(name) for name, value in ids.items()]
-    return having(events, "created_at").groupBy(event_date()).agg(F.count("*").alias("event_count"), *sketches)
+    return (
+        having(events, "created_at")
+        .groupBy(event_date(), _lane())
+        .agg(F.count("*").alias("event_count"), *sketches)
+        .groupBy("event_date")
+        .agg(F.sum("event_count").alias("event_count"), *[F.hll_union_agg(name).alias(name) for name in ids])
+    )
 
 
 def _distinct(sketches: str) -> Column:
@@ -66,15 +79,19 @@ def heavy_hitters(events: DataFrame, share: float = 0.002) -> DataFrame:
     """
     counters = F.lit(math.ceil(16 / share))
 
-    def frequent(dimension: str, column: str) -> DataFrame:
+    def summary(dimension: str, column: str) -> Column:
         items = F.call_function("approx_top_k", F.col(column), counters, counters)
-        sketched = having(events, column).agg(items.alias("items"), F.count("*").alias("total_rows"))
-        return sketched.select(
-            F.lit(dimension).alias("dimension"), F.inline("items").alias("label", "count_estimate"), "total_rows"
-        )
-
-    both = frequent("actor", "actor_login").unionByName(frequent("repo", "repo_name"))
-    return both.filter(F.col("count_estimate") >= 0.75 * share * F.col("total_rows"))
+        return F.struct(F.lit(dimension).alias("dimension"), F.count(column).alias("rows"), items.alias("items"))
+
+    both = F.array(summary("actor", "actor_login"), summary("repo", "repo_name"))
+    lanes = materialize(events.groupBy(_lane()).agg(both.alias("both")).select(F.inline("both")))
+    totals = lanes.groupBy("dimension").agg(F.sum("rows").alias("total_rows"))
+    counts = (
+        having(lanes.select("dimension", F.inline("items")), "item")
+        .groupBy("dimension", F.col("item").alias("label"))
+        .agg(F.sum("count").alias("count_estimate"))
+    )
+    return lookup(counts, totals, "dimension").filter(F.col("count_estimate") >= 0.75 * share * F.col("total_rows"))
 
 
 def weekly_repo_quantiles(events: DataFrame) -> DataFrame:

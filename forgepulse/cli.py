@@ -14,10 +14,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse import schemas
-from forgepulse.analytics import lake_health
+from forgepulse.analytics import lake_health, names
 from forgepulse.functions import hours
 from forgepulse.layout import Layout
 from forgepulse.operators.periods import Period
+from forgepulse.operators.sampling import stratified_sample
 from forgepulse.plans import (
     cleaning,
     compaction,
@@ -34,7 +35,6 @@ from forgepulse.queries.catalogue import QUERIES
 from forgepulse.session import build_session
 from forgepulse.sources import archive, lake
 from forgepulse.streaming import closed_hours, counts, events
-from forgepulse.streaming.feeds import FILES_PER_BATCH
 
 STREAMS = {
     "archive": events.ingest_archive,
@@ -133,15 +133,13 @@ def reload_day(spark: SparkSession, layout: Layout, args: argparse.Namespace) ->
 
 def reconcile(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> int:
     """Store the events on which lake and event table disagree."""
-    stored = event_table.stored_events(spark, layout).read()
-    compared = event_table.reconcile(lake.read_lake(spark, layout.lake), stored, layout)
+    compared = event_table.reconcile(lake.read_lake(spark, layout.lake), _events(spark, layout), layout)
     return _show_faults(compared.filter(compared["status"] != "equal"))
 
 
 def missing_hours(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> int:
     """Show the ranges of hours that need a backfill."""
-    stored = event_table.stored_events(spark, layout).read()
-    return _show_faults(lake_health.missing_hours(lake.read_lake(spark, layout.lake), stored))
+    return _show_faults(lake_health.missing_hours(lake.read_lake(spark, layout.lake), _events(spark, layout)))
 
 
 def schema_drift(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
@@ -159,7 +157,7 @@ def compact(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> No
 def refresh_summary(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
     """Bring the stored daily summary up to date with the lake."""
     landed = lake.read_lake(spark, layout.lake, args.hours)
-    summaries.refresh_daily_summary(event_table.stored_events(spark, layout).read(), landed, layout)
+    summaries.refresh_daily_summary(_events(spark, layout), landed, layout)
 
 
 def ingest_and_serve(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
@@ -170,7 +168,7 @@ def ingest_and_serve(spark: SparkSession, layout: Layout, args: argparse.Namespa
 
 def activity_page(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
     """Print the panels of the activity page."""
-    served = dashboards.ActivityDashboard(event_table.stored_events(spark, layout).read())
+    served = dashboards.ActivityDashboard(_events(spark, layout))
     for panel, rows in served.page(args.today, args.start, args.end, args.event_type).items():
         print(f"{panel}\n{rows.to_string(index=False)}\n")
 
@@ -184,7 +182,8 @@ def popularity_page(spark: SparkSession, layout: Layout, args: argparse.Namespac
 
 def stream(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
     """Run a streaming job over the files that have arrived since its last run."""
-    STREAMS[args.name](spark, layout, args.files_per_batch)
+    batch_size = {"files_per_batch": args.files_per_batch} if args.files_per_batch else {}
+    STREAMS[args.name](spark, layout, **batch_size)
 
 
 def report(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
@@ -192,12 +191,41 @@ def report(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> Non
     reports.refresh(spark, layout, args.name, args.today).show()
 
 
+def current_names(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
+    """Store the main count table with every name replaced by its repository's current one."""
+    renamed = names.counts_under_current_names(watch_counts.main_table(spark, layout).read(), _events(spark, layout))
+    summaries.store_report(renamed, layout, f"{layout.watch_table}_current_names")
+
+
+def sample(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
+    """Store a repeatable sample of the distinct events that keeps the mix of types."""
+    rows = _events(spark, layout).select(*schemas.EVENT_COLUMNS)
+    summaries.store_report(stratified_sample(rows, "event_type", args.fraction, args.seed), layout, "event_sample")
+
+
+def precompute_rankings(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
+    """Store the top accounts and repositories of every period in a log of dashboard requests."""
+    requests = spark.read.schema(schemas.DASHBOARD_REQUEST).parquet(args.requests)
+    summaries.precompute_rankings(requests, _events(spark, layout), layout)
+
+
+def old_versions(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
+    """Print the folders of superseded table versions, for a retention job to remove."""
+    for table in reports.tables(spark, layout).values():
+        for folder in table.superseded(args.keep):
+            print(folder)
+
+
 def sql(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
     """Run a Spark SQL query over the lake and the stored tables."""
     reports.register_views(spark, layout)
     _deliver(spark.sql(args.statement), args.output)
 
 
+def _events(spark: SparkSession, layout: Layout) -> DataFrame:
+    return event_table.stored_events(spark, layout).read()
+
+
 def _show_faults(faults: DataFrame) -> int:
     """Show the first faults, and give the exit code that tells a scheduler whether there are any."""
     if faults.isEmpty():
@@ -219,7 +247,7 @@ def _parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     moment = {"type": datetime.fromisoformat, "metavar": "TIME", "required": True, "help": "ISO-8601, UTC by default"}
     some_hours = {"nargs": "+", "metavar": "YYYY-MM-DD-H", "help": "only these hours"}
-    opening = {"nargs": 1, "default": [], "metavar": "PARQUET", "help": "names and counts to start from"}
+    opening = {"nargs": "+", "default": [], "metavar": "PARQUET", "help": "names and counts to start from"}
     output = {"help": "a new folder for the whole result; without it the first rows are shown"}
 
     def job(run: Callable[..., int | None], **options: dict) -> argparse.ArgumentParser:
@@ -251,8 +279,12 @@ def _parser() -> argparse.ArgumentParser:
     job(ingest_and_serve, today={**day, "required": True})
     job(activity_page, today={**day, "required": True}, start=day, end=day, event_type={})
     job(popularity_page, base_url={"required": True})
-    job(stream, files_per_batch={"type": int, "default": FILES_PER_BATCH}).add_argument("name", choices=STREAMS)
+    job(stream, files_per_batch={"type": int}).add_argument("name", choices=STREAMS)
     job(report, today=day).add_argument("name", choices=reports.NAMES)
+    job(current_names)
+    job(sample, fraction={"type": float, "default": 0.1}, seed={"type": int, "default": 0})
+    job(precompute_rankings, requests={"required": True, "metavar": "PARQUET"})
+    job(old_versions, keep={"type": int, "default": 24, "help": "versions to spare for running readers"})
     job(sql, output=output).add_argument("statement")
 
     commands.add_parser("queries", help="List the queries that can be run on a snapshot folder.")

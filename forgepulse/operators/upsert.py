@@ -47,6 +47,17 @@ def merge_counts(main: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def merged_table(main: DataFrame, staged: DataFrame) -> DataFrame:
+    """The main table after ``merge_counts``, which only has to see the names that are staged.
+
+    If the staged table measures small enough to broadcast, the bulk of the main table is copied
+    without a shuffle. Otherwise its two parts share one.
+    """
+    names = staged.select("name")
+    touched = merge_counts(lookup(main, names, "name", "left_semi"), staged)
+    return lookup(main, names, "name", "left_anti").unionByName(touched.select(*main.columns))
+
+
 def judge_names(counts: DataFrame) -> DataFrame:
     """One row per count file and name, with its ``copies`` and the ``rule`` it breaks, if any."""
     rule = F.when(F.col("name").isNull(), "name_required").when(F.col("copies") > 1, "name_unique")

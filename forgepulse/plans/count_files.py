@@ -39,9 +39,8 @@ def merge_file(counts: DataFrame, file_name: str, layout: Layout) -> DataFrame:
     """Stage one count file, merge it into the main table, and tell what became of every name."""
     spark = counts.sparkSession
     rows = counts.filter(F.col("file_name") == file_name)
-    staging, accepted = watch_counts.staging_table(spark, layout), upsert.newest_counts(upsert.accepted_counts(rows))
-    side_by_side(spark, lambda: _quarantine(rows, layout), lambda: staging.replace(accepted))
-    staged = staging.read()
+    accepted = upsert.accepted_counts(rows)
+    _, staged = side_by_side(spark, lambda: _quarantine(rows, layout), lambda: watch_counts.stage(accepted, layout))
     before = watch_counts.main_table(spark, layout).create_if_absent().read()
     watch_counts.merge(staged, layout)
     return upsert.merge_counts(before, staged).drop("source_hour")

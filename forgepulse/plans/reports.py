@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,6 +74,7 @@ EVENT_REPORTS = {
 
 # These look back or ahead from a date.
 DATED_REPORTS = {
+    "repo_activity_30d": lambda events, day: activity.recent_repo_activity(events, datetime.combine(day, time.min)),
     "trending_repos": popularity.trending,
     "actor_streaks": engagement.streaks,
     "activity_forecast": forecasts.forecast_type_volumes,
@@ -98,11 +99,16 @@ def refresh(spark: SparkSession, layout: Layout, name: str, today: date | None =
     return store_report(report, layout, name)
 
 
+def tables(spark: SparkSession, layout: Layout) -> dict[str, Table]:
+    """The stored tables of a deployment by name."""
+    found = {name: Table(spark, layout.table_path(name)) for name in files.names(spark, layout.warehouse)}
+    found[layout.events_table] = stored_events(spark, layout)
+    return {name: table for name, table in found.items() if table.exists()}
+
+
 def register_views(spark: SparkSession, layout: Layout) -> list[str]:
     """Make the lake and the current version of every table known to ``spark.sql``, and return their names."""
-    tables = {name: Table(spark, layout.table_path(name)) for name in files.names(spark, layout.warehouse)}
-    tables[layout.events_table] = stored_events(spark, layout)
-    views = {name: table.read() for name, table in tables.items() if table.exists()}
+    views = {name: table.read() for name, table in tables(spark, layout).items()}
     if files.exists(spark, layout.lake):
         views[LAKE_VIEW] = lake.read_lake(spark, layout.lake)
     for name, rows in views.items():

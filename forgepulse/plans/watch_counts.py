@@ -11,7 +11,6 @@ from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forgepulse import schemas
 from forgepulse.actions import log_preview, side_by_side
@@ -70,13 +69,18 @@ def backfill(
 def rebuild(spark: SparkSession, layout: Layout) -> DataFrame:
     """Fill the main table from every hour in the lake in one pass, creating it if it is missing."""
     counts = upsert.count_watches(lake.read_lake(spark, layout.lake))
-    return merge(upsert.newest_counts(counts), layout)
+    return merge(stage(counts, layout), layout)
+
+
+def stage(counts: DataFrame, layout: Layout) -> DataFrame:
+    """Make each name's newest hourly count the content of the staging table, and return that."""
+    return staging_table(counts.sparkSession, layout).replace(upsert.newest_counts(counts)).read()
 
 
 def merge(staged: DataFrame, layout: Layout, hour_keys: Collection[str] = ()) -> DataFrame:
     """Merge counts with unique names into the main table, all or nothing, and return the table."""
     table = main_table(staged.sparkSession, layout).create_if_absent()
-    return table.update(lambda main: upsert.merge_counts(main, staged), inputs=hour_keys).read()
+    return table.update(lambda main: upsert.merged_table(main, staged), inputs=hour_keys).read()
 
 
 def publish_counts(counts: DataFrame, layout: Layout) -> None:
@@ -93,9 +97,7 @@ def published_counts(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def _ingest_and_merge(spark: SparkSession, layout: Layout, hour_keys: list[str]) -> DataFrame:
     counts = upsert.count_watches(land_archive(spark, layout, hour_keys))
-    staging = staging_table(spark, layout)
-    side_by_side(spark, lambda: publish_counts(counts, layout), lambda: staging.replace(upsert.newest_counts(counts)))
-    staged = staging.read()
+    _, staged = side_by_side(spark, lambda: publish_counts(counts, layout), lambda: stage(counts, layout))
     log_preview(logger, "most watched", staged.orderBy(*most_first("watch_count", "name")), _PREVIEW_ROWS)
     merged = merge(staged, layout, hour_keys)
     logger.info("merged hours %s into %s", ", ".join(hour_keys), layout.watch_table)

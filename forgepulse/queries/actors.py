@@ -30,10 +30,12 @@ WITH {EVENTS}, {_USED},
 active AS (
     SELECT actor_id, event_date AS active_on, count(*) AS n, min(event_date) OVER (PARTITION BY actor_id) AS first_on
     FROM used GROUP BY actor_id, event_date),
-calendar AS (SELECT unnest(generate_series(min(active_on), max(active_on), INTERVAL 1 DAY))::DATE AS event_date FROM active)
+calendar AS (
+    SELECT unnest(generate_series(min(active_on), max(active_on), INTERVAL 1 DAY))::DATE AS event_date FROM active)
 SELECT event_date, coalesce(sum(n) FILTER (active_on = event_date), 0)::BIGINT AS event_count,
        count(*) FILTER (active_on = event_date) AS active_actors, count(*) FILTER (first_on = event_date) AS new_actors,
-       count(DISTINCT actor_id) FILTER (active_on > event_date - 7) AS active_7d, count(DISTINCT actor_id) AS active_30d,
+       count(DISTINCT actor_id) FILTER (active_on > event_date - 7) AS active_7d,
+       count(DISTINCT actor_id) AS active_30d,
        event_count / nullif(active_actors, 0) AS events_per_actor, active_actors / nullif(active_30d, 0) AS stickiness
 FROM calendar LEFT JOIN active ON active_on BETWEEN event_date - 29 AND event_date GROUP BY event_date
 """

@@ -148,7 +148,8 @@ def watch_counts_current_names(spark: SparkSession, folder: str) -> DataFrame:
 WATCH_COUNTS_CURRENT_NAMES_SQL = f"""
 WITH {EVENTS}, {_SIGHTINGS},
 bearers AS (SELECT repo_name AS name, first(repo_id ORDER BY created_at, repo_id) AS id FROM sightings GROUP BY name),
-latest AS (SELECT repo_id AS id, last(repo_name ORDER BY created_at, repo_name) AS renamed_to FROM sightings GROUP BY id)
+latest AS (
+    SELECT repo_id AS id, last(repo_name ORDER BY created_at, repo_name) AS renamed_to FROM sightings GROUP BY id)
 SELECT coalesce(renamed_to, name) AS repo_name, sum(watch_count)::BIGINT AS watch_count, count(*) AS name_count,
        bool_or(coalesce(renamed_to, name) <> name) AS renamed
 FROM watch_counts LEFT JOIN bearers USING (name) LEFT JOIN latest USING (id) GROUP BY repo_name
@@ -166,7 +167,8 @@ used AS (SELECT DISTINCT * FROM events WHERE repo_id IS NOT NULL),
 people AS (
     SELECT repo_id, count(*) AS made, sum(made) OVER (PARTITION BY repo_id) AS total,
            sum(made) OVER (PARTITION BY repo_id ORDER BY made DESC, actor_id) - made AS by_busier
-    FROM used WHERE event_type IN ('PushEvent', 'PullRequestEvent') AND actor_id IS NOT NULL GROUP BY repo_id, actor_id),
+    FROM used WHERE event_type IN ('PushEvent', 'PullRequestEvent') AND actor_id IS NOT NULL
+    GROUP BY repo_id, actor_id),
 teams AS (
     SELECT repo_id, count(*) AS size, max(made / total) AS top_share, count(*) FILTER (2 * by_busier < total) AS core
     FROM people GROUP BY repo_id)

@@ -104,6 +104,12 @@ class Table:
         reader = self.spark.read.schema(version.schema).option("basePath", version.folder)
         return reader.parquet(*map(unquote, added)).select(*version.schema.names)
 
+    def superseded(self, keep: int) -> list[str]:
+        """The folders that are older than the current version and the ``keep`` folders before it."""
+        current = self.version().folder
+        older = [folder for folder in map(self._folder, sorted(self._numbers(), reverse=True)) if folder < current]
+        return older[keep:]
+
     def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> Table:
         """Make ``rows`` the whole table, creating it if needed.
 

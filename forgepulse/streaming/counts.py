@@ -40,7 +40,7 @@ def merge_watch_counts(spark: SparkSession, layout: Layout, files_per_batch: int
 
     def handle(batch: DataFrame, _: int) -> None:
         whole_hours = batch.unionByName(watch_rows(feeds.remaining_parts(batch)))
-        watch_counts.merge(upsert.newest_counts(upsert.count_watches(whole_hours)), layout)
+        watch_counts.merge(watch_counts.stage(upsert.count_watches(whole_hours), layout), layout)
 
     stream = watch_rows(feeds.landed_events(spark, layout.lake, files_per_batch))
     feeds.drain_batches(stream, f"{layout.checkpoints}/merge_into_{layout.watch_table}", handle)

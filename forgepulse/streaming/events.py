@@ -14,11 +14,11 @@ from forgepulse.operators.dedupe import new_events
 from forgepulse.plans.event_table import dated, stored_events
 from forgepulse.sources import archive, files, partitions
 from forgepulse.streaming import feeds
-from forgepulse.streaming.feeds import FILES_PER_BATCH
+from forgepulse.streaming.feeds import ARCHIVE_FILES_PER_BATCH, FILES_PER_BATCH
 from forgepulse.streaming.sinks import write_batch
 
 
-def ingest_archive(spark: SparkSession, layout: Layout, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def ingest_archive(spark: SparkSession, layout: Layout, files_per_batch: int = ARCHIVE_FILES_PER_BATCH) -> DataFrame:
     """Append the good lines of new hour files to ``streamed_events``, by date, and return that table."""
     output = layout.table_path("streamed_events")
 

@@ -18,7 +18,9 @@ from forgepulse import schemas
 from forgepulse.sources import archive, files, lake, partitions
 from forgepulse.sources.table import Version
 
-FILES_PER_BATCH = 24
+# An hour is one file in the archive, but may be hundreds in the lake or the event table.
+ARCHIVE_FILES_PER_BATCH = 24
+FILES_PER_BATCH = 5000
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

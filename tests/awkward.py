@@ -25,11 +25,14 @@ PAYLOADS = [
     '{"action": 7, "number": "3"}',
     '{"action": {"action": "inner"}, "number": null}',
     '{"a.b": 1.5, "a": {"b": 1e3, "c": {"d": {"e": {"f": [{"unseen": 1}]}}}}}',
+    '{"\\u0061ction": "closed", "pull_request": {"merged": true, "additions": 3, "deletions": "4"}}',
+    '{"action": "closed", "pull_request": {"merged": "true", "additions": 1.5}}',
     '{"action": "cut',
     '{"action": "trailing"} text',
     "{'action': 'quoted'}",
 ]
-BAD_LINES = ["", " \t ", "null", "[]", '[{"id": "1"}]', '{"id": "1"} x', '{"id": "1"}{"id": "2"}', '{"id": "1"', "<html>"]
+BAD_LINES = ["", " \t ", "null", "[]", '[{"id": "1"}]']
+BAD_LINES += ['{"id": "1"} x', '{"id": "1"}{"id": "2"}', '{"id": "1"', "<html>"]
 IDS = ["", "12a", "-4", " 5", 1.5, True, "9223372036854775808", "٣", None, "9223372036854775807", "007"]
 TIMES = ["2025-02-30T10:00:00Z", "2025-03-31T24:00:00Z", "2025-03-31 09:00:00Z", "2025-03-31T09:00:00", "", 17, None]
 TIMES += ["2025-04-01T07:59:59.9999+08:00", "2025-03-31T19:00:00-05:00", "2025-03-09T02:30:00.5Z"]

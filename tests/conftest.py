@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -15,7 +16,9 @@ from tests.support import write_snapshot
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session whose zone is not UTC and has a clock change in the test data; no result may show it."""
+    """A session and a machine in two zones that change their clocks in the test data; no result may show it."""
+    os.environ["TZ"] = "Europe/Berlin"
+    time.tzset()
     root = tmp_path_factory.mktemp("spark")
     session = local_session(
         min(os.cpu_count(), 8),

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 import pytest
 
 from forgepulse import cli
+from forgepulse.plans import reports, restore
+from forgepulse.queries import workspace
 from forgepulse.queries.catalogue import QUERIES
 from tests.support import event, landed, line, records, write_snapshot
 
@@ -81,6 +84,24 @@ def test_reports_become_tables(run, select):
         run("report", "trending_repos")
 
 
+def test_derived_tables_and_their_old_versions(run, select, sample_snapshot, capsys):
+    assert run("sample", "--fraction", "1") == 0
+    assert run("precompute-rankings", "--requests", f"{sample_snapshot}/dashboard_requests.parquet") == 0
+    assert select("SELECT DISTINCT event_id FROM event_sample JOIN period_rankings ON label = actor_login") == [(1,)]
+    for _ in range(3):
+        assert run("current-names") == 0
+    assert run("old-versions", "--keep", "1") == 0
+    (folder,) = capsys.readouterr().out.splitlines()
+    assert folder.endswith("/warehouse/popular_current_names/v00000001")
+
+
+@pytest.mark.parametrize("name", reports.NAMES)
+def test_every_report_runs_on_a_deployment(spark, awkward_snapshot, name):
+    layout = workspace.on_snapshot_lake(spark, awkward_snapshot, restore.event_table)
+    reports.refresh(spark, layout, name, date(2025, 3, 17))
+    assert name in reports.tables(spark, layout)
+
+
 def test_queries_are_listed_and_run_on_a_snapshot(spark, sample_snapshot, capsys):
     assert cli.main(["queries"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)

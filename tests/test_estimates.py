@@ -75,7 +75,8 @@ def test_heavy_hitters(spark, folder, events):
     assert_heavy_hitters(reported, "repo", [row.repo_name for row in events])
 
 
-def test_heavy_hitters_among_far_more_names_than_counters(spark):
+def test_heavy_hitters_among_far_more_names_than_counters(spark, monkeypatch):
+    monkeypatch.setattr(estimates, "_TASKS_PER_LANE", 2)
     names = [f"rare{n}" if n % 3 else "hot" for n in range(150_000)]
     names += ["just in"] * 302 + ["just out"] * 149 + [None] * 999
     rows = frame(spark, [(name, None) for name in names], "actor_login string, repo_name string").repartition(3)

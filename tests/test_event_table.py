@@ -44,7 +44,8 @@ def test_a_resumed_load_can_itself_be_stopped_and_resumed(spark, layout, monkeyp
     stop_on_call(monkeypatch, Table, "append", 1, after=True)
     with pytest.raises(Stopped):
         event_table.resume_load(spark, layout)
-    assert bag(event_table.resume_load(spark, layout), "state", "present") == Counter([("complete", 2), ("complete", 1)])
+    found = event_table.resume_load(spark, layout)
+    assert bag(found, "state", "present") == Counter([("complete", 2), ("complete", 1)])
     assert ids(table.read()) == [1, 1, 2, 3]
 
 

@@ -25,8 +25,8 @@ def test_the_due_hour_lies_two_hours_back_and_is_not_padded(run_time, key):
 
 
 def test_a_range_of_hours_includes_the_hours_of_both_ends():
-    inside = [h for h in range(24) if hours.lies_between(f"2025-03-31-{h}", at("2025-03-31 09:30"), at("2025-03-31 11"))]
-    assert inside == [9, 10, 11]
+    first, last = at("2025-03-31 09:30"), at("2025-03-31 11:00")
+    assert [hour for hour in range(24) if hours.lies_between(f"2025-03-31-{hour}", first, last)] == [9, 10, 11]
 
 
 def test_file_names_and_hours_convert_both_ways(spark):

@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from forgepulse import schemas
 from forgepulse.analytics import activity
 from forgepulse.operators import dedupe, upsert
 from forgepulse.operators.joins import lookup
@@ -16,6 +17,7 @@ from forgepulse.operators.ranking import top_rows
 from forgepulse.plans.event_table import stored_events
 from forgepulse.queries import dashboard
 from forgepulse.sources import archive, snapshot
+from forgepulse.sources.scratch import materialize
 from tests.support import event, frame, physical_plan, settings
 
 
@@ -65,6 +67,14 @@ def test_a_load_looks_only_at_stored_ids_near_the_arriving_ones(spark, sample_sn
     assert "ReadSchema: struct<event_id:bigint>" in plan
 
 
+@pytest.mark.parametrize(("threshold", "join"), [("10m", "BroadcastHashJoin"), ("1", "SortMergeJoin")])
+def test_a_merge_broadcasts_the_staged_names_only_if_they_measure_small(spark, sample_snapshot, threshold, join):
+    main = spark.read.schema(schemas.WATCH_TABLE).parquet(snapshot.path(sample_snapshot, "watch_counts"))
+    staged = materialize(main.limit(5))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert re.search(f"{join} LeftAnti", physical_plan(upsert.merged_table(main, staged)))
+
+
 def test_a_hot_key_is_split_in_a_lookup_of_its_own_aggregate(spark):
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

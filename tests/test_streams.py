@@ -71,7 +71,8 @@ def test_every_row_is_routed_to_exactly_one_output(spark, layout, monkeypatch):
     fill(layout)
     late = run_with_a_stop(events.route_late_events, spark, layout, monkeypatch)
     assert bag(late, "event_id", "hours_late") == Counter([(1, 58), (3, 25)])
-    assert bag(spark.read.parquet(layout.table_path("timely_events")), "event_id") == Counter([(1,), (2,), (4,), (None,)])
+    timely = spark.read.parquet(layout.table_path("timely_events"))
+    assert bag(timely, "event_id") == Counter([(1,), (2,), (4,), (None,)])
 
 
 def test_the_first_delivery_is_appended_once(spark, layout, monkeypatch):
