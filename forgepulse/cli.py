@@ -243,6 +243,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forgepulse", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     moment = {"type": datetime.fromisoformat, "metavar": "TIME", "required": True, "help": "ISO-8601, UTC by default"}
@@ -303,7 +304,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("forgepulse").setLevel(logging.INFO)
-    spark = spark or build_session()
+    spark = spark or build_session(dict(setting.split("=", 1) for setting in args.conf))
     if args.command == "query":
         _deliver(QUERIES[args.name](spark, args.snapshot), args.output)
         return 0

@@ -75,7 +75,8 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 def _pairs_with_wide_members(narrow: DataFrame, wide: DataFrame, limit: int) -> DataFrame:
     profiles = materialize(_profiles(wide))
     profiled = lookup(narrow, profiles.select("item", "profile"), "item", "left")
-    counted = materialize(_narrow_pairs(profiled, ["item", "size", "profile"]))
+    can_qualify = (F.col("shared") >= MIN_SHARED) | (F.isnotnull("profile") & F.isnotnull("other_profile"))
+    counted = materialize(_narrow_pairs(profiled, ["item", "size", "profile"]).filter(can_qualify))
     overlaps = materialize(_profile_overlaps(wide, profiles, having(counted, *_PROFILES).select(*_PROFILES)))
 
     shared = F.col("shared") + F.coalesce("overlap", F.lit(0))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from forgepulse import schemas
 from forgepulse.functions import hours, json_text, utc
+from forgepulse.session import configured
 from forgepulse.sources import partitions
 
 READ_OPTIONS = {**partitions.READ_EVERY_FILE, "pathGlobFilter": "*.gz", "lineSep": "\n"}
@@ -88,7 +89,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 @contextmanager
 def parsed_once(lines: DataFrame) -> Iterator[DataFrame]:
     """``parse_lines``, cached for the writes inside the block. Only bad lines keep their text."""
-    parsed = parse_lines(lines).withColumn("line", F.when(is_bad(), F.col("line"))).persist()
+    parsed = parse_lines(lines).withColumn("line", F.when(is_bad(), F.col("line")))
+    # Unless told otherwise, Spark does not merge the small and empty partitions of a cached plan.
+    with configured(lines.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        parsed.persist()
     try:
         yield parsed
     finally:

@@ -14,9 +14,10 @@ import pytest
 from forgepulse import schemas
 from forgepulse.analytics import lake_health
 from forgepulse.plans import cleaning, compaction, landing
+from forgepulse.session import configured
 from forgepulse.sources import archive, lake
 from forgepulse.sources.table import Table
-from tests.support import at, bag, data_files, deliver, frame, land, landed, line, records, settings
+from tests.support import at, bag, data_files, deliver, frame, land, landed, line, records
 
 IGNORING_DAMAGE = {"spark.sql.files.ignoreCorruptFiles": "true"}
 
@@ -69,7 +70,7 @@ def test_hour_files_that_are_missing_empty_or_cut_off_fail_the_landing(spark, la
     with pytest.raises(FileNotFoundError, match="2025-03-31-8"):
         landing.land_archive(spark, layout, ["2025-03-31-8"])
     path.write_bytes(path.read_bytes()[:-200])
-    with settings(spark, IGNORING_DAMAGE), pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with configured(spark, IGNORING_DAMAGE), pytest.raises(Exception, match="FAILED_READ_FILE"):
         landing.land_archive(spark, layout)
     path.write_bytes(b"")
     with pytest.raises(OSError, match="zero bytes"):
@@ -122,7 +123,7 @@ def test_damaged_files_fail_a_plain_load_and_are_reported_by_a_tolerant_one(spar
     with half_sound.open("r+b") as file:
         file.seek(pq.read_metadata(half_sound).row_group(1).column(0).dictionary_page_offset)
         file.write(b"\xff" * 64)
-    with settings(spark, IGNORING_DAMAGE), pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with configured(spark, IGNORING_DAMAGE), pytest.raises(Exception, match="FAILED_READ_FILE"):
         cleaning.flatten_lake(spark, layout)
 
     land(layout, "2025-03-28-4", rows).write_bytes(b"")

@@ -19,8 +19,9 @@ from forgepulse.operators.joins import lookup, tiled_join
 from forgepulse.operators.periods import Period, join_periods, within
 from forgepulse.operators.ranking import most_first, stored_positions, top_rows
 from forgepulse.operators.sampling import stratified_sample
+from forgepulse.session import configured
 from forgepulse.sources.scratch import materialize
-from tests.support import NOON, at, bag, event, frame, records, settings
+from tests.support import NOON, at, bag, event, frame, records
 
 
 def test_a_period_holds_both_its_days_whole(spark):
@@ -66,7 +67,7 @@ def test_ties_in_a_ranking_fall_by_code_point_with_null_last(spark):
 
 def test_stored_positions_run_on_across_files(spark):
     values = Random(0).sample(range(500), 500)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         stored = materialize(frame(spark, [(value,) for value in values], "value int").orderBy("value"))
     assert len(stored.inputFiles()) > 1
     assert bag(stored_positions(stored)) == Counter((value, value + 1) for value in values)

@@ -16,9 +16,10 @@ from forgepulse.operators.periods import Period
 from forgepulse.operators.ranking import top_rows
 from forgepulse.plans.event_table import stored_events
 from forgepulse.queries import dashboard
+from forgepulse.session import configured
 from forgepulse.sources import archive, snapshot
 from forgepulse.sources.scratch import materialize
-from tests.support import event, frame, physical_plan, settings
+from tests.support import deliver, event, frame, line, physical_plan
 
 
 def test_period_and_type_reach_the_scan_which_reads_two_columns(spark, sample_snapshot):
@@ -59,6 +60,13 @@ def test_each_line_is_parsed_once(spark, sample_snapshot, select):
     assert physical_plan(select(parsed)).count("from_json(") == 1
 
 
+def test_a_small_hour_is_not_parsed_in_thousands_of_tasks(spark, layout):
+    deliver(layout, "2025-03-31-9", [line()])
+    many_partitions = configured(spark, {"spark.sql.shuffle.partitions": "2000"})
+    with many_partitions, archive.parsed_once(archive.read_lines(spark, layout.archive)) as parsed:
+        assert parsed.select(F.spark_partition_id()).first()[0] == 0
+
+
 def test_a_load_looks_only_at_stored_ids_near_the_arriving_ones(spark, sample_snapshot):
     arriving = frame(spark, [event(event_id) for event_id in (9_000, 9_100, 9_200, 5)])
     plan = physical_plan(dedupe.new_events(arriving, snapshot.events(spark, sample_snapshot)))
@@ -71,7 +79,7 @@ def test_a_load_looks_only_at_stored_ids_near_the_arriving_ones(spark, sample_sn
 def test_a_merge_broadcasts_the_staged_names_only_if_they_measure_small(spark, sample_snapshot, threshold, join):
     main = spark.read.schema(schemas.WATCH_TABLE).parquet(snapshot.path(sample_snapshot, "watch_counts"))
     staged = materialize(main.limit(5))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         assert re.search(f"{join} LeftAnti", physical_plan(upsert.merged_table(main, staged)))
 
 
@@ -85,7 +93,7 @@ def test_a_hot_key_is_split_in_a_lookup_of_its_own_aggregate(spark):
     }
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
     rows = spark.range(90_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("value"))
-    with settings(spark, small_limits):
+    with configured(spark, small_limits):
         joined = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.max("value"), F.max("count"))
         joined.collect()
         assert "skew=true" in physical_plan(joined)

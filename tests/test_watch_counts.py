@@ -9,8 +9,9 @@ import pytest
 
 from forgepulse import schemas
 from forgepulse.plans import count_files, watch_counts
+from forgepulse.session import configured
 from forgepulse.sources import lake
-from tests.support import Stopped, at, bag, data_files, deliver, frame, line, records, settings, stop_on_call
+from tests.support import Stopped, at, bag, data_files, deliver, frame, line, records, stop_on_call
 
 RUN_TIME = at("2025-03-31 11:20")
 
@@ -67,7 +68,7 @@ def test_a_stopped_backfill_goes_on_without_redoing_finished_hours(spark, layout
 
 def test_every_part_of_published_counts_is_kept_in_order(spark, layout):
     watch_counts.publish_counts(count_rows(spark, (9, "stale", 1)), layout)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         watch_counts.publish_counts(count_rows(spark, *[(9, f"r{n}", n) for n in range(1, 201)]), layout)
     assert len(data_files(layout.counts)) > 1
     published = watch_counts.published_counts(spark, layout)
