@@ -126,6 +126,11 @@ def dedupe_events(spark: SparkSession, layout: Layout, args: argparse.Namespace)
     event_table.rewrite_without_repeats(spark, layout)
 
 
+def compact_events(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
+    """Rewrite the event table, row for row, into few files per date."""
+    event_table.compact(spark, layout)
+
+
 def reload_day(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
     """Replace one day of the event table from the lake."""
     event_table.reload_day(spark, layout, args.day)
@@ -262,8 +267,10 @@ def _parser() -> argparse.ArgumentParser:
             places.add_argument(f"--{field.name.replace('_', '-')}")
         return command
 
-    for plain in (rebuild_counts, flatten, resume_load, dedupe_events, reconcile, missing_hours, compact):
+    for plain in (rebuild_counts, flatten, compact, resume_load, dedupe_events, compact_events):
         job(plain)
+    for audit in (reconcile, missing_hours):
+        job(audit)
     parts = {"nargs": "+", "choices": restore.PARTS, "default": list(restore.PARTS)}
     job(restore_snapshot, parts=parts).add_argument("snapshot")
     job(hourly, run_time=moment, missing_ok={"action": "store_true", "help": "succeed if the file has not come"})

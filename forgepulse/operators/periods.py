@@ -34,11 +34,11 @@ def within(events: DataFrame, period: Period) -> DataFrame:
     return events.filter((time >= utc.midnight(period.start)) & (time < utc.midnight(period.end, days_later=1)))
 
 
-def on_dates(events: DataFrame, dates: list[date]) -> DataFrame:
-    """The events of the given dates."""
-    day = F.col("event_date") if "event_date" in events.columns else utc.date_of("created_at")
-    in_span = within(events, Period(min(dates), max(dates))) if dates else events
-    return in_span.filter(day.isin(dates))
+def on_days(events: DataFrame, days: list[int]) -> DataFrame:
+    """The events of the dates with the given ``unix_date`` numbers."""
+    first, end = (F.timestamp_seconds(F.lit(day * utc.DAY)) for day in (min(days, default=0), max(days, default=0) + 1))
+    day = F.unix_date("event_date") if "event_date" in events.columns else utc.slot("created_at", utc.DAY)
+    return events.filter((F.col("created_at") >= first) & (F.col("created_at") < end) & day.isin(days))
 
 
 def before(events: DataFrame, day: date) -> DataFrame:

@@ -86,6 +86,11 @@ def rewrite_without_repeats(spark: SparkSession, layout: Layout) -> DataFrame:
     return stored_events(spark, layout).update(dedupe.one_row_per_event).read()
 
 
+def compact(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Replace the many files of hourly appends, and any adopted ones, by few per date; return the table."""
+    return stored_events(spark, layout).update(lambda events: events).read()
+
+
 def reload_day(spark: SparkSession, layout: Layout, day: date) -> DataFrame:
     """Replace one date of the event table by the lake's events of that date, and return the table."""
     table = stored_events(spark, layout)

@@ -10,7 +10,7 @@ from forgepulse.functions.events import event_date, flat_columns
 from forgepulse.layout import Layout
 from forgepulse.operators.dedupe import new_events
 from forgepulse.operators.filters import having
-from forgepulse.operators.periods import PERIOD_COLUMNS, Period, on_dates
+from forgepulse.operators.periods import PERIOD_COLUMNS, Period, on_days
 from forgepulse.sources.scratch import Scratch
 from forgepulse.sources.table import Table
 
@@ -54,16 +54,16 @@ def refresh_daily_summary(events: DataFrame, landed: DataFrame, layout: Layout)
     if not table.exists():
         rebuild_daily_summary(events, layout)
     arriving = landed.select(*flat_columns())
-    dates = [row.event_date for row in having(arriving, "created_at").select(event_date()).distinct().collect()]
-    old = on_dates(events, dates).select(*arriving.columns, F.lit(False).alias("is_new"))
+    day = F.unix_date("event_date")
+    days = _unix_dates(having(arriving, "created_at").select(event_date()))
+    old = on_days(events, days).select(*arriving.columns, F.lit(False).alias("is_new"))
     new = new_events(arriving, events).withColumn("is_new", F.lit(True))
 
     with Scratch(events.sparkSession) as scratch:
         fresh = scratch.table(_summarise(old.unionByName(new)))
-        stored = table.read().filter(F.col("event_date").isin(dates))
-        changed = _date_totals(fresh).subtract(_date_totals(stored)).collect()
+        changed = _unix_dates(_date_totals(fresh).subtract(_date_totals(table.read().filter(day.isin(days)))))
         if changed:
-            table.replace_partitions(fresh.filter(F.col("event_date").isin([row.event_date for row in changed])))
+            table.replace_partitions(fresh.filter(day.isin(changed)))
     return table.read()
 
 
@@ -74,3 +74,7 @@ def _summarise(events: DataFrame) -> DataFrame:
 
 def _date_totals(summary: DataFrame) -> DataFrame:
     return summary.groupBy("event_date").agg(F.sum("event_count"))
+
+
+def _unix_dates(dated: DataFrame) -> list[int]:
+    return [day for (day,) in dated.select(F.unix_date("event_date")).distinct().collect()]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -97,17 +96,16 @@ def trending_repos(spark: SparkSession, layout: Layout, files_per_batch: int = F
     columns = "window_start timestamp_ltz, position int, repo_name string, watchers bigint"
     table = _daily_table(spark, layout, name, columns)
     checkpoint = f"{layout.checkpoints}/{name}"
-    one_day = timedelta(days=1)
 
     def handle(batch: DataFrame, number: int) -> None:
         partials = DailyPartials.add(batch.distinct(), checkpoint, number)
         # A watch lies in windows that start on its date or the day before; those reach into the next day.
-        starts = {*partials.touched, *[day - one_day for day in partials.touched]}
+        starts = {*partials.touched, *[day - 1 for day in partials.touched]}
         window = F.window("step", f"{utc.DAY} seconds", f"{_TRENDING_STEP} seconds")
         watchers = (
-            partials.read([*starts, *[day + one_day for day in starts]])
+            partials.read([*starts, *[day + 1 for day in starts]])
             .select(window["start"].alias("window_start"), "repo_name", "actor_id")
-            .filter(utc.date_of("window_start").isin(list(starts)))
+            .filter(utc.slot("window_start", utc.DAY).isin(list(starts)))
             .groupBy("window_start", "repo_name")
             .agg(F.count_distinct("actor_id").alias("watchers"))
         )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,22 +22,24 @@ class DailyPartials:
 
     Aggregates that must accept rows however late cannot expire their state. Kept in files instead
     of Spark's state store, that state costs nothing until a batch touches its date again.
+
+    Dates go by their ``unix_date`` here, since Python's dates cannot carry every time an event may claim.
     """
 
     folder: str
     template: DataFrame
-    touched: list[date]
+    touched: list[int]
 
     @classmethod
     def add(cls, partial: DataFrame, checkpoint: str, number: int) -> DailyPartials:
-        """Store a batch's aggregate beside the stream's progress and note the dates it touches."""
+        """Store a batch's aggregate beside the stream's progress and note the days it touches."""
         folder, seen = f"{checkpoint}/partials", Observation()
-        grouped = partitions.rebalance(partial, "event_date")
-        write_batch(grouped.observe(seen, F.collect_set("event_date").alias("dates")), folder, number, ["event_date"])
-        return cls(folder, partial, seen.get["dates"])
+        grouped = partitions.rebalance(partial.withColumn("day", F.unix_date("event_date")), "day")
+        write_batch(grouped.observe(seen, F.collect_set("day").alias("days")), folder, number, ["day"])
+        return cls(folder, partial, seen.get["days"])
 
-    def read(self, dates: Iterable[date]) -> DataFrame:
+    def read(self, days: Iterable[int]) -> DataFrame:
         spark = self.template.sparkSession
-        paths = [path for day in set(dates) if files.exists(spark, path := f"{self.folder}/event_date={day}")]
-        reader = spark.read.schema(self.template.schema).option("basePath", self.folder)
-        return reader.parquet(*paths).select(*self.template.columns)
+        stored = {f"day={day}" for day in days}.intersection(files.names(spark, self.folder))
+        reader = spark.read.schema(self.template.schema).options(**partitions.READ_EVERY_FILE)
+        return reader.parquet(*[f"{self.folder}/{name}" for name in stored])

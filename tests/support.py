@@ -112,10 +112,11 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in actual.column_names:
-        wanted = expected[name].to_pylist()
-        if name not in exact:
-            wanted = [value if value is None else pytest.approx(value, rel=1e-9) for value in wanted]
-        assert actual[name].to_pylist() == wanted, name
+        if not actual[name].equals(expected[name]):
+            wanted = expected[name].to_pylist()
+            if name not in exact:
+                wanted = [value if value is None else pytest.approx(value, rel=1e-9) for value in wanted]
+            assert actual[name].to_pylist() == wanted, name
 
 
 def physical_plan(result: DataFrame) -> str:

@@ -56,6 +56,12 @@ def test_a_repair_does_not_disturb_a_reader_of_the_inflated_table(spark, layout)
     assert ids(opened) == [1, 1, 2]
 
 
+def test_compaction_leaves_one_file_per_date_and_every_row(spark, layout):
+    table_of(spark, layout, event(1), event(2, time=None)).append(frame(spark, [event(1)]))
+    compacted = event_table.compact(spark, layout)
+    assert (ids(compacted), len(compacted.inputFiles())) == ([1, 1, 2], 2)
+
+
 def test_reloading_a_day_leaves_the_files_of_other_days_alone(spark, layout):
     table_of(spark, layout, event(1, time=DAY_BEFORE), event(2), event(3, time=None))
     others = {path for path in data_files(layout.warehouse) if path.parent.name != f"event_date={DAY}"}
@@ -95,6 +101,12 @@ def test_a_summary_refresh_rewrites_only_dates_with_new_events(spark, layout):
     assert refresh() == refreshed_files
 
 
+def test_a_summary_takes_an_event_stamped_with_the_zero_time(spark, layout):
+    land(layout, "2025-03-21-0", [landed(1, time="0001-01-01 00:00")])
+    summary = summaries.refresh_daily_summary(frame(spark, []), lake.read_lake(spark, layout.lake), layout)
+    assert records(summary, "event_date", "added") == [(date.min, 1)]
+
+
 def test_precomputed_rankings_are_looked_up_by_period(spark, layout):
     asked = frame(spark, [(1, DAY, None, None, None), (2, DAY, DAY, DAY, None)], schemas.DASHBOARD_REQUEST)
     summaries.precompute_rankings(asked, frame(spark, [event(actor=1, time=DAY_BEFORE), event(actor=2)]), layout)

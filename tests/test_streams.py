@@ -142,3 +142,10 @@ def test_closed_hours_hold_at_least_their_timely_rows(spark, request, data):
     assert len(by_hour) == len(emitted)
     assert by_hour.keys() <= closed
     assert all(timely[hour] <= by_hour.get(hour, 0) <= delivered[hour] for hour in closed)
+
+
+def test_events_from_the_ends_of_the_calendar_do_not_wedge_a_stream(spark, layout):
+    times = ["0001-01-01 00:00", "1582-10-10 05:00", "9999-12-31 23:00"]
+    land(layout, "2025-03-20-9", [landed(time=time) for time in times])
+    assert bag(counts.watches_by_event_hour(spark, layout), "hour_start") == Counter((at(time),) for time in times)
+    assert counts.trending_repos(spark, layout).count() == 4 * len(times)
