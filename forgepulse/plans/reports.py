@@ -107,8 +107,14 @@ def tables(spark: SparkSession, layout: Layout) -> dict[str, Table]:
 
 
 def register_views(spark: SparkSession, layout: Layout) -> list[str]:
-    """Make the lake and the current version of every table known to ``spark.sql``, and return their names."""
+    """Make the lake and the current version of every table known to ``spark.sql``, and return their names.
+
+    The event table appears with its seven columns, and as ``<name>_by_date`` with its partition column too.
+    """
     views = {name: table.read() for name, table in tables(spark, layout).items()}
+    if layout.events_table in views:
+        dated = views[layout.events_table]
+        views |= {layout.events_table: dated.drop("event_date"), f"{layout.events_table}_by_date": dated}
     if files.exists(spark, layout.lake):
         views[LAKE_VIEW] = lake.read_lake(spark, layout.lake)
     for name, rows in views.items():

@@ -1,4 +1,4 @@
-"""All queries by name: the public functions of the modules in this package."""
+"""All queries by name, which are the public functions of this package's modules, and their SQL."""
 
 from __future__ import annotations
 
@@ -12,3 +12,9 @@ QUERIES = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from forgepulse.actions import side_by_side
 from forgepulse.layout import Layout
 from forgepulse.sources import snapshot
 from forgepulse.sources.scratch import Scratch
@@ -21,8 +23,7 @@ def empty(spark: SparkSession) -> Layout:
 def restored(spark: SparkSession, folder: str, *parts: Restore) -> Layout:
     """A workspace that holds the given parts of a snapshot."""
     layout = empty(spark)
-    for restore in parts:
-        restore(spark, folder, layout)
+    side_by_side(spark, *[partial(restore, spark, folder, layout) for restore in parts])
     return layout
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -9,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.actions import side_by_side
 from forgepulse.functions import hours
 from forgepulse.sources import files, lake
 
@@ -23,13 +25,15 @@ def read_errors(spark: SparkSession, prefix: str) -> dict[str, str | None]:
     is then read on its own, to learn its error or to clear it.
     """
     tolerant = lake.scan(spark, [prefix], ignoreCorruptFiles="true")
-    stated, decoded = _rows_per_file(tolerant, ()), _rows_per_file(tolerant, _DECODED_COLUMNS)
-    errors: dict[str, str | None] = {}
-    for path in sorted(tolerant.inputFiles()):
-        key, tail = hours.key_in_path(path), "/".join(path.split("/")[-2:])
-        sound = tail in stated and stated[tail] == decoded.get(tail)
-        errors[key] = errors.get(key) or (None if sound else _error_of(spark, unquote(path)))
-    return errors
+    stated, decoded = side_by_side(
+        spark, lambda: _rows_per_file(tolerant, ()), lambda: _rows_per_file(tolerant, _DECODED_COLUMNS)
+    )
+    sound = {tail for tail, _ in stated.items() & decoded.items()}
+    paths = sorted(tolerant.inputFiles())
+    suspects = [path for path in paths if "/".join(path.split("/")[-2:]) not in sound]
+    found = side_by_side(spark, *[partial(_error_of, spark, unquote(path)) for path in suspects])
+    errors = {hours.key_in_path(path): error for path, error in zip(suspects, found) if error}
+    return dict.fromkeys(map(hours.key_in_path, paths)) | errors
 
 
 def _rows_per_file(stored: DataFrame, decode: tuple[str, ...]) -> dict[str, int]:

@@ -65,6 +65,10 @@ def test_from_an_hour_file_to_the_activity_page(run, select, capsys):
     assert "type_daily" in capsys.readouterr().out
     by_type = "SELECT event_type, sum(event_count) AS n FROM activity_events_daily GROUP BY event_type"
     assert select(by_type) == [("PushEvent", 1), ("WatchEvent", 4)]
+    trend = """
+        SELECT DATE(created_at) AS event_date, count(*) AS events FROM activity_events
+        WHERE DATE(created_at) > '2025-03-20' GROUP BY event_date"""
+    assert select(trend) == [(date(2025, 3, 31), 3)]
 
 
 def test_audits_fail_when_they_find_something(run, capsys):

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from datetime import date
 
+import pandas as pd
 import pytest
 
 from forgepulse import schemas
@@ -37,6 +38,14 @@ def test_a_load_creates_the_table_and_appends_nothing_twice(spark, layout):
     assert records(spark.read.parquet(f"{layout.quarantine}/events"), "folder") == [("repo_activity_2025-03-20-12",)]
 
 
+def test_a_file_that_pandas_landed_with_inferred_types_is_loaded(spark, layout):
+    row = landed(7, payload={"size": 1}, repo={"url": "", "name": "team/a", "id": 1}, org=None)
+    inferred = pd.DataFrame([row], index=[5]).astype({"created_at": "datetime64[ms]"})
+    inferred.to_parquet(land(layout, "2025-03-20-12", []))
+    loaded = event_table.load_lake(spark, layout).drop("event_date")
+    assert records(loaded) == [tuple(event(7, "WatchEvent", repo_name="team/a").values())]
+
+
 def test_a_resumed_load_can_itself_be_stopped_and_resumed(spark, layout, monkeypatch):
     table = table_of(spark, layout, event(1), event(1))
     land(layout, "2025-03-20-9", [landed(1), landed(2)])

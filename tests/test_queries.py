@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import inspect
 import re
 
 import pytest
 
-from forgepulse.queries.catalogue import QUERIES
+from forgepulse.queries.catalogue import QUERIES, STATEMENTS
 from tests.support import assert_matches_sql, physical_plan
 
-STATEMENTS = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
-
 
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if STATEMENTS[name]])
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_query_equals_its_sql(spark, request, name, data):
     folder = request.getfixturevalue(f"{data}_snapshot")
     result = QUERIES[name](spark, folder)
@@ -22,6 +19,6 @@ def test_query_equals_its_sql(spark, request, name, data):
     assert_matches_sql(result, folder, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not STATEMENTS[name]])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
 def test_query_without_sql_has_no_rows_for_no_data(spark, empty_snapshot, name):
     assert QUERIES[name](spark, empty_snapshot).collect() == []

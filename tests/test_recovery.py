@@ -9,9 +9,8 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from forgepulse.queries.catalogue import QUERIES
+from forgepulse.queries.catalogue import QUERIES, STATEMENTS
 from tests.support import assert_matches_sql
-from tests.test_queries import STATEMENTS
 
 
 @contextmanager

@@ -149,3 +149,11 @@ def test_events_from_the_ends_of_the_calendar_do_not_wedge_a_stream(spark, layou
     land(layout, "2025-03-20-9", [landed(time=time) for time in times])
     assert bag(counts.watches_by_event_hour(spark, layout), "hour_start") == Counter((at(time),) for time in times)
     assert counts.trending_repos(spark, layout).count() == 4 * len(times)
+
+
+@pytest.mark.parametrize("job", [counts.merge_watch_counts, counts.watches_by_event_hour, counts.trending_repos])
+def test_a_batch_without_watches_changes_nothing(spark, layout, job):
+    land(layout, "2025-03-20-9", FIRST_HOUR)
+    before = bag(job(spark, layout))
+    land(layout, "2025-03-20-10", [landed(kind="PushEvent")])
+    assert bag(job(spark, layout)) == before

@@ -50,6 +50,13 @@ def test_an_hour_that_has_not_arrived_fails_the_run_unless_allowed(spark, layout
     assert watch_counts.run_hourly(spark, layout, RUN_TIME, missing_ok=True).isEmpty()
 
 
+@pytest.mark.parametrize("lines", [[], ["[]", ""], [line(kind="PushEvent")]])
+def test_an_hour_without_watches_is_recorded_as_merged(spark, layout, lines):
+    deliver(layout, "2025-03-31-9", lines)
+    assert watch_counts.run_hourly(spark, layout, RUN_TIME).isEmpty()
+    assert watch_counts.main_table(spark, layout).version().inputs == {"2025-03-31-9"}
+
+
 def test_a_stopped_backfill_goes_on_without_redoing_finished_hours(spark, layout, monkeypatch):
     deliver(layout, "2025-03-31-2", watch_lines("a", "early"))
     deliver(layout, "2025-03-31-9", watch_lines("a", "a", "b"))
