@@ -56,14 +56,14 @@ def land_strictly(lines: DataFrame, layout: Layout) -> DataFrame:
     ]
     with archive.parsed_once(lines) as parsed:
         verdicts = materialize(parsed.groupBy("file_name").agg(*findings))
-        failed = verdicts.filter(F.col("bad_lines") > 0).collect()
+        judged = verdicts.collect()
+        failed = [row for row in judged if row.bad_lines]
         faultless = parsed.filter(~F.col("file_name").isin([row.file_name for row in failed]))
         lake.write_lake(partitions.rebalance(archive.good_events(faultless), "file_name"), layout.lake)
     for row in failed:
         logger.error("%s not landed: %d bad lines, first at %d", row.file_name, row.bad_lines, row.first_bad_line)
 
-    source = F.concat(hours.file_key(), F.lit(hours.ARCHIVE_SUFFIX))
-    held = lake.read_lake(lines.sparkSession, layout.lake).groupBy("file_name").count().withColumn("file_name", source)
+    held = _rows_in_lake(lines.sparkSession, layout, {hours.key_in_path(row.file_name) for row in judged})
     return verdicts.join(held, "file_name", "left").select(
         "file_name",
         F.when(F.col("bad_lines") > 0, "failed").otherwise("landed").alias("status"),
@@ -72,3 +72,9 @@ def land_strictly(lines: DataFrame, layout: Layout) -> DataFrame:
         "first_bad_line",
         F.coalesce("count", F.lit(0)).alias("landed_rows"),
     )
+
+
+def _rows_in_lake(spark: SparkSession, layout: Layout, hour_keys: set[str]) -> DataFrame:
+    """The ``count`` of rows that the lake holds of the given hours, by their archive ``file_name``."""
+    landed = lake.read_lake(spark, layout.lake, hour_keys & partitions.hours_in(spark, layout.lake))
+    return landed.groupBy(F.concat(hours.file_key(), F.lit(hours.ARCHIVE_SUFFIX)).alias("file_name")).count()

@@ -19,7 +19,7 @@ from forgepulse.layout import Layout
 from forgepulse.operators import upsert
 from forgepulse.operators.ranking import most_first, stored_positions
 from forgepulse.plans.landing import land_archive
-from forgepulse.sources import archive, lake, partitions
+from forgepulse.sources import lake, partitions
 from forgepulse.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def run_hourly(spark: SparkSession, layout: Layout, run_time: datetime, missing_
     If the hour's file has not arrived the run fails, or with ``missing_ok`` leaves it to a backfill.
     """
     hour = hours.due_hour(run_time)
-    if hour in archive.waiting_hours(spark, layout.archive):
+    if hour in partitions.hours_in(spark, layout.archive):
         return _ingest_and_merge(spark, layout, [hour])
     problem = f"{hour}{hours.ARCHIVE_SUFFIX} is not in {layout.archive}"
     if not missing_ok:
@@ -59,7 +59,7 @@ def backfill(
     the table has recorded as merged.
     """
     table = main_table(spark, layout).create_if_absent()
-    pending = archive.waiting_hours(spark, layout.archive) - table.version().inputs
+    pending = partitions.hours_in(spark, layout.archive) - table.version().inputs
     due = sorted((hour for hour in pending if hours.lies_between(hour, first, last)), key=hours.start_of)
     for start in range(0, len(due), hours_per_commit):
         _ingest_and_merge(spark, layout, due[start : start + hours_per_commit])

@@ -23,10 +23,6 @@ READ_OPTIONS = {**partitions.READ_EVERY_FILE, "pathGlobFilter": "*.gz", "lineSep
 _LINES_PER_CHUNK = 16_000
 
 
-def waiting_hours(spark: SparkSession, folder: str) -> set[str]:
-    return {key for key, _ in partitions.hour_paths(spark, folder)}
-
-
 def read_lines(spark: SparkSession, folder: str, hour_keys: Collection[str] | None = None) -> DataFrame:
     """The ``line_id``, ``file_name`` and ``line`` of every line of the given hours, or of all hours."""
     paths = partitions.input_paths(spark, folder, hour_keys)

@@ -43,6 +43,10 @@ def hour_paths(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
     return [(key, f"{folder}/{name}") for name in files.names(spark, folder) if (key := hour_of_entry(name))]
 
 
+def hours_in(spark: SparkSession, folder: str) -> set[str]:
+    return {key for key, _ in hour_paths(spark, folder)}
+
+
 def input_paths(spark: SparkSession, folder: str, hour_keys: Collection[str] | None) -> list[str]:
     """The paths to read for some hours of a folder, or for all of it.
 

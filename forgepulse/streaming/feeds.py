@@ -12,7 +12,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from forgepulse import schemas
 from forgepulse.sources import archive, files, lake, partitions
@@ -30,13 +30,14 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 
 
 def archive_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    return archive.named_lines(_reader(spark, files_per_batch).options(**archive.READ_OPTIONS).text(folder))
+    reader = _reader(spark, files_per_batch).options(**archive.READ_OPTIONS)
+    return archive.named_lines(reader.text(*partitions.input_paths(spark, folder, None)))
 
 
 def landed_events(spark: SparkSession, prefix: str, files_per_batch: int | None) -> DataFrame:
     """Landed events, each with the path of the ``part`` it was read from."""
     reader = _reader(spark, files_per_batch).schema(schemas.LANDED_EVENT).options(**partitions.READ_EVERY_FILE)
-    return _with_part(reader.parquet(prefix))
+    return _with_part(reader.parquet(*partitions.input_paths(spark, prefix, None)))
 
 
 def flat_events(spark: SparkSession, version: Version, files_per_batch: int) -> DataFrame:
@@ -63,11 +64,10 @@ def remaining_parts(batch: DataFrame) -> DataFrame:
     return _with_part(lake.scan(spark, sorted(whole - held)))
 
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Run a stream until the files that were waiting at its start are done."""
     query = writer.option("checkpointLocation", f"{checkpoint}/progress").trigger(availableNow=True).start()
     query.awaitTermination()
-    return query
 
 
 def drain_batches(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import gzip
-import io
 import json
 import os
 from collections import Counter
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -116,13 +114,12 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
             wanted = expected[name].to_pylist()
             if name not in exact:
                 wanted = [value if value is None else pytest.approx(value, rel=1e-9) for value in wanted]
-            assert actual[name].to_pylist() == wanted, name
+            assert actual[name].to_pylist() == wanted, f"{name} on {folder}"
 
 
 def physical_plan(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """The text of ``explain("formatted")``, which itself only prints."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 class Stopped(Exception):

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 import pytest
 
 from forgepulse import cli
+from forgepulse.actions import side_by_side
 from forgepulse.plans import reports, restore
 from forgepulse.queries import workspace
 from forgepulse.queries.catalogue import QUERIES
@@ -99,11 +101,10 @@ def test_derived_tables_and_their_old_versions(run, select, sample_snapshot, cap
     assert folder.endswith("/warehouse/popular_current_names/v00000001")
 
 
-@pytest.mark.parametrize("name", reports.NAMES)
-def test_every_report_runs_on_a_deployment(spark, awkward_snapshot, name):
+def test_every_report_runs_on_a_deployment(spark, awkward_snapshot):
     layout = workspace.on_snapshot_lake(spark, awkward_snapshot, restore.event_table)
-    reports.refresh(spark, layout, name, date(2025, 3, 17))
-    assert name in reports.tables(spark, layout)
+    side_by_side(spark, *[partial(reports.refresh, spark, layout, name, date(2025, 3, 17)) for name in reports.NAMES])
+    assert set(reports.tables(spark, layout)) == {layout.events_table, *reports.NAMES}
 
 
 def test_queries_are_listed_and_run_on_a_snapshot(spark, sample_snapshot, capsys):

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 
+from forgepulse.actions import side_by_side
 from forgepulse.queries.catalogue import QUERIES, STATEMENTS
 from tests.support import assert_matches_sql, physical_plan
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, request, name, data):
-    folder = request.getfixturevalue(f"{data}_snapshot")
-    result = QUERIES[name](spark, folder)
-    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
-    assert_matches_sql(result, folder, STATEMENTS[name])
+def test_query_equals_its_sql(spark, sample_snapshot, awkward_snapshot, empty_snapshot, name):
+    def check(folder: str) -> None:
+        result = QUERIES[name](spark, folder)
+        assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+        assert_matches_sql(result, folder, STATEMENTS[name])
+
+    side_by_side(spark, *[partial(check, folder) for folder in (sample_snapshot, awkward_snapshot, empty_snapshot)])
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])

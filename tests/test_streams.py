@@ -157,3 +157,11 @@ def test_a_batch_without_watches_changes_nothing(spark, layout, job):
     before = bag(job(spark, layout))
     land(layout, "2025-03-20-10", [landed(kind="PushEvent")])
     assert bag(job(spark, layout)) == before
+
+
+@pytest.mark.parametrize("job", [events.ingest_archive, events.append_new_events])
+def test_a_stream_does_not_pass_over_a_file_of_zero_bytes(spark, layout, job):
+    for place in (deliver, land):
+        place(layout, "2025-03-20-9", []).write_bytes(b"")
+    with pytest.raises(OSError, match="zero bytes"):
+        job(spark, layout)
