@@ -12,6 +12,7 @@ from forgepulse.functions.events import is_watch
 from forgepulse.layout import Layout
 from forgepulse.operators.filters import having
 from forgepulse.plans.summaries import store_report
+from forgepulse.session import configured
 from forgepulse.sources import files
 from forgepulse.streaming import feeds
 from forgepulse.streaming.feeds import FILES_PER_BATCH
@@ -20,6 +21,8 @@ from forgepulse.streaming.sinks import write_batch
 logger = logging.getLogger(__name__)
 
 _NAME = "closed_hours"
+# The state is one row per open hour, and every batch writes a file for each of its partitions.
+_STATE_PARTITIONS = 2
 
 
 def emit_closed_hours(spark: SparkSession, layout: Layout, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -37,7 +40,10 @@ def emit_closed_hours(spark: SparkSession, layout: Layout, files_per_batch: int
         .select(F.col("window.start").alias("hour_start"), "event_count", "watch_count")
     )
     output = layout.table_path(_NAME)
-    feeds.drain(counts.writeStream.format("parquet").option("path", output), f"{layout.checkpoints}/{_NAME}")
+    writer = counts.writeStream.format("parquet").option("path", output)
+    with configured(spark, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
+        query = feeds.start(writer, f"{layout.checkpoints}/{_NAME}")
+    query.awaitTermination()
     emitted = spark.read.schema(counts.schema).parquet(output)
 
     dropped = store_report(_dropped_rows(delivered, emitted), layout, f"{_NAME}_dropped")

@@ -12,7 +12,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from forgepulse import schemas
 from forgepulse.sources import archive, files, lake, partitions
@@ -64,12 +64,11 @@ def remaining_parts(batch: DataFrame) -> DataFrame:
     return _with_part(lake.scan(spark, sorted(whole - held)))
 
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run a stream until the files that were waiting at its start are done."""
-    query = writer.option("checkpointLocation", f"{checkpoint}/progress").trigger(availableNow=True).start()
-    query.awaitTermination()
+def start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a stream that ends when the files that are waiting now are done."""
+    return writer.option("checkpointLocation", f"{checkpoint}/progress").trigger(availableNow=True).start()
 
 
 def drain_batches(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Hand each batch and its number to ``handle``, which is called again for a batch that failed."""
-    drain(stream.writeStream.foreachBatch(handle), checkpoint)
+    start(stream.writeStream.foreachBatch(handle), checkpoint).awaitTermination()
