@@ -51,20 +51,25 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 BENCHMARK_CONTAMINATION_SQL = r"""
-WITH split AS (
+WITH texts AS (
+    SELECT doc_id AS id, false AS is_item, text FROM documents UNION ALL SELECT item_id, true, text FROM benchmark
+), split AS (
     SELECT id, is_item, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents UNION ALL SELECT item_id, true, text FROM benchmark)
+    FROM texts
 ), windows AS (
-    SELECT id::VARCHAR AS item_id, least(len(words), 10) AS width, array_to_string(words[i : i + 9], ' ') AS phrase
-    FROM split, unnest(range(1, greatest(len(words) - 8, 2))) AS t(i) WHERE is_item AND len(words) > 0
+    SELECT id::VARCHAR AS item_id, words[i : i + 9] AS phrase
+    FROM (SELECT *, unnest(range(1, greatest(len(words) - 8, 2))) AS i FROM split WHERE is_item AND len(words) > 0)
+), ahead AS (
+    SELECT id, i, list(word) OVER (PARTITION BY id ORDER BY i ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next_words
+    FROM (SELECT id, unnest(words) AS word, unnest(range(len(words))) AS i FROM split WHERE NOT is_item)
 ), runs AS (
-    SELECT id, i, width, array_to_string(words[i : i + width - 1], ' ') AS phrase
-    FROM split, (SELECT DISTINCT width FROM windows), unnest(range(1, len(words) - width + 2)) AS t(i) WHERE NOT is_item
+    SELECT id, i, next_words[1 : unnest(range(1, len(next_words) + 1))] AS phrase FROM ahead
 ), hits AS (
     SELECT id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS items
-    FROM runs JOIN windows USING (width, phrase), unnest(range(i, i + width)) AS t(word) GROUP BY id
+    FROM (SELECT id, item_id, unnest(range(i, i + len(phrase))) AS word FROM runs JOIN windows USING (phrase))
+    GROUP BY id
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
        sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, hits.id IS NOT NULL AS contaminated
@@ -117,10 +122,11 @@ REPEATED_PASSAGES_SQL = r"""
 WITH split AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
 ), windows AS (
-    SELECT doc_id, i, words[i] AS word, if(i + 34 <= len(words), array_to_string(words[i : i + 34], ' '), NULL) AS phrase
-    FROM split, unnest(range(1, len(words) + 1)) AS t(i)
+    SELECT *, string_agg(word, ' ') OVER ahead AS phrase, count(*) OVER ahead AS width
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS i FROM split)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ), judged AS (
-    SELECT *, phrase IS NOT NULL AND count(*) OVER (PARTITION BY phrase) > 1 AS recurs FROM windows
+    SELECT doc_id, i, word, width = 35 AND count(*) OVER (PARTITION BY phrase) > 1 AS recurs FROM windows
 ), kept AS (
     SELECT * FROM judged QUALIFY NOT bool_or(recurs) OVER (PARTITION BY doc_id ORDER BY i ROWS 34 PRECEDING)
 ), joined AS (
