@@ -23,7 +23,7 @@ from forgepulse.llm.characters import GramCounter, GramSet, summed
 from forgepulse.llm.tables import finish_step
 from forgepulse.sources.scratch import Scratch
 
-_ORDERS = range(3, 7)
+_ORDERS = range(3, 9)
 _COUNTED_AT_ONCE = 16 << 20
 _EXAMPLES_PER_TASK = 2000
 _FREQUENCIES = pa.schema({"gram": pa.int64(), "label": pa.int64(), "texts": pa.int64()})
@@ -46,8 +46,8 @@ def fit(
     labels: DataFrame,
     max_examples: int = 20_000,
     max_features: int = 20_000,
-    min_evidence: float = 12.0,
-    penalty: float = 30.0,
+    min_evidence: float = 10.0,
+    penalty: float = 5.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents that ``labels`` (doc_id, toxic) marks 0 or 1.
 
