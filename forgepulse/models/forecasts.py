@@ -16,48 +16,50 @@ from forgepulse.operators.filters import having, watches
 from forgepulse.operators.periods import before
 from forgepulse.sources.scratch import materialize
 
-_HISTORY_DAYS = 70
 _BASELINE_DAYS = 28
 # Events it takes until a type's own weekday effect, or its own growth, weighs as much as all types'.
 _RHYTHM_PRIOR = 500
 _GROWTH_PRIOR = 5000
 
 _LAG_WEEKS = 6
-_TRAINING_WEEKS = 4
 
 
 def _days_from(cutoff: date) -> Column:
     return F.datediff(utc.date_of("created_at"), F.lit(cutoff))
 
 
-def forecast_type_volumes(events: DataFrame, cutoff: date) -> DataFrame:
+def forecast_type_volumes(events: DataFrame, cutoff: date, half_life_days: float = 56) -> DataFrame:
     """Each known type's distinct events per day, as a linear trend times a weekly rhythm.
 
-    Days on which the whole table has under half its usual volume are outages and teach nothing.
-    Rare types borrow rhythm and growth from all types together. ``baseline`` is the plain mean of
-    the last 28 days. The model is fitted on the daily totals, one row per type and day.
+    Every day before the cut-off teaches, with a weight that halves every ``half_life_days``. Days on
+    which the whole table has under half the volume of that weekday in the weeks around are outages and
+    teach nothing. Rare types borrow rhythm and growth from all types together. ``baseline`` is the
+    plain mean of the last 28 days. The model is fitted on one row per type and day.
     """
-    day, volume, usable = F.col("day"), F.col("volume"), F.col("usable")
-    own, every = Window.partitionBy("event_type"), Window.partitionBy()
-    own_weekday, weekday = Window.partitionBy("event_type", "weekday"), Window.partitionBy("weekday")
-
-    usual_total = F.median(F.when((day < 0) & (F.col("total") > 0), F.col("total"))).over(weekday)
-    shared_rhythm = F.coalesce(F.try_divide(F.avg(usable).over(weekday), F.avg(usable).over(every)), F.lit(1.0))
-    seen, expected = F.sum(usable).over(own_weekday), F.count(usable).over(own_weekday) * F.avg(usable).over(own)
-    rhythm = F.coalesce((seen + _RHYTHM_PRIOR * shared_rhythm) / (expected + _RHYTHM_PRIOR), shared_rhythm)
-
-    def growth(window: WindowSpec) -> Column:
-        return F.coalesce(F.try_divide(F.regr_slope("level", day).over(window), F.avg("level").over(window)), F.lit(0))
-
-    trust = F.sum(usable).over(own) / (F.sum(usable).over(own) + _GROWTH_PRIOR)
-    days_on = day - F.regr_avgx("level", day).over(own)
-    trend = F.avg("level").over(own) * (1 + (trust * growth(own) + (1 - trust) * growth(every)) * days_on)
+    volumes = materialize(
+        before(having(events, "event_type"), cutoff + timedelta(days=7))
+        .groupBy("event_type", _days_from(cutoff).alias("day"))
+        .agg(F.count_distinct("event_id").alias("volume"))
+    )
+    calendar = _calendar(volumes, half_life_days).agg(F.collect_list(F.struct("*"))).scalar()
+    day, volume, weight = F.col("day"), F.col("volume"), F.col("weight")
+    own, own_weekday = Window.partitionBy("event_type"), Window.partitionBy("event_type", "weekday")
+
+    seen, expected = F.sum(weight * volume).over(own_weekday), F.sum(weight).over(own_weekday) * _mean(volume, own)
+    rhythm = (seen + _RHYTHM_PRIOR * F.col("shared_rhythm")) / (expected + _RHYTHM_PRIOR)
+    evidence = F.sum(weight * volume).over(own)
+    growth = (evidence * _growth(own) + _GROWTH_PRIOR * F.col("shared_growth")) / (evidence + _GROWTH_PRIOR)
+    trend = _mean(F.col("level"), own) * (1 + growth * (day - _mean(day, own)))
     return (
-        _daily_volumes(events, cutoff)
-        .withColumns({"weekday": F.pmod(day, F.lit(7)), "total": F.sum(volume).over(Window.partitionBy(day))})
-        .withColumn("usable", F.when((day < 0) & (F.col("total") >= usual_total / 2), volume))
+        volumes.groupBy("event_type")
+        .agg(F.map_from_entries(F.collect_list(F.struct(day, volume))).alias("by_day"), F.min(day).alias("first"))
+        .filter(F.col("first") < 0)
+        .withColumn("calendar", calendar)
+        .select("event_type", "by_day", F.inline("calendar"))
+        .withColumn("volume", F.coalesce(F.try_element_at("by_day", day), F.lit(0)))
+        .drop("by_day")
         .withColumn("rhythm", rhythm)
-        .withColumn("level", F.try_divide(usable, "rhythm"))
+        .withColumn("level", F.try_divide(volume, "rhythm"))
         .withColumn("baseline", F.avg(F.when(day.between(-_BASELINE_DAYS, -1), volume)).over(own))
         .withColumn("forecast", F.greatest(trend * F.col("rhythm"), F.lit(0.0)))
         .filter(day >= 0)
@@ -66,49 +68,67 @@ def forecast_type_volumes(events: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _daily_volumes(events: DataFrame, cutoff: date) -> DataFrame:
-    """The ``volume`` of every type seen before the cut-off on each ``day`` around it, zeros included."""
-    recent_id = F.when(_days_from(cutoff) >= -_HISTORY_DAYS, F.col("event_id"))
+def _calendar(volumes: DataFrame, half_life_days: float) -> DataFrame:
+    """Each day with events or near the cut-off: its ``weight``, and the rhythm and growth of all types together."""
+    day, total, every = F.col("day"), F.col("total"), Window.partitionBy()
+    near = volumes.sparkSession.range(-_BASELINE_DAYS, 7, numPartitions=1).select(F.col("id").cast("int"), F.lit(0))
+    past_total = F.when((day < 0) & (total > 0), total)
+    weeks_around = Window.partitionBy("weekday").orderBy(day).rangeBetween(-_BASELINE_DAYS, _BASELINE_DAYS)
+    around = F.sort_array(F.collect_list(past_total).over(weeks_around))
+    is_usable = past_total >= F.get(around, F.shiftright(F.size(around), 1)) / 2
+    age = F.max(F.when(F.col("is_usable"), day)).over(every) - day
+    rhythm = F.try_divide(_mean(total, Window.partitionBy("weekday")), _mean(total, every))
     return (
-        before(having(events, "event_type"), cutoff + timedelta(days=7))
-        .groupBy("event_type", _days_from(cutoff).alias("day"))
-        .agg(F.count_distinct(recent_id).alias("volume"))
-        .groupBy("event_type")
-        .agg(F.map_from_entries(F.collect_list(F.struct("day", "volume"))).alias("by_day"), F.min("day").alias("first"))
-        .filter(F.col("first") < 0)
-        .withColumn("day", F.explode(F.sequence(F.lit(-_HISTORY_DAYS), F.lit(6))))
-        .select("event_type", "day", F.coalesce(F.try_element_at("by_day", "day"), F.lit(0)).alias("volume"))
+        volumes.select(day, "volume")
+        .union(near)
+        .groupBy(day, F.pmod(day, F.lit(7)).alias("weekday"))
+        .agg(F.sum("volume").alias("total"))
+        .withColumn("is_usable", is_usable)
+        .withColumn("weight", F.when(F.col("is_usable"), F.pow(0.5, age / half_life_days)).otherwise(0.0))
+        .withColumn("shared_rhythm", F.coalesce(rhythm, F.lit(1.0)))
+        .withColumn("level", total / F.col("shared_rhythm"))
+        .select(day, "weekday", "weight", "shared_rhythm", _growth(every).alias("shared_growth"))
     )
 
 
+def _mean(value: Column, window: WindowSpec) -> Column:
+    return F.try_divide(F.sum(F.col("weight") * value).over(window), F.sum("weight").over(window))
+
+
+def _growth(window: WindowSpec) -> Column:
+    """The weighted least-squares slope of ``level`` by day, as a share of its mean; 0 if the days are too few."""
+    day, level = F.col("day").cast("double"), F.col("level")
+    covariance = _mean(day * level, window) - _mean(day, window) * _mean(level, window)
+    variance = _mean(day * day, window) - F.pow(_mean(day, window), 2)
+    return F.coalesce(F.when(variance >= 1, F.try_divide(covariance, variance * _mean(level, window))), F.lit(0.0))
+
+
 def forecast_watchers(events: DataFrame, cutoff: date) -> DataFrame:
     """Each watched repository's distinct watchers in the week from ``cutoff``.
 
     Bursts of attention fade fast, so the model weighs a repository's steady level (its last six
-    weeks without the best and the worst) against its last week. The weights are fitted by
-    predicting each of the four weeks before the cut-off from the weeks before that.
+    weeks without the best and the worst) against its last week. The weights are fitted by predicting
+    every week before the cut-off for which the table has watches in each of the six weeks before.
     """
-    week = F.floor(_days_from(cutoff) / 7)
-    oldest = -_LAG_WEEKS - _TRAINING_WEEKS
-    repos = materialize(
+    weekly = materialize(
         before(watches(events, "actor_id", "repo_id"), cutoff + timedelta(days=7))
-        .groupBy("repo_id", F.greatest(week, F.lit(oldest - 1)).alias("week"))
-        .agg(F.count_distinct(F.when(week >= oldest, F.col("actor_id"))).alias("watchers"))
-        .groupBy("repo_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("week", "watchers"))).alias("by_week"),
-            F.min("week").alias("first_week"),
-        )
+        .groupBy("repo_id", F.floor(_days_from(cutoff) / 7).alias("week"))
+        .agg(F.count_distinct("actor_id").alias("watchers"))
+    )
+    repos = weekly.groupBy("repo_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("week", "watchers"))).alias("by_week"),
+        F.min("week").alias("first_week"),
     )
-    training = _as_of_weeks(repos, range(-_TRAINING_WEEKS, 0))
+    recorded = {week for (week,) in weekly.filter("week < 0").select("week").distinct().collect()}
+    training = _as_of_weeks(repos, [week for week in recorded if recorded.issuperset(range(week - _LAG_WEEKS, week))])
     steady, last_week = F.col("steady"), F.col("last_week")
     estimate = fit_quantity(training, [steady, last_week], F.col("actual"), fallback=last_week)
-    return _as_of_weeks(repos, range(1)).select(
+    return _as_of_weeks(repos, [0]).select(
         "repo_id", "last_week", "actual", F.greatest(estimate, F.lit(0.0)).alias("predicted")
     )
 
 
-def _as_of_weeks(repos: DataFrame, weeks: range) -> DataFrame:
+def _as_of_weeks(repos: DataFrame, weeks: list[int]) -> DataFrame:
     """For each given week, what was known of the repositories watched before it, and its outcome."""
 
     def watchers(week: Column) -> Column:
@@ -118,7 +138,7 @@ def _as_of_weeks(repos: DataFrame, weeks: range) -> DataFrame:
     lags = F.sort_array(F.array(*[watchers(target - lag) for lag in range(1, _LAG_WEEKS + 1)]))
     middle = [F.col("lags")[rank] for rank in range(1, _LAG_WEEKS - 1)]
     return (
-        repos.withColumn("target", F.explode(F.lit(list(weeks))))
+        repos.withColumn("target", F.explode(F.lit(weeks).cast("array<int>")))
         .filter(F.col("first_week") < target)
         .withColumns({"lags": lags, "last_week": watchers(target - 1), "actual": watchers(target)})
         .withColumn("steady", sum(middle) / len(middle))

@@ -1,7 +1,7 @@
 """Repositories to recommend to each account that has watched one.
 
 No account is compared with every repository. A few candidates per account come from three
-sources, and a logistic model, trained on which candidates were watched in the two weeks before
+sources, and a logistic model, trained on which candidates were watched in the last days before
 the cut-off, ranks them:
 
 - the steadily popular repositories that the account does not watch yet,
@@ -26,12 +26,17 @@ from forgepulse.operators.ranking import most_first, stored_positions, top_rows
 from forgepulse.sources.scratch import materialize
 
 _PAIR = ["actor_id", "repo_id"]
-_TRAINING_DAYS = 14
 
 
-def recommend(events: DataFrame, cutoff: date, limit: int = 10) -> DataFrame:
-    """The ``limit`` already watched repositories that each watcher is likeliest to watch from ``cutoff``."""
-    earlier = cutoff - timedelta(days=_TRAINING_DAYS)
+def recommend(
+    events: DataFrame, cutoff: date, limit: int = 10, label_days: int = 14, team_favourites: int = 10
+) -> DataFrame:
+    """The ``limit`` already watched repositories that each watcher is likeliest to watch from ``cutoff``.
+
+    The watches of the last ``label_days`` are the outcomes to learn, from all that came before them.
+    Each team of colleagues puts its ``team_favourites`` most watched repositories forward.
+    """
+    earlier = cutoff - timedelta(days=label_days)
     day, is_work = utc.date_of("created_at"), ~is_watch()
     pairs = materialize(
         before(having(events, *_PAIR), cutoff)
@@ -44,17 +49,18 @@ def recommend(events: DataFrame, cutoff: date, limit: int = 10) -> DataFrame:
     )
     watched_earlier = F.when(F.col("watched_on") < earlier, F.col("watched_on"))
     then = pairs.withColumns({"watched_on": watched_earlier, "work": F.col("earlier_work")})
-    training = materialize(_candidates(then, limit).join(pairs.select(*_PAIR, "watched_on"), _PAIR, "left"))
+    offered_then = _candidates(then, limit, team_favourites)
+    training = materialize(offered_then.join(pairs.select(*_PAIR, "watched_on"), _PAIR, "left"))
 
     popularity, works_there = F.log1p("steady"), F.col("works_there")
     features = [popularity, works_there, popularity * works_there, F.log1p("colleagues")]
     score = fit_probability(training, features, F.col("watched_on").isNotNull(), penalty=1e-5)
-    scored = _candidates(pairs, limit).withColumn("score", score)
+    scored = _candidates(pairs, limit, team_favourites).withColumn("score", score)
     ranked = top_rows(scored, limit, [F.desc("score"), *most_first("steady", "repo_id")], within=["actor_id"])
     return ranked.select("actor_id", "position", "repo_id", "score")
 
 
-def _candidates(pairs: DataFrame, limit: int) -> DataFrame:
+def _candidates(pairs: DataFrame, limit: int, team_favourites: int) -> DataFrame:
     """Unwatched pairs of a watcher and a watched repository, with the evidence for each."""
     known = having(pairs, "watched_on")
     watchers = known.groupBy("actor_id").agg(F.count("*").alias("watching"))
@@ -63,7 +69,7 @@ def _candidates(pairs: DataFrame, limit: int) -> DataFrame:
     offers = (
         _popular_unwatched(known, watchers, popular, limit)
         .unionByName(worked.select(*_PAIR, F.lit(1).alias("works_there")), allowMissingColumns=True)
-        .unionByName(_colleagues_favourites(known, worked, limit), allowMissingColumns=True)
+        .unionByName(_colleagues_favourites(known, worked, team_favourites), allowMissingColumns=True)
         .groupBy(*_PAIR)
         .agg(*[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("works_there", "colleagues")])
         .join(known, _PAIR, "left_anti")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import timedelta
 from itertools import islice
 
 import numpy as np
@@ -61,6 +62,19 @@ def test_the_activity_forecast_covers_every_known_type_and_day(awkward):
     ]
 
 
+@pytest.mark.parametrize("model", [forecasts.forecast_type_volumes, forecasts.forecast_watchers])
+def test_forecasts_learn_from_half_a_year_of_history(spark, model):
+    def forecast(old_watchers: int) -> list[float]:
+        rows = [
+            event(1000 * age + actor, "WatchEvent", actor, actor % 2, f"{FORECAST_CUTOFF - timedelta(age)} 12:00")
+            for age in range(1, 183)
+            for actor in range(old_watchers if age > 150 else 10 + age % 11)
+        ]
+        return sorted(row[-1] for row in records(model(frame(spark, rows), FORECAST_CUTOFF)))
+
+    assert forecast(10) != pytest.approx(forecast(20), rel=1e-3)
+
+
 def test_the_watch_forecast_beats_repeating_last_week(spark, large_snapshot):
     rows = estimated.repo_watch_forecast(spark, large_snapshot).toPandas()
     assert ((rows.predicted - rows.actual) ** 2).sum() < ((rows.last_week - rows.actual) ** 2).sum()
