@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.events import is_contribution
 from forgepulse.operators import graph
 from forgepulse.operators.filters import bots, having, watches, without_bots
 from forgepulse.operators.joins import lookup
-from forgepulse.operators.lockstep import lockstep_pairs
+from forgepulse.operators.lockstep import Partnerships, find_partners
 from forgepulse.operators.ranking import most_first, top_rows
 from forgepulse.operators.similarity import nearest_items
 from forgepulse.sources.scratch import materialize
@@ -63,31 +63,25 @@ def communities(events: DataFrame, iterations: int = 5) -> DataFrame:
     return lookup(labels, sizes, "community_id")
 
 
-def watch_partners(events: DataFrame, max_gap: int = 900, min_repos: int = 3) -> DataFrame:
-    """Pairs of accounts that first watched ``min_repos`` repositories at most ``max_gap`` seconds apart."""
+def watch_partners(events: DataFrame, max_gap: int = 900, min_repos: int = 3) -> Partnerships:
+    """Accounts that first watched ``min_repos`` repositories at most ``max_gap`` seconds apart."""
     visits = watches(events, *_PAIR, "created_at").groupBy(*_PAIR).agg(F.min(F.unix_seconds("created_at")))
-    return lockstep_pairs(visits.toDF("member", "item", "second"), max_gap, min_repos)
-
-
-def _both_partners(name: str) -> Column:
-    return F.explode(F.array("member", "other")).alias(name)
+    return find_partners(visits.toDF("member", "item", "second"), max_gap, min_repos)
 
 
 def watch_rings(events: DataFrame, max_gap: int = 900, min_repos: int = 3) -> DataFrame:
     """Rings of accounts that chains of ``watch_partners`` connect."""
-    partners = materialize(watch_partners(events, max_gap, min_repos))
+    partners = watch_partners(events, max_gap, min_repos)
     return (
-        partners.select(_both_partners("node"))
-        .groupBy("node")
-        .agg(F.count("*").alias("partner_count"))
-        .join(graph.connected_components(partners, "member", "other"), "node")
+        partners.counts.withColumnRenamed("member", "node")
+        .join(graph.connected_components(partners.links, "member", "other"), "node")
         .withColumnsRenamed({"node": "actor_id", "component": "ring_id", "size": "ring_size"})
     )
 
 
 def organic_ranking(events: DataFrame, limit: int = 100) -> DataFrame:
     """The repositories with the most distinct watchers who are neither declared bots nor in a ring."""
-    suspects = bots(events).unionByName(watch_partners(events).select(_both_partners("actor_id"))).distinct()
+    suspects = bots(events).union(watch_partners(events).counts.select("member")).distinct()
     audiences = (
         lookup(watch_pairs(events), suspects.withColumn("suspect", F.lit(True)), "actor_id", "left")
         .groupBy("repo_id")

@@ -1,66 +1,149 @@
-"""Pairs of members that turn up at the same items at nearly the same times."""
+"""Members that turn up at the same items at nearly the same times, without a row for each pair of a crowd.
+
+Two members *meet* at an item if their visits are close in time, and are *partners* if they meet often
+enough. A visit is *crowded* if many others are near it, and a meeting is crowded if both visits are.
+
+- Quiet meetings are few for each visit, so they are listed and counted pair by pair.
+- Pairs whose crowded meetings are enough by themselves are found by comparing tiles of a crowd as
+  matrices. A tile gives each member's number of partners and a forest that connects them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.operators.filters import having
-from forgepulse.operators.joins import lookup, tiled_join
-from forgepulse.operators.ranking import top_rows
-from forgepulse.sources.scratch import materialize
+from forgepulse.operators.joins import lookup
+from forgepulse.session import ship_with_tasks
+from forgepulse.sources.scratch import Scratch, materialize
+
+ship_with_tasks(__name__)
+
+_CELL = ["item", "slot"]
+_FINDINGS = "member long, other long, partners long"
 
 
-def lockstep_pairs(visits: DataFrame, max_gap: int, min_items: int) -> DataFrame:
-    """Each pair ``(member, other)`` whose visits are at most ``max_gap`` apart at ``min_items`` items.
+@dataclass(frozen=True)
+class Partnerships:
+    """``counts`` has the ``partner_count`` of each ``member`` that has one. ``links`` are pairs
+    ``(member, other)`` that connect just the members that chains of partners do."""
 
-    ``visits`` has one row per ``member`` and ``item``, with the ``second`` of the visit.
+    counts: DataFrame
+    links: DataFrame
 
-    This is an exact prefix-filter join (Chaudhuri, Ganti and Kaushik, 2006). Items are ordered by
-    their densest crowd, and each member holds back its ``min_items - 1`` most crowded ones. A
-    qualifying pair still meets at an item that neither holds back, so candidates come from quiet
-    items and neighbouring time slots only, and the held-back visits are just looked up afterwards.
+
+def find_partners(
+    visits: DataFrame, max_gap: int, min_items: int, quiet_visits: int = 128, tile_rows: int = 2048
+) -> Partnerships:
+    """Partners are members whose visits are at most ``max_gap`` apart at ``min_items`` items or more.
+
+    ``visits`` has one row per ``member`` and ``item``, with the ``second`` of the visit. A visit with
+    more than ``quiet_visits`` around it is crowded; this and ``tile_rows`` never change the result.
     """
-    visits = materialize(visits.withColumn("slot", F.floor(F.col("second") / max(max_gap, 1))))
-    crowds = visits.groupBy("item", "slot").count().groupBy("item").agg(F.max("count").alias("crowd"))
-    ranked = lookup(visits, materialize(crowds), "item").withColumn("rank", F.struct("crowd", "item"))
-    members = materialize(_hold_back(ranked, min_items))
-
-    offered = materialize(
-        lookup(ranked, members.drop("held"), "member")
-        .filter(F.col("rank") <= F.col("cut"))
-        .select("item", "slot", "member", "second", "cut")
-    )
-    probes = offered.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
-    close = F.abs(F.col("second") - F.col("other_second")) <= max_gap
-    # With the lower cut on the left, every meeting not seen here is at an item that the left holds back.
-    in_order = (F.col("cut") < F.col("other_cut")) | (
-        (F.col("cut") == F.col("other_cut")) & (F.col("member") < F.col("other"))
-    )
-    candidates = (
-        tiled_join(probes, offered.toDF("item", "slot", "other", "other_second", "other_cut"), ["item", "slot"])
-        .filter(close & in_order)
-        .groupBy("member", "other")
-        .agg(F.count("*").alias("met"))
-    )
+    with Scratch(visits.sparkSession) as scratch:
+        visits = scratch.table(visits.withColumn("slot", F.floor(F.col("second") / max(max_gap, 1))))
+        able = visits.groupBy("member").count().filter(F.col("count") >= min_items)
+        visits = lookup(visits, able, "member", "left_semi")
+        around = F.sum("count").over(Window.partitionBy("item").orderBy("slot").rangeBetween(-1, 1))
+        cells = visits.groupBy(*_CELL).count().select(*_CELL, around.alias("around")).filter("around > 1")
+        visits = scratch.table(lookup(visits, cells, _CELL).withColumn("crowded", F.col("around") > quiet_visits))
+        in_crowds = F.sort_array(F.collect_list(F.struct("item", "slot", "second"))).alias("in_crowds")
+        tours = scratch.table(visits.filter("crowded").groupBy("member").agg(in_crowds))
+        found = _with_quiet_meetings(visits, tours, max_gap, min_items)
+        found = materialize(found.union(_within_crowds(tours, max_gap, min_items, tile_rows)))
+    counts = found.groupBy("member").agg(F.sum("partners").alias("partner_count"))
+    return Partnerships(counts, having(found, "other").select("member", "other"))
 
-    held = lookup(candidates, members, "member").select("member", "other", "met", F.inline_outer("held"))
-    others = visits.select(F.col("member").alias("other"), "item", F.col("second").alias("other_second"))
-    return (
-        lookup(held, others, ["other", "item"], "left")
-        .groupBy("member", "other", "met")
-        .agg(F.count_if(close).alias("met_held"))
-        .filter(F.col("met") + F.col("met_held") >= min_items)
-        .select("member", "other")
+
+def _in_nearby_slots(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
+
+
+def _with_quiet_meetings(visits: DataFrame, tours: DataFrame, max_gap: int, min_items: int) -> DataFrame:
+    """Both directions of the partners whose crowded meetings are not enough."""
+    quiet = _in_nearby_slots(visits.filter(~F.col("crowded")).select(*_CELL, "member", "second"))
+    others = visits.select(*_CELL, F.col("member").alias("other"), F.col("second").alias("other_second"), "crowded")
+    pairs = (
+        quiet.join(others, _CELL)
+        .filter(F.abs(F.col("second") - F.col("other_second")) <= max_gap)
+        .filter(F.col("crowded") | (F.col("member") < F.col("other")))
+        .groupBy(F.least("member", "other").alias("member"), F.greatest("member", "other").alias("other"))
+        .count()
     )
+    times = tours.select("member", F.map_from_arrays("in_crowds.item", "in_crowds.second").alias("times"))
+    pairs = lookup(lookup(pairs, times, "member", "left"), times.toDF("other", "other_times"), "other", "left")
+    gaps = F.map_values(F.map_zip_with("times", "other_times", lambda _, own, other: F.abs(own - other)))
+    crowded = F.coalesce(F.array_size(F.filter(gaps, lambda gap: gap <= max_gap)), F.lit(0))
+    partners = pairs.filter((crowded < min_items) & (crowded + F.col("count") >= min_items))
+    mirrored = F.struct(F.col("other").alias("member"), F.lit(None).alias("other"))
+    return partners.select(F.inline(F.array(F.struct("member", "other"), mirrored)), F.lit(1).alias("partners"))
 
 
-def _hold_back(ranked: DataFrame, min_items: int) -> DataFrame:
-    """Per member with enough items, the visits ``held`` back and the ``cut``: the top rank of the rest."""
-    is_cut = F.col("position") == min_items
-    most_crowded = top_rows(ranked, min_items, [F.desc("crowd"), F.desc("item")], within=["member"])
-    members = most_crowded.groupBy("member").agg(
-        F.max(F.when(is_cut, F.col("rank"))).alias("cut"),
-        F.collect_list(F.when(~is_cut, F.struct("item", "second"))).alias("held"),
+def _within_crowds(tours: DataFrame, max_gap: int, min_items: int, tile_rows: int) -> DataFrame:
+    """A pair belongs to the first item at which it meets, which cannot be among either's last ``min_items - 1``."""
+    first_items = F.slice("in_crowds", 1, F.size("in_crowds") - min_items + 1)
+    offered = tours.filter(F.size("in_crowds") >= min_items).select("*", F.inline(first_items)).drop("second")
+    hosts = offered.withColumn("is_host", F.lit(True))
+    guests = _in_nearby_slots(offered).withColumn("is_host", F.lit(False))
+    rows, is_host = hosts.unionByName(guests), F.col("is_host")
+    host_tiles, guest_tiles = (F.ceil(F.count_if(side) / tile_rows) for side in (is_host, ~is_host))
+    cells = rows.groupBy(*_CELL).agg(host_tiles.alias("hosts"), guest_tiles.alias("guests")).filter("hosts > 0")
+    own_tiles, facing_tiles = F.when(is_host, F.col("hosts")), F.when(is_host, F.col("guests"))
+    own, facing = F.pmod(F.xxhash64("member"), own_tiles.otherwise(F.col("guests"))), F.col("facing")
+    tiled = (
+        lookup(rows, cells, _CELL)
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), facing_tiles.otherwise(F.col("hosts")) - 1)))
+        .withColumn("tile", F.when(is_host, own * F.col("guests") + facing).otherwise(facing * F.col("guests") + own))
+        .select(*_CELL, "tile", "is_host", "member", "in_crowds")
     )
-    return having(members, "cut")
+    return tiled.groupBy(*_CELL, "tile").applyInArrow(lambda tile: _compare(tile, max_gap, min_items), _FINDINGS)
+
+
+def _compare(tile: pa.Table, max_gap: int, min_items: int) -> pa.Table:
+    """Count each host's partners among the guests, and link all who are connected to one of them."""
+    hosts, guests = tile.filter(tile["is_host"]), tile.filter(pc.invert(tile["is_host"]))
+    host_ids, guest_ids = hosts["member"].to_numpy(), guests["member"].to_numpy()
+    owner, host_visits, guest_visits = tile["item"][0].as_py(), _by_item(hosts), _by_item(guests)
+    meetings, belongs = np.zeros((len(hosts), len(guests)), np.int32), host_ids[:, None] != guest_ids
+    for item in host_visits.keys() & guest_visits.keys():
+        (rows, host_times), (columns, guest_times) = host_visits[item], guest_visits[item]
+        meet = np.zeros((len(rows), len(guests)), bool)
+        earliest, latest = host_times[:, None] - max_gap, host_times[:, None] + max_gap
+        meet[:, columns] = (earliest <= guest_times) & (guest_times <= latest)
+        meetings[rows] += meet
+        if item <= owner:
+            belongs[rows] &= meet if item == owner else ~meet
+    partners = belongs & (meetings >= min_items)
+    host_roots, guest_roots = _roots(partners)
+    members, roots = np.append(host_ids, guest_ids), np.append(host_roots, guest_roots)
+    counts, linked = np.append(partners.sum(axis=1), np.zeros_like(guest_ids)), roots >= 0
+    return pa.table({"member": members[linked], "other": host_ids[roots[linked]], "partners": counts[linked]})
+
+
+def _by_item(members: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each item, the rows of the members that were in a crowd there, and when."""
+    tours = members["in_crowds"].combine_chunks()
+    rows, visits = pc.list_parent_indices(tours).to_numpy(), tours.flatten()
+    items, seconds = visits.field("item").to_numpy(), visits.field("second").to_numpy()
+    order = np.argsort(items, kind="stable")
+    distinct, starts = np.unique(items[order], return_index=True)
+    return {item: (rows[own], seconds[own]) for item, own in zip(distinct.tolist(), np.split(order, starts[1:]))}
+
+
+def _roots(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the rows and the columns of a bipartite graph, the first row of their component; -1 without an edge."""
+    row_roots, column_roots = np.full(edges.shape[0], -1), np.full(edges.shape[1], -1)
+    for root in np.flatnonzero(edges.any(axis=1)):
+        rows = [root] if row_roots[root] < 0 else []
+        while len(rows):
+            row_roots[rows] = root
+            columns = np.flatnonzero(edges[rows].any(axis=0) & (column_roots < 0))
+            column_roots[columns] = root
+            rows = np.flatnonzero(edges[:, columns].any(axis=1) & (row_roots < 0))
+    return row_roots, column_roots

@@ -1,129 +1,184 @@
 """Each item's exact nearest items by the Jaccard similarity of their sets of members.
 
-Pairing up the items of every member would be quadratic in the widest member. So only *narrow*
-members, those with at most ``fan_out`` items, are counted pair by pair, which is linear in the
-input. *Wide* members are counted in full without pairing their items:
-
-- Items with the same set of wide members share a *profile*, and overlaps are taken between profiles.
-- A profile's widest member never brings profiles together. A pair needs two shared members, so it
-  is found through another one, and the widest is then checked by a lookup.
-- Of the items that share only wide members with an item, and equally many, those with the fewest
-  members are the most similar. Just the first ``limit + 1`` of them are candidates; each of the
-  others is beaten by all of those.
+Pairing up the items of every member would be quadratic in the widest member. So the *wide* members
+are never paired. Each gets a bit, and an item's *profile* is the bit set of its wide members:
+
+- The other members are counted pair by pair, each pair once; the two profiles add the wide ones.
+- Items that share only wide members are found by comparing profiles, a block at a time, and only
+  each one's best few become rows. Items of equal profile and size ask once, and of each profile only
+  the first ``limit + 1`` by size and id are offered, since they beat all its others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterator
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.operators.filters import having
 from forgepulse.operators.joins import lookup, tiled_join
-from forgepulse.operators.ranking import top_rows
-from forgepulse.sources.scratch import materialize
+from forgepulse.operators.ranking import most_first, top_rows
+from forgepulse.session import ship_with_tasks
+from forgepulse.sources.scratch import Scratch, materialize
+
+ship_with_tasks(__name__)
 
 MIN_SHARED = 2
-_PROFILES = ["profile", "other_profile"]
+
+_BLOCK_PROFILES = 4096
+_OFFERS_AT_ONCE = 256
+_BEST_OFFERS = "profile array<long>, size long, other_item long, other_size long, shared long"
 
 
-def nearest_items(memberships: DataFrame, limit: int, fan_out: int = 512) -> DataFrame:
+def nearest_items(memberships: DataFrame, limit: int, fan_out: int = 512, max_wide: int = 512) -> DataFrame:
     """For each ``item``, the first ``limit`` ``other`` items that share at least two members with it.
 
     ``memberships`` holds distinct ``(member, item)`` rows. Items are ordered by ``jaccard``, then
-    ``shared`` members, then id. ``fan_out`` only steers how the work is done, never the result.
+    ``shared`` members, then id. The wide members are the ``max_wide`` widest of those with more than
+    ``fan_out`` items; these two only steer how the work is done, never the result.
     """
-    memberships = materialize(memberships)
-    sizes = memberships.groupBy("item").agg(F.count("*").alias("size")).filter(F.col("size") >= MIN_SHARED)
-    reach = memberships.groupBy("member").agg(F.count("*").alias("reach")).filter(F.col("reach") > 1)
-    useful = materialize(lookup(lookup(memberships, sizes, "item"), reach, "member"))
-    narrow, wide = useful.filter(F.col("reach") <= fan_out), useful.filter(F.col("reach") > fan_out)
-
-    if wide.isEmpty():
-        pairs = _both_ways(_narrow_pairs(narrow, ["item", "size"]))
-    else:
-        pairs = _pairs_with_wide_members(narrow, wide, limit)
-    jaccard = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
-    scored = pairs.select("item", F.col("other_item").alias("other"), "shared", jaccard.alias("jaccard"))
+    scored = candidate_pairs(memberships, limit, fan_out, max_wide).select(
+        "item",
+        F.col("other_item").alias("other"),
+        "shared",
+        (F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))).alias("jaccard"),
+    )
     return top_rows(scored, limit, [F.desc("jaccard"), F.desc("shared"), F.asc("other")], within=["item"])
 
 
-def _as_other(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"other_{name}" for name in columns})
-
-
-def _narrow_pairs(narrow: DataFrame, columns: list[str]) -> DataFrame:
-    """Pairs of items, each pair once, with the number of narrow members they have ``shared``."""
-    others = [f"other_{name}" for name in columns]
+def candidate_pairs(memberships: DataFrame, limit: int, fan_out: int, max_wide: int) -> DataFrame:
+    """Pairs with their sizes and ``shared`` members, among which are each item's first ``limit``."""
+    with Scratch(memberships.sparkSession) as scratch:
+        memberships = scratch.table(memberships)
+        sizes = memberships.groupBy("item").agg(F.count("*").alias("size")).filter(F.col("size") >= MIN_SHARED)
+        reach = memberships.groupBy("member").agg(F.count("*").alias("reach")).filter(F.col("reach") > 1)
+        bits = top_rows(reach.filter(F.col("reach") > fan_out), max_wide, most_first("reach", "member"))
+        members = reach.join(bits.select("member", (F.col("position") - 1).alias("bit")), "member", "left")
+        useful = materialize(lookup(lookup(memberships, sizes, "item"), members, "member"))
+    narrow, wide = useful.filter(F.isnull("bit")), having(useful, "bit")
+    last_bit = wide.agg(F.max("bit")).first()[0]
+    if last_bit is None:
+        return _both_ways(_counted_pairs(narrow, fan_out))
+
+    words = last_bit // 64 + 1
+    profiles = materialize(wide.groupBy("item", "size").agg(_profile(words).alias("profile")))
+    own, others = profiles.drop("size"), _as_other(profiles.drop("size"))
+    counted = lookup(lookup(_counted_pairs(narrow, fan_out), own, "item", "left"), others, "other_item", "left")
+    overlap = sum(F.bit_count(F.col("profile")[n].bitwiseAND(F.col("other_profile")[n])) for n in range(words))
     return (
-        narrow.groupBy("member")
-        .agg(F.collect_list(F.struct(*columns)).alias("items"))
-        .select("items", F.inline("items"))
-        .select(*columns, F.inline("items").alias(*others))
-        .filter(F.col("item") < F.col("other_item"))
-        .groupBy(*columns, *others)
-        .agg(F.count("*").alias("shared"))
+        _both_ways(counted.withColumn("shared", F.col("shared") + F.coalesce(overlap, F.lit(0))))
+        .unionByName(_through_wide_only(profiles, limit))
+        .groupBy("item", "size", "other_item", "other_size")
+        .agg(F.max("shared").alias("shared"))
     )
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    """The pairs that share enough members, as seen from each of their two items."""
-    names = ["item", "size", "other_item", "other_size"]
-    mirrored = F.struct(*[F.col(source).alias(name) for source, name in zip(names[2:] + names[:2], names)])
-    return pairs.filter(F.col("shared") >= MIN_SHARED).select(F.inline(F.array(F.struct(*names), mirrored)), "shared")
-
+def _as_other(rows: DataFrame, *kept: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name not in kept})
 
-def _pairs_with_wide_members(narrow: DataFrame, wide: DataFrame, limit: int) -> DataFrame:
-    profiles = materialize(_profiles(wide))
-    profiled = lookup(narrow, profiles.select("item", "profile"), "item", "left")
-    can_qualify = (F.col("shared") >= MIN_SHARED) | (F.isnotnull("profile") & F.isnotnull("other_profile"))
-    counted = materialize(_narrow_pairs(profiled, ["item", "size", "profile"]).filter(can_qualify))
-    overlaps = materialize(_profile_overlaps(wide, profiles, having(counted, *_PROFILES).select(*_PROFILES)))
 
-    shared = F.col("shared") + F.coalesce("overlap", F.lit(0))
-    through_narrow = _both_ways(lookup(counted, overlaps, _PROFILES, "left").withColumn("shared", shared))
-    return (
-        through_narrow.unionByName(_through_wide_only(profiles, overlaps, limit))
-        .groupBy("item", "size", "other_item", "other_size")
-        .agg(F.max("shared").alias("shared"))
-    )
+def _profile(words: int) -> Column:
+    word, bit_in_word = F.floor(F.col("bit") / 64), F.expr("shiftleft(1L, bit % 64)")
+    return F.array(*[F.bit_or(F.when(word == number, bit_in_word).otherwise(0)) for number in range(words)])
 
 
-def _profiles(wide: DataFrame) -> DataFrame:
-    """Each item's ``widest`` member and its ``profile``, named after the least item that has it."""
-    items = wide.groupBy("item", "size").agg(
-        F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2)]).alias("fingerprint"),
-        F.max(F.struct("reach", "member")).alias("widest"),
+def _counted_pairs(narrow: DataFrame, fan_out: int) -> DataFrame:
+    """Pairs of items, each pair once, with the number of these members that they have ``shared``."""
+    later_items = F.slice("items", F.col("pos") + 2, F.size("items"))
+    in_one_row = (
+        narrow.filter(F.col("reach") <= fan_out)
+        .groupBy("member")
+        .agg(F.sort_array(F.collect_list(F.struct("item", "size"))).alias("items"))
+        .select("items", F.posexplode("items"))
+        .select("col.*", F.inline(later_items).alias("other_item", "other_size"))
     )
-    names = items.groupBy("fingerprint").agg(F.min("item").alias("profile"))
-    return lookup(items, names, "fingerprint").drop("fingerprint")
-
+    without_bit = narrow.filter(F.col("reach") > fan_out).select("member", "item", "size")
+    in_tiles = tiled_join(without_bit, _as_other(without_bit, "member"), ["member"]).filter("item < other_item")
+    pairs = in_one_row.unionByName(in_tiles.drop("member"))
+    return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("shared"))
 
-def _profile_overlaps(wide: DataFrame, profiles: DataFrame, asked: DataFrame) -> DataFrame:
-    """The wide members in common of the ``asked`` pairs of profiles and of all pairs with two or more."""
-    widest = profiles.filter(F.col("item") == F.col("profile")).select("profile", "widest")
-    members = lookup(wide.select(F.col("item").alias("profile"), "member"), widest, "profile")
-    lesser = members.filter(F.col("member") != F.col("widest.member")).select("profile", "member")
-    met = tiled_join(lesser, _as_other(lesser, "profile"), ["member"]).select(*_PROFILES, F.lit(1).alias("met"))
-    pairs = met.unionByName(asked.withColumn("met", F.lit(0))).groupBy(*_PROFILES).agg(F.sum("met").alias("met"))
 
-    # Of two widest members only the narrower can belong to both profiles.
-    pairs = lookup(lookup(pairs, widest, "profile"), _as_other(widest, "profile", "widest"), "other_profile")
-    holder = F.when(F.col("widest") > F.col("other_widest"), F.col("profile")).otherwise(F.col("other_profile"))
-    probes = pairs.withColumns({"holder": holder, "member": F.least("widest", "other_widest")["member"]})
-    held = wide.select(F.col("item").alias("holder"), "member", F.lit(1).alias("held"))
-    overlap = F.col("met") + F.coalesce("held", F.lit(0))
-    return lookup(probes, held, ["holder", "member"], "left").select(*_PROFILES, overlap.alias("overlap"))
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """The pairs that share enough members, as seen from each of their two items."""
+    names = ["item", "size", "other_item", "other_size"]
+    mirrored = F.struct(*[F.col(source).alias(name) for source, name in zip(names[2:] + names[:2], names)])
+    return pairs.filter(F.col("shared") >= MIN_SHARED).select(F.inline(F.array(F.struct(*names), mirrored)), "shared")
 
 
-def _through_wide_only(profiles: DataFrame, overlaps: DataFrame, limit: int) -> DataFrame:
+def _through_wide_only(profiles: DataFrame, limit: int) -> DataFrame:
     """Each item's best candidates going by wide members alone; one more, since it may be among them."""
-    smallest_first = [F.asc("other_size"), F.asc("other_item")]
-    items = profiles.select("profile", "item", "size")
-    leaders = top_rows(_as_other(items, *items.columns), limit + 1, smallest_first, within=["other_profile"])
-    offers = lookup(overlaps.filter(F.col("overlap") >= MIN_SHARED), leaders.drop("position"), "other_profile")
-    best = top_rows(offers, limit + 1, smallest_first, within=["profile", "overlap"])
-    return (
-        lookup(items, best, "profile")
-        .filter(F.col("item") != F.col("other_item"))
-        .select("item", "size", "other_item", "other_size", F.col("overlap").alias("shared"))
+    wide_members = F.aggregate("profile", F.lit(0), lambda total, word: total + F.bit_count(word))
+    items = profiles.filter(wide_members >= MIN_SHARED)
+    asking = items.select("profile", "size").distinct()
+    blocks = max(1, math.ceil(asking.count() / _BLOCK_PROFILES))
+    offers = top_rows(items, limit + 1, [F.asc("size"), F.asc("item")], within=["profile"]).drop("position")
+    best = (
+        asking.withColumn("block", F.pmod(F.hash("profile", "size"), F.lit(blocks)))
+        .unionByName(offers.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))), True)
+        .repartition(blocks, "block")
+        .sortWithinPartitions("block", F.isnotnull("item"), "size", "item")
+        .mapInArrow(lambda batches: _search_blocks(limit + 1, batches), _BEST_OFFERS)
     )
+    return lookup(items, best, ["profile", "size"]).filter("item != other_item").drop("profile")
+
+
+def _search_blocks(keep: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In each block the asking profiles come first, and then all offers stream past them."""
+
+    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            keys = 2 * batch["block"].to_numpy() + batch["item"].is_valid().to_numpy(zero_copy_only=False)
+            cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1), len(batch)]
+            yield from ((keys[start], batch[start:stop]) for start, stop in zip(cuts, cuts[1:]))
+
+    for key, parts in groupby(runs(), lambda run: run[0]):
+        if key % 2 == 0:
+            search = _Search(pa.concat_batches([part for _, part in parts]), keep)
+            continue
+        for _, offers in parts:
+            for start in range(0, len(offers), _OFFERS_AT_ONCE):
+                search.consider(offers.slice(start, _OFFERS_AT_ONCE))
+        yield search.result()
+
+
+def _words_of(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["profile"].flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
+
+
+class _Search:
+    """The best offers so far for each of a block of asking profiles, as (item, size, shared)."""
+
+    def __init__(self, asking: pa.RecordBatch, keep: int) -> None:
+        self._asking, self._words, self._sizes = asking, _words_of(asking), asking["size"].to_numpy()
+        self._bits = np.bitwise_count(self._words).sum(axis=1, dtype=np.int64)
+        self._best = np.zeros((3, len(asking), keep), np.int64)
+        self._bars = np.zeros(len(asking))
+
+    def consider(self, offers: pa.RecordBatch) -> None:
+        """Profiles whose last place these offers cannot reach, going by sizes alone, are left out."""
+        words, sizes = _words_of(offers), offers["size"].to_numpy()
+        most = np.minimum(self._bits, int(np.bitwise_count(words).sum(axis=1).max()))
+        rows = np.flatnonzero(most / (self._sizes + np.maximum(sizes.min(), most) - most) >= self._bars)
+        shared = np.zeros((len(rows), len(offers)), np.int32)
+        for own, other in zip(self._words[rows].T, words.T):
+            shared += np.bitwise_count(own[:, None] & other)
+        shared[shared < MIN_SHARED] = 0
+        greatest = (shared / (self._sizes[rows, None] + sizes - shared)).max(axis=1)
+        improving = (greatest > 0) & (greatest >= self._bars[rows])
+        rows = rows[improving]
+        offered = np.broadcast_arrays(offers["item"].to_numpy(), sizes, shared[improving])
+        items, sizes, shared = merged = np.concatenate([self._best[:, rows], offered], axis=2)
+        jaccard = shared / (self._sizes[rows, None] + sizes - shared)
+        order = np.lexsort((items, -shared, -jaccard))[:, : self._best.shape[2]]
+        self._best[:, rows] = np.take_along_axis(merged, order[None], axis=2)
+        self._bars[rows] = np.take_along_axis(jaccard, order[:, -1:], axis=1)[:, 0]
+
+    def result(self) -> pa.RecordBatch:
+        rows, places = np.nonzero(self._best[2])
+        columns = [self._asking["profile"].take(rows), self._sizes[rows], *self._best[:, rows, places]]
+        return pa.record_batch(columns, names=["profile", "size", "other_item", "other_size", "shared"])

@@ -5,9 +5,12 @@ Results do not depend on these settings, so a session made elsewhere works too.
 
 from __future__ import annotations
 
+import sys
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -28,6 +31,10 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+# For each setting that ``configured`` has changed, its original value and then those of the open blocks.
+_values_in_use: dict[tuple[SparkSession, str], list[str]] = {}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on the master that ``spark-submit`` or ``settings`` names."""
@@ -53,12 +60,23 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of a running session for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
+    """Change settings of a running session for the length of a block, or of all such blocks that overlap."""
+    with _SETTINGS_LOCK:
         for key, value in settings.items():
+            _values_in_use.setdefault((spark, key), [spark.conf.get(key)]).append(value)
             spark.conf.set(key, value)
+    try:
         yield
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        with _SETTINGS_LOCK:
+            for key, value in settings.items():
+                original, *in_use = _values_in_use.pop((spark, key))
+                in_use.remove(value)
+                if in_use:
+                    _values_in_use[spark, key] = [original, *in_use]
+                spark.conf.set(key, in_use[-1] if in_use else original)
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Have tasks carry the code that they use of a module, so that executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -8,16 +8,16 @@ from random import Random
 
 import pytest
 
-from forgepulse.operators import graph
-from forgepulse.operators.lockstep import lockstep_pairs
-from forgepulse.operators.similarity import nearest_items
+from forgepulse.operators import graph, similarity
+from forgepulse.operators.lockstep import find_partners
+from forgepulse.operators.similarity import candidate_pairs, nearest_items
 from tests.support import bag, frame, records
 
 
 def memberships(seed: int) -> list[tuple[int, int]]:
     """Members of every width from one item to all, and an item that nearly all of them have."""
     random = Random(seed)
-    widths = [60, 45, 45, 30, 20, 12, *random.choices(range(1, 8), k=40)]
+    widths = [60, 45, 45, 30, 20, 12, *random.choices(range(1, 8), k=90)]
     pairs = {(member, item) for member, width in enumerate(widths) for item in random.sample(range(-10, 50), width)}
     return sorted(pairs | {(member, 0) for member in range(3, len(widths))})
 
@@ -47,8 +47,10 @@ def test_pagerank_equals_updating_all_nodes_at_once(spark, iterations):
     assert dict(records(ranks, "b", "score")) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(("seed", "fan_out"), [(1, 1), (2, 5), (3, 25), (4, 50), (5, 100)])
-def test_nearest_items_are_exact_wherever_wide_members_begin(spark, seed, fan_out):
+@pytest.mark.parametrize(("seed", "fan_out", "max_wide"), [(1, 1, 512), (2, 5, 512), (3, 5, 3), (4, 50, 512), (5, 99, 1)])
+def test_nearest_items_are_exact_wherever_wide_members_begin(spark, monkeypatch, seed, fan_out, max_wide):
+    monkeypatch.setattr(similarity, "_BLOCK_PROFILES", 16)
+    monkeypatch.setattr(similarity, "_OFFERS_AT_ONCE", 5)
     pairs, limit = memberships(seed), 3
     members = defaultdict(set)
     for member, item in pairs:
@@ -59,12 +61,27 @@ def test_nearest_items_are_exact_wherever_wide_members_begin(spark, seed, fan_ou
         best = sorted((row for row in scored if row[1] >= 2 and -row[2] != item), reverse=True)[:limit]
         expected.update((item, place, -other, shared, score) for place, (score, shared, other) in enumerate(best, 1))
 
-    nearest = nearest_items(frame(spark, pairs, "member bigint, item bigint"), limit, fan_out)
+    nearest = nearest_items(frame(spark, pairs, "member bigint, item bigint"), limit, fan_out, max_wide)
     assert bag(nearest, "item", "position", "other", "shared", "jaccard") == expected
 
 
-@pytest.mark.parametrize("min_items", [1, 3])
-def test_lockstep_pairs_equal_comparing_everyone(spark, min_items):
+def test_pairs_of_wide_members_grow_with_the_items_and_not_with_their_square(spark):
+    def pair_rows(width: int) -> int:
+        rows = [(member, item) for member in range(30) for item in Random(member).sample(range(5 * width), width)]
+        return candidate_pairs(frame(spark, rows, "member bigint, item bigint"), 10, 512, 512).count()
+
+    assert pair_rows(1200) < 2.1 * pair_rows(600) <= 2.1 * 3000 * 11
+
+
+def test_a_farm_is_counted_in_full_but_linked_by_a_few_rows_for_each_member(spark):
+    visits = [(member, item, 10_000 * item + member % 900) for member in range(6000) for item in range(3)]
+    found = find_partners(frame(spark, visits, "member bigint, item bigint, second bigint"), 900, 3)
+    assert bag(found.counts, "partner_count") == {(5999,): 6000}
+    assert found.links.count() <= 6 * 6000
+
+
+@pytest.mark.parametrize(("min_items", "quiet_visits", "tile_rows"), [(1, 12, 4), (3, 0, 99), (3, 12, 4), (3, 99, 1)])
+def test_partners_equal_comparing_everyone(spark, min_items, quiet_visits, tile_rows):
     random, gap = Random(min_items), 100
     times = {
         member: {item: random.randrange(-4, 4) * 50 + random.randrange(2) for item in random.sample(range(8), size)}
@@ -76,6 +93,15 @@ def test_lockstep_pairs_equal_comparing_everyone(spark, min_items):
         if sum(abs(times[a][item] - times[b][item]) <= gap for item in times[a].keys() & times[b].keys()) >= min_items
     )
     visits = [(member, item, second) for member, own in times.items() for item, second in own.items()]
-    found = lockstep_pairs(frame(spark, visits, "member bigint, item bigint, second bigint"), gap, min_items)
-    assert expected
-    assert Counter(tuple(sorted(pair)) for pair in records(found)) == expected
+    visits = frame(spark, visits, "member bigint, item bigint, second bigint")
+    found = find_partners(visits, gap, min_items, quiet_visits, tile_rows)
+    assert dict(records(found.counts)) == Counter(member for pair in expected for member in pair) != {}
+    assert connected_sets(records(found.links)) == connected_sets(expected)
+
+
+def connected_sets(links) -> set[frozenset]:
+    sets: set[frozenset] = set()
+    for link in links:
+        touched = {members for members in sets if not members.isdisjoint(link)}
+        sets = sets - touched | {frozenset(link).union(*touched)}
+    return sets
