@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,8 +44,7 @@ def daily_type_counts(events: DataFrame) -> DataFrame:
 
 def daily_panel_counts(events: DataFrame, panels: tuple[str, ...] = tuple(PANEL_COLUMNS)) -> DataFrame:
     """Events per day, ``panel`` and ``label``, for several panels in one pass."""
-    labels = [F.struct(F.lit(panel).alias("panel"), F.col(PANEL_COLUMNS[panel]).alias("label")) for panel in panels]
-    labelled = having(events, "created_at").select(event_date(), F.inline(F.array(*labels)))
+    labelled = having(events, "created_at").select(event_date(), _labels(panels))
     return labelled.groupBy("event_date", "panel", "label").count()
 
 
@@ -54,41 +53,49 @@ def activity_panels(events: DataFrame, period: Period, event_type: str | None =
 
     The last panel follows ``event_type``, or the period's most frequent type if none is chosen.
     """
-    rankings = {panel: most_active(events, period, PANEL_COLUMNS[panel]) for panel in ("actors", "repos")}
-    return _stack_panels(daily_type_counts(within(events, period)), rankings, event_type)
+    labelled = within(events, period).select(event_date(), _labels(PANEL_COLUMNS))
+    return _panels_of(labelled, F.count("*"), event_type)
 
 
 def summary_panels(summary: DataFrame, period: Period, event_type: str | None = None) -> DataFrame:
     """The same panels, but for that of the accounts, from the daily summary instead of the events."""
     shown = summary.filter(F.col("event_date").between(period.start, period.end))
-    total = F.sum("event_count").alias("count")
-    repos = top_rows(shown.groupBy("repo_name").agg(total), RANKING_LENGTH, most_first("count", "repo_name"))
-    return _stack_panels(shown.groupBy("event_date", "event_type").agg(total), {"repos": repos}, event_type)
+    return _panels_of(shown.select("*", _labels(("types", "repos"))), F.sum("event_count"), event_type)
+
 
+def stack_panels(counts: DataFrame, page: Sequence[str] = ()) -> DataFrame:
+    """Make the panels of each ``page`` from its leaders and from the counts of its types by ``event_date``.
 
-def _stack_panels(by_day_and_type: DataFrame, rankings: dict[str, DataFrame], event_type: str | None) -> DataFrame:
-    """Derive three panels from one small aggregate by day and type, and put the rankings beside them."""
-    total = F.sum("count").alias("count")
-    types = by_day_and_type.groupBy("event_type").agg(
-        total, F.collect_list(F.struct("event_date", "count")).alias("days")
+    ``counts`` also has each page's ``chosen_type``, or null for the most frequent one.
+    """
+    panel, label = F.col("panel"), F.col("label")
+    total = F.sum("count").over(Window.partitionBy(*page, "panel", "label"))
+    first_label = F.first(label).over(Window.partitionBy(*page, "panel").orderBy(*most_first("total", "label")))
+    is_type = panel == "types"
+    shown_in = F.array(panel, F.when(is_type, "daily"), F.when(is_type & (label == F.col("chosen_type")), "type_daily"))
+    is_ranked = panel.isin(*PANEL_COLUMNS)
+    order = Window.partitionBy(*page, "panel").orderBy(F.when(is_ranked, F.col("count")).desc(), label.asc_nulls_last())
+    return (
+        counts.withColumn("total", total)
+        .withColumn("chosen_type", F.coalesce("chosen_type", first_label))
+        .withColumn("panel", F.explode(F.array_compact(shown_in)))
+        .groupBy(*page, "panel", F.when(is_ranked, label).otherwise(F.col("event_date").cast("string")).alias("label"))
+        .agg(F.sum("count").alias("count"))
+        .select(*page, "panel", F.row_number().over(order).alias("position"), "label", "count")
     )
-    if event_type is None:
-        chosen = having(types.orderBy(*most_first("count", "event_type")).limit(1), "event_type")
-    else:
-        chosen = types.filter(F.col("event_type") == event_type)
-
-    in_date_order = F.row_number().over(Window.orderBy("event_date"))
-    panels = [
-        ("types", "event_type", _rank_types(types)),
-        *[(panel, PANEL_COLUMNS[panel], rows) for panel, rows in rankings.items()],
-        ("daily", "event_date", by_day_and_type.groupBy("event_date").agg(total).withColumn("position", in_date_order)),
-        ("type_daily", "event_date", chosen.select(F.inline("days")).withColumn("position", in_date_order)),
-    ]
-    stacked = [
-        rows.select(F.lit(panel).alias("panel"), "position", F.col(label).cast("string").alias("label"), "count")
-        for panel, label, rows in panels
-    ]
-    return reduce(DataFrame.unionByName, stacked)
+
+
+def _labels(panels: Iterable[str]) -> Column:
+    labels = [F.struct(F.lit(panel).alias("panel"), F.col(PANEL_COLUMNS[panel]).alias("label")) for panel in panels]
+    return F.inline(F.array(*labels))
+
+
+def _panels_of(labelled: DataFrame, count: Column, event_type: str | None) -> DataFrame:
+    """One pass serves all panels: a type's count of a day is ranked by itself, so only the leaders are cut."""
+    own_day = F.when(F.col("panel") == "types", F.struct("event_date", "label")).alias("own_day")
+    counts = labelled.groupBy("panel", "label", own_day).agg(count.alias("count"))
+    shown = top_rows(counts, RANKING_LENGTH, most_first("count", "label"), within=["panel", "own_day"]).coalesce(1)
+    return stack_panels(shown.select("*", "own_day.event_date", F.lit(event_type).cast("string").alias("chosen_type")))
 
 
 def _rank_types(counts: DataFrame) -> DataFrame:

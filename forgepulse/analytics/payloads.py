@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.functions.events import PULL_REQUEST
+from forgepulse.functions.events import PULL_REQUEST, PULL_REQUEST_REVIEW, PUSH, flat_columns
 from forgepulse.functions.json_text import evaluated_once, object_variant, typed_member
 from forgepulse.operators.dedupe import least_per_key
 from forgepulse.operators.filters import having
 from forgepulse.operators.joins import lookup
 from forgepulse.operators.json_paths import object_shapes, path_counts
+from forgepulse.operators.ranking import exact_medians
 from forgepulse.sources.scratch import materialize
 
 
@@ -80,3 +81,52 @@ def pull_request_throughput(landed: DataFrame) -> DataFrame:
             merged_lines("deletions").alias("lines_deleted"),
         )
     )
+
+
+def merge_times(landed: DataFrame) -> DataFrame:
+    """Each opened pull request with its first review and merge from then on, and its repository's median."""
+    parsed, kind, time = F.col("parsed"), F.col("event_type"), F.col("created_at")
+    action, was_merged = typed_member(parsed, "action", "string"), typed_member(parsed, "pull_request.merged", "boolean")
+    step = (
+        F.when(kind == PULL_REQUEST_REVIEW, "review")
+        .when(action == "opened", "opened")
+        .when((action == "closed") & was_merged, "merged")
+    )
+    events = _with_parsed_payload(having(landed, "repo.id", "created_at"), PULL_REQUEST, PULL_REQUEST_REVIEW)
+    steps = events.select("repo_id", typed_member(parsed, "number", "bigint").alias("number"), step.alias("step"), time)
+    steps, request = materialize(having(steps, "number", "step")), ["repo_id", "number"]
+    openings = steps.filter(F.col("step") == "opened").groupBy(*request).agg(F.min(time).alias("opened_at"))
+
+    def first(name: str) -> Column:
+        return F.min(F.when((F.col("step") == name) & (time >= F.col("opened_at")), time))
+
+    requests = materialize(
+        lookup(steps, openings, request)
+        .groupBy(*request, "opened_at")
+        .agg(first("review").alias("first_review_at"), first("merged").alias("merged_at"))
+        .withColumn("seconds_to_merge", F.unix_seconds("merged_at") - F.unix_seconds("opened_at"))
+    )
+    medians = exact_medians(requests, "repo_id", "seconds_to_merge").toDF("repo_id", "repo_median_seconds")
+    return lookup(requests, medians, "repo_id", "left")
+
+
+def commits(landed: DataFrame) -> DataFrame:
+    """Each commit of each repository with the push that first brought it, and how many pushes have."""
+    parsed, commit = F.col("parsed"), F.col("commit")
+    listed = F.try_variant_get(parsed, "$.commits", "array<variant>")
+    sightings = (
+        _with_parsed_payload(having(landed, "repo.id"), PUSH)
+        .withColumn("ref", typed_member(parsed, "ref", "string"))
+        .withColumn("commit", F.explode(listed))
+        .withColumns({name: typed_member(commit, name, "string") for name in ("sha", "message")})
+        .filter(F.isnotnull("sha"))
+        .withColumns({"key": F.struct("repo_id", "sha"), "pushed_at": F.col("created_at")})
+    )
+    order = ["pushed_at", "event_id", "actor_id", "ref", "message"]
+    first = least_per_key(sightings, "key", order, push_count=F.count_distinct("event_id"))
+    return first.select("key.*", *order, "push_count")
+
+
+def _with_parsed_payload(landed: DataFrame, *types: str) -> DataFrame:
+    parsed = evaluated_once(object_variant(F.col("payload")))
+    return landed.filter(F.col("type").isin(*types)).select(*flat_columns(), parsed.alias("parsed"))

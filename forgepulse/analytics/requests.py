@@ -1,14 +1,14 @@
-"""Answering many dashboard requests from a single pass over the events."""
+"""Answering many dashboard requests from a single pass over the events of the dates that they ask for."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.analytics.activity import RANKING_LENGTH, daily_panel_counts, daily_type_counts
+from forgepulse.analytics.activity import RANKING_LENGTH, daily_panel_counts, daily_type_counts, stack_panels
 from forgepulse.operators.filters import having
 from forgepulse.operators.joins import lookup
-from forgepulse.operators.periods import PERIOD_COLUMNS, join_periods, with_requested_period
+from forgepulse.operators.periods import PERIOD_COLUMNS, join_periods, with_requested_period, within_any
 from forgepulse.operators.ranking import most_first, top_rows
 from forgepulse.sources.scratch import materialize
 
@@ -17,8 +17,8 @@ _RANKING = (*PERIOD_COLUMNS, "request_count", "panel")
 
 def request_trends(requests: DataFrame, events: DataFrame) -> DataFrame:
     """The daily trend of each request's type; by default the most frequent type of its period."""
-    daily = materialize(daily_type_counts(having(events, "event_type")))
     asked = with_requested_period(requests).select("request_id", *PERIOD_COLUMNS, "event_type")
+    daily = materialize(daily_type_counts(having(within_any(events, asked), "event_type")))
     days = join_periods(daily, asked.select(*PERIOD_COLUMNS).distinct())
     totals = days.groupBy(*PERIOD_COLUMNS, "event_type").agg(F.sum("count").alias("count"))
     defaults = top_rows(totals, 1, most_first("count", "event_type"), within=PERIOD_COLUMNS).select(
@@ -34,8 +34,47 @@ def request_rankings(requests: DataFrame, events: DataFrame, limit: int = RANKIN
     Summing every name over every period would multiply the data by the number of periods, so a
     period sums only the names that have enough events overall to reach its ranking.
     """
-    periods = with_requested_period(requests).groupBy(*PERIOD_COLUMNS).agg(F.count("*").alias("request_count"))
-    daily = materialize(daily_panel_counts(events, ("actors", "repos")))
+    periods = _distinct_periods(with_requested_period(requests))
+    return _rankings(materialize(daily_panel_counts(within_any(events, periods), ("actors", "repos"))), periods, limit)
+
+
+def request_panels(pages: DataFrame, events: DataFrame, key: str) -> DataFrame:
+    """All panels of the activity page for each row of a ``key``, a period and an ``event_type``."""
+    periods, is_type = _distinct_periods(pages), F.col("panel") == "types"
+    daily = materialize(daily_panel_counts(within_any(events, periods)))
+    leaders = _rankings(daily.filter(~is_type), periods, RANKING_LENGTH)
+    counts = join_periods(daily.filter(is_type), periods).unionByName(leaders, allowMissingColumns=True)
+    of_pages = counts.join(pages.withColumnRenamed("event_type", "chosen_type"), list(PERIOD_COLUMNS))
+    return stack_panels(of_pages.repartition(key), [key])
+
+
+def headlines(served: DataFrame, panels: DataFrame) -> DataFrame:
+    """For each request, the main figures in the panels of its ``answer``; the default type is never null."""
+
+    def leader(name: str) -> Column:
+        return F.max(F.when((F.col("panel") == name) & (F.col("position") == 1), F.col("label")))
+
+    type_count = F.when(F.col("panel") == "types", F.col("count"))
+    figures = panels.groupBy("answer").agg(
+        F.sum(type_count).alias("event_count"),
+        F.max(F.when(F.isnotnull("label"), type_count)).alias("default_count"),
+        leader("actors").alias("top_actor"),
+        leader("repos").alias("top_repo"),
+    )
+    types = panels.filter(F.col("panel") == "types").select("answer", F.col("label").alias("event_type"), "count")
+    return (
+        lookup(lookup(served, figures, "answer", "left"), types, ["answer", "event_type"], "left")
+        .withColumn("type_count", F.when(F.isnull("event_type"), F.col("default_count")).otherwise(F.col("count")))
+        .select("request_id", "event_count", "type_count", "top_actor", "top_repo", "reused")
+        .fillna(0, ["event_count", "type_count"])
+    )
+
+
+def _distinct_periods(requests: DataFrame) -> DataFrame:
+    return requests.groupBy(*PERIOD_COLUMNS).agg(F.count("*").alias("request_count"))
+
+
+def _rankings(daily: DataFrame, periods: DataFrame, limit: int) -> DataFrame:
     with_overall = daily.withColumn("overall", F.sum("count").over(Window.partitionBy("panel", "label")))
     bars, day = _entry_bars(daily, periods, limit), ["event_date", "panel"]
     clears_bar = F.col("overall") >= F.col("bar")

@@ -14,7 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse import schemas
-from forgepulse.analytics import lake_health, names
+from forgepulse.analytics import activity, lake_health, names
 from forgepulse.functions import hours
 from forgepulse.layout import Layout
 from forgepulse.operators.periods import Period
@@ -22,6 +22,7 @@ from forgepulse.operators.sampling import stratified_sample
 from forgepulse.plans import (
     cleaning,
     compaction,
+    corrections,
     count_files,
     dashboards,
     event_table,
@@ -33,7 +34,7 @@ from forgepulse.plans import (
 )
 from forgepulse.queries.catalogue import QUERIES
 from forgepulse.session import build_session
-from forgepulse.sources import archive, lake
+from forgepulse.sources import archive, lake, scratch
 from forgepulse.streaming import closed_hours, counts, events
 
 STREAMS = {
@@ -64,6 +65,17 @@ def backfill(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> N
     watch_counts.backfill(spark, layout, args.first, args.last, args.hours_per_commit)
 
 
+def redeliver(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
+    """Replace hours by their corrected files, in lake, quarantine, counts and main table."""
+    corrections.take_redelivery(spark, layout, args.corrected)
+
+
+def replay_quarantine(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
+    """Land repairs of quarantined lines in their hours, and correct the counts."""
+    offers = spark.read.schema(schemas.REDELIVERED_LINE).parquet(args.repairs)
+    print("repaired hours:", *corrections.replay_quarantine(offers, layout))
+
+
 def rebuild_counts(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
     """Fill the main count table from the whole lake."""
     watch_counts.rebuild(spark, layout)
@@ -127,8 +139,9 @@ def dedupe_events(spark: SparkSession, layout: Layout, args: argparse.Namespace)
 
 
 def compact_events(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
-    """Rewrite the event table, row for row, into few files per date."""
-    event_table.compact(spark, layout)
+    """Merge the small files of some dates of the event table, or of all."""
+    period = Period(args.start or date.min, args.end or date.max) if args.start or args.end else None
+    compaction.compact_events(spark, layout, period, args.target_bytes)
 
 
 def reload_day(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
@@ -172,9 +185,28 @@ def ingest_and_serve(spark: SparkSession, layout: Layout, args: argparse.Namespa
 
 
 def activity_page(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
-    """Print the panels of the activity page."""
-    served = dashboards.ActivityDashboard(_events(spark, layout))
-    for panel, rows in served.page(args.today, args.start, args.end, args.event_type).items():
+    """Print the panels of the activity page, from its stored answer if that still holds."""
+    _print_panels(dashboards.ActivityDashboard(spark, layout).panels(args.today, args.start, args.end, args.event_type))
+
+
+def summary_page(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
+    """Print the panels that the stored daily summary can serve without the events."""
+    summary, period = summaries.daily_summary(spark, layout).read(), Period.requested(args.today, args.start, args.end)
+    _print_panels(activity.summary_panels(summary, period, args.event_type))
+
+
+def rankings(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
+    """Print a period's top accounts and repositories as precompute-rankings stored them."""
+    _print_panels(summaries.stored_rankings(spark, layout, Period.requested(args.today, args.start, args.end)))
+
+
+def prepare_pages(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
+    """Store the activity page's answer to every request in a log, where it is missing or outdated."""
+    dashboards.ActivityDashboard(spark, layout).serve(spark.read.schema(schemas.DASHBOARD_REQUEST).parquet(args.requests))
+
+
+def _print_panels(panels: DataFrame) -> None:
+    for panel, rows in dashboards.drawable(panels).items():
         print(f"{panel}\n{rows.to_string(index=False)}\n")
 
 
@@ -186,8 +218,8 @@ def popularity_page(spark: SparkSession, layout: Layout, args: argparse.Namespac
 
 
 def stream(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
-    """Run a streaming job over the files that have arrived since its last run."""
-    batch_size = {"files_per_batch": args.files_per_batch} if args.files_per_batch else {}
+    """Run a streaming job over the hours that have arrived or changed since its last run."""
+    batch_size = {"per_batch": args.per_batch} if args.per_batch else {}
     STREAMS[args.name](spark, layout, **batch_size)
 
 
@@ -215,7 +247,7 @@ def precompute_rankings(spark: SparkSession, layout: Layout, args: argparse.Name
 
 
 def old_versions(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
-    """Print the folders of superseded table versions, for a retention job to remove."""
+    """Print the paths that only superseded table versions need, for a retention job to remove."""
     for table in reports.tables(spark, layout).values():
         for folder in table.superseded(args.keep):
             print(folder)
@@ -223,8 +255,8 @@ def old_versions(spark: SparkSession, layout: Layout, args: argparse.Namespace)
 
 def sql(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
     """Run a Spark SQL query over the lake and the stored tables."""
-    reports.register_views(spark, layout)
-    _deliver(spark.sql(args.statement), args.output)
+    parameters = dict(parameter.split("=", 1) for parameter in args.parameter)
+    _deliver(reports.answer_sql(spark, layout, args.statement, parameters), args.output)
 
 
 def _events(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -267,7 +299,7 @@ def _parser() -> argparse.ArgumentParser:
             places.add_argument(f"--{field.name.replace('_', '-')}")
         return command
 
-    for plain in (rebuild_counts, flatten, compact, resume_load, dedupe_events, compact_events):
+    for plain in (rebuild_counts, flatten, compact, resume_load, dedupe_events):
         job(plain)
     for audit in (reconcile, missing_hours):
         job(audit)
@@ -285,15 +317,22 @@ def _parser() -> argparse.ArgumentParser:
     job(reload_day, day={**day, "required": True})
     job(refresh_summary, hours=some_hours)
     job(ingest_and_serve, today={**day, "required": True})
-    job(activity_page, today={**day, "required": True}, start=day, end=day, event_type={})
+    for page in (activity_page, summary_page):
+        job(page, today={**day, "required": True}, start=day, end=day, event_type={})
+    job(rankings, today={**day, "required": True}, start=day, end=day)
+    job(compact_events, start=day, end=day, target_bytes={"type": int, "default": compaction.TARGET_FILE_BYTES})
+    job(redeliver).add_argument("corrected", help="a folder of corrected hour files")
+    job(replay_quarantine).add_argument("repairs", help="Parquet rows of line_id, file_name, line, replaces_line_id")
     job(popularity_page, base_url={"required": True})
-    job(stream, files_per_batch={"type": int}).add_argument("name", choices=STREAMS)
+    job(stream, per_batch={"type": int, "help": "hours, or dates for live-panels"}).add_argument("name", choices=STREAMS)
     job(report, today=day).add_argument("name", choices=reports.NAMES)
     job(current_names)
     job(sample, fraction={"type": float, "default": 0.1}, seed={"type": int, "default": 0})
-    job(precompute_rankings, requests={"required": True, "metavar": "PARQUET"})
+    for from_log in (precompute_rankings, prepare_pages):
+        job(from_log, requests={"required": True, "metavar": "PARQUET"})
     job(old_versions, keep={"type": int, "default": 24, "help": "versions to spare for running readers"})
-    job(sql, output=output).add_argument("statement")
+    parameter = {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "the value of a :NAME marker"}
+    job(sql, output=output, parameter=parameter).add_argument("statement")
 
     commands.add_parser("queries", help="List the queries that can be run on a snapshot folder.")
     query = commands.add_parser("query", help="Run a query on a snapshot folder.")
@@ -312,8 +351,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("forgepulse").setLevel(logging.INFO)
     spark = spark or build_session(dict(setting.split("=", 1) for setting in args.conf))
-    if args.command == "query":
-        _deliver(QUERIES[args.name](spark, args.snapshot), args.output)
-        return 0
-    overrides = {field.name: value for field in fields(Layout) if (value := getattr(args, field.name))}
-    return args.run(spark, Layout.under(args.root, **overrides), args) or 0
+    with scratch.job():
+        if args.command == "query":
+            _deliver(QUERIES[args.name](spark, args.snapshot), args.output)
+            return 0
+        overrides = {field.name: value for field in fields(Layout) if (value := getattr(args, field.name))}
+        return args.run(spark, Layout.under(args.root, **overrides), args) or 0

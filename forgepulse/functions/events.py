@@ -12,6 +12,7 @@ WATCH = "WatchEvent"
 FORK = "ForkEvent"
 PUSH = "PushEvent"
 PULL_REQUEST = "PullRequestEvent"
+PULL_REQUEST_REVIEW = "PullRequestReviewEvent"
 CONTRIBUTIONS = (PUSH, PULL_REQUEST)
 
 # Declared automation accounts have logins that end like this.

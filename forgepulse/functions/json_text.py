@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -21,25 +21,46 @@ _STRICT_OPTIONS = {
 _KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 _OPENS_OBJECT = r"\A\s*\{"
+# All that lies before the next number with a fraction or exponent outside a string, and that number.
+_NEXT_FRACTION = r"""\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)"""
+_HOLDS_DOUBLE = r"""[:,\[](-?\d+\.\d+(E-?\d+)?|"-?Infinity")[,}\]]"""
 # ISO-8601 date and time with an optional fraction and a mandatory zone.
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)\z"
 
 
-def parse_framed(text: Column, schema: StructType) -> Column:
-    """Parse text under a declared schema; ``framed_object`` takes the result apart."""
-    item = StructType([*schema, StructField("_checksum", LongType())])
-    frame = StructType([StructField("items", ArrayType(item)), StructField("unparsed", StringType())])
-    checksum = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_checksum":'), checksum, F.lit("}]}"))
+def parse_framed(text: Column, schema: StructType, carrier: str) -> Column:
+    """Parse text under a declared schema; ``framed_object`` takes the result apart.
+
+    The checksum comes as a second object, in the declared string field ``carrier``.
+    """
+    frame = StructType([StructField("items", ArrayType(schema)), StructField("unparsed", StringType())])
+    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{carrier}":"'), _checksum(text), F.lit('"}]}'))
     return F.from_json(framed, frame, _STRICT_OPTIONS)
 
 
-def framed_object(frame: Column, text: Column) -> Column:
+def framed_object(frame: Column, text: Column, carrier: str) -> Column:
     """The struct in a parsed frame; null unless ``text`` was one object that fits the schema."""
-    intact = frame["unparsed"].isNull() & (F.get(frame["items"], 1)["_checksum"] == F.xxhash64(text))
+    intact = frame["unparsed"].isNull() & (F.get(frame["items"], 1)[carrier] == _checksum(text))
     return F.when(intact, F.get(frame["items"], 0))
 
 
+def _checksum(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def exact_member(text: Column, key: str, parsed: Column) -> Column:
+    """A member of a JSON object as JSON text in which every number is spelt as it came.
+
+    Where Spark has ``parsed`` a nested value into a string, its fractions have passed through doubles.
+    If there were any, the object is parsed again with them inside marked strings.
+    """
+    mark = F.concat(F.lit("number "), _checksum(text), F.lit(" "))
+    shielded = F.regexp_replace(text, F.lit(_NEXT_FRACTION), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    member = F.from_json(shielded, StructType([StructField(key, StringType())]))[key]
+    exact = F.regexp_replace(member, F.concat(F.lit('"'), mark, F.lit('([^"]*)"')), F.lit("$1"))
+    return F.when(parsed.rlike(_HOLDS_DOUBLE), exact).otherwise(parsed)
+
+
 def is_object(text: Column) -> Column:
     """Whether text is exactly one well-formed JSON object."""
     return text.rlike(_OPENS_OBJECT) & _ends_in_checksum(_variant_frame(text), text)

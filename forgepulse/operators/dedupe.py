@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.buckets import widening_bucket
+from forgepulse.operators.joins import lookup
 from forgepulse.schemas import EVENT_COLUMNS
 
 # Of an event's versions, the least by these columns is the one kept.
@@ -39,24 +40,29 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS).distinct()
 
 
-def ids_in_range_of(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """The stored event ids within a few tight ranges that cover all arriving ids, which must be filled.
+def id_ranges(arriving: DataFrame) -> list[tuple[int, int]]:
+    """A few tight ranges that cover all arriving event ids.
 
-    Ids rise roughly with time and the ranges reach the Parquet scan, so an hourly load skips nearly
-    all of a long history. A stray old id gets a range of its own instead of widening the others.
+    Ids rise roughly with time, so with these an hourly load skips nearly all of a long history.
+    A stray old id gets a range of its own instead of widening the others.
     """
-    event_id, any_event = F.col("event_id"), arriving.select("event_id").first()
+    event_id, identified = F.col("event_id"), arriving.select("event_id").filter(F.isnotnull("event_id"))
+    any_event = identified.first()
     bucket = widening_bucket(event_id, centre=any_event.event_id if any_event else 0, growth=16)
-    ranges = arriving.groupBy(bucket).agg(F.min(event_id), F.max(event_id)).collect()
-    in_range = reduce(operator.or_, [event_id.between(low, high) for _, low, high in ranges], F.lit(False))
-    return stored.filter(in_range).select(event_id).distinct()
+    return [(low, high) for _, low, high in identified.groupBy(bucket).agg(F.min(event_id), F.max(event_id)).collect()]
 
 
-def new_events(arriving: DataFrame, stored: DataFrame, prefer: Sequence[str] = ()) -> DataFrame:
-    """One version of each arriving event whose id is not stored yet; rows without id are left out.
+def ids_within(stored: DataFrame, ranges: Sequence[tuple[int, int]]) -> DataFrame:
+    """The distinct event ids in some ranges, which reach the Parquet scan."""
+    in_range = reduce(operator.or_, [F.col("event_id").between(low, high) for low, high in ranges], F.lit(False))
+    return stored.filter(in_range).select("event_id").distinct()
 
-    The version is the least by the ``prefer`` columns and then by ``VERSION_ORDER``.
+
+def new_events(arriving: DataFrame, known_ids: DataFrame, prefer: Sequence[str] = ()) -> DataFrame:
+    """One version of each arriving event whose id is not known; rows without id are left out.
+
+    The version is the least by the ``prefer`` columns and then by ``VERSION_ORDER``. Known events go
+    first, so only new ones are sorted for that.
     """
-    identified = arriving.filter(F.col("event_id").isNotNull())
-    chosen = least_per_key(identified, "event_id", [*prefer, *VERSION_ORDER])
-    return chosen.join(ids_in_range_of(stored, identified), "event_id", "left_anti").select(*EVENT_COLUMNS)
+    unknown = lookup(arriving.filter(F.isnotnull("event_id")), known_ids, "event_id", "left_anti")
+    return least_per_key(unknown, "event_id", [*prefer, *VERSION_ORDER]).select(*EVENT_COLUMNS)

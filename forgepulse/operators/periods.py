@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
+from itertools import accumulate, chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions import utc
 
 PERIOD_COLUMNS = ("period_start", "period_end")
 
+_MAX_RANGES = 32
+
 
 @dataclass(frozen=True)
 class Period:
@@ -34,6 +40,27 @@ def within(events: DataFrame, period: Period) -> DataFrame:
     return events.filter((time >= utc.midnight(period.start)) & (time < utc.midnight(period.end, days_later=1)))
 
 
+def within_any(events: DataFrame, periods: DataFrame) -> DataFrame:
+    """The events of all rows' periods, as a few ranges that reach the scan. The shortest gaps may be included."""
+    start, end = (F.unix_date(name) for name in PERIOD_COLUMNS)
+    spans = sorted(periods.filter(start <= end).groupBy(start).agg(F.max(end)).collect())
+    if not spans:
+        return events.limit(0)
+    reached = list(accumulate((last for _, last in spans), max))
+    gaps = [(last, first) for last, (first, _) in zip(reached, spans[1:]) if first > last + 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
+    cuts = [spans[0][0], *chain.from_iterable(widest), reached[-1]]
+    ranges = list(zip(cuts[::2], cuts[1::2]))
+
+    def in_a_range(column: str, start_of: Callable[[int], Column]) -> Column:
+        tests = [(F.col(column) >= start_of(first)) & (F.col(column) < start_of(last + 1)) for first, last in ranges]
+        return reduce(operator.or_, tests)
+
+    if "event_date" in events.columns:
+        events = events.filter(in_a_range("event_date", lambda day: F.date_from_unix_date(F.lit(day))))
+    return events.filter(in_a_range("created_at", lambda day: F.timestamp_seconds(F.lit(day * utc.DAY))))
+
+
 def on_days(events: DataFrame, days: list[int]) -> DataFrame:
     """The events of the dates with the given ``unix_date`` numbers."""
     first, end = (F.timestamp_seconds(F.lit(day * utc.DAY)) for day in (min(days, default=0), max(days, default=0) + 1))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgepulse.operators.joins import lookup
+
 
 def most_first(count: str, label: str) -> list[Column]:
     """Greatest count first, ties by the label's code points, the null label last."""
@@ -41,3 +43,31 @@ def stored_positions(stored: DataFrame, within: Sequence[str] = ()) -> DataFrame
     )
     position = F.col("_offset") + F.col("_row") + 1
     return rows.join(offsets, [*within, "_file"]).select(*stored.columns, position.alias("position"))
+
+
+def exact_medians(rows: DataFrame, group: str, value: str, bucket_bits: int = 12) -> DataFrame:
+    """Each group's ``median`` of an integer column, nulls left out.
+
+    A coarse histogram finds the buckets that hold the middle, and only their distinct values are sorted.
+    """
+    counts = rows.filter(F.isnotnull(value)).groupBy(group, value).count()
+    counts = counts.withColumn("bucket", F.shiftright(value, bucket_bits))
+    whole = Window.partitionBy(group)
+
+    def holds_middle(through: Column, size: Column) -> Column:
+        return (2 * through >= F.col("total")) & (2 * (through - size) <= F.col("total"))
+
+    middle_buckets = (
+        counts.groupBy(group, "bucket")
+        .agg(F.sum("count").alias("size"))
+        .withColumns({"total": F.sum("size").over(whole), "through": F.sum("size").over(whole.orderBy("bucket"))})
+        .filter(holds_middle(F.col("through"), F.col("size")))
+    )
+    in_bucket = F.sum("count").over(Window.partitionBy(group, "bucket").orderBy(value))
+    return (
+        lookup(counts, middle_buckets, [group, "bucket"])
+        .withColumn("through", F.col("through") - F.col("size") + in_bucket)
+        .filter(holds_middle(F.col("through"), F.col("count")))
+        .groupBy(group)
+        .agg(F.avg(value).alias("median"))
+    )

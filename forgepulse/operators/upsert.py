@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.functions import hours
+from forgepulse.functions import hours, utc
 from forgepulse.functions.events import is_watch
 from forgepulse.operators.filters import having
 from forgepulse.operators.joins import lookup
@@ -58,6 +61,23 @@ def merged_table(main: DataFrame, staged: DataFrame) -> DataFrame:
     return lookup(main, names, "name", "left_anti").unionByName(touched.select(*main.columns))
 
 
+def without_hours(
+    main: DataFrame, hour_starts: Iterable[datetime], staged: DataFrame, history: DataFrame, opening: DataFrame
+) -> DataFrame:
+    """Take back the counts that some hours gave, ahead of merging the ``staged`` corrections of those hours.
+
+    A name falls back on its newest count in the ``history`` of all other hours, or else on its
+    ``opening`` count, or else it goes. Only names that their hour no longer counts are looked up.
+    """
+    from_those_hours = F.col("source_hour").isin([utc.literal(start) for start in hour_starts])
+    withdrawn = main.filter(from_those_hours).join(staged, ["name", "source_hour"], "left_anti").select("name")
+    if withdrawn.isEmpty():
+        return main
+    earlier = newest_counts(history.join(withdrawn, "name", "left_semi"))
+    restored = merge_counts(opening.join(withdrawn, "name", "left_semi"), earlier)
+    return main.join(withdrawn, "name", "left_anti").unionByName(restored.select(*main.columns))
+
+
 def judge_names(counts: DataFrame) -> DataFrame:
     """One row per count file and name, with its ``copies`` and the ``rule`` it breaks, if any."""
     rule = F.when(F.col("name").isNull(), "name_required").when(F.col("copies") > 1, "name_unique")

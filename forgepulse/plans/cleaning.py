@@ -6,7 +6,7 @@ import logging
 from collections.abc import Collection
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
@@ -32,9 +32,14 @@ def flat_events(spark: SparkSession, layout: Layout, hour_keys: Collection[str]
     return lake.read_lake(spark, layout.lake, hour_keys).select(*flat_columns(), "file_name", clean_folder())
 
 
-def write_folders(flat: DataFrame, parent: str) -> None:
-    """Write ``flat_events`` in place of their folders' earlier content: one job for all, without a shuffle."""
-    partitions.replace_partitions(flat.select(*schemas.CLEAN_EVENT.names), parent, ["folder"])
+def write_folders(flat: DataFrame, parent: str, hour_keys: Collection[str]) -> None:
+    """Make ``flat_events`` the content of these hours' folders: one job for all, without a shuffle."""
+    folders = [hours.CLEAN_PREFIX + key for key in hour_keys]
+    partitions.replace_partitions(flat.select(*schemas.CLEAN_EVENT.names), parent, "folder", folders)
+
+
+def chosen_hours(spark: SparkSession, layout: Layout, hour_keys: Collection[str] | None) -> Collection[str]:
+    return partitions.hours_in(spark, layout.lake) if hour_keys is None else hour_keys
 
 
 def flatten_lake(spark: SparkSession, layout: Layout, hour_keys: Collection[str] | None = None) -> DataFrame:
@@ -42,11 +47,10 @@ def flatten_lake(spark: SparkSession, layout: Layout, hour_keys: Collection[str]
 
     A file that cannot be read fails the job.
     """
-    write_folders(flat_events(spark, layout, hour_keys), layout.clean)
-    paths = [layout.clean]
-    if hour_keys is not None:
-        wanted = {f"folder={hours.CLEAN_PREFIX}{key}" for key in hour_keys}
-        paths = [f"{layout.clean}/{name}" for name in wanted.intersection(files.names(spark, layout.clean))]
+    written = Observation()
+    flat = flat_events(spark, layout, hour_keys).observe(written, F.collect_set("folder").alias("folders"))
+    write_folders(flat, layout.clean, chosen_hours(spark, layout, hour_keys))
+    paths = [f"{layout.clean}/folder={name}" for name in written.get["folders"]]
     stored = spark.read.schema(schemas.CLEAN_EVENT).option("basePath", layout.clean).parquet(*paths)
     clean = stored.select("folder", *schemas.EVENT_COLUMNS)
     log_preview(logger, "first clean rows", clean, _PREVIEW_ROWS)

@@ -1,39 +1,95 @@
-"""Rewriting the lake by the time of its events instead of the time of their delivery."""
+"""Rewriting many small files into few: the lake by the time of its events, and dates of the event table."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse import schemas
 from forgepulse.actions import side_by_side
 from forgepulse.layout import Layout
-from forgepulse.sources import lake
-from forgepulse.sources.table import Table
+from forgepulse.operators.periods import Period
+from forgepulse.plans.event_table import lies_in, stored_events
+from forgepulse.sources import lake, partitions
+from forgepulse.sources.table import Part, Table
+
+TARGET_FILE_BYTES = 128 << 20
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class CompactionError(RuntimeError):
-    """The rewritten files do not hold the same rows as the lake."""
+    """The rewritten files do not hold the same rows as those they were to replace."""
 
 
 def compact_lake(spark: SparkSession, layout: Layout) -> DataFrame:
     """Store the lake as ``lake_by_event_hour``, partitioned by event date and hour, and return that.
 
-    An hour gets one file, or several of an even size if it is large. The new table becomes visible
-    only after its row count and a checksum over all columns have matched the lake's.
+    Payloads become JSON text, however the files hold them. An hour gets one file, or several of an even
+    size if it is large. The new table becomes visible only after its rows have matched the lake's.
     """
-    landed = lake.read_lake(spark, layout.lake)
-
-    def verify(written: DataFrame) -> None:
-        before, after = side_by_side(spark, lambda: _fingerprint(landed), lambda: _fingerprint(written))
-        if before != after:
-            raise CompactionError(f"the lake has {before} but its rewritten files have {after}")
-
+    landed = lake.read_with_payloads(spark, layout.lake)
     table = Table(spark, layout.table_path("lake_by_event_hour"), partition_by=("event_date", "event_hour"))
     by_event_time = {"event_date": F.col("created_at").cast("date"), "event_hour": F.hour("created_at")}
-    return table.replace(landed.withColumns(by_event_time), verify).read()
+    return table.replace(landed.withColumns(by_event_time), lambda written: _verify(landed, written)).read()
+
+
+def compact_events(
+    spark: SparkSession,
+    layout: Layout,
+    period: Period | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
+    dates_per_commit: int = 100,
+) -> DataFrame:
+    """Merge the files of each date of a period, or of all, that has more than its bytes need; return the table.
+
+    A date's new files take over in one commit, and only from the files that were read, so rows that
+    are appended meanwhile stay. A retry finds the dates that are left to do.
+    """
+    table = stored_events(spark, layout).take_over()
+    version = table.version()
+    chosen = [part for part in version.parts if period is None or lies_in(part, period)]
+    needed = {
+        row.date_name: math.ceil(row.bytes / target_bytes)
+        for row in files_per_date(table, chosen).collect()
+        if row.files > math.ceil(row.bytes / target_bytes)
+    }
+    dates = sorted(needed)
+    for start in range(0, len(dates), dates_per_commit):
+        files_of = {name: needed[name] for name in dates[start : start + dates_per_commit]}
+        old = version.parts_with("event_date", files_of)
+        new = table.stage(_dealt_into_files(table.read_parts(old), files_of), as_partitioned=True)
+        _verify(table.read_parts(old), table.read_parts(new))
+        table.commit(new, old)
+    return table.read()
+
+
+def files_per_date(table: Table, parts: Sequence[Part]) -> DataFrame:
+    """The ``files`` and ``bytes`` of each ``event_date`` in some parts, and the ``date_name`` of its folders."""
+    reader = table.spark.read.format("binaryFile").options(**partitions.READ_EVERY_FILE)
+    name = F.regexp_extract("path", r"event_date=([^/]*)/[^/]*$", 1).alias("date_name")
+    return (
+        reader.load([f"{table.path}/{part.folder}" for part in parts])
+        .groupBy(name)
+        .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        .withColumn("event_date", F.col("date_name").try_cast("date"))
+    )
+
+
+def _dealt_into_files(events: DataFrame, files_of: dict[str, int]) -> DataFrame:
+    counts = F.create_map(*[F.lit(value) for pair in files_of.items() for value in pair])
+    date_name = F.coalesce(F.col("event_date").cast("string"), F.lit(_NULL_PARTITION))
+    file = F.pmod(F.xxhash64(*events.columns), counts[date_name])
+    return events.repartition(sum(files_of.values()), "event_date", file).sortWithinPartitions("event_date", "event_id")
+
 
+def _verify(source: DataFrame, written: DataFrame) -> None:
+    def fingerprint(rows: DataFrame) -> Row:
+        checksum = F.sum(F.xxhash64(*source.columns).cast("decimal(28,0)"))
+        return rows.agg(F.count("*").alias("rows"), checksum.alias("checksum")).first()
 
-def _fingerprint(landed: DataFrame) -> Row:
-    checksum = F.sum(F.xxhash64(*schemas.LANDED_EVENT.names).cast("decimal(28,0)"))
-    return landed.agg(F.count("*").alias("rows"), checksum.alias("checksum")).first()
+    before, after = side_by_side(source.sparkSession, lambda: fingerprint(source), lambda: fingerprint(written))
+    if before != after:
+        raise CompactionError(f"the old files have {before} but the new ones have {after}")

@@ -81,4 +81,4 @@ def counts_as_of(changes: DataFrame, opening: DataFrame, moment: datetime) -> Da
 
 
 def _quarantine(counts: DataFrame, layout: Layout) -> None:
-    partitions.replace_hours(upsert.rejected_counts(counts), f"{layout.quarantine}/counts")
+    partitions.replace_hours(upsert.rejected_counts(counts), f"{layout.quarantine}/counts", partitions.hours_of(counts))

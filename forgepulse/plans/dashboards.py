@@ -5,17 +5,20 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date
-from functools import lru_cache
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgepulse.analytics import activity, popularity
+from forgepulse.analytics.requests import request_panels
 from forgepulse.layout import Layout
 from forgepulse.operators.joins import lookup
-from forgepulse.operators.periods import Period, within
+from forgepulse.operators.periods import PERIOD_COLUMNS, Period, with_requested_period, within
 from forgepulse.plans import event_table, landing, watch_counts
-from forgepulse.sources.scratch import materialize
+from forgepulse.plans.answers import AnswerStore, Question
+from forgepulse.sources.table import Version, state_of
 
 logger = logging.getLogger(__name__)
 
@@ -23,32 +26,64 @@ logger = logging.getLogger(__name__)
 DISPLAY_TITLES = {"repo_name": "Repository", "watch_count": "Watch 次數", "link": "連結"}
 TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 
+_PANELS = "panel string, position int, label string, count bigint"
+_RANKING = "position int, repo_name string, watch_count bigint, url string, link string, top10_share double"
+_PAGES = pa.schema(
+    dict.fromkeys(PERIOD_COLUMNS, pa.date32()) | {"event_type": pa.string(), "answer": pa.string(), "reused": pa.bool_()}
+)
 
-class ActivityDashboard:
-    """Serves the activity page from one state of the events, computing each set of parameters once.
 
-    Open a new dashboard to see later loads.
-    """
+class ActivityDashboard:
+    """Serves the activity page from stored answers, and computes one only if its period's events have changed."""
 
-    def __init__(self, events: DataFrame, remembered: int = 256) -> None:
-        self._events = events
-        self._answer = lru_cache(remembered)(self._compute)
+    def __init__(self, spark: SparkSession, layout: Layout) -> None:
+        self._events = event_table.stored_events(spark, layout)
+        self._answers = AnswerStore(spark, layout.table_path(f"{layout.events_table}_page_answers"), _PANELS)
 
     def panels(
         self, today: date, start: date | None = None, end: date | None = None, event_type: str | None = None
     ) -> DataFrame:
         """The page's panels; by default for the month so far and its most frequent type."""
-        return self._answer(Period.requested(today, start, end), event_type)
+        period, version = Period.requested(today, start, end), self._events.version()
+        question = _page_question(version, period, event_type)
+        if self._answers.unanswered([question]):
+            events = self._events.read(lambda part: event_table.lies_in(part, period), version)
+            panels = activity.activity_panels(events, period, event_type)
+            self._answers.store([question], panels.withColumn("answer", F.lit(question.key)))
+        return self._answers.read([question]).drop("answer")
 
     def page(
         self, today: date, start: date | None = None, end: date | None = None, event_type: str | None = None
     ) -> dict[str, pd.DataFrame]:
-        """The panels that have rows, ready to draw: ten rows per ranking, one per type or day."""
-        rows = self.panels(today, start, end, event_type).toPandas().set_index("position").sort_index()
-        return {panel: frame[["label", "count"]] for panel, frame in rows.groupby("panel")}
+        return drawable(self.panels(today, start, end, event_type))
+
+    def serve(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Answer a log of requests, computing all missing answers together.
+
+        Returns the requests with the key of their ``answer`` and whether it was ``reused``, and the panels by answer.
+        """
+        parameters, version = [*PERIOD_COLUMNS, "event_type"], self._events.version()
+        asked = with_requested_period(requests)
+        distinct = asked.select(*parameters).distinct().collect()
+        questions = {_page_question(version, Period(*row[:2]), row.event_type): row.asDict() for row in distinct}
+        missing = set(self._answers.unanswered(questions))
+        listed = [{**row, "answer": question.key, "reused": question not in missing} for question, row in questions.items()]
+        pages = requests.sparkSession.createDataFrame(pa.Table.from_pylist(listed, _PAGES))
+        if missing:
+            panels = request_panels(pages.filter(~F.col("reused")), self._events.read(version=version), "answer")
+            self._answers.store(list(missing), panels)
+        return lookup(asked, pages, parameters), self._answers.read(questions)
+
+
+def drawable(panels: DataFrame) -> dict[str, pd.DataFrame]:
+    """The panels that have rows, ready to draw: ten rows per ranking, one per type or day."""
+    rows = panels.toPandas().set_index("position").sort_index()
+    return {panel: frame[["label", "count"]] for panel, frame in rows.groupby("panel")}
+
 
-    def _compute(self, period: Period, event_type: str | None) -> DataFrame:
-        return materialize(activity.activity_panels(self._events, period, event_type))
+def _page_question(version: Version, period: Period, event_type: str | None) -> Question:
+    parts = [part for part in version.parts if event_table.lies_in(part, period)]
+    return Question((period.start, period.end, event_type), state_of(parts, version.adopted))
 
 
 @dataclass(frozen=True)
@@ -65,10 +100,16 @@ class PopularityPage:
 
 
 def popularity_page(spark: SparkSession, layout: Layout, base_url: str) -> PopularityPage:
+    """The page from its stored answer, which is computed again when the main table has changed."""
     table = watch_counts.main_table(spark, layout)
-    counts = table.read()
-    created = table.version().table_created_at.strftime(TIME_FORMAT)
-    page = PopularityPage(popularity.most_watched(counts, base_url), created, not counts.isEmpty())
+    version = table.version()
+    answers = AnswerStore(spark, layout.table_path(f"{layout.watch_table}_page_answers"), _RANKING)
+    question = Question((base_url,), state_of(version.parts, version.adopted))
+    if answers.unanswered([question]):
+        ranking = popularity.most_watched(table.read(version=version), base_url)
+        answers.store([question], ranking.withColumn("answer", F.lit(question.key)))
+    ranking, created = answers.read([question]).drop("answer"), version.table_created_at.strftime(TIME_FORMAT)
+    page = PopularityPage(ranking, created, not ranking.isEmpty())
     logger.info("%s was created %s", layout.watch_table, created)
     if not page.has_data:
         logger.warning("%s has no data", layout.watch_table)
@@ -82,6 +123,7 @@ def ingest_and_serve(spark: SparkSession, layout: Layout, period: Period) -> Dat
     """
     landing.land_archive(spark, layout)
     added = activity.daily_type_counts(within(event_table.load_lake(spark, layout), period))
-    served = activity.daily_type_counts(within(event_table.stored_events(spark, layout).read(), period))
+    stored = event_table.stored_events(spark, layout).read(lambda part: event_table.lies_in(part, period))
+    served = activity.daily_type_counts(within(stored, period))
     appended = added.withColumnRenamed("count", "appended")
     return lookup(served, appended, ["event_date", "event_type"], "left").fillna(0, ["appended"])

@@ -5,7 +5,7 @@ A load appends only ids that the table does not hold, so any load can simply be
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,32 +19,49 @@ from forgepulse.functions.events import event_date, flat_columns
 from forgepulse.layout import Layout
 from forgepulse.operators import dedupe
 from forgepulse.operators.filters import having
+from forgepulse.operators.periods import Period
 from forgepulse.plans import cleaning
 from forgepulse.sources import lake
 from forgepulse.sources.scratch import materialize
-from forgepulse.sources.table import Table
+from forgepulse.sources.table import Part, Table
 
 
 def stored_events(spark: SparkSession, layout: Layout) -> Table:
-    return Table(spark, layout.table_path(layout.events_table), schemas.DATED_EVENT, ("event_date",), derive=dated)
+    path = layout.table_path(layout.events_table)
+    return Table(spark, path, schemas.DATED_EVENT, ("event_date",), derive=dated, bounded="event_id")
+
+
+def lies_in(part: Part, period: Period) -> bool:
+    return period.start.isoformat() <= part.value("event_date") <= period.end.isoformat()
 
 
 def dated(events: DataFrame) -> DataFrame:
     return events.select(*schemas.EVENT_COLUMNS, event_date())
 
 
+def stored_ids_near(arriving: DataFrame, table: Table) -> DataFrame:
+    """The stored ids that arriving events could repeat. Only parts whose ids reach that far are opened."""
+    ranges = dedupe.id_ranges(arriving)
+    return dedupe.ids_within(table.read(lambda part: part.may_hold(ranges)), ranges)
+
+
+def unstored_events(arriving: DataFrame, table: Table, prefer: Sequence[str] = ()) -> DataFrame:
+    return dedupe.new_events(arriving, stored_ids_near(arriving, table), prefer)
+
+
 def load_lake(spark: SparkSession, layout: Layout, hour_keys: Collection[str] | None = None) -> DataFrame:
-    """Flatten the given hours of the lake, or all, append the events that are new, and return those."""
-    flat = cleaning.flat_events(spark, layout, hour_keys)
+    """Flatten the given hours of the lake, or all, append the events that are new, and return those.
+
+    The lake is read once; all further steps work on the much smaller clean files.
+    """
+    clean = cleaning.flatten_lake(spark, layout, hour_keys)
     table = stored_events(spark, layout).create_if_absent()
-    before = table.read()
-    side_by_side(
+    _, appended = side_by_side(
         spark,
-        lambda: cleaning.write_folders(flat, layout.clean),
-        lambda: _quarantine_without_id(flat, layout),
-        lambda: table.append(dedupe.new_events(flat, before)),
+        lambda: _quarantine_without_id(clean, layout, hour_keys),
+        lambda: table.append(unstored_events(clean, table)),
     )
-    return table.added_since(before)
+    return appended
 
 
 def resume_load(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -57,7 +74,7 @@ def resume_load(spark: SparkSession, layout: Layout) -> DataFrame:
     identified = having(flat, "event_id")
     oldest_file = F.min_by("file_name", hours.file_hour())
     chosen = dedupe.least_per_key(identified, "event_id", dedupe.VERSION_ORDER, file_name=oldest_file)
-    stored = dedupe.ids_in_range_of(table.read(), identified).withColumn("present", F.lit(True))
+    stored = stored_ids_near(identified, table).withColumn("present", F.lit(True))
     events = materialize(chosen.join(stored, "event_id", "left"))
     owed = events.filter(F.col("present").isNull())
     side_by_side(spark, lambda: _quarantine_without_id(flat, layout), lambda: table.append(owed))
@@ -86,20 +103,12 @@ def rewrite_without_repeats(spark: SparkSession, layout: Layout) -> DataFrame:
     return stored_events(spark, layout).update(dedupe.one_row_per_event).read()
 
 
-def compact(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Replace the many files of hourly appends, and any adopted ones, by few per date; return the table."""
-    return stored_events(spark, layout).update(lambda events: events).read()
-
-
 def reload_day(spark: SparkSession, layout: Layout, day: date) -> DataFrame:
     """Replace one date of the event table by the lake's events of that date, and return the table."""
     table = stored_events(spark, layout)
     of_day = having(lake.read_lake(spark, layout.lake), "id").filter(F.col("created_at").cast("date") == day)
-    if of_day.isEmpty():
-        # A partition cannot be replaced by no rows, so this case takes a new version.
-        return table.update(lambda events: events.filter(~F.col("event_date").eqNullSafe(day))).read()
     reloaded = dedupe.least_per_key(of_day.select(*flat_columns()), "event_id", dedupe.VERSION_ORDER)
-    table.replace_partitions(reloaded)
+    table.replace_partitions(reloaded, "event_date", [day])
     return table.read()
 
 
@@ -111,5 +120,6 @@ def reconcile(landed: DataFrame, events: DataFrame, layout: Layout) -> DataFrame
     return table_health.comparison_summary(compared)
 
 
-def _quarantine_without_id(flat: DataFrame, layout: Layout) -> None:
-    cleaning.write_folders(flat.filter(F.col("event_id").isNull()), f"{layout.quarantine}/events")
+def _quarantine_without_id(flat: DataFrame, layout: Layout, hour_keys: Collection[str] | None = None) -> None:
+    replaced = cleaning.chosen_hours(flat.sparkSession, layout, hour_keys)
+    cleaning.write_folders(flat.filter(F.col("event_id").isNull()), f"{layout.quarantine}/events", replaced)

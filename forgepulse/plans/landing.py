@@ -8,6 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse import schemas
 from forgepulse.actions import side_by_side
 from forgepulse.functions import hours
 from forgepulse.layout import Layout
@@ -19,52 +20,61 @@ logger = logging.getLogger(__name__)
 
 def land_archive(spark: SparkSession, layout: Layout, hour_keys: Collection[str] | None = None) -> DataFrame:
     """Land the given hours of the archive, or all, quarantine their bad lines, and return them as landed."""
-    good, bad = Observation(), Observation()
-    with archive.parsed_once(archive.read_lines(spark, layout.archive, hour_keys)) as parsed:
-        events = archive.good_events(parsed).observe(good, F.collect_set(hours.file_key()).alias("hours"))
-        rejected = archive.bad_lines(parsed).observe(bad, F.count("*").alias("lines"))
-        side_by_side(spark, lambda: lake.write_lake(events, layout.lake), lambda: _quarantine(rejected, layout))
-    if bad.get["lines"]:
-        logger.warning("quarantined %d bad lines", bad.get["lines"])
-    return lake.read_lake(spark, layout.lake, good.get["hours"])
+    landing = partitions.hours_in(spark, layout.archive) if hour_keys is None else hour_keys
+    return land_lines(archive.read_lines(spark, layout.archive, hour_keys), layout, landing)
+
+
+def land_lines(lines: DataFrame, layout: Layout, hour_keys: Collection[str]) -> DataFrame:
+    """Make the lines all that lake and quarantine hold of these hours, and return the hours as landed."""
+    spark = lines.sparkSession
+    with archive.parsed_once(lines) as parsed:
+        side_by_side(
+            spark,
+            lambda: lake.write_lake(archive.good_events(parsed), layout.lake, hour_keys),
+            lambda: quarantine(archive.bad_lines(parsed), layout, hour_keys),
+        )
+    return lake.read_lake(spark, layout.lake, partitions.hours_in(spark, layout.lake).intersection(hour_keys))
 
 
 def quarantine_bad_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Validate lines without landing them, and return the quarantine with each bad line's reason."""
-    rejected = archive.bad_lines(archive.parse_lines(lines))
-    folder = _quarantine(rejected, layout)
-    return lines.sparkSession.read.schema(rejected.schema).parquet(folder).select(*rejected.columns)
+    quarantine(archive.bad_lines(archive.parse_lines(lines)), layout, partitions.hours_of(lines))
+    return quarantined_lines(lines.sparkSession, layout)
+
+
+def quarantine(rejected: DataFrame, layout: Layout, hour_keys: Collection[str]) -> None:
+    """Make the rejected lines all that the quarantine holds of these hours."""
+    counted = Observation()
+    observed = rejected.observe(counted, F.count("*").alias("lines"))
+    partitions.replace_hours(observed, f"{layout.quarantine}/lines", hour_keys)
+    if lines := counted.get.get("lines"):
+        logger.warning("%d bad lines are in quarantine for these hours", lines)
 
 
-def _quarantine(rejected: DataFrame, layout: Layout) -> str:
-    folder = f"{layout.quarantine}/lines"
-    partitions.replace_hours(rejected, folder)
-    return folder
+def quarantined_lines(spark: SparkSession, layout: Layout) -> DataFrame:
+    return spark.read.schema(schemas.REJECTED_LINE).parquet(f"{layout.quarantine}/lines").drop("hour")
 
 
 def land_strictly(lines: DataFrame, layout: Layout) -> DataFrame:
     """Land only the files in which every line is good, and report on each file.
 
     ``lines`` has a ``line_id`` that orders a file's lines. All files are judged before any is
-    written, so nothing of a failed file ever reaches the lake.
+    written, so nothing of a failed file ever reaches the lake, and no earlier delivery of it stays.
     """
-    is_bad = archive.is_bad()
-    findings = [
-        F.count_if(is_bad | F.isnull("reason")).alias("line_count"),
-        F.count_if(is_bad).alias("bad_lines"),
-        F.min(F.when(is_bad, F.col("line_id"))).alias("first_bad_line"),
-    ]
     with archive.parsed_once(lines) as parsed:
-        verdicts = materialize(parsed.groupBy("file_name").agg(*findings))
+        sizes = parsed.groupBy("file_name").agg(F.count_if(archive.is_bad() | F.isnull("reason")).alias("line_count"))
+        faults = archive.bad_lines(parsed).groupBy("file_name")
+        faults = faults.agg(F.count("*").alias("bad_lines"), F.min("line_id").alias("first_bad_line"))
+        verdicts = materialize(sizes.join(faults, "file_name", "left").fillna(0, ["bad_lines"]))
         judged = verdicts.collect()
+        hour_keys = {hours.key_in_path(row.file_name) for row in judged}
         failed = [row for row in judged if row.bad_lines]
         faultless = parsed.filter(~F.col("file_name").isin([row.file_name for row in failed]))
-        lake.write_lake(partitions.rebalance(archive.good_events(faultless), "file_name"), layout.lake)
+        lake.write_lake(partitions.rebalance(archive.good_events(faultless), "file_name"), layout.lake, hour_keys)
     for row in failed:
         logger.error("%s not landed: %d bad lines, first at %d", row.file_name, row.bad_lines, row.first_bad_line)
 
-    held = _rows_in_lake(lines.sparkSession, layout, {hours.key_in_path(row.file_name) for row in judged})
-    return verdicts.join(held, "file_name", "left").select(
+    return verdicts.join(_rows_in_lake(lines.sparkSession, layout, hour_keys), "file_name", "left").select(
         "file_name",
         F.when(F.col("bad_lines") > 0, "failed").otherwise("landed").alias("status"),
         "line_count",

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Mapping
 from datetime import date, datetime, time
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.analytics import (
@@ -28,12 +31,17 @@ from forgepulse.sources.table import Table
 
 LAKE_VIEW = "landed_events"
 
+# Views belong to the whole session, so a statement is resolved before another deployment registers its own.
+_SESSION_VIEWS = threading.Lock()
+
 LAKE_REPORTS = {
     "lake_file_inventory": lake_health.file_inventory,
     "event_lateness_profile": lake_health.lateness_profile,
     "payload_schema_by_type": payloads.payload_schemas,
     "organisation_actions": payloads.organisation_actions,
     "pull_request_throughput": payloads.pull_request_throughput,
+    "pull_request_merge_times": payloads.merge_times,
+    "push_commits": payloads.commits,
 }
 
 EVENT_REPORTS = {
@@ -89,7 +97,7 @@ NAMES = (*LAKE_REPORTS, *EVENT_REPORTS, *DATED_REPORTS)
 def refresh(spark: SparkSession, layout: Layout, name: str, today: date | None = None) -> DataFrame:
     """Compute a report, make it the content of the table of the same name, and return that."""
     if name in LAKE_REPORTS:
-        report = LAKE_REPORTS[name](lake.read_lake(spark, layout.lake))
+        report = LAKE_REPORTS[name](lake.read_with_payloads(spark, layout.lake))
     elif name not in DATED_REPORTS:
         report = EVENT_REPORTS[name](stored_events(spark, layout).read())
     elif today is not None:
@@ -116,7 +124,23 @@ def register_views(spark: SparkSession, layout: Layout) -> list[str]:
         dated = views[layout.events_table]
         views |= {layout.events_table: dated.drop("event_date"), f"{layout.events_table}_by_date": dated}
     if files.exists(spark, layout.lake):
-        views[LAKE_VIEW] = lake.read_lake(spark, layout.lake)
+        views[LAKE_VIEW] = lake.read_with_payloads(spark, layout.lake)
     for name, rows in views.items():
         rows.createOrReplaceTempView(f"`{name}`")
     return sorted(views)
+
+
+def answer_sql(
+    spark: SparkSession, layout: Layout, statement: str, parameters: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Answer a query over the lake and all stored tables. Its ``:name`` markers take ``parameters`` as values.
+
+    Any statement other than a query is refused, so nothing can be changed this way.
+    """
+    try:
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(statement)
+    except ParseException as cause:
+        raise ValueError(f"not a query: {statement}") from cause
+    with _SESSION_VIEWS:
+        register_views(spark, layout)
+        return spark.sql(statement, dict(parameters or {}))

@@ -10,11 +10,11 @@ from collections.abc import Collection
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions import hours
+from forgepulse.functions import hours, utc
 from forgepulse.layout import Layout
 from forgepulse.plans.event_table import stored_events
-from forgepulse.plans.watch_counts import main_table
-from forgepulse.sources import archive, files, partitions, snapshot
+from forgepulse.plans.watch_counts import main_table, opening_table
+from forgepulse.sources import archive, partitions, snapshot
 
 
 def archive_files(spark: SparkSession, folder: str, layout: Layout, hour_keys: Collection[str] | None = None) -> None:
@@ -26,19 +26,25 @@ def archive_files(spark: SparkSession, folder: str, layout: Layout, hour_keys: C
 
 
 def lake_files(spark: SparkSession, folder: str, layout: Layout) -> None:
-    """Write the snapshot's landed events as files dated by their hours, so that streams take them in order."""
+    """Write the snapshot's landed events as one folder per hour."""
     landed = snapshot.read(spark, folder, "landed_events")
     partitions.replace_hours(partitions.rebalance(landed, "file_name"), layout.lake)
-    for key, path in partitions.hour_paths(spark, layout.lake):
-        files.set_modified(spark, path, hours.start_of(key))
 
 
 def event_table(spark: SparkSession, folder: str, layout: Layout) -> None:
     stored_events(spark, layout).adopt(snapshot.path(folder, "activity_events"))
 
 
+def event_table_by_hour(spark: SparkSession, folder: str, layout: Layout) -> None:
+    """Copy the snapshot's events into the event table as hourly appends leave it: no file holds two hours."""
+    hour = F.coalesce(utc.hour_of_day("created_at"), F.lit(0))
+    table = stored_events(spark, layout).create_if_absent()
+    table.commit(table.stage(snapshot.events(spark, folder).repartitionById(24, hour), as_partitioned=True))
+
+
 def count_table(spark: SparkSession, folder: str, layout: Layout) -> None:
-    main_table(spark, layout).adopt(snapshot.path(folder, "watch_counts"))
+    for table in (opening_table(spark, layout), main_table(spark, layout)):
+        table.adopt(snapshot.path(folder, "watch_counts"))
 
 
 PARTS = {"events": event_table, "counts": count_table, "archive": archive_files, "lake": lake_files}

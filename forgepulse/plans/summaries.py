@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse import schemas
 from forgepulse.analytics.requests import request_rankings
 from forgepulse.functions.events import event_date, flat_columns
 from forgepulse.layout import Layout
-from forgepulse.operators.dedupe import new_events
+from forgepulse.operators.dedupe import id_ranges, ids_within, new_events
 from forgepulse.operators.filters import having
 from forgepulse.operators.periods import PERIOD_COLUMNS, Period, on_days
 from forgepulse.sources.scratch import Scratch
@@ -44,26 +45,29 @@ def rebuild_daily_summary(events: DataFrame, layout: Layout) -> Table:
 
 
 def refresh_daily_summary(events: DataFrame, landed: DataFrame, layout: Layout) -> DataFrame:
-    """Bring the daily summary of ``events`` up to date with landed events, and return it.
+    """Bring the daily summary of ``events`` up to date with any landed hours, and return it.
 
-    ``landed`` must include every file that is not yet loaded into ``events``; ``added`` counts its
-    new events. The dates that its rows fall on are counted afresh rather than incremented, and
-    rewritten only if their total has changed, so a retry writes nothing.
+    ``added`` counts the landed events that ``events`` does not hold yet. They are stored beside the
+    summary until it does, so refreshing hour by hour ends like refreshing once. Their dates are counted
+    afresh rather than incremented, and rewritten only if they have changed, so a retry adds nothing.
     """
-    table = daily_summary(events.sparkSession, layout)
+    spark = events.sparkSession
+    table = daily_summary(spark, layout)
     if not table.exists():
         rebuild_daily_summary(events, layout)
-    arriving = landed.select(*flat_columns())
-    day = F.unix_date("event_date")
-    days = _unix_dates(having(arriving, "created_at").select(event_date()))
+    unloaded = Table(spark, f"{layout.checkpoints}/{layout.events_table}_daily", schemas.FLAT_EVENT).create_if_absent()
+    arriving = landed.select(*flat_columns()).union(unloaded.read())
+    days = [day for (day,) in having(arriving, "created_at").select(F.unix_date(event_date())).distinct().collect()]
+    new_parts = unloaded.stage(new_events(arriving, ids_within(events, id_ranges(arriving))))
     old = on_days(events, days).select(*arriving.columns, F.lit(False).alias("is_new"))
-    new = new_events(arriving, events).withColumn("is_new", F.lit(True))
+    new = unloaded.read_parts(new_parts).withColumn("is_new", F.lit(True))
 
-    with Scratch(events.sparkSession) as scratch:
+    with Scratch(spark) as scratch:
         fresh = scratch.table(_summarise(old.unionByName(new)))
-        changed = _unix_dates(_date_totals(fresh).subtract(_date_totals(table.read().filter(day.isin(days)))))
+        changed = _differing_dates(fresh, table.read().filter(F.unix_date("event_date").isin(days)))
         if changed:
-            table.replace_partitions(fresh.filter(day.isin(changed)))
+            table.replace_partitions(fresh.filter(_date_name().isin(changed)), "event_date", changed)
+    unloaded.commit(new_parts, unloaded.version().parts)
     return table.read()
 
 
@@ -72,9 +76,11 @@ def _summarise(events: DataFrame) -> DataFrame:
     return groups.agg(F.count("*").alias("event_count"), F.count_if("is_new").alias("added"))
 
 
-def _date_totals(summary: DataFrame) -> DataFrame:
-    return summary.groupBy("event_date").agg(F.sum("event_count"))
+def _date_name() -> Column:
+    return F.col("event_date").cast("string")
 
 
-def _unix_dates(dated: DataFrame) -> list[int]:
-    return [day for (day,) in dated.select(F.unix_date("event_date")).distinct().collect()]
+def _differing_dates(fresh: DataFrame, stored: DataFrame) -> list[str]:
+    """The hashes of the rows that both sides have cancel out."""
+    leftover = F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))).alias("leftover")
+    return [row[0] for row in fresh.unionByName(stored).groupBy(_date_name()).agg(leftover).collect() if row.leftover]

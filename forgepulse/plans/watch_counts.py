@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse import schemas
-from forgepulse.actions import log_preview, side_by_side
+from forgepulse.actions import log_preview
 from forgepulse.functions import hours
 from forgepulse.layout import Layout
 from forgepulse.operators import upsert
@@ -31,6 +31,11 @@ def main_table(spark: SparkSession, layout: Layout) -> Table:
     return Table(spark, layout.table_path(layout.watch_table), schemas.WATCH_TABLE)
 
 
+def opening_table(spark: SparkSession, layout: Layout) -> Table:
+    """The counts that predate all merges. A name goes back to them if all its hours are withdrawn."""
+    return Table(spark, layout.table_path(f"{layout.watch_table}_opening"), schemas.WATCH_TABLE)
+
+
 def staging_table(spark: SparkSession, layout: Layout) -> Table:
     return Table(spark, layout.table_path(f"{layout.watch_table}_staging"), schemas.WATCH_TABLE)
 
@@ -42,7 +47,7 @@ def run_hourly(spark: SparkSession, layout: Layout, run_time: datetime, missing_
     """
     hour = hours.due_hour(run_time)
     if hour in partitions.hours_in(spark, layout.archive):
-        return _ingest_and_merge(spark, layout, [hour])
+        return ingest_and_merge(spark, layout, [hour])
     problem = f"{hour}{hours.ARCHIVE_SUFFIX} is not in {layout.archive}"
     if not missing_ok:
         raise FileNotFoundError(problem)
@@ -62,14 +67,15 @@ def backfill(
     pending = partitions.hours_in(spark, layout.archive) - table.version().inputs
     due = sorted((hour for hour in pending if hours.lies_between(hour, first, last)), key=hours.start_of)
     for start in range(0, len(due), hours_per_commit):
-        _ingest_and_merge(spark, layout, due[start : start + hours_per_commit])
+        ingest_and_merge(spark, layout, due[start : start + hours_per_commit])
     return table.read()
 
 
 def rebuild(spark: SparkSession, layout: Layout) -> DataFrame:
     """Fill the main table from every hour in the lake in one pass, creating it if it is missing."""
-    counts = upsert.count_watches(lake.read_lake(spark, layout.lake))
-    return merge(stage(counts, layout), layout)
+    landed = lake.read_lake(spark, layout.lake)
+    hour_keys = partitions.hours_in(spark, layout.lake) or partitions.hours_of(landed)
+    return publish_and_merge(upsert.count_watches(landed), layout, hour_keys)
 
 
 def stage(counts: DataFrame, layout: Layout) -> DataFrame:
@@ -77,16 +83,16 @@ def stage(counts: DataFrame, layout: Layout) -> DataFrame:
     return staging_table(counts.sparkSession, layout).replace(upsert.newest_counts(counts)).read()
 
 
-def merge(staged: DataFrame, layout: Layout, hour_keys: Collection[str] = ()) -> DataFrame:
+def merge(staged: DataFrame, layout: Layout) -> DataFrame:
     """Merge counts with unique names into the main table, all or nothing, and return the table."""
     table = main_table(staged.sparkSession, layout).create_if_absent()
-    return table.update(lambda main: upsert.merged_table(main, staged), inputs=hour_keys).read()
+    return table.update(lambda main: upsert.merged_table(main, staged)).read()
 
 
-def publish_counts(counts: DataFrame, layout: Layout) -> None:
-    """Write each hour's counts to its own folder, most watched first, in as many parts as they need."""
+def publish_counts(counts: DataFrame, layout: Layout, hour_keys: Collection[str]) -> None:
+    """Replace the folders of these hours by their counts, most watched first, in as many parts as they need."""
     ordered = counts.withColumn("hour", hours.file_key()).orderBy("hour", *most_first("watch_count", "name"))
-    partitions.replace_partitions(ordered, layout.counts, ["hour"])
+    partitions.replace_partitions(ordered, layout.counts, "hour", hour_keys)
 
 
 def published_counts(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -95,10 +101,37 @@ def published_counts(spark: SparkSession, layout: Layout) -> DataFrame:
     return stored_positions(stored, within=["file_name"]).drop("hour")
 
 
-def _ingest_and_merge(spark: SparkSession, layout: Layout, hour_keys: list[str]) -> DataFrame:
-    counts = upsert.count_watches(land_archive(spark, layout, hour_keys))
-    _, staged = side_by_side(spark, lambda: publish_counts(counts, layout), lambda: stage(counts, layout))
+def ingest_and_merge(spark: SparkSession, layout: Layout, hour_keys: Collection[str]) -> DataFrame:
+    """Land, count and merge hours of the archive, and return the main table."""
+    return publish_and_merge(upsert.count_watches(land_archive(spark, layout, hour_keys)), layout, hour_keys)
+
+
+def publish_and_merge(counts: DataFrame, layout: Layout, hour_keys: Collection[str]) -> DataFrame:
+    """Make ``counts`` all that is known of these hours, and return the main table.
+
+    If some of them were merged before, the names that they no longer count are taken back too.
+    """
+    spark = counts.sparkSession
+    publish_counts(counts, layout, hour_keys)
+    published = partitions.hours_in(spark, layout.counts)
+    staged = stage(_read_published(spark, layout, published.intersection(hour_keys)), layout)
     log_preview(logger, "most watched", staged.orderBy(*most_first("watch_count", "name")), _PREVIEW_ROWS)
-    merged = merge(staged, layout, hour_keys)
-    logger.info("merged hours %s into %s", ", ".join(hour_keys), layout.watch_table)
-    return merged
+    table = main_table(spark, layout).create_if_absent()
+    merged_before = table.version().inputs
+    repeated = merged_before.intersection(hour_keys)
+
+    def change(main: DataFrame) -> DataFrame:
+        if repeated:
+            history = _read_published(spark, layout, (published & merged_before) - repeated)
+            opening = opening_table(spark, layout).create_if_absent().read()
+            main = upsert.without_hours(main, map(hours.start_of, repeated), staged, history, opening)
+        return upsert.merged_table(main, staged)
+
+    table.update(change, inputs=hour_keys)
+    logger.info("merged %d hours into %s", len(hour_keys), layout.watch_table)
+    return table.read()
+
+
+def _read_published(spark: SparkSession, layout: Layout, hour_keys: Collection[str]) -> DataFrame:
+    paths = partitions.input_paths(spark, layout.counts, hour_keys)
+    return spark.read.schema(schemas.HOURLY_WATCH_COUNT).options(**partitions.READ_EVERY_FILE).parquet(*paths)

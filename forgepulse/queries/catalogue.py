@@ -4,11 +4,22 @@ from __future__ import annotations
 
 import inspect
 
-from forgepulse.queries import actors, dashboard, estimated, event_upkeep, graphs, ingest, repos, streams, watch_table
+from forgepulse.queries import (
+    actors,
+    dashboard,
+    estimated,
+    event_upkeep,
+    graphs,
+    ingest,
+    repairs,
+    repos,
+    streams,
+    watch_table,
+)
 
 QUERIES = {
     name: function
-    for module in (ingest, watch_table, event_upkeep, dashboard, repos, actors, graphs, streams, estimated)
+    for module in (ingest, watch_table, repairs, event_upkeep, dashboard, repos, actors, graphs, streams, estimated)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgepulse.analytics import activity, requests
 from forgepulse.operators.periods import Period
-from forgepulse.plans import dashboards, restore, summaries
+from forgepulse.plans import dashboards, event_table, restore, summaries
 from forgepulse.queries import workspace
 from forgepulse.queries.sql_parts import EVENT_COLUMNS, EVENTS, LANDED, LINES, NEW_EVENTS, REQUESTS
 from forgepulse.sources import snapshot
@@ -31,7 +33,8 @@ def activity_dashboard(
     event_type: str | None = None,
 ) -> DataFrame:
     """All five panels of the activity page, by default for the month so far and its most frequent type."""
-    return dashboards.ActivityDashboard(snapshot.events(spark, folder)).panels(today, start, end, event_type)
+    layout = workspace.restored(spark, folder, restore.event_table)
+    return dashboards.ActivityDashboard(spark, layout).panels(today, start, end, event_type)
 
 
 ACTIVITY_DASHBOARD_SQL = f"""
@@ -208,6 +211,39 @@ GROUP BY period_start, period_end, panel, label, request_count QUALIFY position
 """
 
 
+def dashboard_result_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    """Serve all dashboard requests three times from stored answers: afresh, again, and after a load."""
+    layout = workspace.on_snapshot_lake(spark, folder, restore.event_table)
+    asked = snapshot.read(spark, folder, "dashboard_requests")
+
+    def serve(number: int) -> DataFrame:
+        figures = requests.headlines(*dashboards.ActivityDashboard(spark, layout).serve(asked))
+        return figures.select(F.lit(number).alias("round_number"), "*")
+
+    before_load = [serve(1), serve(2)]
+    event_table.load_lake(spark, layout)
+    return reduce(DataFrame.union, [*before_load, serve(3)])
+
+
+DASHBOARD_RESULT_REUSE_SQL = f"""
+WITH {EVENTS}, {LANDED}, {NEW_EVENTS}, {REQUESTS},
+asked AS (FROM requests, (VALUES (1), (2), (3)) passes(round_number)),
+shown AS (
+    SELECT round_number, request_id, asked.event_type AS chosen, known.*
+    FROM asked JOIN (SELECT *, false AS is_new FROM events UNION ALL BY NAME SELECT *, true AS is_new FROM new_events) known
+    ON event_date BETWEEN period_start AND period_end AND (round_number = 3 OR NOT is_new)),
+labels AS (
+    SELECT round_number, request_id, chosen, panel, label, count(*) AS n, bool_or(is_new) AS gained
+    FROM shown UNPIVOT INCLUDE NULLS (label FOR panel IN (event_type, actor_login, repo_name)) GROUP BY ALL)
+SELECT round_number, request_id, coalesce(sum(n) FILTER (panel = 'event_type'), 0)::BIGINT AS event_count,
+       coalesce(max(n) FILTER (panel = 'event_type' AND label = coalesce(chosen, label)), 0) AS type_count,
+       first(label ORDER BY n DESC, label) FILTER (panel = 'actor_login') AS top_actor,
+       first(label ORDER BY n DESC, label) FILTER (panel = 'repo_name') AS top_repo,
+       round_number > 1 AND NOT coalesce(bool_or(gained), false) AS reused
+FROM asked LEFT JOIN labels USING (round_number, request_id) GROUP BY round_number, request_id
+"""
+
+
 def daily_summary_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store the daily summary of the event table and refresh it with the lake's new events."""
     landed = snapshot.read(spark, folder, "landed_events")

@@ -5,15 +5,19 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgepulse.analytics import table_health
 from forgepulse.layout import Layout
-from forgepulse.plans import event_table, restore
+from forgepulse.operators.joins import lookup
+from forgepulse.operators.periods import Period
+from forgepulse.plans import compaction, event_table, restore
 from forgepulse.queries import workspace
 from forgepulse.queries.sql_parts import EVENT_COLUMNS, EVENTS, LANDED, NEW_EVENTS, VERSION_ORDER
 from forgepulse.sources import snapshot
 
 RELOADED_DAY = date(2025, 3, 28)
+COMPACTED = Period(date(2025, 1, 13), date(2025, 3, 27))
 
 
 def _with_event_table(spark: SparkSession, folder: str) -> Layout:
@@ -70,6 +74,28 @@ QUALIFY event_id IS NULL OR row_number() OVER (PARTITION BY event_id ORDER BY {V
 """
 
 
+def event_table_compaction(
+    spark: SparkSession, folder: str, period: Period = COMPACTED, target_bytes: int = compaction.TARGET_FILE_BYTES
+) -> DataFrame:
+    """Merge the hourly files of a period's dates, and list every date's rows and its files before and after."""
+    layout = workspace.restored(spark, folder, restore.event_table_by_hour)
+    table = event_table.stored_events(spark, layout)
+    before = compaction.files_per_date(table, table.version().parts)
+    events = compaction.compact_events(spark, layout, period, target_bytes)
+    after = compaction.files_per_date(table, table.version().parts).selectExpr("event_date", "files AS files_after")
+    copies = events.groupBy(*events.columns).count()
+    rows = copies.groupBy("event_date").agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+    return lookup(lookup(rows, before, "event_date"), after, "event_date").select(
+        "event_date",
+        F.col("event_date").between(period.start, period.end).eqNullSafe(True).alias("chosen"),
+        "row_count",
+        "distinct_rows",
+        F.col("files").alias("files_before"),
+        "files_after",
+        F.col("bytes").alias("bytes_before"),
+    )
+
+
 def event_day_reload(spark: SparkSession, folder: str, day: date = RELOADED_DAY) -> DataFrame:
     """Replace one day of the event table from the lake, and count the table's rows by hour."""
     return table_health.hourly_volume(event_table.reload_day(spark, _with_event_table(spark, folder), day))

@@ -10,7 +10,7 @@ from forgepulse.analytics import names, payloads, popularity, repositories
 from forgepulse.plans.summaries import store_report
 from forgepulse.queries import workspace
 from forgepulse.queries.dashboard import TODAY
-from forgepulse.queries.sql_parts import DAILY_WATCHES, EVENTS
+from forgepulse.queries.sql_parts import DAILY_WATCHES, EVENTS, PAYLOADS
 from forgepulse.sources import snapshot
 
 _SIGHTINGS = """sightings AS (
@@ -18,13 +18,15 @@ _SIGHTINGS = """sightings AS (
 
 
 def watches_per_repo(spark: SparkSession, folder: str) -> DataFrame:
-    """All-time watches per repository name, most watched first."""
+    """All-time watches per repository name, each event counted once, most watched first."""
     return popularity.total_watches(snapshot.events(spark, folder))
 
 
 WATCHES_PER_REPO_SQL = """
-SELECT repo_name AS name, count(*) AS watch_count FROM activity_events
-WHERE event_type = 'WatchEvent' AND repo_name IS NOT NULL GROUP BY name ORDER BY watch_count DESC, name
+SELECT repo_name AS name, count(*) AS watch_count FROM (
+    SELECT DISTINCT * FROM activity_events WHERE event_type = 'WatchEvent' AND repo_name IS NOT NULL
+    QUALIFY event_id IS NULL OR row_number() OVER (PARTITION BY event_id ORDER BY created_at, repo_name) = 1)
+GROUP BY name ORDER BY watch_count DESC, name
 """
 
 
@@ -227,3 +229,44 @@ SELECT repo_id, count(*) FILTER (action = 'opened') AS opened,
        coalesce(sum(deletions) FILTER (action = 'closed' AND was_merged), 0)::BIGINT AS lines_deleted
 FROM facts GROUP BY repo_id
 """
+
+
+def pull_request_merge_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pull request from opening to first review and merge, with its repository's median time to merge."""
+    return payloads.merge_times(snapshot.read(spark, folder, "landed_events"))
+
+
+PULL_REQUEST_MERGE_TIMES_SQL = f"""
+WITH {PAYLOADS},
+steps AS (
+    SELECT repo_id, try_cast(doc->>'number' AS BIGINT) AS number, type, happened_at, doc->'action' AS action,
+           doc->'$.pull_request.merged' AS merged,
+           min(happened_at) FILTER (type = 'PullRequestEvent' AND action = '"opened"')
+               OVER (PARTITION BY repo_id, number) AS opened_at
+    FROM payloads WHERE happened_at IS NOT NULL AND json_type(doc, 'number') LIKE '%BIGINT' AND number IS NOT NULL)
+SELECT repo_id, number, opened_at, min(happened_at) FILTER (type = 'PullRequestReviewEvent') AS first_review_at,
+       min(happened_at) FILTER (type = 'PullRequestEvent' AND action = '"closed"' AND merged = 'true') AS merged_at,
+       date_diff('second', opened_at, merged_at) AS seconds_to_merge,
+       median(seconds_to_merge) OVER (PARTITION BY repo_id) AS repo_median_seconds
+FROM steps WHERE happened_at >= opened_at GROUP BY repo_id, number, opened_at
+"""
+
+
+def push_commit_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each repository's commits from the push payloads, each with the push that first brought it."""
+    commits = payloads.commits(snapshot.read(spark, folder, "landed_events"))
+    return store_report(commits, workspace.empty(spark), "push_commits")
+
+
+PUSH_COMMIT_TABLE_SQL = f"""
+WITH {PAYLOADS},
+listed AS (
+    SELECT *, unnest(json_extract(doc, '$.commits[*]')) AS element FROM payloads
+    WHERE type = 'PushEvent' AND json_type(doc, 'commits') = 'ARRAY')
+SELECT repo_id, element->>'sha' AS sha, happened_at AS pushed_at, id AS event_id, actor.id AS actor_id,
+       if(json_type(doc, 'ref') = 'VARCHAR', doc->>'ref', NULL) AS ref,
+       if(json_type(element, 'message') = 'VARCHAR', element->>'message', NULL) AS message,
+       count(DISTINCT id) OVER (PARTITION BY repo_id, sha) AS push_count
+FROM listed WHERE json_type(element, 'sha') = 'VARCHAR'
+QUALIFY row_number() OVER (PARTITION BY repo_id, sha ORDER BY pushed_at, event_id, actor_id, ref, message) = 1
+"""

@@ -16,13 +16,21 @@ LANDED = f"""landed AS (
            date_diff('hour', date_trunc('hour', l.created_at), file_hour) AS hours_late
     FROM landed_events l)"""
 
+PAYLOADS = """payloads AS (
+    SELECT *, repo.id AS repo_id, date_trunc('second', created_at) AS happened_at,
+           CASE WHEN json_valid(payload) THEN payload END::JSON AS doc
+    FROM landed_events WHERE repo.id IS NOT NULL)"""
+
 NEW_EVENTS = f"""new_events AS (
     SELECT * FROM landed ANTI JOIN events USING (event_id) WHERE event_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {VERSION_ORDER}) = 1)"""
 
-LINES = rf"""objects AS (
+
+def judged_lines(table: str) -> str:
+    """The lines of a table as ``objects``, ``judged`` with their reasons, and the ``good`` ones as events."""
+    return rf"""objects AS (
     SELECT *, CASE WHEN json_valid(line) AND regexp_matches(line, '^\s*[{{]') THEN line END::JSON AS doc
-    FROM archive_lines WHERE regexp_matches(line, '\S')),
+    FROM {table} WHERE regexp_matches(line, '\S')),
 judged AS (
     SELECT *, CASE
         WHEN doc IS NULL THEN 'not_object'
@@ -38,9 +46,12 @@ good AS (
            (doc->>'$.actor.id')::BIGINT AS actor_id, doc->>'$.actor.login' AS actor_login,
            (doc->>'$.repo.id')::BIGINT AS repo_id, doc->>'$.repo.name' AS repo_name,
            make_timestamp(epoch_us(try_cast(doc->>'created_at' AS TIMESTAMPTZ))) AS exact_time,
-           date_trunc('second', exact_time) AS created_at, doc, file_name, {FILE_HOUR} AS file_hour
+           date_trunc('second', exact_time) AS created_at, doc, line_id, file_name, {FILE_HOUR} AS file_hour
     FROM judged WHERE reason IS NULL)"""
 
+
+LINES = judged_lines("archive_lines")
+
 ACCEPTED_COUNTS = f"""accepted AS (
     SELECT *, {FILE_HOUR} AS file_hour FROM watch_batches WHERE name IS NOT NULL
     QUALIFY count(*) OVER (PARTITION BY file_name, name) = 1)"""

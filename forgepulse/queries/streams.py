@@ -2,34 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
+from forgepulse.functions.events import WATCH
 from forgepulse.layout import Layout
-from forgepulse.plans import event_table, restore
+from forgepulse.plans import event_table, reports, restore
 from forgepulse.queries import workspace
 from forgepulse.queries.sql_parts import EVENT_COLUMNS, EVENTS, LANDED, LINES, VERSION_ORDER
-from forgepulse.sources import archive, lake
+from forgepulse.sources import partitions
 from forgepulse.streaming import closed_hours, counts, events
 
 _BATCHES = 3
 
+# An example of a user's Spark SQL over a deployment.
+WATCHES_AT_EVERY_STAGE = """
+SELECT repo_name, max(main_count) AS main_count, count_if(stage = 'table') AS table_watches,
+       count_if(stage = 'lake') AS lake_watches, count_if(stage = 'timely') AS timely_watches,
+       count_if(stage = 'late') AS late_watches
+FROM (
+    SELECT name AS repo_name, 'main' AS stage, watch_count AS main_count FROM watch_counts
+    UNION ALL SELECT repo_name, 'table', NULL FROM activity_events WHERE event_type = :watch
+    UNION ALL SELECT repo.name, 'lake', NULL FROM landed_events WHERE type = :watch
+    UNION ALL SELECT repo_name, 'timely', NULL FROM timely_events WHERE event_type = :watch
+    UNION ALL SELECT repo_name, 'late', NULL FROM late_events WHERE event_type = :watch)
+WHERE repo_name IS NOT NULL GROUP BY repo_name
+"""
+
 
-def _files_per_batch(waiting: DataFrame) -> int:
-    """The largest batch that still divides the waiting files into ``_BATCHES`` even batches or more."""
-    files = len(waiting.inputFiles())
-    return -(-files // _BATCHES) if files > (_BATCHES - 1) ** 2 else 1
+def _per_batch(waiting: Collection) -> int:
+    """The largest batch that still divides what is waiting into ``_BATCHES`` even batches or more."""
+    return -(-len(waiting) // _BATCHES) if len(waiting) > (_BATCHES - 1) ** 2 else 1
 
 
 def _replayed_lake(spark: SparkSession, folder: str, *tables: workspace.Restore) -> tuple[Layout, int]:
     layout = workspace.restored(spark, folder, restore.lake_files, *tables)
-    return layout, _files_per_batch(lake.read_lake(spark, layout.lake))
+    return layout, _per_batch(partitions.hours_in(spark, layout.lake))
 
 
 def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream raw hour files into a table of flat events, each file exactly once."""
     layout = workspace.restored(spark, folder, restore.archive_files)
-    files_per_batch = _files_per_batch(archive.read_lines(spark, layout.archive))
-    return events.ingest_archive(spark, layout, files_per_batch).drop("event_date")
+    per_batch = _per_batch(partitions.hours_in(spark, layout.archive))
+    return events.ingest_archive(spark, layout, per_batch).drop("event_date")
 
 
 STREAM_ARCHIVE_INGEST_SQL = f"WITH {LINES} SELECT {EVENT_COLUMNS} FROM good"
@@ -93,8 +109,8 @@ FROM watch_counts FULL JOIN newest USING (name)
 def stream_live_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's types and top ten accounts and repositories, kept current as events are appended."""
     layout = workspace.restored(spark, folder, restore.event_table)
-    stored = event_table.stored_events(spark, layout).take_over().read()
-    return counts.live_panels(spark, layout, _files_per_batch(stored))
+    stored = event_table.stored_events(spark, layout).take_over().version()
+    return counts.live_panels(spark, layout, _per_batch(stored.parts))
 
 
 STREAM_LIVE_DASHBOARD_SQL = f"""
@@ -124,3 +140,24 @@ SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY watch
        repo_name, watchers
 FROM watched QUALIFY position <= 10
 """
+
+
+def stored_tables_sql(spark: SparkSession, folder: str, statement: str = WATCHES_AT_EVERY_STAGE) -> DataFrame:
+    """Answer SQL over batch and stream tables by name: by default, each repository's watches at every stage."""
+    layout, per_batch = _replayed_lake(spark, folder, restore.event_table, restore.count_table)
+    events.route_late_events(spark, layout, per_batch)
+    return reports.answer_sql(spark, layout, statement, {"watch": WATCH})
+
+
+STORED_TABLES_SQL_SQL = f"""
+WITH {LANDED},
+in_table AS (SELECT repo_name, count(*) AS n FROM activity_events WHERE event_type = 'WatchEvent' GROUP BY ALL),
+in_lake AS (
+    SELECT repo_name, count(*) AS n, count(*) FILTER (hours_late > 2) AS late FROM landed
+    WHERE event_type = 'WatchEvent' GROUP BY ALL)
+SELECT repo_name, watch_count AS main_count, coalesce(in_table.n, 0) AS table_watches,
+       coalesce(in_lake.n, 0) AS lake_watches, coalesce(in_lake.n - late, 0) AS timely_watches,
+       coalesce(late, 0) AS late_watches
+FROM (SELECT name AS repo_name, watch_count FROM watch_counts)
+FULL JOIN in_table USING (repo_name) FULL JOIN in_lake USING (repo_name) WHERE repo_name IS NOT NULL
+"""

@@ -11,7 +11,7 @@ from forgepulse.operators import upsert
 from forgepulse.plans import count_files, restore, watch_counts
 from forgepulse.queries import workspace
 from forgepulse.queries.sql_parts import ACCEPTED_COUNTS, LANDED, LINES
-from forgepulse.sources import snapshot
+from forgepulse.sources import partitions, snapshot
 
 RUN_TIME = datetime(2025, 3, 31, 11, 20)
 STAGED_FILE = "2025-01-05-9.parquet"
@@ -74,8 +74,8 @@ QUALIFY row_number() OVER (PARTITION BY name ORDER BY file_hour DESC) = 1
 
 def hourly_watch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every landed hour's watches per repository, most watched first, and read them back."""
-    layout = workspace.empty(spark)
-    watch_counts.publish_counts(upsert.count_watches(snapshot.read(spark, folder, "landed_events")), layout)
+    layout, landed = workspace.empty(spark), snapshot.read(spark, folder, "landed_events")
+    watch_counts.publish_counts(upsert.count_watches(landed), layout, partitions.hours_of(landed))
     return watch_counts.published_counts(spark, layout)
 
 

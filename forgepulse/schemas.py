@@ -23,6 +23,8 @@ ACCOUNT = _struct(id=LongType(), login=StringType())
 REPOSITORY = _struct(id=LongType(), name=StringType())
 
 ARCHIVE_LINE = _struct(line_id=LongType(), file_name=StringType(), line=StringType())
+REJECTED_LINE = StructType([*ARCHIVE_LINE, StructField("reason", StringType())])
+REDELIVERED_LINE = StructType([*ARCHIVE_LINE, StructField("replaces_line_id", LongType())])
 
 # The id and the time stay text until they have been validated.
 RAW_EVENT = _struct(

@@ -10,39 +10,34 @@ from __future__ import annotations
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
 from forgepulse.functions import hours, json_text, utc
+from forgepulse.operators.joins import lookup
 from forgepulse.session import configured
 from forgepulse.sources import partitions
 
-READ_OPTIONS = {**partitions.READ_EVERY_FILE, "pathGlobFilter": "*.gz", "lineSep": "\n"}
+_READ_OPTIONS = {**partitions.READ_EVERY_FILE, "pathGlobFilter": "*.gz", "lineSep": "\n"}
 
 _LINES_PER_CHUNK = 16_000
 
 
 def read_lines(spark: SparkSession, folder: str, hour_keys: Collection[str] | None = None) -> DataFrame:
-    """The ``line_id``, ``file_name`` and ``line`` of every line of the given hours, or of all hours."""
-    paths = partitions.input_paths(spark, folder, hour_keys)
-    return spread_lines(named_lines(spark.read.options(**READ_OPTIONS).text(paths)))
+    """Every ``line`` of the given hours, or of all, with its ``file_name``, ``part`` and a rising ``line_id``.
 
-
-def named_lines(text: DataFrame) -> DataFrame:
-    """Label the rows of a text scan with the hour file they came from."""
-    file_name = hours.name_in_path(F.col("_metadata.file_path"), hours.ARCHIVE_SUFFIX)
-    return text.select(file_name.alias("file_name"), F.col("value").alias("line"))
-
-
-def spread_lines(scanned: DataFrame) -> DataFrame:
-    """Give freshly scanned lines a ``line_id`` in file order, and deal them out in chunks.
-
-    A gzip file can only be read by one task; in chunks, many tasks can parse and write it. A task
-    that is run again reads its files in the same order, so it deals the same chunks.
+    A gzip file can only be read by one task, so its lines are dealt out in chunks for many tasks to
+    parse. A task that is run again reads its files in the same order, so it deals the same chunks.
     """
-    numbered = scanned.select(F.monotonically_increasing_id().alias("line_id"), "*")
-    chunked = numbered.withColumn("chunk", F.floor(F.col("line_id") / _LINES_PER_CHUNK))
+    text = spark.read.options(**_READ_OPTIONS).text(partitions.input_paths(spark, folder, hour_keys))
+    lines = text.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        hours.name_in_path(F.col("_metadata.file_path"), hours.ARCHIVE_SUFFIX).alias("file_name"),
+        F.col("_metadata.file_name").alias("part"),
+        F.col("value").alias("line"),
+    )
+    chunked = lines.withColumn("chunk", F.floor(F.col("line_id") / _LINES_PER_CHUNK))
     return partitions.rebalance(chunked, "file_name", "chunk").drop("chunk")
 
 
@@ -67,7 +62,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     line, raw = F.col("line"), F.col("raw")
     raw_id, raw_time = raw["id"], raw["created_at"]
     typed = {"id": json_text.digits_to_long(raw_id), "time": utc.to_wall_clock_millis(json_text.iso_instant(raw_time))}
-    event = raw.withField("id", F.col("id")).withField("created_at", F.col("time"))
+    payload = json_text.exact_member(line, "payload", raw["payload"])
+    event = raw.withField("id", F.col("id")).withField("created_at", F.col("time")).withField("payload", payload)
     unparsed = F.when(~line.rlike(r"(?U)\S"), "blank").when(json_text.is_object(line), "bad_field")
     reason = (
         F.when(raw.isNull(), unparsed.otherwise("not_object"))
@@ -75,8 +71,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(raw_time.isNotNull() & F.isnull("time"), "bad_time")
     )
     return (
-        lines.withColumn("frame", json_text.parse_framed(line, schemas.RAW_EVENT))
-        .withColumn("raw", json_text.framed_object(F.col("frame"), line))
+        lines.withColumn("frame", json_text.parse_framed(line, schemas.RAW_EVENT, carrier="id"))
+        .withColumn("raw", json_text.framed_object(F.col("frame"), line, carrier="id"))
         .withColumns(typed)
         .select(*lines.columns, event.alias("event"), json_text.evaluated_once(reason).alias("reason"))
     )
@@ -95,10 +91,13 @@ def parsed_once(lines: DataFrame) -> Iterator[DataFrame]:
         parsed.unpersist()
 
 
+def landed_name() -> Column:
+    return F.concat(hours.file_key(), F.lit(hours.LANDED_SUFFIX)).alias("file_name")
+
+
 def good_events(parsed: DataFrame) -> DataFrame:
     """The good lines of ``parse_lines`` as rows of the lake."""
-    landed_name = F.concat(hours.file_key(), F.lit(hours.LANDED_SUFFIX))
-    return parsed.filter(F.col("reason").isNull()).select("event.*", landed_name.alias("file_name"))
+    return parsed.filter(F.col("reason").isNull()).select("event.*", landed_name())
 
 
 def is_bad() -> Column:
@@ -106,5 +105,16 @@ def is_bad() -> Column:
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
-    """The rejected lines of ``parse_lines``, unchanged, each with its reason."""
-    return parsed.filter(is_bad()).drop("event")
+    """The rejected lines of ``parse_lines``, unchanged, each with its reason.
+
+    For lines that were read from files, ``line_id`` becomes the number of the line in its hour, from 1;
+    the parts of an hour count on in the order of their names.
+    """
+    rejected = parsed.filter(is_bad())
+    if "part" in parsed.columns:
+        parts = parsed.groupBy("file_name", "part").agg(F.max("line_id").alias("last_id"), F.count("*").alias("lines"))
+        last_number = F.sum("lines").over(Window.partitionBy("file_name").orderBy("part"))
+        shifts = parts.select("file_name", "part", (last_number - F.col("last_id")).alias("shift"))
+        rejected = lookup(rejected, shifts, ["file_name", "part"])
+        rejected = rejected.withColumn("line_id", F.col("line_id") + F.col("shift"))
+    return rejected.select(*schemas.REJECTED_LINE.names)

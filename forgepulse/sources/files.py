@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
+import threading
 import uuid
-from datetime import datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+_PUBLISHING = threading.Lock()
 
 
 def _java(spark: SparkSession, class_name: str):
@@ -63,21 +67,41 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file so that readers see all of it or no file."""
+def parquet_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema in the footer of a Parquet file, or of a folder's first; unlike inference, this starts no job."""
+    system, location = locate(spark, path)
+    if system.getFileStatus(location).isDirectory():
+        inside = sorted(names(spark, path))
+        return parquet_schema(spark, f"{path}/{inside[0]}") if inside else StructType()
+    file = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(location, system.getConf())
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
+    try:
+        converter = _java(spark, "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter")
+        schema = converter(spark._jsparkSession.sessionState().conf()).convert(reader.getFileMetaData().getSchema())
+        return StructType.fromJson(json.loads(schema.json()))
+    finally:
+        reader.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str, modified: int | None = None) -> None:
+    """Create a small file so that readers see all of it or no file; ``modified`` is in seconds from the epoch."""
     system, location = locate(spark, path)
-    _, draft = locate(spark, f"{path}.{uuid.uuid4().hex}")
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    if modified is not None:
+        system.setTimes(draft, modified * 1000, -1)
+    # A local file system renames onto an existing file, so threads must not come between the two calls.
+    with _PUBLISHING:
+        if system.exists(location) or not system.rename(draft, location):
+            raise FileExistsError(path)
 
 
-def set_modified(spark: SparkSession, folder: str, moment: datetime) -> None:
+def set_modified(spark: SparkSession, folder: str, seconds: int) -> None:
     """Set the modification time of the files in a folder."""
     system, location = locate(spark, folder)
     for status in system.listStatus(location):
-        system.setTimes(status.getPath(), int(moment.timestamp() * 1000), -1)
+        system.setTimes(status.getPath(), seconds * 1000, -1)

@@ -6,14 +6,22 @@ It also reads single files named like ``2025-03-31-9.json.parquet`` that other t
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
 from forgepulse import schemas
+from forgepulse.actions import side_by_side
 from forgepulse.functions import hours
 from forgepulse.sources import files, partitions
+from forgepulse.sources.scratch import materialize
+
+# Each shape of payload takes a scan of its own; beyond so many, they are converted a group at a time.
+_SCANS_PER_PLAN = 128
 
 
 def read_lake(spark: SparkSession, prefix: str, hour_keys: Collection[str] | None = None) -> DataFrame:
@@ -35,19 +43,56 @@ def named_events(stored: DataFrame) -> DataFrame:
     return stored.withColumn("file_name", F.coalesce("file_name", from_path))
 
 
-def write_lake(landed: DataFrame, prefix: str) -> None:
-    """Store landed events as gzip Parquet, replacing only the hours they belong to."""
-    partitions.replace_hours(landed, prefix, compression="gzip")
+def read_with_payloads(spark: SparkSession, prefix: str, hour_keys: Collection[str] | None = None) -> DataFrame:
+    """``read_lake`` for jobs that need the payload, which other tools may have landed as a struct."""
+    if hour_keys is None and partitions.hours_in(spark, prefix):
+        hour_keys = partitions.hours_in(spark, prefix)
+    return with_text_payloads(spark, partitions.input_paths(spark, prefix, hour_keys))
+
+
+def with_text_payloads(spark: SparkSession, paths: list[str], schema: StructType = schemas.LANDED_EVENT) -> DataFrame:
+    """Read hours by the shape of payload that their footers state, and make each struct JSON text."""
+    by_shape = defaultdict(list, {StringType(): []})
+    for path, shape in zip(paths, side_by_side(spark, *[partial(_payload_shape, spark, path) for path in paths])):
+        by_shape[shape].append(path)
+
+    def read(shape: DataType | None) -> DataFrame:
+        declared = StructType([field for field in schema if field.name != "payload"])
+        reader = spark.read.schema(declared.add("payload", shape) if shape else declared)
+        rows = named_events(reader.options(**partitions.READ_EVERY_FILE).parquet(*by_shape[shape]))
+        if shape != StringType():
+            rows = rows.withColumn("payload", F.to_json("payload") if shape else F.lit(None).cast("string"))
+        return rows.select(*schema.names)
+
+    scans = [read(shape) for shape in by_shape]
+    while len(scans) > _SCANS_PER_PLAN:
+        scans = [*scans[_SCANS_PER_PLAN:], materialize(reduce(DataFrame.union, scans[:_SCANS_PER_PLAN]))]
+    return reduce(DataFrame.union, scans)
+
+
+def _payload_shape(spark: SparkSession, path: str) -> DataType | None:
+    """None if there are no payloads. A column of nothing but nulls is stored as integers by tools that infer types."""
+    shapes = {field.name: field.dataType for field in files.parquet_schema(spark, path)}
+    return shapes["payload"] if isinstance(shapes.get("payload"), (StringType, StructType, MapType)) else None
+
+
+def write_lake(landed: DataFrame, prefix: str, hour_keys: Collection[str] = ()) -> None:
+    """Store landed events as gzip Parquet, replacing the hours they belong to and emptying other ``hour_keys``."""
+    partitions.replace_hours(landed, prefix, hour_keys, compression="gzip")
 
 
 def register_external_table(spark: SparkSession, name: str, prefix: str) -> DataFrame:
     """Put a catalog table over the lake's files, copying nothing; dropping it leaves the files.
 
-    Registering again picks up the hours that have landed since.
+    Registering again picks up the hours that have landed since. A name that stands for other files is refused.
     """
     location = files.resolve(spark, prefix)
-    if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-    else:
+    if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, location, "parquet", schemas.LANDED_EVENT, **partitions.READ_EVERY_FILE)
+        return spark.table(name)
+    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+    registered = {row.col_name: row.data_type for row in described}.get("Location", "")
+    if not registered or files.locate(spark, registered)[1].toString() != location:
+        raise ValueError(f"{name} stands for {registered or 'a view'}, not for {location}")
+    spark.catalog.refreshTable(name)
     return spark.table(name)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,15 +21,26 @@ def rebalance(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
-def replace_partitions(rows: DataFrame, folder: str, by: Sequence[str], **options: str) -> None:
-    """Write the partitions that ``rows`` has rows for in place of their earlier content."""
-    writer = rows.write.options(partitionOverwriteMode="dynamic", **options)
-    writer.mode("overwrite").partitionBy(*by).parquet(folder)
+def replace_partitions(rows: DataFrame, folder: str, by: str, values: Collection[str] = (), **options: str) -> None:
+    """Write rows in place of their partitions' earlier content. The partitions of ``values`` are replaced
+    even if there is no row for them."""
+    spark = rows.sparkSession
+    present = {f"{by}={value}" for value in values}.intersection(files.names(spark, folder))
+    before = {name: set(files.names(spark, f"{folder}/{name}")) for name in present}
+    rows.write.options(partitionOverwriteMode="dynamic", **options).mode("overwrite").partitionBy(by).parquet(folder)
+    for name, earlier_files in before.items():
+        if earlier_files.intersection(files.names(spark, f"{folder}/{name}")):
+            rows.drop(by).limit(0).write.mode("overwrite").parquet(f"{folder}/{name}")
 
 
-def replace_hours(rows: DataFrame, folder: str, **options: str) -> None:
-    """Write rows into one subfolder for each hour that their ``file_name`` names."""
-    replace_partitions(rows.withColumn("hour", hours.file_key()), folder, ["hour"], **options)
+def replace_hours(rows: DataFrame, folder: str, hour_keys: Collection[str] = (), **options: str) -> None:
+    """Write rows into one subfolder for each hour that their ``file_name`` names, and empty the other ``hour_keys``."""
+    replace_partitions(rows.withColumn("hour", hours.file_key()), folder, "hour", hour_keys, **options)
+
+
+def hours_of(rows: DataFrame) -> list[str]:
+    """The hours that the ``file_name`` of some rows names."""
+    return [key for (key,) in rows.select(hours.file_key()).distinct().collect()]
 
 
 def hour_of_entry(name: str) -> str | None:
@@ -51,14 +62,16 @@ def input_paths(spark: SparkSession, folder: str, hour_keys: Collection[str] | N
     """The paths to read for some hours of a folder, or for all of it.
 
     Spark passes over files of zero bytes without a word. Such an hour file is a failed delivery,
-    so it is refused here, as is an hour that was asked for and is not there.
+    so it is refused here, as is an hour that was asked for and is not there. An hour that the library
+    has written as a folder supersedes a single file of that hour.
     """
     present = hour_paths(spark, folder)
-    wanted = dict(present).keys() if hour_keys is None else set(hour_keys)
-    if absent := wanted - dict(present).keys():
+    current = dict(sorted(present, key=lambda entry: entry[1].endswith(f"={entry[0]}")))
+    wanted = current.keys() if hour_keys is None else set(hour_keys)
+    if absent := wanted - current.keys():
         raise FileNotFoundError(f"hours missing from {folder}: {', '.join(sorted(absent))}")
-    chosen = [path for key, path in present if key in wanted]
+    chosen = [current[key] for key in sorted(wanted)]
     empty = [path for path in chosen if path.endswith((".gz", ".parquet")) and files.is_empty_file(spark, path)]
     if empty:
         raise OSError(f"hour files of zero bytes: {', '.join(empty)}")
-    return [folder] if hour_keys is None else chosen
+    return [folder] if hour_keys is None and len(current) == len(present) else chosen

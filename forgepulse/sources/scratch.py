@@ -9,12 +9,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.sources import files
 
+_running_job: ContextVar[ExitStack | None] = ContextVar("running_job", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on a single machine may do without one."""
@@ -27,13 +32,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A new folder of this run's own, removed on leaving a ``with`` block or else when Spark exits."""
+    """A new folder of this run's own, removed on leaving a ``with`` block, or its ``job``, or when Spark exits."""
 
     def __init__(self, spark: SparkSession) -> None:
         self.path = f"{shared_folder(spark)}/forgepulse-{uuid.uuid4().hex}"
         self._system, self._location = files.locate(spark, self.path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
+        if running := _running_job.get():
+            running.push(self)
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as read back from this folder."""
@@ -51,5 +58,13 @@ class Scratch:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them readable until Spark exits."""
+    """Compute ``rows`` once and keep them readable until the ``job`` ends, or else until Spark exits."""
     return Scratch(rows.sparkSession).table(rows)
+
+
+@contextmanager
+def job() -> Iterator[None]:
+    """Free the intermediate tables that a block makes when it ends. Store or fetch its results inside it."""
+    with ExitStack() as scratches:
+        scratches.callback(_running_job.reset, _running_job.set(scratches))
+        yield

@@ -8,6 +8,7 @@ from forgepulse import schemas
 
 SCHEMAS = {
     "archive_lines": schemas.ARCHIVE_LINE,
+    "redelivered_lines": schemas.REDELIVERED_LINE,
     "landed_events": schemas.LANDED_EVENT,
     "activity_events": schemas.FLAT_EVENT,
     "watch_counts": schemas.WATCH_COUNT,

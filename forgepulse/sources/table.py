@@ -1,21 +1,20 @@
-"""Stored Parquet tables whose content can be replaced all at once.
+"""Stored Parquet tables in which every change is all or nothing.
 
-Spark cannot overwrite a Parquet folder that it is reading, and an overwrite that fails leaves half
-a table. So each replacement is written to a new numbered folder and becomes current only when a
-marker file appears in it. Earlier versions stay for readers that are still using them.
-
-A table has one writer at a time.
+Spark cannot overwrite a Parquet folder that it is reading, and a write that fails leaves half of its
+rows. So each write goes to a new folder, and a numbered entry in the table's log lists the folders
+that make up the table. Files are never changed, so a reader keeps the version that it opened.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
-import secrets
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,32 +22,58 @@ from pyspark.sql.types import StructField, StructType
 
 from forgepulse.sources import files, partitions
 
-_MARKER = "_COMMITTED"
-
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer committed a version while this one was being written."""
+    """Another writer has changed what this one was replacing."""
 
 
 @dataclass(frozen=True)
-class Version:
-    """A state of a table: the files in ``folder`` and any ``adopted`` ones, and the ``inputs`` folded into it."""
+class Part:
+    """What one write put into one partition, and the range of the table's ``bounded`` column in it."""
 
     folder: str
+    least: int | None = None
+    greatest: int | None = None
+
+    def value(self, column: str) -> str:
+        """A partition column's value as the folder's name spells it."""
+        return re.search(f"/{column}=([^/]*)", self.folder).group(1)
+
+    def may_hold(self, ranges: Iterable[tuple[int, int]]) -> bool:
+        return self.least is not None and any(low <= self.greatest and self.least <= high for low, high in ranges)
+
+
+@dataclass(frozen=True)
+class Version:
+    """A state of a table: its ``parts``, any ``adopted`` files, and the names of the ``inputs`` folded into it."""
+
+    number: int
     schema: StructType
     table_created_at: datetime
-    inputs: frozenset[str]
-    adopted: str | None
+    parts: tuple[Part, ...] = ()
+    inputs: frozenset[str] = frozenset()
+    adopted: str | None = None
 
     @classmethod
-    def from_marker(cls, folder: str, text: str) -> Version:
-        marker = json.loads(text)
-        schema, created_at = StructType.fromJson(marker["schema"]), datetime.fromisoformat(marker["created_at"])
-        return cls(folder, schema, created_at, frozenset(marker["inputs"]), marker["adopted"])
+    def from_entry(cls, number: int, text: str) -> Version:
+        entry = json.loads(text)
+        schema, created_at = StructType.fromJson(entry["schema"]), datetime.fromisoformat(entry["created_at"])
+        parts = tuple(Part(*part) for part in entry["parts"])
+        return cls(number, schema, created_at, parts, frozenset(entry["inputs"]), entry["adopted"])
 
-    def marker(self) -> str:
+    def entry(self) -> str:
         described = {"schema": self.schema.jsonValue(), "created_at": self.table_created_at.isoformat()}
-        return json.dumps({**described, "inputs": sorted(self.inputs), "adopted": self.adopted})
+        parts = [(part.folder, part.least, part.greatest) for part in self.parts]
+        return json.dumps({**described, "parts": parts, "inputs": sorted(self.inputs), "adopted": self.adopted})
+
+    def parts_with(self, column: str, values: Iterable[object]) -> list[Part]:
+        wanted = set(map(str, values))
+        return [part for part in self.parts if part.value(column) in wanted]
+
+
+def state_of(parts: Iterable[Part], adopted: str | None = None) -> str:
+    """A digest that stays the same for as long as these are the files."""
+    return hashlib.sha256(repr((sorted(part.folder for part in parts), adopted)).encode()).hexdigest()[:32]
 
 
 @dataclass(frozen=True)
@@ -59,6 +84,7 @@ class Table:
         schema: the declared columns; those that are not nullable are checked on every write.
         partition_by: the columns that name subfolders.
         derive: adds columns that follow from the others, such as a partition date, to incoming rows.
+        bounded: an integer column whose range is recorded for each part.
     """
 
     spark: SparkSession
@@ -66,26 +92,27 @@ class Table:
     schema: StructType | None = None
     partition_by: tuple[str, ...] = ()
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    bounded: str | None = None
 
     def exists(self) -> bool:
-        return self._latest() is not None
+        return bool(self._numbers())
 
     def version(self) -> Version:
-        latest = self._latest()
-        if latest is None:
+        if not (numbers := self._numbers()):
             raise FileNotFoundError(f"no table at {self.path}")
-        return latest
+        return self._entry(numbers[-1])
 
     def create_if_absent(self) -> Table:
         if not self.exists():
-            self._commit(self._successor(None, self.schema), None)
+            with suppress(ConcurrentWriteError):
+                self._publish(self._blank(self.schema))
         return self
 
     def adopt(self, path: str) -> Table:
         """Create the table from Parquet files that lie elsewhere, without copying or ever changing them."""
         if self.exists():
             raise FileExistsError(f"there is a table at {self.path} already")
-        self._commit(self._successor(None, self.schema, adopted=files.resolve(self.spark, path)), None)
+        self._publish(self._blank(self.schema), adopted=files.resolve(self.spark, path))
         return self
 
     def take_over(self) -> Table:
@@ -94,59 +121,84 @@ class Table:
             self.update(lambda rows: rows)
         return self
 
-    def read(self) -> DataFrame:
-        return self._scan(self.version())
+    def read(self, wanted: Callable[[Part], bool] | None = None, version: Version | None = None) -> DataFrame:
+        """The current rows or those of a version. Parts that are not ``wanted`` are not even listed."""
+        version = version or self.version()
+        return self._scan(version.schema, list(filter(wanted, version.parts)), version.adopted)
 
-    def added_since(self, earlier: DataFrame) -> DataFrame:
-        """The rows of the files that an earlier ``read`` of the current version did not have."""
-        version = self.version()
-        added = set(self._scan(version).inputFiles()) - set(earlier.inputFiles())
-        reader = self.spark.read.schema(version.schema).option("basePath", version.folder)
-        return reader.parquet(*map(unquote, added)).select(*version.schema.names)
-
-    def superseded(self, keep: int) -> list[str]:
-        """The folders that are older than the current version and the ``keep`` folders before it."""
-        current = self.version().folder
-        older = [folder for folder in map(self._folder, sorted(self._numbers(), reverse=True)) if folder < current]
-        return older[keep:]
+    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        return self._scan(self.schema or self.version().schema, parts)
 
     def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> Table:
         """Make ``rows`` the whole table, creating it if needed.
 
         ``verify`` sees the written rows before any reader does and can refuse them by raising.
         """
-        base = self._latest()
-        version = self._successor(base, self.schema or rows.schema)
-        self._prepare(rows).write.partitionBy(*self.partition_by).parquet(version.folder)
+        schema = self.schema or rows.schema
+        base = self.version() if self.exists() else self._blank(schema)
+        parts = self.stage(rows)
         if verify:
-            verify(self._scan(version))
-        self._commit(version, base)
+            verify(self._scan(schema, parts))
+        self._publish(base, schema=schema, parts=tuple(parts), inputs=frozenset(), adopted=None)
         return self
 
     def update(self, change: Callable[[DataFrame], DataFrame], inputs: Iterable[str] = ()) -> Table:
         """Replace the table by ``change(table)``, recording ``inputs`` in the same commit."""
         base = self.version()
-        version = self._successor(base, base.schema, base.inputs.union(inputs))
-        self._prepare(change(self._scan(base))).write.partitionBy(*self.partition_by).parquet(version.folder)
-        self._commit(version, base)
+        parts = self.stage(change(self._scan(base.schema, base.parts, base.adopted)))
+        self._publish(base, parts=tuple(parts), inputs=base.inputs.union(inputs), adopted=None)
         return self
 
-    def append(self, rows: DataFrame) -> None:
-        """Add files to the current version. A failed append may have added some of the rows."""
-        # Under the default attempt number, Hadoop would also commit what a crashed append left behind.
-        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-        writer = self._prepare(rows).write.options(**attempt).mode("append")
-        writer.partitionBy(*self.partition_by).parquet(self.version().folder)
+    def append(self, rows: DataFrame, inputs: Iterable[str] = ()) -> DataFrame:
+        """Add rows, and return them as stored."""
+        parts = self.stage(rows)
+        self.commit(parts, inputs=inputs)
+        return self.read_parts(parts)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has rows for and leave the files of all others alone."""
-        partitions.replace_partitions(self._prepare(rows), self.take_over().version().folder, self.partition_by)
+    def replace_partitions(self, rows: DataFrame, column: str, values: Iterable[object]) -> None:
+        """Put ``rows``, even if there are none, in place of the partitions with these values of a column."""
+        replaced = self.take_over().version().parts_with(column, values)
+        self.commit(self.stage(rows), replaced)
 
-    def _prepare(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, as_partitioned: bool = False) -> list[Part]:
+        """Write rows that no reader sees yet, in few files or else one for each task that they are in."""
         rows = self.derive(rows)
         if self.schema:
             rows = rows.select(*[self._conform(field) for field in self.schema])
-        return partitions.rebalance(rows, *self.partition_by) if self.partition_by else rows
+        if self.partition_by and not as_partitioned:
+            rows = partitions.rebalance(rows, *self.partition_by)
+        folders = [f"write={uuid.uuid4()}"]
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folders[0]}")
+        for _ in self.partition_by:
+            folders = [f"{above}/{name}" for above in folders for name in files.names(self.spark, f"{self.path}/{above}")]
+        parts = [Part(folder) for folder in sorted(folders)]
+        return self._with_ranges(parts) if self.bounded and parts else parts
+
+    def commit(self, added: Sequence[Part], removed: Collection[Part] = (), inputs: Iterable[str] = ()) -> None:
+        """Exchange parts in one step. What other writers have added meanwhile stays."""
+        gone, inputs = set(removed), frozenset(inputs)
+        while added or gone or inputs:
+            base = self.version()
+            if not gone.issubset(base.parts):
+                raise ConcurrentWriteError(self.path)
+            kept = [part for part in base.parts if part not in gone]
+            try:
+                return self._publish(base, parts=(*kept, *added), inputs=base.inputs | inputs)
+            except ConcurrentWriteError:
+                if self.version().number == base.number:
+                    raise
+
+    def superseded(self, keep: int) -> list[str]:
+        """The folders and log entries that neither the current version nor the ``keep`` before it need."""
+        numbers = self._numbers()
+        old, recent = numbers[: -keep - 1], numbers[-keep - 1 :]
+        past, needed = ({part.folder for n in chosen for part in self._entry(n).parts} for chosen in (old, recent))
+        return [*(f"{self.path}/{folder}" for folder in sorted(past - needed)), *map(self._entry_path, old)]
+
+    def _with_ranges(self, parts: list[Part]) -> list[Part]:
+        folder = F.regexp_extract("_metadata.file_path", r".*/(write=.*)/", 1)
+        ranges = self.read_parts(parts).groupBy(F.url_decode(folder)).agg(F.min(self.bounded), F.max(self.bounded))
+        return sorted((Part(*row) for row in ranges.collect()), key=lambda part: part.folder)
 
     def _conform(self, field: StructField) -> Column:
         value = F.col(field.name).cast(field.dataType)
@@ -154,32 +206,30 @@ class Table:
             value = F.coalesce(value, F.raise_error(f"{field.name} is required in {self.path}"))
         return value.alias(field.name)
 
-    def _scan(self, version: Version) -> DataFrame:
-        rows = self.spark.read.schema(version.schema).parquet(version.folder).select(*version.schema.names)
-        if version.adopted:
-            rows = rows.unionByName(self.derive(self.spark.read.schema(version.schema).parquet(version.adopted)))
-        return rows
-
-    def _successor(
-        self, base: Version | None, schema: StructType, inputs: Iterable[str] = (), adopted: str | None = None
-    ) -> Version:
-        created_at = base.table_created_at if base else datetime.now(timezone.utc)
-        folder = self._folder(max(self._numbers(), default=0) + 1)
-        return Version(folder, schema, created_at, frozenset(inputs), adopted)
-
-    def _commit(self, version: Version, base: Version | None) -> None:
-        if self._latest() != base:
-            raise ConcurrentWriteError(self.path)
-        files.publish_text(self.spark, f"{version.folder}/{_MARKER}", version.marker())
-
-    def _latest(self) -> Version | None:
-        for folder in map(self._folder, sorted(self._numbers(), reverse=True)):
-            if files.exists(self.spark, f"{folder}/{_MARKER}"):
-                return Version.from_marker(folder, files.read_text(self.spark, f"{folder}/{_MARKER}"))
-        return None
+    def _scan(self, schema: StructType, parts: Sequence[Part], adopted: str | None = None) -> DataFrame:
+        others = self.derive(self.spark.read.schema(schema).parquet(adopted)) if adopted else None
+        if adopted and not parts:
+            return others
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*[f"{self.path}/{part.folder}" for part in parts]).select(*schema.names)
+        return rows.unionByName(others) if adopted else rows
+
+    def _blank(self, schema: StructType) -> Version:
+        return Version(0, schema, datetime.now(timezone.utc))
+
+    def _publish(self, base: Version, **changes: object) -> None:
+        version = replace(base, number=base.number + 1, **changes)
+        try:
+            files.publish_text(self.spark, self._entry_path(version.number), version.entry())
+        except FileExistsError as cause:
+            raise ConcurrentWriteError(self.path) from cause
+
+    def _entry(self, number: int) -> Version:
+        return Version.from_entry(number, files.read_text(self.spark, self._entry_path(number)))
 
     def _numbers(self) -> list[int]:
-        return [int(name[1:]) for name in files.names(self.spark, self.path) if re.fullmatch(r"v\d+", name)]
+        names = files.names(self.spark, f"{self.path}/log")
+        return sorted(int(name.removesuffix(".json")) for name in names if re.fullmatch(r"\d+\.json", name))
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/v{number:08d}"
+    def _entry_path(self, number: int) -> str:
+        return f"{self.path}/log/{number:08d}.json"

@@ -1,10 +1,14 @@
-"""Hourly counts that are emitted once, after a fixed wait for late events, and never revised."""
+"""Hourly counts that are emitted once, after a fixed wait for late events, and never revised.
+
+One stream reduces the landed hours to tallies by the hour of the event. A second one adds the
+tallies up, in the same batches, behind a watermark.
+"""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions import hours, utc
@@ -13,39 +17,52 @@ from forgepulse.layout import Layout
 from forgepulse.operators.filters import having
 from forgepulse.plans.summaries import store_report
 from forgepulse.session import configured
-from forgepulse.sources import files
+from forgepulse.sources import files, partitions
+from forgepulse.sources.table import Table
 from forgepulse.streaming import feeds
-from forgepulse.streaming.feeds import FILES_PER_BATCH
-from forgepulse.streaming.sinks import write_batch
+from forgepulse.streaming.feeds import HOURS_PER_BATCH
 
 logger = logging.getLogger(__name__)
 
 _NAME = "closed_hours"
+_COUNTS = ("event_count", "watch_count")
+_TALLY = "delivery string, hour_start timestamp_ltz, latest timestamp_ltz, event_count bigint, watch_count bigint"
 # The state is one row per open hour, and every batch writes a file for each of its partitions.
 _STATE_PARTITIONS = 2
 
 
-def emit_closed_hours(spark: SparkSession, layout: Layout, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def emit_closed_hours(spark: SparkSession, layout: Layout, per_batch: int = HOURS_PER_BATCH) -> DataFrame:
     """Append each hour's counts to ``closed_hours`` when the watermark passes it, and return that table.
 
     An emitted hour leaves the stream's state, so rows that come later are dropped. How many were,
     per hour, is stored as ``closed_hours_dropped``.
     """
-    delivered = _tally_deliveries(spark, layout)
+    tallies = _tally_deliveries(spark, layout, per_batch)
     counts = (
-        _timed_events(spark, layout, files_per_batch)
-        .withWatermark("created_at", f"{hours.LAG_HOURS} hours")
-        .groupBy(F.window("created_at", "1 hour"))
-        .agg(F.count("*").alias("event_count"), F.count_if(is_watch("type")).alias("watch_count"))
-        .select(F.col("window.start").alias("hour_start"), "event_count", "watch_count")
+        feeds.in_turn(spark, 1)
+        .schema(_TALLY)
+        .options(**partitions.READ_EVERY_FILE)
+        .parquet(tallies)
+        .withWatermark("latest", f"{hours.LAG_HOURS} hours")
+        .groupBy(F.window("latest", "1 hour"))
+        .agg(*_sums())
+        .select(F.col("window.start").alias("hour_start"), *_COUNTS)
+        .filter(F.col("event_count") > 0)
     )
-    output = layout.table_path(_NAME)
-    writer = counts.writeStream.format("parquet").option("path", output)
+    table = Table(spark, layout.table_path(_NAME), counts.schema).create_if_absent()
+
+    def append(closed: DataFrame, number: int) -> None:
+        # The batch is computed in any case, since that is what moves the stream's state on.
+        parts, batch = table.stage(closed), f"batch {number}"
+        if batch not in table.version().inputs:
+            table.commit(parts, inputs=[batch])
+
     with configured(spark, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
-        query = feeds.start(writer, f"{layout.checkpoints}/{_NAME}")
+        query = feeds.start_batches(counts, f"{layout.checkpoints}/{_NAME}", append)
     query.awaitTermination()
-    emitted = spark.read.schema(counts.schema).parquet(output)
 
+    by_hour = spark.read.schema(_TALLY).parquet(tallies).groupBy("hour_start")
+    delivered, emitted = by_hour.agg(F.sum("event_count").alias("delivered")), table.read()
     dropped = store_report(_dropped_rows(delivered, emitted), layout, f"{_NAME}_dropped")
     total = dropped.agg(F.sum("dropped_rows")).first()[0]
     if total:
@@ -53,30 +70,37 @@ def emit_closed_hours(spark: SparkSession, layout: Layout, files_per_batch: int
     return emitted
 
 
-def _timed_events(spark: SparkSession, layout: Layout, files_per_batch: int | None) -> DataFrame:
-    landed = having(feeds.landed_events(spark, layout.lake, files_per_batch), "created_at")
-    return landed.select(utc.from_wall_clock("created_at").alias("created_at"), "type")
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _COUNTS]
 
 
-def _tally_deliveries(spark: SparkSession, layout: Layout) -> DataFrame:
-    """All rows ever delivered per event hour, kept up by a stream that reads only the new files.
-
-    Spark's own ``numRowsDroppedByWatermark`` counts partial aggregates, not rows, so it cannot tell
-    how much was lost.
-    """
+def _tally_deliveries(spark: SparkSession, layout: Layout, per_batch: int) -> str:
+    """Write one file of tallies per batch, in which an hour that landed before counts only by its change."""
     checkpoint = f"{layout.checkpoints}/{_NAME}_deliveries"
-    tallies = f"{checkpoint}/tallies"
-    files.make_folder(spark, tallies)
-    stream = _timed_events(spark, layout, None).select(utc.hour_start("created_at").alias("hour_start"))
-    feeds.drain_batches(
-        stream, checkpoint, lambda batch, number: write_batch(batch.groupBy("hour_start").count(), tallies, number)
-    )
-    stored = spark.read.schema("hour_start timestamp_ltz, count bigint").parquet(tallies)
-    return stored.groupBy("hour_start").agg(F.sum("count").alias("delivered"))
+    folder = f"{checkpoint}/tallies"
+    files.make_folder(spark, folder)
+
+    def handle(landed: DataFrame, keys: list[str], number: int) -> None:
+        time = utc.from_wall_clock("created_at")
+        added = having(landed, "created_at").select(
+            hours.file_key(), utc.hour_start(time), time, F.lit(1), F.when(is_watch("type"), 1).otherwise(0)
+        )
+        earlier = spark.read.schema(f"{_TALLY}, batch int").parquet(folder)
+        withdrawn = earlier.filter((F.col("batch") < number) & F.col("delivery").isin(keys)).drop("batch")
+        changes = withdrawn.withColumns({name: -F.col(name) for name in _COUNTS}).union(added)
+        tally = changes.groupBy("delivery", "hour_start").agg(F.max("latest").alias("latest"), *_sums())
+        tally.coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch={number}")
+        files.set_modified(spark, f"{folder}/batch={number}", number + 1)
+
+    feeds.follow_lake(spark, layout.lake, checkpoint, per_batch, handle)
+    return folder
 
 
 def _dropped_rows(delivered: DataFrame, emitted: DataFrame) -> DataFrame:
-    """Per closed hour, the delivered rows that its emitted count lacks."""
+    """Per closed hour, the delivered rows that its emitted count lacks.
+
+    Spark's own ``numRowsDroppedByWatermark`` counts aggregates, not rows, so it cannot tell this.
+    """
     closed = utc.slot("hour_start", utc.HOUR) + hours.LAG_HOURS < utc.slot("newest", utc.HOUR)
     return (
         delivered.withColumn("newest", F.max("hour_start").over(Window.partitionBy()))

@@ -2,120 +2,115 @@
 
 from __future__ import annotations
 
-from posixpath import basename
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forgepulse.analytics.activity import PANEL_COLUMNS, RANKING_LENGTH, daily_panel_counts
+from forgepulse.analytics.activity import RANKING_LENGTH, daily_panel_counts
 from forgepulse.functions import utc
-from forgepulse.functions.events import event_date, flat_columns, is_watch
+from forgepulse.functions.events import flat_columns
 from forgepulse.layout import Layout
 from forgepulse.operators import upsert
 from forgepulse.operators.filters import watches
 from forgepulse.operators.ranking import most_first, top_rows
 from forgepulse.plans import watch_counts
 from forgepulse.plans.event_table import stored_events
-from forgepulse.sources.table import Table
+from forgepulse.sources.table import Part, Table, state_of
 from forgepulse.streaming import feeds
-from forgepulse.streaming.feeds import FILES_PER_BATCH
-from forgepulse.streaming.sinks import DailyPartials
-
-_TRENDING_STEP = 6 * utc.HOUR
+from forgepulse.streaming.feeds import HOURS_PER_BATCH
+from forgepulse.streaming.sinks import daily_partials, daily_table
 
+DATES_PER_BATCH = 31
 
-def _daily_table(spark: SparkSession, layout: Layout, name: str, columns: str) -> Table:
-    schema = StructType.fromDDL(f"event_date date, {columns}")
-    return Table(spark, layout.table_path(name), schema, ("event_date",)).create_if_absent()
+_TRENDING_STEP = 6 * utc.HOUR
+_LIVE_PANEL = "event_date date, panel string, position int, label string, count bigint"
 
 
-def merge_watch_counts(spark: SparkSession, layout: Layout, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def merge_watch_counts(spark: SparkSession, layout: Layout, per_batch: int = HOURS_PER_BATCH) -> DataFrame:
     """Merge the watch counts of newly landed hours into the main table, and return the table."""
     table = watch_counts.main_table(spark, layout).create_if_absent()
 
-    def watch_rows(landed: DataFrame) -> DataFrame:
-        return landed.filter(is_watch("type")).select("type", "repo", "file_name", "part")
+    def handle(landed: DataFrame, keys: list[str], _: int) -> None:
+        watch_counts.publish_and_merge(upsert.count_watches(landed), layout, keys)
 
-    def handle(batch: DataFrame, _: int) -> None:
-        whole_hours = batch.unionByName(watch_rows(feeds.remaining_parts(batch)))
-        watch_counts.merge(watch_counts.stage(upsert.count_watches(whole_hours), layout), layout)
-
-    stream = watch_rows(feeds.landed_events(spark, layout.lake, files_per_batch))
-    feeds.drain_batches(stream, f"{layout.checkpoints}/merge_into_{layout.watch_table}", handle)
+    feeds.follow_lake(spark, layout.lake, f"{layout.checkpoints}/merge_into_{layout.watch_table}", per_batch, handle)
     return table.read()
 
 
-def watches_by_event_hour(spark: SparkSession, layout: Layout, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def watches_by_event_hour(spark: SparkSession, layout: Layout, per_batch: int = HOURS_PER_BATCH) -> DataFrame:
     """Keep watches per repository and hour of the event; a late row corrects its own hour."""
     name = "watches_by_event_hour"
-    table = _daily_table(spark, layout, name, "hour_start timestamp_ltz, name string, watch_count bigint")
+    table = daily_table(spark, layout.table_path(name), "hour_start timestamp_ltz, name string, watch_count bigint")
     checkpoint = f"{layout.checkpoints}/{name}"
 
-    def handle(batch: DataFrame, number: int) -> None:
-        partials = DailyPartials.add(batch.groupBy(*batch.columns).count(), checkpoint, number)
-        totals = partials.read(partials.touched).groupBy(*batch.columns).agg(F.sum("count").alias("watch_count"))
-        table.replace_partitions(totals)
+    def handle(landed: DataFrame, keys: list[str], _: int) -> None:
+        groups = _watches_by_day(landed).groupBy(
+            "file_name", "day", utc.hour_start("created_at").alias("hour_start"), F.col("repo_name").alias("name")
+        )
+        with daily_partials(groups.count(), keys, checkpoint) as (touched, read):
+            totals = read(touched).groupBy("day", "hour_start", "name").agg(F.sum("count").alias("watch_count"))
+            table.replace_partitions(totals, "day", touched)
 
-    flat = feeds.landed_events(spark, layout.lake, files_per_batch).select(*flat_columns())
-    stream = watches(flat, "created_at").select(
-        event_date(), utc.hour_start("created_at").alias("hour_start"), F.col("repo_name").alias("name")
-    )
-    feeds.drain_batches(stream, checkpoint, handle)
-    return table.read()
+    feeds.follow_lake(spark, layout.lake, checkpoint, per_batch, handle)
+    return table.read().drop("day")
 
 
-def live_panels(spark: SparkSession, layout: Layout, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Keep each day's types and top accounts and repositories current as the event table grows.
+def live_panels(spark: SparkSession, layout: Layout, per_batch: int = DATES_PER_BATCH) -> DataFrame:
+    """Keep each day's types and top accounts and repositories current as the event table changes.
 
-    The stream follows appends to one version of the table, and starts afresh on a new version.
+    A date is counted afresh from the table's current files after any append, reload or rewrite of it.
     """
-    source = stored_events(spark, layout).version()
+    events = stored_events(spark, layout).take_over()
     name = f"{layout.events_table}_live_panels"
-    table = _daily_table(spark, layout, name, "panel string, position int, label string, count bigint")
-    checkpoint = f"{layout.checkpoints}/{name}/{basename(source.folder)}"
+    table = Table(spark, layout.table_path(name), StructType.fromDDL(_LIVE_PANEL), ("event_date",)).create_if_absent()
     panel, order = ["event_date", "panel"], most_first("count", "label")
 
-    def handle(batch: DataFrame, number: int) -> None:
-        partials = DailyPartials.add(daily_panel_counts(batch), checkpoint, number)
-        totals = partials.read(partials.touched).groupBy(*panel, "label").agg(F.sum("count").alias("count"))
+    def handle(dates: list[str], _: int) -> None:
+        rows = events.read_parts(events.version().parts_with("event_date", dates))
         position = F.row_number().over(Window.partitionBy(*panel).orderBy(*order))
-        types = totals.filter(F.col("panel") == "types").withColumn("position", position)
-        leaders = top_rows(totals.filter(F.col("panel") != "types"), RANKING_LENGTH, order, within=panel)
-        write = table.replace_partitions if number else table.replace
-        write(types.unionByName(leaders))
+        types = daily_panel_counts(rows, ("types",)).withColumn("position", position)
+        leaders = top_rows(daily_panel_counts(rows, ("actors", "repos")), RANKING_LENGTH, order, within=panel)
+        table.replace_partitions(types.unionByName(leaders), "event_date", dates)
+
+    def date_of(part: Part) -> str:
+        return part.value("event_date")
 
-    stream = feeds.flat_events(spark, source, files_per_batch).select("created_at", *PANEL_COLUMNS.values())
-    feeds.drain_batches(stream, checkpoint, handle)
+    states = {day: state_of(parts) for day, parts in groupby(sorted(events.version().parts, key=date_of), date_of)}
+    feeds.follow(spark, states, f"{layout.checkpoints}/{name}", per_batch, handle, announce_removals=True)
     return table.read()
 
 
-def trending_repos(spark: SparkSession, layout: Layout, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def trending_repos(spark: SparkSession, layout: Layout, per_batch: int = HOURS_PER_BATCH) -> DataFrame:
     """Keep the repositories with the most distinct watchers in 24-hour windows that start every 6 hours."""
     name = "live_trending_repos"
     columns = "window_start timestamp_ltz, position int, repo_name string, watchers bigint"
-    table = _daily_table(spark, layout, name, columns)
+    table = daily_table(spark, layout.table_path(name), columns)
     checkpoint = f"{layout.checkpoints}/{name}"
-
-    def handle(batch: DataFrame, number: int) -> None:
-        partials = DailyPartials.add(batch.distinct(), checkpoint, number)
-        # A watch lies in windows that start on its date or the day before; those reach into the next day.
-        starts = {*partials.touched, *[day - 1 for day in partials.touched]}
-        window = F.window("step", f"{utc.DAY} seconds", f"{_TRENDING_STEP} seconds")
-        watchers = (
-            partials.read([*starts, *[day + 1 for day in starts]])
-            .select(window["start"].alias("window_start"), "repo_name", "actor_id")
-            .filter(utc.slot("window_start", utc.DAY).isin(list(starts)))
-            .groupBy("window_start", "repo_name")
-            .agg(F.count_distinct("actor_id").alias("watchers"))
-        )
-        ranking = top_rows(watchers, RANKING_LENGTH, most_first("watchers", "repo_name"), within=["window_start"])
-        table.replace_partitions(ranking.withColumn("event_date", utc.date_of("window_start")))
-
-    flat = feeds.landed_events(spark, layout.lake, files_per_batch).select(*flat_columns())
-    step = F.timestamp_seconds(utc.slot("created_at", _TRENDING_STEP) * _TRENDING_STEP)
-    stream = watches(flat, "actor_id", "repo_name", "created_at").select(
-        event_date(), step.alias("step"), "repo_name", "actor_id"
-    )
-    feeds.drain_batches(stream, checkpoint, handle)
-    return table.read()
+    step = F.timestamp_seconds(utc.slot("created_at", _TRENDING_STEP) * _TRENDING_STEP).alias("step")
+    window = F.window("step", f"{utc.DAY} seconds", f"{_TRENDING_STEP} seconds")
+
+    def handle(landed: DataFrame, keys: list[str], _: int) -> None:
+        seen = _watches_by_day(landed, "actor_id", "repo_name").select("file_name", "day", step, "repo_name", "actor_id")
+        with daily_partials(seen.distinct(), keys, checkpoint) as (touched, read):
+            # A watch lies in windows that start on its date or the day before; those reach into the next day.
+            starts = touched | {day - 1 for day in touched}
+            watchers = (
+                read(starts | {day + 1 for day in starts})
+                .select(window["start"].alias("window_start"), "repo_name", "actor_id")
+                .withColumn("day", utc.slot("window_start", utc.DAY))
+                .filter(F.col("day").isin(list(starts)))
+                .groupBy("day", "window_start", "repo_name")
+                .agg(F.count_distinct("actor_id").alias("watchers"))
+            )
+            ranking = top_rows(watchers, RANKING_LENGTH, most_first("watchers", "repo_name"), within=["window_start"])
+            table.replace_partitions(ranking, "day", starts)
+
+    feeds.follow_lake(spark, layout.lake, checkpoint, per_batch, handle)
+    return table.read().drop("day")
+
+
+def _watches_by_day(landed: DataFrame, *filled: str) -> DataFrame:
+    flat = watches(landed.select("file_name", *flat_columns()), "created_at", *filled)
+    return flat.withColumn("day", utc.slot("created_at", utc.DAY))

@@ -1,81 +1,85 @@
-"""Streams that store events, each input row exactly once across batches and restarts."""
+"""Streams that store events, each input row exactly once across batches, restarts and repeated landings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forgepulse import schemas
 from forgepulse.actions import side_by_side
 from forgepulse.functions import hours
-from forgepulse.functions.events import flat_columns
+from forgepulse.functions.events import event_date, flat_columns
 from forgepulse.layout import Layout
-from forgepulse.operators.dedupe import new_events
-from forgepulse.plans.event_table import dated, stored_events
-from forgepulse.sources import archive, files, partitions
+from forgepulse.plans.event_table import stored_events, unstored_events
+from forgepulse.sources import archive, partitions
+from forgepulse.sources.table import Table
 from forgepulse.streaming import feeds
-from forgepulse.streaming.feeds import ARCHIVE_FILES_PER_BATCH, FILES_PER_BATCH
-from forgepulse.streaming.sinks import write_batch
+from forgepulse.streaming.feeds import HOURS_PER_BATCH
+from forgepulse.streaming.sinks import DELIVERY, by_delivery
 
+_ROUTED_EVENT = StructType([schemas.LANDED_EVENT["file_name"], *schemas.FLAT_EVENT]).add("hours_late", "long")
+_EVENT_ID = StructType([schemas.FLAT_EVENT["event_id"]])
 
-def ingest_archive(spark: SparkSession, layout: Layout, files_per_batch: int = ARCHIVE_FILES_PER_BATCH) -> DataFrame:
-    """Append the good lines of new hour files to ``streamed_events``, by date, and return that table."""
-    output = layout.table_path("streamed_events")
 
-    def handle(lines: DataFrame, number: int) -> None:
-        with archive.parsed_once(archive.spread_lines(lines)) as parsed:
-            good = partitions.rebalance(dated(archive.good_events(parsed).select(*flat_columns())), "event_date")
+def ingest_archive(spark: SparkSession, layout: Layout, per_batch: int = HOURS_PER_BATCH) -> DataFrame:
+    """Add the good lines of new hour files to ``streamed_events``, by date, and return that table."""
+    table = by_delivery(spark, layout.table_path("streamed_events"), schemas.DATED_EVENT, "event_date")
+    quarantine = f"{layout.quarantine}/streamed_lines"
+
+    def handle(lines: DataFrame, keys: list[str], _: int) -> None:
+        with archive.parsed_once(lines) as parsed:
+            good = archive.good_events(parsed).select("file_name", *flat_columns()).select("*", event_date())
             side_by_side(
                 spark,
-                lambda: write_batch(archive.bad_lines(parsed), f"{layout.quarantine}/streamed_lines", number),
-                lambda: write_batch(good, output, number, ["event_date"]),
+                lambda: partitions.replace_hours(archive.bad_lines(parsed), quarantine, keys),
+                lambda: table.replace_partitions(good, DELIVERY, keys),
             )
 
-    files.make_folder(spark, output)
-    stream = feeds.archive_lines(spark, layout.archive, files_per_batch)
-    feeds.drain_batches(stream, f"{layout.checkpoints}/ingest_archive", handle)
-    return spark.read.schema(schemas.DATED_EVENT).parquet(output).drop("batch")
+    feeds.follow_archive(spark, layout.archive, f"{layout.checkpoints}/ingest_archive", per_batch, handle)
+    return table.read().drop(DELIVERY)
 
 
-def route_late_events(spark: SparkSession, layout: Layout, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def route_late_events(spark: SparkSession, layout: Layout, per_batch: int = HOURS_PER_BATCH) -> DataFrame:
     """Split landed events into ``timely_events`` and, beyond the lag, ``late_events``; return the latter."""
-    timely, late = layout.table_path("timely_events"), layout.table_path("late_events")
+    timely, late = (by_delivery(spark, layout.table_path(f"{kind}_events"), _ROUTED_EVENT) for kind in ("timely", "late"))
     is_late = F.coalesce(F.col("hours_late") > hours.LAG_HOURS, F.lit(False))
 
-    def handle(batch: DataFrame, number: int) -> None:
+    def handle(landed: DataFrame, keys: list[str], _: int) -> None:
+        flat = landed.select("file_name", *flat_columns()).withColumn("hours_late", hours.hours_late("created_at"))
+        # The timely rows are nearly all, and lie by hour already.
+        replaced = timely.version().parts_with(DELIVERY, keys)
         side_by_side(
             spark,
-            lambda: write_batch(batch.filter(~is_late), timely, number),
-            lambda: write_batch(batch.filter(is_late), late, number),
+            lambda: timely.commit(timely.stage(flat.filter(~is_late), as_partitioned=True), replaced),
+            lambda: late.replace_partitions(flat.filter(is_late), DELIVERY, keys),
         )
 
-    files.make_folder(spark, late)
-    flat = feeds.landed_events(spark, layout.lake, files_per_batch).select("file_name", *flat_columns())
-    stream = flat.withColumn("hours_late", hours.hours_late("created_at"))
-    feeds.drain_batches(stream, f"{layout.checkpoints}/route_late_events", handle)
-    return spark.read.schema(stream.schema).parquet(late).drop("batch")
+    feeds.follow_lake(spark, layout.lake, f"{layout.checkpoints}/route_late_events", per_batch, handle)
+    return late.read().drop(DELIVERY)
 
 
-def append_new_events(spark: SparkSession, layout: Layout, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Append the first delivery of each landed event to the event table; return what this run appended.
+def append_new_events(spark: SparkSession, layout: Layout, per_batch: int = HOURS_PER_BATCH) -> DataFrame:
+    """Append the first delivery of each landed event to the event table; return all that this stream ever has.
 
     The table itself is the record of what has been seen, so a repeat is caught however long after
     the first delivery it comes, and a replayed batch finds its rows already there.
     """
     table = stored_events(spark, layout).create_if_absent()
-    before = table.read()
-
-    def deliveries(landed: DataFrame) -> DataFrame:
-        return landed.select(*flat_columns(), hours.file_hour().alias("delivered"), "part")
-
-    def append(batch: DataFrame) -> None:
-        whole_hours = batch.unionByName(deliveries(feeds.remaining_parts(batch)))
-        table.append(new_events(whole_hours, table.read(), prefer=["delivered"]))
-
-    def handle(batch: DataFrame, number: int) -> None:
-        without_id, quarantine = batch.filter(F.col("event_id").isNull()), f"{layout.quarantine}/streamed_events"
-        side_by_side(spark, lambda: write_batch(without_id, quarantine, number), lambda: append(batch))
-
-    stream = deliveries(feeds.landed_events(spark, layout.lake, files_per_batch))
-    feeds.drain_batches(stream, f"{layout.checkpoints}/append_to_{layout.events_table}", handle)
-    return table.added_since(before).select(*schemas.EVENT_COLUMNS)
+    checkpoint = f"{layout.checkpoints}/append_to_{layout.events_table}"
+    appended_ids = Table(spark, f"{checkpoint}/appended", _EVENT_ID).create_if_absent()
+
+    def append(flat: DataFrame) -> None:
+        parts = table.stage(unstored_events(flat.withColumn("hour", hours.file_hour()), table, prefer=["hour"]))
+        # Noted first: an id that is noted twice does no harm, but one that is never noted is lost.
+        appended_ids.append(table.read_parts(parts))
+        table.commit(parts)
+
+    def handle(landed: DataFrame, keys: list[str], _: int) -> None:
+        flat = landed.select("file_name", *flat_columns())
+        without_id, quarantine = flat.filter(F.isnull("event_id")), f"{layout.quarantine}/streamed_events"
+        side_by_side(spark, lambda: partitions.replace_hours(without_id, quarantine, keys), lambda: append(flat))
+
+    feeds.follow_lake(spark, layout.lake, checkpoint, per_batch, handle)
+    own_rows = table.read_parts(table.version().parts)
+    return own_rows.join(appended_ids.read(), "event_id", "left_semi").select(*schemas.EVENT_COLUMNS)

@@ -1,74 +1,89 @@
-"""File streams over the archive, the lake and the event table, and how to run them.
+"""Streams of whole hours, or whole dates, in their own order.
 
-A stream takes files in the order of their modification times and remembers in its checkpoint
-which it has seen.
+Spark's file streams take single files by modification time, and a file that is written again counts
+as new input. So a stream here reads announcements instead: one small file for each hour that is new
+or has changed, published in order beside the stream's checkpoint. A batch reads its hours whole and
+replaces whatever earlier deliveries of them gave, so neither batch sizes nor retries change a result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from posixpath import basename, dirname
-from urllib.parse import unquote
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from forgepulse import schemas
+from forgepulse.functions import hours
 from forgepulse.sources import archive, files, lake, partitions
-from forgepulse.sources.table import Version
 
-# An hour is one file in the archive, but may be hundreds in the lake or the event table.
-ARCHIVE_FILES_PER_BATCH = 24
-FILES_PER_BATCH = 5000
+HOURS_PER_BATCH = 24
 
+# Takes the rows of a batch, the keys of its hours and its number. It is called again for a batch that failed.
+Handler = Callable[[DataFrame, list[str], int], None]
+
+_GONE = "gone"
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    # By default Spark would ignore a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
+def follow_archive(spark: SparkSession, folder: str, checkpoint: str, per_batch: int, handle: Handler) -> None:
+    """Hand on the lines of the hour files that are new or changed since the last run."""
 
-def archive_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    reader = _reader(spark, files_per_batch).options(**archive.READ_OPTIONS)
-    return archive.named_lines(reader.text(*partitions.input_paths(spark, folder, None)))
+    def read(keys: list[str], number: int) -> None:
+        handle(archive.read_lines(spark, folder, keys), keys, number)
 
+    follow(spark, _hour_states(spark, folder), checkpoint, per_batch, read)
 
-def landed_events(spark: SparkSession, prefix: str, files_per_batch: int | None) -> DataFrame:
-    """Landed events, each with the path of the ``part`` it was read from."""
-    reader = _reader(spark, files_per_batch).schema(schemas.LANDED_EVENT).options(**partitions.READ_EVERY_FILE)
-    return _with_part(reader.parquet(*partitions.input_paths(spark, prefix, None)))
 
+def follow_lake(spark: SparkSession, prefix: str, checkpoint: str, per_batch: int, handle: Handler) -> None:
+    """Hand on the events of the hours that have landed, or landed again, since the last run."""
 
-def flat_events(spark: SparkSession, version: Version, files_per_batch: int) -> DataFrame:
-    """The events in a version of the event table, and those appended to it from now on."""
+    def read(keys: list[str], number: int) -> None:
+        handle(lake.read_lake(spark, prefix, keys), keys, number)
 
-    def stream(path: str) -> DataFrame:
-        reader = _reader(spark, files_per_batch).schema(schemas.FLAT_EVENT).options(**partitions.READ_EVERY_FILE)
-        return reader.option("basePath", dirname(path)).parquet(path)
+    follow(spark, _hour_states(spark, prefix), checkpoint, per_batch, read)
 
-    own = stream(version.folder)
-    return own.unionByName(stream(version.adopted)) if version.adopted else own
 
+def follow(
+    spark: SparkSession,
+    states: Mapping[str, str],
+    checkpoint: str,
+    per_batch: int,
+    handle: Callable[[list[str], int], None],
+    announce_removals: bool = False,
+) -> None:
+    """Announce, in the order of ``states``, each key whose state is new, and work through all announcements."""
+    folder = f"{checkpoint}/announcements"
+    files.make_folder(spark, folder)
+    earlier = sorted(files.names(spark, folder))
+    announced = dict(name.split("~")[1:] for name in earlier)
+    if announce_removals:
+        states = dict.fromkeys(announced, _GONE) | dict(states)
+    changed = [(key, state) for key, state in states.items() if announced.get(key) != state]
+    for turn, (key, state) in enumerate(changed, len(earlier) + 1):
+        files.publish_text(spark, f"{folder}/{turn:010d}~{key}~{state}", key, modified=turn)
 
-def _with_part(stored: DataFrame) -> DataFrame:
-    return lake.named_events(stored).withColumn("part", F.col("_metadata.file_path"))
+    def handle_keys(batch: DataFrame, number: int) -> None:
+        handle(sorted({key for (key,) in batch.collect()}), number)
 
+    start_batches(in_turn(spark, per_batch).text(folder), checkpoint, handle_keys).awaitTermination()
 
-def remaining_parts(batch: DataFrame) -> DataFrame:
-    """The landed events that complete a batch's hours, where it holds only some parts of an hour."""
-    spark = batch.sparkSession
-    held = {unquote(row.part) for row in batch.select("part").distinct().collect()}
-    folders = [folder for folder in set(map(dirname, held)) if partitions.hour_of_entry(basename(folder))]
-    whole = {f"{folder}/{name}" for folder in folders for name in files.names(spark, folder)}
-    return _with_part(lake.scan(spark, sorted(whole - held)))
+
+def in_turn(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader for files whose modification times are their turns."""
+    # By default Spark would ignore a file that is a week older than the newest one it has seen.
+    return spark.readStream.option("maxFileAge", "36500d").option("maxFilesPerTrigger", files_per_batch)
 
 
-def start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+def start_batches(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
     """Start a stream that ends when the files that are waiting now are done."""
-    return writer.option("checkpointLocation", f"{checkpoint}/progress").trigger(availableNow=True).start()
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{checkpoint}/progress")
+    return writer.trigger(availableNow=True).start()
 
 
-def drain_batches(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """Hand each batch and its number to ``handle``, which is called again for a batch that failed."""
-    start(stream.writeStream.foreachBatch(handle), checkpoint).awaitTermination()
+def _hour_states(spark: SparkSession, folder: str) -> dict[str, str]:
+    """For each hour in time order, a hash of its files' names, sizes and times. No file is opened."""
+    reader = spark.read.format("binaryFile").options(**partitions.READ_EVERY_FILE)
+    listed = reader.load(partitions.input_paths(spark, folder, None))
+    state = F.hex(F.bit_xor(F.xxhash64("_metadata.file_name", "length", "modificationTime")))
+    found = dict(listed.groupBy(hours.name_in_path(F.col("path"), "")).agg(state).collect())
+    return {key: found[key] for key in sorted(found, key=hours.start_of)}

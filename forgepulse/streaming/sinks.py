@@ -1,45 +1,61 @@
-"""Writing batches so that a replayed batch replaces its own earlier output."""
+"""Tables that keep rows by the hour that delivered them, so that a replayed or corrected hour replaces its own."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from forgepulse.sources import files, partitions
+from forgepulse.functions import hours
+from forgepulse.sources.table import Table
 
+DELIVERY = "delivery"
 
-def write_batch(rows: DataFrame, folder: str, number: int, by: Sequence[str] = ()) -> None:
-    """Write a batch's rows to subfolders of their own, below the partitions of ``by``."""
-    partitions.replace_partitions(rows.withColumn("batch", F.lit(number)), folder, [*by, "batch"])
 
+def by_delivery(spark: SparkSession, path: str, schema: StructType, *partition_by: str) -> Table:
+    """A table whose incoming rows name their hour in ``file_name``."""
 
-@dataclass(frozen=True)
-class DailyPartials:
-    """The partial aggregates of all batches so far, stored by ``event_date``.
+    def with_delivery(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(DELIVERY, hours.file_key())
 
-    Aggregates that must accept rows however late cannot expire their state. Kept in files instead
-    of Spark's state store, that state costs nothing until a batch touches its date again.
+    declared = StructType([*schema]).add(DELIVERY, "string").toNullable()
+    return Table(spark, path, declared, (*partition_by, DELIVERY), with_delivery).create_if_absent()
 
-    Dates go by their ``unix_date`` here, since Python's dates cannot carry every time an event may claim.
+
+@contextmanager
+def daily_partials(
+    partial: DataFrame, hour_keys: Collection[str], checkpoint: str
+) -> Iterator[tuple[set[int], Callable[[Iterable[int]], DataFrame]]]:
+    """Put a batch's aggregate in place of what its hours gave before.
+
+    The block gets the days that this touches, and a function that reads all hours' aggregates of some
+    days. The exchange is committed after the block, so a replay finds the same days touched.
+
+    Aggregates that must accept rows however late cannot expire their state. Kept in files instead of
+    Spark's state store, it costs nothing until a batch touches its ``day`` again. Days are numbered
+    from the epoch, since Python's dates cannot carry every time that an event may claim.
     """
+    table = by_delivery(partial.sparkSession, f"{checkpoint}/partials", partial.schema, "day")
+    version, added = table.version(), table.stage(partial)
+    removed = version.parts_with(DELIVERY, hour_keys)
+
+    def read(days: Iterable[int]) -> DataFrame:
+        wanted = set(map(str, days))
+        current = [*set(version.parts).difference(removed), *added]
+        return table.read_parts([part for part in current if part.value("day") in wanted])
+
+    yield {int(part.value("day")) for part in (*added, *removed)}, read
+    table.commit(added, removed)
+
+
+def daily_table(spark: SparkSession, path: str, columns: str) -> Table:
+    """A table that is replaced by numbered ``day``, and shows it as ``event_date`` too."""
+
+    def with_date(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("event_date", F.date_from_unix_date(F.col("day").cast("int")))
 
-    folder: str
-    template: DataFrame
-    touched: list[int]
-
-    @classmethod
-    def add(cls, partial: DataFrame, checkpoint: str, number: int) -> DailyPartials:
-        """Store a batch's aggregate beside the stream's progress and note the days it touches."""
-        folder, seen = f"{checkpoint}/partials", Observation()
-        grouped = partitions.rebalance(partial.withColumn("day", F.unix_date("event_date")), "day")
-        write_batch(grouped.observe(seen, F.collect_set("day").alias("days")), folder, number, ["day"])
-        return cls(folder, partial, seen.get["days"])
-
-    def read(self, days: Iterable[int]) -> DataFrame:
-        spark = self.template.sparkSession
-        stored = {f"day={day}" for day in days}.intersection(files.names(spark, self.folder))
-        reader = spark.read.schema(self.template.schema).options(**partitions.READ_EVERY_FILE)
-        return reader.parquet(*[f"{self.folder}/{name}" for name in stored])
+    schema = StructType.fromDDL(f"event_date date, {columns}, day bigint")
+    return Table(spark, path, schema, ("day",), with_date).create_if_absent()

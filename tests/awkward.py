@@ -27,6 +27,10 @@ PAYLOADS = [
     '{"a.b": 1.5, "a": {"b": 1e3, "c": {"d": {"e": {"f": [{"unseen": 1}]}}}}}',
     '{"\\u0061ction": "closed", "pull_request": {"merged": true, "additions": 3, "deletions": "4"}}',
     '{"action": "closed", "pull_request": {"merged": "true", "additions": 1.5}}',
+    '{"action": "closed", "number": 3, "pull_request": {"merged": true}}',
+    '{"ref": "main", "commits": [{"sha": "a", "message": "é"}, {"sha": "a"}, {"sha": 1}, "b", null, [{"sha": "c"}]]}',
+    '{"ref": 1, "commits": [{"sha": "a", "message": 2}, {"sha": "A"}]}',
+    '{"commits": {"sha": "d"}}',
     '{"action": "cut',
     '{"action": "trailing"} text',
     "{'action': 'quoted'}",
@@ -57,6 +61,11 @@ def tables(seed: int) -> dict[str, list]:
             (n, random.choice(DAYS), *random.choices([*DAYS, None, None], k=2), random.choice([*TYPES, *[None] * 9]))
             for n in range(40)
         ],
+        "redelivered_lines": [
+            (*row, random.choice([None, *random.sample(range(0, 850, 3), 9)]))
+            for row in _lines(random)
+            if row[1] != "2025-03-31-0.json.gz" and (row[1] != "2025-03-31-10.json.gz" or "Watch" not in row[2])
+        ],
     }
 
 

@@ -6,7 +6,8 @@ import gzip
 import json
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -122,6 +123,21 @@ def physical_plan(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of all that a block runs, filled in when it ends."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def last_execution() -> int:
+        bus.waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    spark.range(1).collect()
+    plans, before = [], last_execution()
+    yield plans
+    plans += [store.execution(n + 1).get().physicalPlanDescription() for n in range(before, last_execution())]
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -65,6 +66,8 @@ def test_from_an_hour_file_to_the_activity_page(run, select, capsys):
         assert run(command) == 0
     assert run("activity-page", "--today", "2025-03-31", "--event-type", "PushEvent") == 0
     assert "type_daily" in capsys.readouterr().out
+    assert [run("compact-events", "--start", "2025-03-31"), run("summary-page", "--today", "2025-03-31")] == [0, 0]
+    assert "team/a" in capsys.readouterr().out
     by_type = "SELECT event_type, sum(event_count) AS n FROM activity_events_daily GROUP BY event_type"
     assert select(by_type) == [("PushEvent", 1), ("WatchEvent", 4)]
     trend = """
@@ -90,6 +93,19 @@ def test_reports_become_tables(run, select):
         run("report", "trending_repos")
 
 
+def test_sql_sees_every_stream_output_and_can_change_nothing(run, select, capsys, tmp_path):
+    for name in ("archive", "late-events", "closed-hours"):
+        assert run("stream", name) == 0
+    outputs = {"closed_hours": 0, "late_events": 0, "streamed_events": 3, "timely_events": 1}
+    assert dict(select(" UNION ".join(f"SELECT '{name}' AS t, count(*) AS n FROM {name}" for name in outputs))) == outputs
+    assert run("sql", "SELECT name FROM popular WHERE name = :name", "--parameter", "name=x' OR '1'='1") == 0
+    assert "team/a" not in capsys.readouterr().out
+    overwrite = f"WITH one AS (SELECT 1 AS n) INSERT OVERWRITE DIRECTORY '{tmp_path}/new' USING parquet SELECT * FROM one"
+    for statement in ("DROP VIEW popular", overwrite):
+        with pytest.raises(ValueError, match="not a query"):
+            run("sql", statement)
+
+
 def test_derived_tables_and_their_old_versions(run, select, sample_snapshot, capsys):
     assert run("sample", "--fraction", "1") == 0
     assert run("precompute-rankings", "--requests", f"{sample_snapshot}/dashboard_requests.parquet") == 0
@@ -97,8 +113,9 @@ def test_derived_tables_and_their_old_versions(run, select, sample_snapshot, cap
     for _ in range(3):
         assert run("current-names") == 0
     assert run("old-versions", "--keep", "1") == 0
-    (folder,) = capsys.readouterr().out.splitlines()
-    assert folder.endswith("/warehouse/popular_current_names/v00000001")
+    folder, entry = capsys.readouterr().out.splitlines()
+    assert entry.endswith("/warehouse/popular_current_names/log/00000001.json")
+    assert Path(folder).name in Path(entry).read_text()
 
 
 def test_every_report_runs_on_a_deployment(spark, awkward_snapshot):

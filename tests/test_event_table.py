@@ -10,11 +10,26 @@ import pandas as pd
 import pytest
 
 from forgepulse import schemas
+from forgepulse.analytics.activity import activity_panels
+from forgepulse.layout import Layout
 from forgepulse.operators.periods import Period
-from forgepulse.plans import dashboards, event_table, summaries, watch_counts
-from forgepulse.sources import lake
+from forgepulse.plans import compaction, dashboards, event_table, restore, summaries, watch_counts
+from forgepulse.queries.event_upkeep import event_table_compaction
+from forgepulse.sources import lake, snapshot
 from forgepulse.sources.table import Table
-from tests.support import Stopped, bag, data_files, event, frame, land, landed, records, stop_on_call
+from tests.support import (
+    Stopped,
+    bag,
+    data_files,
+    event,
+    executed_plans,
+    frame,
+    land,
+    landed,
+    records,
+    stop_on_call,
+    write_snapshot,
+)
 
 DAY = date(2025, 3, 20)
 DAY_BEFORE = "2025-03-19 23:59:59"
@@ -66,9 +81,33 @@ def test_a_repair_does_not_disturb_a_reader_of_the_inflated_table(spark, layout)
 
 
 def test_compaction_leaves_one_file_per_date_and_every_row(spark, layout):
-    table_of(spark, layout, event(1), event(2, time=None)).append(frame(spark, [event(1)]))
-    compacted = event_table.compact(spark, layout)
-    assert (ids(compacted), len(compacted.inputFiles())) == ([1, 1, 2], 2)
+    table_of(spark, layout, event(1), event(2, time=None)).append(frame(spark, [event(1), event(3, time=None)]))
+    compacted = compaction.compact_events(spark, layout)
+    assert (ids(compacted), len(compacted.inputFiles())) == ([1, 1, 2, 3], 2)
+    assert set(compaction.compact_events(spark, layout).inputFiles()) == set(compacted.inputFiles())
+
+
+def test_compaction_disturbs_neither_readers_nor_appends_nor_other_dates(spark, layout, monkeypatch):
+    table = table_of(spark, layout, event(1), event(2, time=DAY_BEFORE))
+    table.append(frame(spark, [event(3), event(4, time=DAY_BEFORE)]))
+    opened = table.read()
+    stop_on_call(monkeypatch, compaction, "_verify", 1)
+    with pytest.raises(Stopped):
+        compaction.compact_events(spark, layout, Period(DAY, DAY))
+    assert set(table.read().inputFiles()) == set(opened.inputFiles())
+
+    monkeypatch.setattr(compaction, "_verify", lambda *_: table.append(frame(spark, [event(5)])))
+    compacted = compaction.compact_events(spark, layout, Period(DAY, DAY))
+    assert (ids(opened), ids(compacted)) == ([1, 2, 3, 4], [1, 2, 3, 4, 5])
+    assert [str(DAY) in path for path in set(compacted.inputFiles()) & set(opened.inputFiles())] == [False] * 2
+
+
+def test_the_compaction_report_counts_rows_and_files_by_date(spark, tmp_path):
+    times = ["2025-01-12 01:00", "2025-01-12 02:00", "2025-01-13 01:00", "2025-01-13 01:00", "2025-01-13 23:00", None]
+    report = event_table_compaction(spark, write_snapshot(tmp_path, activity_events=[event(time=t) for t in times]))
+    assert bag(report.drop("bytes_before")) == Counter(
+        [(date(2025, 1, 12), False, 2, 2, 2, 2), (date(2025, 1, 13), True, 3, 2, 2, 1), (None, False, 1, 1, 1, 1)]
+    )
 
 
 def test_reloading_a_day_leaves_the_files_of_other_days_alone(spark, layout):
@@ -83,7 +122,9 @@ def test_reloading_a_day_leaves_the_files_of_other_days_alone(spark, layout):
 def test_reloading_a_day_that_the_lake_lacks_empties_it(spark, layout):
     table_of(spark, layout, event(1, time=DAY_BEFORE), event(2), event(3, time=None))
     land(layout, "2025-03-19-23", [landed(5, time=DAY_BEFORE)])
+    written = data_files(layout.warehouse)
     assert ids(event_table.reload_day(spark, layout, DAY)) == [1, 3]
+    assert data_files(layout.warehouse) == written
 
 
 def test_reconciling_stores_the_ids_that_disagree(spark, layout):
@@ -110,6 +151,22 @@ def test_a_summary_refresh_rewrites_only_dates_with_new_events(spark, layout):
     assert refresh() == refreshed_files
 
 
+def test_refreshing_hour_by_hour_ends_like_refreshing_once(spark, layout, tmp_path):
+    table = table_of(spark, layout, event(1))
+    land(layout, "2025-03-20-12", [landed(2), landed(3), landed(5, time="2025-03-22 00:00")])
+    land(layout, "2025-03-20-13", [landed(4), landed(3, "ForkEvent"), landed(5, time=DAY_BEFORE)])
+
+    def refresh(place, *hour_keys):
+        return summaries.refresh_daily_summary(table.read(), lake.read_lake(spark, layout.lake, hour_keys), place)
+
+    refresh(layout, "2025-03-20-12")
+    at_once = refresh(Layout.under(str(tmp_path / "at once")), "2025-03-20-12", "2025-03-20-13")
+    assert bag(refresh(layout, "2025-03-20-13")) == bag(at_once)
+    assert bag(at_once, "event_count", "added") == Counter([(1, 0), (2, 2), (1, 1), (1, 1)])
+    event_table.load_lake(spark, layout)
+    assert bag(refresh(layout), "event_count", "added") == Counter([(1, 0), (2, 0), (1, 0), (1, 0)])
+
+
 def test_a_summary_takes_an_event_stamped_with_the_zero_time(spark, layout):
     land(layout, "2025-03-21-0", [landed(1, time="0001-01-01 00:00")])
     summary = summaries.refresh_daily_summary(frame(spark, []), lake.read_lake(spark, layout.lake), layout)
@@ -123,15 +180,46 @@ def test_precomputed_rankings_are_looked_up_by_period(spark, layout):
     assert bag(found, "panel", "label") == Counter([("actors", "user2"), ("repos", "team/r1")])
 
 
-def test_the_activity_page_takes_its_type_as_a_value_and_reuses_answers(spark):
+def test_the_activity_page_takes_its_type_as_a_value(spark, layout):
     quoted = "x' OR '1'='1"
-    dashboard = dashboards.ActivityDashboard(frame(spark, [event(), event(), event(kind=quoted, time=DAY_BEFORE)]))
+    table_of(spark, layout, event(), event(), event(kind=quoted, time=DAY_BEFORE))
+    dashboard = dashboards.ActivityDashboard(spark, layout)
     assert dashboard.page(DAY)["type_daily"].values.tolist() == [["2025-03-20", 2]]
     assert dashboard.page(DAY, event_type=quoted)["type_daily"].values.tolist() == [["2025-03-19", 1]]
-    assert dashboard.panels(DAY) is dashboard.panels(date(2025, 4, 1), date(2025, 3, 1), DAY)
     assert dashboard.page(DAY, start=date(2025, 3, 21)) == {}
 
 
+def test_a_stored_answer_outlasts_the_dashboard_until_its_period_changes(spark, layout):
+    table = table_of(spark, layout, event(1), event(1))
+    land(layout, "2025-03-19-23", [landed(9, time=DAY_BEFORE)])
+
+    def ask() -> tuple[int, bool]:
+        with executed_plans(spark) as plans:
+            panels = records(dashboards.ActivityDashboard(spark, layout).panels(DAY, DAY), "panel", "count")
+        return sum(count for panel, count in panels if panel == "daily"), "created_at" in "".join(plans)
+
+    assert [ask(), ask()] == [(2, True), (2, False)]
+    event_table.load_lake(spark, layout)
+    assert ask() == (2, False)
+    table.append(frame(spark, [event(2)]))
+    assert ask() == (3, True)
+    event_table.rewrite_without_repeats(spark, layout)
+    assert ask() == (2, True)
+    event_table.reload_day(spark, layout, DAY)
+    assert [ask(), ask()] == [(0, True), (0, False)]
+
+
+def test_pages_prepared_together_equal_those_computed_alone(spark, layout, awkward_snapshot):
+    restore.event_table(spark, awkward_snapshot, layout)
+    asked, dashboard = snapshot.read(spark, awkward_snapshot, "dashboard_requests"), dashboards.ActivityDashboard(spark, layout)
+    dashboard.serve(asked)
+    stored = data_files(layout.warehouse)
+    for _, today, start, end, kind in records(asked)[:8]:
+        alone = activity_panels(snapshot.events(spark, awkward_snapshot), Period.requested(today, start, end), kind)
+        assert bag(dashboard.panels(today, start, end, kind)) == bag(alone)
+    assert data_files(layout.warehouse) == stored
+
+
 def test_the_popularity_page_tells_an_empty_table_and_its_creation_time(spark, layout):
     table = watch_counts.main_table(spark, layout).create_if_absent()
     empty = dashboards.popularity_page(spark, layout, "http://code.example/")

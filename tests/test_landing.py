@@ -7,13 +7,14 @@ import logging
 from collections import Counter
 from pathlib import Path
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from forgepulse import schemas
 from forgepulse.analytics import lake_health
-from forgepulse.plans import cleaning, compaction, landing
+from forgepulse.plans import cleaning, compaction, landing, reports
 from forgepulse.session import configured
 from forgepulse.sources import archive, lake
 from forgepulse.sources.table import Table
@@ -53,6 +54,25 @@ def test_landing_keeps_events_nested_and_sets_bad_lines_aside(spark, layout):
     assert records(rejected, "file_name", "line", "reason") == [("2025-03-31-9.json.gz", good[:20], "not_object")]
 
 
+def test_files_hold_just_the_declared_columns_and_payload_numbers_as_they_came(spark, layout):
+    payloads = [
+        '{"a":0.12345678901234567890123,"b":[1e400,-1E-400,2.50],"c":"1.0 \\" 2.0","d":123456789012345678901234567890}',
+        '{"long":"' + "\\n1.5" * 30_000 + '","n":[' + "1," * 30_000 + "0.10]}",
+    ]
+    unknown = '"_checksum": "ab12", "unparsed": 1.5, "items": []'
+    deliver(layout, "2025-03-31-9", [f'{{{unknown}, "payload": {payload}}}' for payload in payloads])
+    assert sorted(records(landing.land_archive(spark, layout), "payload")) == [(payload,) for payload in payloads]
+    assert [pq.read_schema(path).names for path in data_files(layout.lake)] == [schemas.LANDED_EVENT.names]
+
+
+def test_quarantined_lines_bear_their_numbers_in_their_files(spark, layout):
+    deliver(layout, "2025-03-31-9", [line(), "{", "", "["])
+    deliver(layout, "2025-03-31-10", ["}", *[line()] * 40_000, "]"])
+    landing.land_archive(spark, layout)
+    numbers = dict(records(landing.quarantined_lines(spark, layout), "line", "line_id"))
+    assert numbers == {"{": 2, "[": 4, "}": 1, "]": 40_002}
+
+
 def test_landing_again_replaces_only_its_own_hours(spark, layout):
     deliver(layout, "2025-03-31-1", [line("1")])
     deliver(layout, "2025-03-31-10", [line("2")])
@@ -86,6 +106,10 @@ def test_strict_landing_leaves_nothing_of_a_faulty_hour(spark, layout, caplog):
     assert {path.parent.name for path in data_files(layout.lake)} == {"hour=2025-03-31-9"}
     assert "2025-03-31-10.json.gz not landed" in caplog.text
 
+    deliver(layout, "2025-03-31-9", [line("1"), line("1"), "{"])
+    again = landing.land_strictly(archive.read_lines(spark, layout.archive, ["2025-03-31-9"]), layout)
+    assert records(again, "status", "first_bad_line", "landed_rows") == [("failed", 3, 0)]
+
 
 def test_a_line_counts_once_for_a_path_that_it_spells_twice(spark):
     drift = lake_health.schema_drift(lines_of(spark, ['{"org.id": 1, "org": {"id": 2}}', '{"org": [{"id": 3}]}']))
@@ -144,6 +168,20 @@ def test_compaction_moves_late_rows_to_their_own_hour(spark, layout):
     assert len(compacted.inputFiles()) == 3
 
 
+@pytest.mark.parametrize("scans_per_plan", [2, 128])
+def test_struct_payloads_of_any_shape_are_compacted_and_reported_as_json(spark, layout, monkeypatch, scans_per_plan):
+    monkeypatch.setattr(lake, "_SCANS_PER_PLAN", scans_per_plan)
+    payloads = [{"action": "started"}, {"number": 1, "commits": [{"sha": "a"}]}, {"number": "one"}, None]
+    for hour, payload in enumerate(payloads):
+        inferred = pd.DataFrame([landed(hour, "PushEvent", payload=payload)] * 3, index=[0, 0, 1])
+        inferred.astype({"created_at": "datetime64[ms]"}).to_parquet(land(layout, f"2025-03-20-{hour}", []))
+    land(layout, "2025-03-20-4", [landed(4, payload='{"text": true}')])
+    compacted = compaction.compact_lake(spark, layout)
+    found = {number: json.loads(text or "null") for number, text in records(compacted, "id", "payload")}
+    assert (found, compacted.count()) == (dict(enumerate([*payloads, {"text": True}])), 13)
+    assert records(reports.refresh(spark, layout, "push_commits"), "sha", "push_count") == [("a", 1)]
+
+
 def test_a_compaction_that_loses_rows_is_not_published(spark, layout, monkeypatch):
     land(layout, "2025-03-28-9", [landed(1), landed(2)])
     monkeypatch.setattr("forgepulse.sources.partitions.rebalance", lambda rows, *_: rows.filter("id = 1"))
@@ -158,5 +196,7 @@ def test_an_external_table_follows_the_lake_and_does_not_own_it(spark, layout):
     land(layout, "2025-03-28-10", [landed(2)])
     lake.register_external_table(spark, "outside", layout.lake)
     assert records(spark.sql("SELECT repo.name, count(*) FROM outside GROUP BY 1")) == [("team/a", 2)]
+    with pytest.raises(ValueError, match="stands for"):
+        lake.register_external_table(spark, "outside", str(first.parents[1]))
     spark.sql("DROP TABLE outside")
     assert first.exists()

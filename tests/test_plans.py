@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,14 +13,14 @@ from forgepulse import schemas
 from forgepulse.analytics import activity
 from forgepulse.operators import dedupe, upsert
 from forgepulse.operators.joins import lookup
-from forgepulse.operators.periods import Period
+from forgepulse.operators.periods import Period, within_any
 from forgepulse.operators.ranking import top_rows
-from forgepulse.plans.event_table import stored_events
+from forgepulse.plans.event_table import load_lake, stored_events
 from forgepulse.queries import dashboard
 from forgepulse.session import configured
 from forgepulse.sources import archive, snapshot
 from forgepulse.sources.scratch import materialize
-from tests.support import deliver, event, frame, line, physical_plan
+from tests.support import deliver, event, executed_plans, frame, land, landed, line, physical_plan, records
 
 
 def test_period_and_type_reach_the_scan_which_reads_two_columns(spark, sample_snapshot):
@@ -44,7 +45,9 @@ def test_counting_watches_reads_only_the_name_of_the_nested_repository(spark, sa
 
 @pytest.mark.parametrize("query", [dashboard.top_actors, dashboard.popularity_dashboard])
 def test_a_ranking_does_not_sort_everything(spark, sample_snapshot, query):
-    plan = physical_plan(query(spark, sample_snapshot))
+    with executed_plans(spark) as plans:
+        query(spark, sample_snapshot).collect()
+    plan = "".join(plans)
     assert "TakeOrderedAndProject" in plan
     assert "rangepartitioning" not in plan
 
@@ -55,9 +58,11 @@ def test_a_ranking_within_groups_is_cut_before_the_shuffle(spark, sample_snapsho
 
 
 @pytest.mark.parametrize("select", [archive.good_events, archive.bad_lines])
-def test_each_line_is_parsed_once(spark, sample_snapshot, select):
+def test_each_line_is_parsed_once_unless_its_payload_holds_fractions(spark, sample_snapshot, select):
     parsed = archive.parse_lines(snapshot.read(spark, sample_snapshot, "archive_lines"))
-    assert physical_plan(select(parsed)).count("from_json(") == 1
+    plan = physical_plan(select(parsed))
+    for_fractions = re.findall(r"CASE WHEN RLIKE\(\S+payload, \S+ THEN regexp_replace\(from_json\(", plan)
+    assert plan.count("from_json(") - len(for_fractions) == 1 >= len(for_fractions)
 
 
 def test_a_small_hour_is_not_parsed_in_thousands_of_tasks(spark, layout):
@@ -69,12 +74,39 @@ def test_a_small_hour_is_not_parsed_in_thousands_of_tasks(spark, layout):
 
 def test_a_load_looks_only_at_stored_ids_near_the_arriving_ones(spark, sample_snapshot):
     arriving = frame(spark, [event(event_id) for event_id in (9_000, 9_100, 9_200, 5)])
-    plan = physical_plan(dedupe.new_events(arriving, snapshot.events(spark, sample_snapshot)))
+    plan = physical_plan(dedupe.ids_within(snapshot.events(spark, sample_snapshot), dedupe.id_ranges(arriving)))
     pushed = re.findall(r"GreaterThanOrEqual\(event_id,(\d+)\),LessThanOrEqual\(event_id,(\d+)\)", plan)
     assert sorted(pushed) == [("5", "5"), ("9000", "9000"), ("9100", "9200")]
     assert "ReadSchema: struct<event_id:bigint>" in plan
 
 
+def test_a_load_reads_the_lake_once_and_opens_only_parts_with_nearby_ids(spark, layout):
+    table = stored_events(spark, layout).replace(frame(spark, [event(1, time="2025-01-01"), event(9_000)]))
+    (old,) = Path(table.path).glob("*/event_date=2025-01-01/*.parquet")
+    old.write_bytes(b"made-up damage, which fails any job that opens the file")
+    land(layout, "2025-03-20-12", [landed(9_000), landed(9_001)])
+    with executed_plans(spark) as plans:
+        appended = load_lake(spark, layout)
+    assert records(appended, "event_id") == [(9_001,)]
+    assert "".join(plans).count("ReadSchema: struct<id:") == 1
+    (tree,) = [plan.partition("== Initial Plan ==")[0] for plan in plans if "LeftAnti" in plan]
+    assert tree.rindex("SortAggregate") < tree.index("LeftAnti")
+
+
+def test_a_fresh_activity_page_scans_its_period_once(spark, sample_snapshot):
+    panels = activity.activity_panels(snapshot.events(spark, sample_snapshot), dashboard.MONTH)
+    assert physical_plan(panels).count("ReadSchema") == 1
+
+
+def test_the_requested_periods_reach_the_scan_as_merged_ranges(spark, layout):
+    days = [f"2025-03-{day:02d}" for day in range(1, 12)]
+    stored = stored_events(spark, layout).replace(frame(spark, [event(n, time=day) for n, day in enumerate(days, 1)]))
+    asked = [(date(2025, 3, first), date(2025, 3, last)) for first, last in [(2, 5), (3, 4), (6, 6), (9, 10), (11, 1)]]
+    chosen = within_any(stored.read(), frame(spark, asked, "period_start date, period_end date"))
+    assert sorted(number for (number,) in records(chosen, "event_id")) == [2, 3, 4, 5, 6, 9, 10]
+    assert re.search(r"PartitionFilters: .*03-02.*03-07.*03-09.*03-11", physical_plan(chosen))
+
+
 @pytest.mark.parametrize(("threshold", "join"), [("10m", "BroadcastHashJoin"), ("1", "SortMergeJoin")])
 def test_a_merge_broadcasts_the_staged_names_only_if_they_measure_small(spark, sample_snapshot, threshold, join):
     main = spark.read.schema(schemas.WATCH_TABLE).parquet(snapshot.path(sample_snapshot, "watch_counts"))

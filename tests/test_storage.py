@@ -71,12 +71,10 @@ def test_adopted_files_are_read_in_place_and_never_changed(spark, layout, tmp_pa
     table = stored_events(spark, layout).adopt(str(source))
     assert not data_files(layout.warehouse)
 
-    before = table.read()
-    table.append(frame(spark, [event(4)]))
-    assert records(table.added_since(before), "event_id") == [(4,)]
+    assert records(table.append(frame(spark, [event(4)])), "event_id") == [(4,)]
     assert bag(table.read().drop("event_date")) == bag(frame(spark, [*old, event(4)]))
 
-    table.replace_partitions(frame(spark, [event(5)]))
+    table.replace_partitions(frame(spark, [event(5)]), "event_date", ["2025-03-20"])
     assert bag(table.read(), "event_id") == Counter([(1,), (3,), (5,)])
     assert table.version().adopted is None
     assert source.read_bytes() == content
@@ -99,6 +97,17 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert kept.count() == 2
 
 
+def test_a_job_frees_the_tables_of_all_its_steps_and_no_others(spark):
+    kept = scratch.materialize(spark.range(2))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with pytest.raises(Stopped), scratch.job():
+        side_by_side(spark, lambda: scratch.materialize(spark.range(3)))
+        stop(scratch.materialize(spark.range(3)))
+    assert set(shared.iterdir()) == before
+    assert kept.count() == 2
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from forgepulse import schemas
+from forgepulse.actions import side_by_side
 from forgepulse.functions import hours
 from forgepulse.layout import Layout
-from forgepulse.plans.event_table import stored_events
+from forgepulse.plans.event_table import reload_day, stored_events
+from forgepulse.plans.landing import land_archive
+from forgepulse.plans.watch_counts import run_hourly
 from forgepulse.queries.streams import stream_closed_hour_counts
 from forgepulse.sources import lake, snapshot
 from forgepulse.sources.table import Table
@@ -35,17 +39,17 @@ def fill(layout: Layout) -> None:
 
 def stop_after_first_batch(monkeypatch) -> None:
     """Let the first batch write all its output and then fail before the stream has noted it as done."""
-    drain = feeds.drain_batches
+    start = feeds.start_batches
 
     def stopping(stream, checkpoint, handle):
         def handle_and_stop(batch, number):
             handle(batch, number)
             raise Stopped
 
-        monkeypatch.setattr(feeds, "drain_batches", drain)
-        drain(stream, checkpoint, handle_and_stop)
+        monkeypatch.setattr(feeds, "start_batches", start)
+        return start(stream, checkpoint, handle_and_stop)
 
-    monkeypatch.setattr(feeds, "drain_batches", stopping)
+    monkeypatch.setattr(feeds, "start_batches", stopping)
 
 
 def run_with_a_stop(job, spark, layout, monkeypatch):
@@ -71,19 +75,20 @@ def test_every_row_is_routed_to_exactly_one_output(spark, layout, monkeypatch):
     fill(layout)
     late = run_with_a_stop(events.route_late_events, spark, layout, monkeypatch)
     assert bag(late, "event_id", "hours_late") == Counter([(1, 58), (3, 25)])
-    timely = spark.read.parquet(layout.table_path("timely_events"))
+    timely = Table(spark, layout.table_path("timely_events")).read()
     assert bag(timely, "event_id") == Counter([(1,), (2,), (4,), (None,)])
 
 
 def test_the_first_delivery_is_appended_once(spark, layout, monkeypatch):
     fill(layout)
     table = stored_events(spark, layout).replace(frame(spark, [event(4)]))
-    run_with_a_stop(events.append_new_events, spark, layout, monkeypatch)
+    appended = run_with_a_stop(events.append_new_events, spark, layout, monkeypatch)
+    assert bag(appended, "event_id") == Counter([(1,), (2,), (3,)])
     assert bag(table.read(), "event_id", "repo_name") == Counter([*[(n, "team/a") for n in (1, 2, 3)], (4, "team/r1")])
     assert spark.read.parquet(f"{layout.quarantine}/streamed_events").count() == 1
 
 
-def test_live_panels_follow_appends_and_start_afresh_after_a_rewrite(spark, layout, tmp_path, monkeypatch):
+def test_live_panels_follow_appends_reloads_and_rewrites(spark, layout, tmp_path, monkeypatch):
     def actors(panels):
         return sorted(records(panels.filter("panel = 'actors'"), "position", "label", "count"))
 
@@ -91,10 +96,62 @@ def test_live_panels_follow_appends_and_start_afresh_after_a_rewrite(spark, layo
     table = stored_events(spark, layout).adopt(snapshot.path(export, "activity_events"))
     table.append(frame(spark, [event(actor=2), event(actor=2)]))
     assert actors(run_with_a_stop(counts.live_panels, spark, layout, monkeypatch)) == [(1, "user2", 3), (2, "user1", 2)]
+    land(layout, "2025-03-20-12", [landed(1, actor=3), landed(2, actor=3)])
+    for _ in range(2):
+        reload_day(spark, layout, date(2025, 3, 20))
+        assert actors(counts.live_panels(spark, layout)) == [(1, "user3", 2)]
     table.replace(frame(spark, [event(actor=5, time="2025-03-01 00:00")]))
     assert actors(counts.live_panels(spark, layout)) == [(1, "user5", 1)]
 
 
+def test_a_landed_day_is_taken_in_the_order_of_its_hours_at_any_batch_size(spark, layout, tmp_path):
+    for hour in range(24):
+        lines = [line(str(n), name=f"hour/{hour}", time=f"2025-03-31T{hour:02d}:30:00Z") for n in (hour, hour + 1)]
+        deliver(layout, f"2025-03-31-{hour}", lines)
+    land_archive(spark, layout)
+
+    def check(per_batch: int) -> None:
+        own = Layout.under(str(tmp_path / str(per_batch)), lake=layout.lake)
+        jobs = (closed_hours.emit_closed_hours, events.append_new_events)
+        closed, appended = side_by_side(spark, *[partial(job, spark, own, per_batch) for job in jobs])
+        assert sorted((start.hour, n) for start, n, _ in records(closed)) == [(hour, 2) for hour in range(21)]
+        assert dict(records(appended, "event_id", "repo_name")) == {n: f"hour/{max(n - 1, 0)}" for n in range(25)}
+
+    side_by_side(spark, *[partial(check, per_batch) for per_batch in (1, 4, 24)])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        events.ingest_archive,
+        events.route_late_events,
+        counts.merge_watch_counts,
+        counts.watches_by_event_hour,
+        counts.trending_repos,
+        closed_hours.emit_closed_hours,
+    ],
+)
+def test_an_hour_that_lands_again_replaces_its_first_delivery(spark, layout, tmp_path, job):
+    timely, late = line(time="2025-03-31T09:10:00Z"), line(time="2025-03-31T06:59:00Z")
+    withdrawn = line(name="team/withdrawn", time="2025-03-31T08:00:00Z")
+    results = []
+    for lines in ([timely, late, withdrawn], [timely, late, withdrawn], [timely, timely, late]):
+        deliver(layout, "2025-03-31-9", lines)
+        run_hourly(spark, layout, at("2025-03-31 11:20"))
+        results.append(bag(job(spark, layout)))
+    assert results[0] == results[1]
+    land(layout, "2025-03-31-12", [landed(time="2025-03-31 12:00")])
+    undisturbed = Layout.under(str(tmp_path / "undisturbed"), archive=layout.archive, lake=layout.lake)
+    assert bag(job(spark, layout)) == bag(job(spark, undisturbed)) != Counter()
+
+
+def test_a_day_whose_only_watch_is_withdrawn_leaves_the_counts(spark, layout):
+    land(layout, "2025-03-20-9", [landed(time="2025-03-01 09:00")])
+    assert counts.watches_by_event_hour(spark, layout).count() == 1
+    land(layout, "2025-03-20-9", [])
+    assert counts.watches_by_event_hour(spark, layout).count() == 0
+
+
 def test_an_older_hour_arriving_later_does_not_replace_a_newer_count(spark, layout):
     land(layout, "2025-03-20-10", [landed()])
     counts.merge_watch_counts(spark, layout)
@@ -102,7 +159,7 @@ def test_an_older_hour_arriving_later_does_not_replace_a_newer_count(spark, layo
     assert dict(records(counts.merge_watch_counts(spark, layout), "name", "watch_count")) == {"team/a": 1, "team/b": 1}
 
 
-def test_an_hour_whose_parts_fall_into_different_batches_is_counted_whole(spark, layout):
+def test_an_hour_of_several_parts_is_counted_whole(spark, layout):
     rows = [landed(n, file_name="2025-03-20-9.json.parquet") for n in range(6)]
     lake.write_lake(frame(spark, rows, schemas.LANDED_EVENT).repartitionByRange(2, "id"), layout.lake)
     assert records(counts.merge_watch_counts(spark, layout, 1), "watch_count") == [(6,)]

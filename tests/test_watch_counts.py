@@ -62,7 +62,7 @@ def test_a_stopped_backfill_goes_on_without_redoing_finished_hours(spark, layout
     deliver(layout, "2025-03-31-9", watch_lines("a", "a", "b"))
     deliver(layout, "2025-03-31-10", watch_lines("a", "a", "a"))
     from_nine = (spark, layout, at("2025-03-31 09:00"), datetime.max)
-    stop_on_call(monkeypatch, watch_counts, "merge", 2)
+    stop_on_call(monkeypatch, watch_counts, "stage", 2)
     with pytest.raises(Stopped):
         watch_counts.backfill(*from_nine, hours_per_commit=1)
     assert by_name(watch_counts.main_table(spark, layout).read()) == {"a": 2, "b": 1}
@@ -74,9 +74,10 @@ def test_a_stopped_backfill_goes_on_without_redoing_finished_hours(spark, layout
 
 
 def test_every_part_of_published_counts_is_kept_in_order(spark, layout):
-    watch_counts.publish_counts(count_rows(spark, (9, "stale", 1)), layout)
+    watch_counts.publish_counts(count_rows(spark, (9, "stale", 1)), layout, ["2025-01-05-9"])
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        watch_counts.publish_counts(count_rows(spark, *[(9, f"r{n}", n) for n in range(1, 201)]), layout)
+        many = count_rows(spark, *[(9, f"r{n}", n) for n in range(1, 201)])
+        watch_counts.publish_counts(many, layout, ["2025-01-05-9"])
     assert len(data_files(layout.counts)) > 1
     published = watch_counts.published_counts(spark, layout)
     assert bag(published, "position", "watch_count") == Counter((201 - n, n) for n in range(1, 201))
