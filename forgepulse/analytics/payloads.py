@@ -86,7 +86,8 @@ def pull_request_throughput(landed: DataFrame) -> DataFrame:
 def merge_times(landed: DataFrame) -> DataFrame:
     """Each opened pull request with its first review and merge from then on, and its repository's median."""
     parsed, kind, time = F.col("parsed"), F.col("event_type"), F.col("created_at")
-    action, was_merged = typed_member(parsed, "action", "string"), typed_member(parsed, "pull_request.merged", "boolean")
+    action = typed_member(parsed, "action", "string")
+    was_merged = typed_member(parsed, "pull_request.merged", "boolean")
     step = (
         F.when(kind == PULL_REQUEST_REVIEW, "review")
         .when(action == "opened", "opened")

@@ -202,7 +202,8 @@ def rankings(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> N
 
 def prepare_pages(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
     """Store the activity page's answer to every request in a log, where it is missing or outdated."""
-    dashboards.ActivityDashboard(spark, layout).serve(spark.read.schema(schemas.DASHBOARD_REQUEST).parquet(args.requests))
+    requests = spark.read.schema(schemas.DASHBOARD_REQUEST).parquet(args.requests)
+    dashboards.ActivityDashboard(spark, layout).serve(requests)
 
 
 def _print_panels(panels: DataFrame) -> None:
@@ -324,7 +325,8 @@ def _parser() -> argparse.ArgumentParser:
     job(redeliver).add_argument("corrected", help="a folder of corrected hour files")
     job(replay_quarantine).add_argument("repairs", help="Parquet rows of line_id, file_name, line, replaces_line_id")
     job(popularity_page, base_url={"required": True})
-    job(stream, per_batch={"type": int, "help": "hours, or dates for live-panels"}).add_argument("name", choices=STREAMS)
+    per_batch = {"type": int, "help": "hours in a batch, or dates for live-panels"}
+    job(stream, per_batch=per_batch).add_argument("name", choices=STREAMS)
     job(report, today=day).add_argument("name", choices=reports.NAMES)
     job(current_names)
     job(sample, fraction={"type": float, "default": 0.1}, seed={"type": int, "default": 0})

@@ -51,7 +51,8 @@ def replay_quarantine(offers: DataFrame, layout: Layout) -> list[str]:
         kept = lookup(_landed_with_origin(spark, layout, hour_keys), added.select(*line), line, "left_anti")
         unrepaired = scratch.table(quarantined.filter(hours.file_key().isin(hour_keys)).join(repairs, _LINE, "anti"))
         lake.write_lake(scratch.table(kept.unionByName(added)), layout.lake, hour_keys)
-        watch_counts.publish_and_merge(upsert.count_watches(lake.read_lake(spark, layout.lake, hour_keys)), layout, hour_keys)
+        counts = upsert.count_watches(lake.read_lake(spark, layout.lake, hour_keys))
+        watch_counts.publish_and_merge(counts, layout, hour_keys)
         landing.quarantine(unrepaired, layout, hour_keys)
     return hour_keys
 

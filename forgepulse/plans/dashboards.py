@@ -29,7 +29,8 @@ TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 _PANELS = "panel string, position int, label string, count bigint"
 _RANKING = "position int, repo_name string, watch_count bigint, url string, link string, top10_share double"
 _PAGES = pa.schema(
-    dict.fromkeys(PERIOD_COLUMNS, pa.date32()) | {"event_type": pa.string(), "answer": pa.string(), "reused": pa.bool_()}
+    dict.fromkeys(PERIOD_COLUMNS, pa.date32())
+    | {"event_type": pa.string(), "answer": pa.string(), "reused": pa.bool_()}
 )
 
 
@@ -67,7 +68,7 @@ class ActivityDashboard:
         distinct = asked.select(*parameters).distinct().collect()
         questions = {_page_question(version, Period(*row[:2]), row.event_type): row.asDict() for row in distinct}
         missing = set(self._answers.unanswered(questions))
-        listed = [{**row, "answer": question.key, "reused": question not in missing} for question, row in questions.items()]
+        listed = [{**row, "answer": each.key, "reused": each not in missing} for each, row in questions.items()]
         pages = requests.sparkSession.createDataFrame(pa.Table.from_pylist(listed, _PAGES))
         if missing:
             panels = request_panels(pages.filter(~F.col("reused")), self._events.read(version=version), "answer")

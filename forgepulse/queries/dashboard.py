@@ -230,7 +230,8 @@ WITH {EVENTS}, {LANDED}, {NEW_EVENTS}, {REQUESTS},
 asked AS (FROM requests, (VALUES (1), (2), (3)) passes(round_number)),
 shown AS (
     SELECT round_number, request_id, asked.event_type AS chosen, known.*
-    FROM asked JOIN (SELECT *, false AS is_new FROM events UNION ALL BY NAME SELECT *, true AS is_new FROM new_events) known
+    FROM asked
+    JOIN (SELECT *, false AS is_new FROM events UNION ALL BY NAME SELECT *, true AS is_new FROM new_events) known
     ON event_date BETWEEN period_start AND period_end AND (round_number = 3 OR NOT is_new)),
 labels AS (
     SELECT round_number, request_id, chosen, panel, label, count(*) AS n, bool_or(is_new) AS gained

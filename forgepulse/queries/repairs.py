@@ -20,7 +20,8 @@ _GOOD_AGAIN = f"good_again AS (WITH {judged_lines('redelivered_lines')} FROM goo
 
 def archive_redelivery_job(spark: SparkSession, folder: str) -> DataFrame:
     """Process all hour files, take the corrected delivery of some, and compare the main table before and after."""
-    layout, corrected = workspace.restored(spark, folder, restore.count_table, restore.archive_files), workspace.empty(spark)
+    layout = workspace.restored(spark, folder, restore.count_table, restore.archive_files)
+    corrected = workspace.empty(spark)
     before = watch_counts.ingest_and_merge(spark, layout, partitions.hours_in(spark, layout.archive))
     archive.write_lines(snapshot.read(spark, folder, "redelivered_lines"), corrected.archive)
     after = corrections.take_redelivery(spark, layout, corrected.archive)
@@ -51,14 +52,16 @@ FULL JOIN (FROM newest WHERE state = 'after') later USING (name)
 
 def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Process all lines, replay the repairs of the quarantined ones, and tell what became of each and its counts."""
-    layout, lines = workspace.restored(spark, folder, restore.count_table), snapshot.read(spark, folder, "archive_lines")
+    layout = workspace.restored(spark, folder, restore.count_table)
+    lines = snapshot.read(spark, folder, "archive_lines")
     hour_keys = partitions.hours_of(lines)
     landed = landing.land_lines(partitions.rebalance(lines, "file_name"), layout, hour_keys)
     watch_counts.publish_and_merge(upsert.count_watches(landed), layout, hour_keys)
     quarantined = materialize(landing.quarantined_lines(spark, layout).select("line_id", "file_name"))
     # A snapshot's line ids are unique across its files, so an offer goes to whichever file has the line.
     offers = snapshot.read(spark, folder, "redelivered_lines").drop("file_name")
-    corrections.replay_quarantine(offers.join(quarantined.toDF("replaces_line_id", "file_name"), "replaces_line_id"), layout)
+    offers = lookup(offers, quarantined.toDF("replaces_line_id", "file_name"), "replaces_line_id")
+    corrections.replay_quarantine(offers, layout)
 
     hour = hours.file_key().alias("hour")
     repairs = corrections.landed_repairs(spark, layout).select(
@@ -84,7 +87,8 @@ WITH {LINES}, {_GOOD_AGAIN},
 quarantined AS (SELECT line_id, file_name FROM judged WHERE reason IS NOT NULL),
 repairs AS (
     SELECT quarantined.*, event_id, if(event_type = 'WatchEvent', repo_name, NULL) AS name
-    FROM good_again JOIN redelivered_lines offer USING (line_id) JOIN quarantined ON replaces_line_id = quarantined.line_id
+    FROM good_again JOIN redelivered_lines offer USING (line_id)
+    JOIN quarantined ON replaces_line_id = quarantined.line_id
     QUALIFY row_number() OVER (PARTITION BY replaces_line_id ORDER BY offer.line_id DESC) = 1),
 lake AS (
     SELECT file_name, if(event_type = 'WatchEvent', repo_name, NULL) AS name FROM good

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,35 +11,38 @@ from pyspark.sql import functions as F
 
 from forgepulse.actions import side_by_side
 from forgepulse.functions import hours
-from forgepulse.sources import files, lake
+from forgepulse.sources import files, lake, partitions
 
 _DECODED_COLUMNS = ("id", "type", "actor", "repo", "created_at", "file_name")
+_FILE = ["path", "rows"]
 
 
 def read_errors(spark: SparkSession, prefix: str) -> dict[str, str | None]:
     """For each hour in the lake, the error that reading its events raises, or None if it is sound.
 
     Two scans that pass over failures cover all files at once: one takes the row counts that the
-    footers state, the other decodes the rows. Only a file for which the two disagree or are silent
-    is then read on its own, to learn its error or to clear it.
+    footers state, the other decodes the rows. They report how many files of each hour agree. Only the
+    files of an hour that has others too are then read one by one, to learn their errors or to clear them.
     """
     tolerant = lake.scan(spark, [prefix], ignoreCorruptFiles="true")
-    stated, decoded = side_by_side(
-        spark, lambda: _rows_per_file(tolerant, ()), lambda: _rows_per_file(tolerant, _DECODED_COLUMNS)
-    )
-    sound = {tail for tail, _ in stated.items() & decoded.items()}
-    paths = sorted(tolerant.inputFiles())
-    suspects = [path for path in paths if "/".join(path.split("/")[-2:]) not in sound]
-    found = side_by_side(spark, *[partial(_error_of, spark, unquote(path)) for path in suspects])
-    errors = {hours.key_in_path(path): error for path, error in zip(suspects, found) if error}
-    return dict.fromkeys(map(hours.key_in_path, paths)) | errors
-
-
-def _rows_per_file(stored: DataFrame, decode: tuple[str, ...]) -> dict[str, int]:
-    tail = F.substring_index("_metadata.file_path", "/", -2).alias("tail")
+    agreeing = _rows_per_file(tolerant, ()).drop("checksum").join(_rows_per_file(tolerant, _DECODED_COLUMNS), _FILE)
+    by_hour = agreeing.groupBy(hours.name_in_path(F.col("path"), "")).agg(F.count("*"), F.bit_xor("checksum"))
+    sound_files = {key: count for key, count, _ in by_hour.collect()}
+    errors: dict[str, str | None] = {}
+    suspects = []
+    for key, path in partitions.hour_paths(spark, prefix):
+        parts = [f"{path}/{name}" for name in files.names(spark, path)] if files.is_folder(spark, path) else [path]
+        errors[key] = None
+        if len(parts) != sound_files.get(key):
+            suspects += [(key, part) for part in parts]
+    found = side_by_side(spark, *[partial(_error_of, spark, part) for _, part in suspects])
+    return errors | {key: error for (key, _), error in zip(suspects, found) if error}
+
+
+def _rows_per_file(stored: DataFrame, decode: tuple[str, ...]) -> DataFrame:
+    by_file = stored.select(F.col("_metadata.file_path").alias("path"), *decode).groupBy("path")
     # The checksum has no other use than to make the scan decode the columns.
-    counted = stored.select(tail, *decode).groupBy("tail").agg(F.count("*"), F.bit_xor(F.xxhash64(F.lit(0), *decode)))
-    return {tail: rows for tail, rows, _ in counted.collect()}
+    return by_file.agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64(F.lit(0), *decode)).alias("checksum"))
 
 
 def _error_of(spark: SparkSession, path: str) -> str | None:

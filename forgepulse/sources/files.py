@@ -35,6 +35,11 @@ def resolve(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def is_empty_file(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     status = system.getFileStatus(location)
@@ -69,10 +74,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def parquet_schema(spark: SparkSession, path: str) -> StructType:
     """The schema in the footer of a Parquet file, or of a folder's first; unlike inference, this starts no job."""
-    system, location = locate(spark, path)
-    if system.getFileStatus(location).isDirectory():
+    if is_folder(spark, path):
         inside = sorted(names(spark, path))
         return parquet_schema(spark, f"{path}/{inside[0]}") if inside else StructType()
+    system, location = locate(spark, path)
     file = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(location, system.getConf())
     reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
     try:

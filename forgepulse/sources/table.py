@@ -170,7 +170,7 @@ class Table:
         folders = [f"write={uuid.uuid4()}"]
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folders[0]}")
         for _ in self.partition_by:
-            folders = [f"{above}/{name}" for above in folders for name in files.names(self.spark, f"{self.path}/{above}")]
+            folders = [f"{top}/{name}" for top in folders for name in files.names(self.spark, f"{self.path}/{top}")]
         parts = [Part(folder) for folder in sorted(folders)]
         return self._with_ranges(parts) if self.bounded and parts else parts
 

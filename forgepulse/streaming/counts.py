@@ -92,8 +92,9 @@ def trending_repos(spark: SparkSession, layout: Layout, per_batch: int = HOURS_P
     window = F.window("step", f"{utc.DAY} seconds", f"{_TRENDING_STEP} seconds")
 
     def handle(landed: DataFrame, keys: list[str], _: int) -> None:
-        seen = _watches_by_day(landed, "actor_id", "repo_name").select("file_name", "day", step, "repo_name", "actor_id")
-        with daily_partials(seen.distinct(), keys, checkpoint) as (touched, read):
+        watched = _watches_by_day(landed, "actor_id", "repo_name")
+        seen = watched.select("file_name", "day", step, "repo_name", "actor_id").distinct()
+        with daily_partials(seen, keys, checkpoint) as (touched, read):
             # A watch lies in windows that start on its date or the day before; those reach into the next day.
             starts = touched | {day - 1 for day in touched}
             watchers = (

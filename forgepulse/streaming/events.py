@@ -42,7 +42,8 @@ def ingest_archive(spark: SparkSession, layout: Layout, per_batch: int = HOURS_P
 
 def route_late_events(spark: SparkSession, layout: Layout, per_batch: int = HOURS_PER_BATCH) -> DataFrame:
     """Split landed events into ``timely_events`` and, beyond the lag, ``late_events``; return the latter."""
-    timely, late = (by_delivery(spark, layout.table_path(f"{kind}_events"), _ROUTED_EVENT) for kind in ("timely", "late"))
+    timely = by_delivery(spark, layout.table_path("timely_events"), _ROUTED_EVENT)
+    late = by_delivery(spark, layout.table_path("late_events"), _ROUTED_EVENT)
     is_late = F.coalesce(F.col("hours_late") > hours.LAG_HOURS, F.lit(False))
 
     def handle(landed: DataFrame, keys: list[str], _: int) -> None:

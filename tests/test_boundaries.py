@@ -73,7 +73,8 @@ def test_the_earlier_of_two_equal_streaks_is_the_longest(spark):
 
 
 def test_percentiles_take_the_least_rank_that_reaches_them(spark):
-    # The Gini weights -9, -7, ..., 9 give -25 + 2 * (1 + 3 + 5) + 7 * 4 + 9 * 15 = 156; the squared deviations add to 168.
+    # The Gini weights -9, -7, ..., 9 give -25 + 2 * (1 + 3 + 5) + 7 * 4 + 9 * 15 = 156.
+    # The squared deviations add up to 168.
     volumes = [1, 1, 1, 1, 1, 2, 2, 2, 4, 15]
     rows = [event(actor=actor) for actor, volume in enumerate(volumes) for _ in range(volume)] + [event(kind=None)]
     found = {row[0]: row[1:] for row in records(engagement.events_per_actor_statistics(frame(spark, rows)))}
@@ -153,7 +154,7 @@ def test_a_name_is_handed_over_when_another_repository_first_bears_it(spark):
 
 def test_partners_may_be_exactly_a_quarter_of_an_hour_apart(spark):
     delays = {1: 0, 2: 900, 3: 1800, 4: 2701}
-    rows = [event(None, "WatchEvent", actor, repo, after(delay)) for actor, delay in delays.items() for repo in (1, 2, 3)]
+    rows = [event(None, "WatchEvent", actor, repo, after(delays[actor])) for actor in delays for repo in (1, 2, 3)]
     rows += [event(None, "WatchEvent", 5, 3), event(None, "WatchEvent", 6, 2, actor_login="helper[bot]")]
     events = frame(spark, rows)
     assert sorted(records(network.watch_rings(events))) == [(1, 1, 1, 3), (2, 2, 1, 3), (3, 1, 1, 3)]

@@ -97,10 +97,11 @@ def test_sql_sees_every_stream_output_and_can_change_nothing(run, select, capsys
     for name in ("archive", "late-events", "closed-hours"):
         assert run("stream", name) == 0
     outputs = {"closed_hours": 0, "late_events": 0, "streamed_events": 3, "timely_events": 1}
-    assert dict(select(" UNION ".join(f"SELECT '{name}' AS t, count(*) AS n FROM {name}" for name in outputs))) == outputs
+    counted = " UNION ".join(f"SELECT '{name}' AS t, count(*) AS n FROM {name}" for name in outputs)
+    assert dict(select(counted)) == outputs
     assert run("sql", "SELECT name FROM popular WHERE name = :name", "--parameter", "name=x' OR '1'='1") == 0
     assert "team/a" not in capsys.readouterr().out
-    overwrite = f"WITH one AS (SELECT 1 AS n) INSERT OVERWRITE DIRECTORY '{tmp_path}/new' USING parquet SELECT * FROM one"
+    overwrite = f"WITH t AS (SELECT 1 AS n) INSERT OVERWRITE DIRECTORY '{tmp_path}/new' USING parquet SELECT * FROM t"
     for statement in ("DROP VIEW popular", overwrite):
         with pytest.raises(ValueError, match="not a query"):
             run("sql", statement)

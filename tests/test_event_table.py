@@ -211,7 +211,8 @@ def test_a_stored_answer_outlasts_the_dashboard_until_its_period_changes(spark,
 
 def test_pages_prepared_together_equal_those_computed_alone(spark, layout, awkward_snapshot):
     restore.event_table(spark, awkward_snapshot, layout)
-    asked, dashboard = snapshot.read(spark, awkward_snapshot, "dashboard_requests"), dashboards.ActivityDashboard(spark, layout)
+    asked = snapshot.read(spark, awkward_snapshot, "dashboard_requests")
+    dashboard = dashboards.ActivityDashboard(spark, layout)
     dashboard.serve(asked)
     stored = data_files(layout.warehouse)
     for _, today, start, end, kind in records(asked)[:8]:

@@ -47,7 +47,7 @@ def test_pagerank_equals_updating_all_nodes_at_once(spark, iterations):
     assert dict(records(ranks, "b", "score")) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(("seed", "fan_out", "max_wide"), [(1, 1, 512), (2, 5, 512), (3, 5, 3), (4, 50, 512), (5, 99, 1)])
+@pytest.mark.parametrize(("seed", "fan_out", "max_wide"), [(1, 1, 99), (2, 5, 99), (3, 5, 3), (4, 50, 9), (5, 99, 1)])
 def test_nearest_items_are_exact_wherever_wide_members_begin(spark, monkeypatch, seed, fan_out, max_wide):
     monkeypatch.setattr(similarity, "_BLOCK_PROFILES", 16)
     monkeypatch.setattr(similarity, "_OFFERS_AT_ONCE", 5)
