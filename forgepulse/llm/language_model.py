@@ -24,7 +24,6 @@ from forgepulse.llm.backoff_automaton import END, BackoffAutomaton, Ngrams, Smoo
 from forgepulse.llm.batches import map_batches, offsets_of, run_starts, sliced
 from forgepulse.llm.tables import finish_step
 from forgepulse.llm.words import Words, hash_words
-from forgepulse.sources.scratch import Scratch
 
 _BYTES_PER_TOKEN = 6
 _BLOCKS = pa.schema(

@@ -75,7 +75,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         ],
         "labels": [(number, None, rng.choice([0, 1, None])) for number in [*ids, 5000]],
         "benchmark": [*zip(range(5, 100), items), (100, items[5]), (100, items[6])],
-        "pages": [(number, rng.choice([None, "", "http://a.example/é x\r\n"]), text) for number, text in zip(ids, texts)],
+        "pages": [(n, rng.choice([None, "", "http://a.example/é x\r\n"]), text) for n, text in zip(ids, texts)],
     }
 
 

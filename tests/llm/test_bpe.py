@@ -51,7 +51,8 @@ def test_every_assigned_character(spark, tokenizer):
 def test_very_long_words(spark, tokenizer):
     rng = random.Random(5)
     random_words = ["".join(rng.choices(letters, k=8000)) for letters in ("ACGT", "etaoinshr", "日本語")]
-    assert_round_trips(spark, tokenizer, ["b" + "a" * 100_001, " " * 5000 + "x", "." * 9999, "ab" * 3000, *random_words])
+    periodic = ["b" + "a" * 100_001, " " * 5000 + "x", "." * 9999, "ab" * 3000]
+    assert_round_trips(spark, tokenizer, periodic + random_words)
 
 
 def test_ranks_in_any_order_and_a_pattern_with_groups(spark):

@@ -42,7 +42,8 @@ def test_a_tiny_vocabulary_equals_brute_force_in_any_number_of_shards(spark, min
     rng = random.Random(min_words)
     benchmark = [(number, prose(rng, rng.randint(4, 20), vocabulary=3)) for number in range(25)]
     texts = [prose(rng, rng.randint(0, 60), vocabulary=4) for _ in range(150)]
-    found = find_contamination(documents(spark, enumerate(texts)), items(spark, benchmark), min_words, share, shard_bytes)
+    docs = documents(spark, enumerate(texts))
+    found = find_contamination(docs, items(spark, benchmark), min_words, share, shard_bytes)
     rows = sorted(records(found, "doc_id", "n_words", "n_hit", "longest_match", "item_ids", "clean_text"))
     assert [(*row[1:5], row[5].split()) for row in rows] == [brute_force(t, benchmark, min_words, share) for t in texts]
 
@@ -68,6 +69,7 @@ def test_mostly_copied_documents_go_and_odd_rows_stay(spark, shard_bytes):
 
 
 def test_an_empty_benchmark_finds_nothing(spark):
-    found = find_contamination(with_clashing_columns(documents(spark, [(1, "a b")]), "N_HIT", "spans"), items(spark, []))
+    docs = with_clashing_columns(documents(spark, [(1, "a b")]), "N_HIT", "spans")
+    found = find_contamination(docs, items(spark, []))
     assert records(found, "n_words", "n_hit", "spans") == [(2, 0, [])]
     assert_carried(found)

@@ -9,7 +9,7 @@ import regex
 from forgepulse.llm import queries
 from forgepulse.llm.characters import GramCounter
 from forgepulse.llm.language_id import fit_profiles, identify, keep_identified
-from tests.llm.corpus import ODD_TEXTS, assert_carried, documents, fold, stored, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, assert_carried, documents, fold, stored, stored_texts, with_clashing_columns
 from tests.support import bag, frame, records
 
 # Sentences made up for the tests.
@@ -63,7 +63,7 @@ def test_held_out_accuracy(spark, sample_snapshot):
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, corpus):
-    expected = [(n, fold(n, 4) == 2, not regex.search(r"\p{L}", t or "")) for n, t in stored(corpus, "documents", "doc_id", "text")]
+    expected = [(n, fold(n, 4) == 2, not regex.search(r"\p{L}", text)) for n, text in stored_texts(corpus).items()]
     found = records(queries.predicted_languages(spark, corpus))
     assert sorted((number, held_out, name == "und") for number, held_out, name, _ in found) == sorted(expected)
     assert all(0 <= score <= 1 for *_, score in found)
@@ -71,7 +71,8 @@ def test_only_texts_without_a_letter_are_undetermined(spark, corpus):
 
 def test_unknown_scripts_are_rejected_unless_nothing_is_known(spark):
     known = [(None, "the garden"), (1, "Kinder"), (1, "Kinder")]
-    docs = with_clashing_columns(documents(spark, [*known, (2, None), (3, "42!"), (4, "日本語")]), "score", "lang_pred")
+    rows = [*known, (2, None), (3, "42!"), (4, "日本語")]
+    docs = with_clashing_columns(documents(spark, rows), "score", "lang_pred")
     kept = keep_identified(docs, fit_profiles(labelled(spark, [*SAMPLES, (None, "日本語"), ("xx", None)])))
     assert bag(kept, "doc_id", "text") == Counter(known) and kept.dtypes == docs.dtypes
     assert_carried(kept)

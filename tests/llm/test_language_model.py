@@ -20,7 +20,7 @@ def brute_force(texts: dict[int, str], held_out: set[int], order: int) -> list[t
     """Interpolate straight from the counts, with no states or arcs."""
     padded = {number: (END, *text.encode().lower().split(), END) for number, text in texts.items()}
     grams = {n: [own[max(0, i + 1 - order) : i + 1] for i in range(1, len(own))] for n, own in padded.items()}
-    counts = Counter(gram[k:] for n, own in grams.items() if n not in held_out for gram in own for k in range(len(gram)))
+    counts = Counter(gram[k:] for n in texts.keys() - held_out for gram in grams[n] for k in range(len(gram)))
     singles = [count for gram, count in counts.items() if len(gram) == 1]
     total, smoothing = sum(singles), Smoothing()
 

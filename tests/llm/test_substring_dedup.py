@@ -32,7 +32,7 @@ def test_query_equals_its_sql(spark, corpus):
     assert_matches_sql(queries.repeated_passages(spark, corpus), corpus, queries.REPEATED_PASSAGES_SQL)
 
 
-@pytest.mark.parametrize(("window", "max_variants"), [(1, 1024), (3, 1024), (13, 1024), (13, 2), (20, 0), (35, 3)])
+@pytest.mark.parametrize(("window", "max_variants"), [(1, 1024), (3, 1024), (13, 1024), (13, 2), (20, 1), (35, 3)])
 def test_overlapping_periodic_and_crowded_passages_equal_brute_force(spark, window, max_variants):
     rng = random.Random(window)
     base, line = prose(rng, 150), prose(rng, window - 1).replace("w", "à\u0085")

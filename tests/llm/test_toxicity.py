@@ -6,7 +6,7 @@ import random
 import pytest
 
 from forgepulse.llm import queries, toxicity
-from tests.llm.corpus import assert_carried, documents, fold, stored, with_clashing_columns, write_corpus
+from tests.llm.corpus import assert_carried, documents, fold, stored, stored_texts, with_clashing_columns, write_corpus
 from tests.support import frame, records
 
 
@@ -31,7 +31,7 @@ def test_held_out_accuracy(spark, large_snapshot):
 
 def test_every_document_gets_a_score(spark, corpus):
     found = records(queries.toxicity_scores(spark, corpus))
-    assert sorted(row[:2] for row in found) == sorted((n, fold(n, 4) == 2) for (n,) in stored(corpus, "documents", "doc_id"))
+    assert sorted(row[:2] for row in found) == sorted((n, fold(n, 4) == 2) for n in stored_texts(corpus))
     assert all(0 <= score <= 1 and predicted == (score >= 0.3) for _, _, score, predicted in found)
 
 

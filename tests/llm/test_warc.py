@@ -75,7 +75,8 @@ def test_small_payloads_null_ids_and_repeated_rows(spark, tmp_path):
 
 def test_foreign_archives_are_reassembled_and_their_faults_named(spark, tmp_path):
     message = CHUNKED + b"4;note=1\r\nWiki\r\nA\r\npedia in\r\n\r\n0\r\nExpires: never\r\n\r\n"
-    head, middle, tail, total, first = message[:20], message[20:60], message[60:], len(message), "WARC-Segment-Number: 1"
+    head, middle, tail = message[:20], message[20:60], message[60:]
+    total, first = len(message), "WARC-Segment-Number: 1"
     starts = b"".join(record(name, head, first) for name in ("whole", "gap", "short", "unfinished"))
     rest = [
         *[continuation("whole", 3, tail, total), continuation("whole", 2, middle), continuation("whole", 2, middle)],
