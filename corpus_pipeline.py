@@ -16,6 +16,7 @@ from forgepulse.llm.exact_dedup import drop_copies
 from forgepulse.llm.queries import RANK_FILE, read_table
 from forgepulse.llm.simhash import drop_near_duplicates
 from forgepulse.llm.tables import finish_step
+from forgepulse.sources.scratch import Scratch, job
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +66,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a corpus folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the ``documents`` of a corpus folder, freeing each one's working tables as it ends."""
+    docs, results = read_table(spark, sf_dir, "documents"), Scratch(spark)
     for _, stage in STAGES:
-        docs = finish_step(stage(spark, docs, sf_dir))
+        with job():
+            docs = finish_step(stage(spark, docs, sf_dir), results)
     return docs
