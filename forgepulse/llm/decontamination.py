@@ -8,6 +8,8 @@ items, so the corpus is not shuffled for matching.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -16,13 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm.batches import columns_except, with_results
+from forgepulse.llm.batches import columns_except, map_batches, sliced, with_results
+from forgepulse.llm.bloom import BloomFilter
 from forgepulse.llm.suffix_automaton import SuffixAutomaton
 from forgepulse.llm.tables import finish_step, row_key
 from forgepulse.llm.words import ASCII_NON_ALPHANUMERIC, Words
 from forgepulse.operators.joins import lookup
 from forgepulse.sources.scratch import Scratch
 
+_BYTES_PER_WORD = 6
+_HASHES = pa.schema({"hash": pa.int64()})
+_SUSPECT = pa.schema({"suspect": pa.bool_()})
 _RESULTS = pa.schema(
     {
         "n_words": pa.int64(),
@@ -52,24 +58,25 @@ def find_contamination(
 
     An item without words matches nothing. One with a null id matches but is not listed.
 
-    The benchmark is measured and taken in shards of about ``shard_bytes``, one pass over the corpus
-    for each. An automaton takes some 150 times its shard's size, so raise this as far as the Python
-    workers' memory allows.
+    The benchmark is measured and taken in shards of about ``shard_bytes``; an automaton needs some
+    150 times that. If there are several, a Bloom filter of all windows first picks the documents that
+    may match, so the corpus is read twice and joined once however large the benchmark is.
     """
     if min_words < 1 or not 0 < min_item_share <= 1:
         raise ValueError("min_words must be at least 1, and min_item_share above 0 and at most 1")
     items = benchmark.select(F.col("item_id").cast("string"), "text").filter(F.col("text") != "").distinct()
-    shards = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_bytes))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    shards, limits = math.ceil(size / shard_bytes), _Limits(min_words, min_item_share)
 
     def match(rows: DataFrame, shard: int, earlier: Column) -> DataFrame:
         chosen = items.filter(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).toArrow()
-        prepare = partial(_Matcher, chosen, min_words, min_item_share)
-        return with_results(rows, prepare, _RESULTS, F.col("row.text"), earlier)
+        return with_results(rows, partial(_Matcher, chosen, limits), _RESULTS, F.col("row.text"), earlier)
 
     rows, earlier = docs.select(F.struct("*").alias("row"), row_key(docs).alias("key")), F.lit(None).cast(_FINDINGS)
     if shards > 1:
         with Scratch(docs.sparkSession) as scratch:
-            passes = [finish_step(_findings(match(rows, shard, earlier)), scratch) for shard in range(1, shards)]
+            suspects = finish_step(_suspects(rows, items, size, limits), scratch)
+            passes = [finish_step(_findings(match(suspects, shard, earlier)), scratch) for shard in range(1, shards)]
             gathered = reduce(DataFrame.union, passes).groupBy("key").agg(F.collect_set("finding").alias("earlier"))
             rows, earlier = lookup(rows, finish_step(gathered), "key", "left"), F.col("earlier")
     matched = match(rows, 0, earlier)
@@ -89,6 +96,42 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, max_hit_share: float =
     return kept.select("others.*", F.col("clean_text").alias("text")).select(*columns_except(docs))
 
 
+@dataclass(frozen=True)
+class _Limits:
+    min_words: int
+    min_item_share: float
+
+    def widths(self, items: Words) -> np.ndarray:
+        """How many consecutive words of each item make a match."""
+        return np.ceil(np.round(self.min_item_share * items.counts(), 9)).clip(1, self.min_words).astype(np.int64)
+
+
+def _normalised(texts: pa.Array) -> Words:
+    return Words.of(texts, ASCII_NON_ALPHANUMERIC, lower=True)
+
+
+def _suspects(rows: DataFrame, items: DataFrame, item_bytes: int, limits: _Limits) -> DataFrame:
+    """The keys and texts of the rows in which some run of words may hash like a window of an item."""
+
+    def window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            words = _normalised(batch["text"])
+            widths = limits.widths(words)[words.owners()]
+            firsts = np.flatnonzero(words.remaining() >= widths)
+            for width, hashes in enumerate(words.run_hashes(limits.min_words), 1):
+                yield pa.record_batch([hashes[firsts[widths[firsts] == width]].view(np.int64)], schema=_HASHES)
+
+    windows = BloomFilter.of(map_batches(items, window_hashes, _HASHES), expected=item_bytes // _BYTES_PER_WORD)
+
+    def may_match(texts: pa.Array) -> list[np.ndarray]:
+        words = _normalised(texts)
+        firsts = np.concatenate([windows.candidates(hashes) for hashes in words.run_hashes(limits.min_words)])
+        return [np.bincount(words.owners()[firsts], minlength=len(texts)) > 0]
+
+    texts = rows.select("key", F.struct("row.text").alias("row"))
+    return with_results(texts, lambda: may_match, _SUSPECT, F.col("row.text")).filter("suspect")
+
+
 def _findings(matched: DataFrame) -> DataFrame:
     finding = F.struct("longest_match", "item_ids", "spans").alias("finding")
     return matched.filter(F.col("n_hit") > 0).select("key", finding)
@@ -120,17 +163,17 @@ class _Finding:
 class _Matcher:
     """The automaton of one shard of items, applied to slices of documents."""
 
-    def __init__(self, items: pa.Table, min_words: int, min_item_share: float) -> None:
-        words = Words.of(items["text"], ASCII_NON_ALPHANUMERIC, lower=True)
+    def __init__(self, items: pa.Table, limits: _Limits) -> None:
+        words = _normalised(items["text"])
         self._vocabulary, symbols = words.numbered()
         sequences = [symbols[start:stop].tolist() for start, stop in zip(words.bounds, words.bounds[1:])]
-        widths = [min(min_words, max(1, math.ceil(round(min_item_share * len(item), 9)))) for item in sequences]
-        self._narrowest = min((width for width, item in zip(widths, sequences) if item), default=min_words)
-        self._automaton = SuffixAutomaton(sequences, widths)
+        widths = limits.widths(words)
+        self._narrowest = widths[words.counts() > 0].min(initial=limits.min_words)
+        self._automaton = SuffixAutomaton(sequences, widths.tolist())
         self._item_ids = items["item_id"].to_pylist()
 
     def __call__(self, texts: pa.Array, earlier: pa.Array) -> list:
-        words = Words.of(texts, ASCII_NON_ALPHANUMERIC, lower=True)
+        words = _normalised(texts)
         findings = self._stream(words)
         for finding, of_other_shards in zip(findings, earlier.to_pylist()):
             for other in of_other_shards or ():

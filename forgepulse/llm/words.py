@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -69,6 +70,14 @@ class Words:
         encoded = self.as_array().dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
+    def run_hashes(self, longest: int) -> Iterator[np.ndarray]:
+        """For 1 to ``longest`` words, the hash of so many from each word on, even across the end of a text."""
+        vocabulary, numbers = self.numbered()
+        hashes = single = hash_words(vocabulary.to_pylist())[numbers]
+        yield hashes
+        for width in range(1, longest):
+            yield (hashes := extend_hashes(hashes[:-1], single[width:]))
+
 
 def text_bytes(texts: pa.Array) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]

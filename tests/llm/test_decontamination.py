@@ -3,9 +3,11 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 
 from forgepulse.llm import queries
+from forgepulse.llm.bloom import BloomFilter
 from forgepulse.llm.decontamination import decontaminate, find_contamination
 from tests.llm.corpus import assert_carried, assert_matches_sql, documents, prose, with_clashing_columns
 from tests.support import bag, frame, physical_plan, records
@@ -48,6 +50,18 @@ def test_a_tiny_vocabulary_equals_brute_force_in_any_number_of_shards(spark, min
     assert [(*row[1:5], row[5].split()) for row in rows] == [brute_force(t, benchmark, min_words, share) for t in texts]
 
 
+def test_a_sharded_benchmark_finds_what_a_whole_one_does(spark, corpus):
+    docs, benchmark = (queries.read_table(spark, corpus, name) for name in ("documents", "benchmark"))
+    whole, sharded = (find_contamination(docs, benchmark, shard_bytes=size).drop("text") for size in (1 << 20, 700))
+    assert sorted(records(sharded)) == sorted(records(whole))
+
+
+def test_the_filter_passes_all_its_own_hashes_and_hardly_any_other(spark):
+    hashes = np.random.default_rng(1).integers(0, 2**64, 200_000, np.uint64)
+    own = frame(spark, zip(hashes[:5000].view(np.int64).tolist()), "hash long")
+    assert BloomFilter.of(own, expected=5000).candidates(hashes).tolist() == list(range(5000))
+
+
 def test_spans_are_cut_and_the_rest_keeps_its_form(spark):
     docs = documents(spark, [(1, "Für  Sie: RED, green\nblue! Ende.\n"), (2, "red green"), (3, "blue")])
     found = find_contamination(docs, items(spark, [(None, "red green blue")]))
