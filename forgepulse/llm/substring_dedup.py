@@ -5,6 +5,7 @@
    are shuffled, and one whose anchor is unique is clean.
 2. *Confirm.* For each distinct stretch that is left, the text of at most two occurrences is fetched.
    These excerpts meet by anchor and their windows are compared in full, which yields the passages.
+   A crowded anchor is salted into parts, which afterwards compare just their distinct windows.
 3. *Locate.* A passage is sent to the documents that may hold it. Each slice of documents compiles its
    own shard of the passages into an automaton, and its documents stream through it from end to end.
 
@@ -15,7 +16,7 @@ counted and joined, never grouped, which lets a passage be in any share of the d
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate, groupby
 from operator import itemgetter
@@ -51,7 +52,7 @@ _STRETCH = ["anchor", "stretch"]
 _STRETCHES = pa.schema(
     {"anchor": pa.int64(), "stretch": pa.int64(), "content": pa.int64(), "start": pa.int32(), "size": pa.int32()}
 )
-_PASSAGES = pa.schema({"anchor": pa.int64(), "stretch": pa.int64(), "passage": pa.binary()})
+_PASSAGES = pa.schema({"anchor": pa.int64(), "stretch": pa.int64(), "passage": pa.binary(), "confirmed": pa.bool_()})
 _RESULTS = pa.schema(
     {
         "n_words": pa.int64(),
@@ -70,11 +71,10 @@ def remove_repeats(docs: DataFrame, window: int = 35, max_variants: int = 1024)
     single spaces. All occurrences go, the first too, and windows are judged on the input. Repeated
     rows are occurrences of each other. A null text has no words and leaves an empty text.
 
-    An anchor with more than ``max_variants`` distinct stretches has its windows compared by a shuffle
-    rather than in one task; the result is the same.
+    About ``max_variants`` distinct stretches at most are compared at once; it never changes the result.
     """
-    if window < 1:
-        raise ValueError("window must be at least 1")
+    if min(window, max_variants) < 1:
+        raise ValueError("window and max_variants must be at least 1")
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("content"))
     routed = _passages_by_content(rows.select("content", "row.text"), window, max_variants)
     located = with_results(
@@ -93,10 +93,9 @@ def _passages_by_content(texts: DataFrame, window: int, max_variants: int) -> Da
         shared_anchors = stretches.groupBy("anchor").count().filter(F.col("count") > 1).select("anchor")
         suspects = finish_step(lookup(stretches, shared_anchors, "anchor", "left_semi"), scratch)
         excerpts = finish_step(_excerpts(texts, suspects, max_variants), scratch)
-        passages = _confirm_by_anchor(excerpts.filter(~F.col("crowded")), window)
-        passages = passages.union(_confirm_by_window(excerpts.filter("crowded"), window))
+        passages = _confirm_across_parts(finish_step(_confirm_within_parts(excerpts, window), scratch))
         holders = suspects.select(*_STRETCH, "content").distinct()
-        routed = lookup(holders, finish_step(passages, scratch), _STRETCH)
+        routed = lookup(holders, passages, _STRETCH)
         return finish_step(routed.groupBy("content").agg(F.collect_list("passage").alias("passages")))
 
 
@@ -143,14 +142,14 @@ def _excerpts(texts: DataFrame, suspects: DataFrame, max_variants: int) -> DataF
         F.least(F.count("*"), F.lit(2)).alias("occurrences"),
         F.array_distinct(F.array(F.min(place), F.max(place))).alias("places"),
     )
-    crowds = variants.groupBy("anchor").agg((F.count("*") > max_variants).alias("crowded")).filter("crowded")
+    crowds = variants.groupBy("anchor").agg(F.ceil(F.count("*") / max_variants).alias("parts")).filter("parts > 1")
     witnesses = lookup(variants, crowds, "anchor", "left").select(
         *_STRETCH,
-        F.isnotnull("crowded").alias("crowded"),
+        F.pmod("stretch", "parts").alias("part"),
         (F.col("occurrences") / F.size("places")).cast("int").alias("weight"),
         F.inline("places"),
     )
-    wanted = F.collect_list(F.struct(*_STRETCH, "crowded", "weight", "start", "size")).alias("wanted")
+    wanted = F.collect_list(F.struct(*_STRETCH, "part", "weight", "start", "size")).alias("wanted")
     sources = texts.dropDuplicates(["content"]).join(witnesses.groupBy("content").agg(wanted), "content")
 
     def excerpt(witness: Column) -> Column:
@@ -160,30 +159,40 @@ def _excerpts(texts: DataFrame, suspects: DataFrame, max_variants: int) -> DataF
     return sources.select(F.inline(F.transform("wanted", excerpt)))
 
 
-def _confirm_by_anchor(excerpts: DataFrame, window: int) -> DataFrame:
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = groupby(rows_of(batches), itemgetter(0))
-        return batches_of((row for _, group in groups for row in _recurring(group, window)), _PASSAGES, "passage")
+def _confirm_within_parts(excerpts: DataFrame, window: int) -> DataFrame:
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for (anchor, part), group in groupby(rows_of(batches), itemgetter(0, 1)):
+            weights: Counter = Counter()
+            for _, _, stretch, weight, excerpt in group:
+                weights[stretch, b" ".join(excerpt.split())] += weight
+            yield from ((anchor, *found) for found in _recurring(weights, window, is_whole=part is None))
 
-    together = excerpts.select(*_STRETCH, "weight", "excerpt").repartition("anchor").sortWithinPartitions("anchor")
-    return map_batches(together, confirm, _PASSAGES)
+    group = ["anchor", "part"]
+    together = excerpts.select(*group, "stretch", "weight", "excerpt").repartition(*group).sortWithinPartitions(*group)
+    return map_batches(together, lambda batches: batches_of(confirm(batches), _PASSAGES, "passage"), _PASSAGES)
 
 
-def _recurring(excerpts: Iterable[tuple], window: int) -> Iterator[tuple[int, int, bytes]]:
-    """The longest parts of one anchor's excerpts in which every window occurs more than once."""
-    weights: Counter = Counter()
-    for anchor, stretch, weight, excerpt in excerpts:
-        weights[anchor, stretch, b" ".join(excerpt.split())] += weight
-    yield from (variant for variant, weight in weights.items() if weight > 1)
-    if min(weights.values()) > 1:
+def _recurring(weights: Counter, window: int, is_whole: bool) -> Iterator[tuple[int | None, bytes, bool]]:
+    """Confirm the longest runs in each (stretch, text) in which every window occurs more than once.
+
+    Unless these are all the anchor's stretches, each distinct window is also passed on unconfirmed,
+    with its stretch if it has yet to be matched.
+    """
+    yield from ((*variant, True) for variant, weight in weights.items() if weight > 1)
+    single = [variant for variant, weight in weights.items() if weight == 1]
+    if is_whole and not single:
         return
-    spans = {text: _window_spans(text, window) for _, _, text in weights}
-    counts = Counter(text[span] for text, own in spans.items() for span in own)
-    for anchor, stretch, text in (variant for variant, weight in weights.items() if weight == 1):
+    spans = {text: _window_spans(text, window) for _, text in weights}
+    counts, unmatched = Counter(text[span] for text, own in spans.items() for span in own), {}
+    for stretch, text in single:
         for recurs, run in groupby(spans[text], lambda span: counts[text[span]] > 1):
             if recurs:
                 run = list(run)
-                yield anchor, stretch, text[run[0].start : run[-1].stop]
+                yield stretch, text[run[0].start : run[-1].stop], True
+            elif not is_whole:
+                unmatched.update((text[span], stretch) for span in run)
+    if not is_whole:
+        yield from ((unmatched.get(text), text, False) for text in counts)
 
 
 def _window_spans(text: bytes, window: int) -> list[slice]:
@@ -191,15 +200,11 @@ def _window_spans(text: bytes, window: int) -> list[slice]:
     return [slice(start, stop - 1) for start, stop in zip(cuts, cuts[window:])]
 
 
-def _confirm_by_window(excerpts: DataFrame, window: int) -> DataFrame:
-    split = excerpts.withColumn("words", F.split(F.decode("excerpt", "ISO-8859-1"), r"[\x20\x09-\x0D]+"))
-    texts = F.transform(
-        F.sequence(F.lit(1), F.size("words") - window + 1),
-        lambda first: F.encode(F.array_join(F.slice("words", first, window), " "), "ISO-8859-1"),
-    )
-    windows = split.filter(F.size("words") >= window).select(*_STRETCH, "weight", F.explode(texts).alias("passage"))
-    recurring = windows.groupBy("anchor", "passage").agg(F.sum("weight").alias("weight")).filter(F.col("weight") > 1)
-    return lookup(windows.drop("weight"), recurring, ["anchor", "passage"], "left_semi")
+def _confirm_across_parts(found: DataFrame) -> DataFrame:
+    windows, same_window = found.filter(~F.col("confirmed")), ["anchor", "passage"]
+    shared = windows.groupBy(*same_window).count().filter(F.col("count") > 1)
+    matched = lookup(windows.filter(F.isnotnull("stretch")), shared, same_window, "left_semi")
+    return found.filter("confirmed").union(matched)
 
 
 def _remove(texts: pa.Array, passages: pa.ListArray) -> list:
