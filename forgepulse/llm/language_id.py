@@ -25,6 +25,8 @@ MAX_LANGUAGES = 1000
 
 _ORDERS = range(1, 5)
 _COUNTED_AT_ONCE = 16 << 20
+# A language's n-grams are ranked in so many parts first, which bounds what meets in one task.
+_RANKING_SALTS = 16
 _COUNTS = pa.schema({"lang": pa.string(), "gram": pa.int64(), "count": pa.int64()})
 _RESULTS = pa.schema({"lang_pred": pa.string(), "score": pa.float64()})
 
@@ -48,8 +50,9 @@ def fit_profiles(docs: DataFrame, size: int = 1000) -> Profiles:
     labelled = docs.filter(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
     counts = map_batches(labelled, _count_by_language, _COUNTS)
     totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    ranked = top_rows(totals, size, most_first("count", "gram"), ["lang"]).limit(MAX_LANGUAGES * size + 1).toArrow()
-    ranked = ranked.sort_by("gram")
+    order, salt = most_first("count", "gram"), F.pmod("gram", F.lit(_RANKING_SALTS))
+    contenders = top_rows(totals.withColumn("salt", salt), size, order, ["lang", "salt"])
+    ranked = top_rows(contenders, size, order, ["lang"]).limit(MAX_LANGUAGES * size + 1).toArrow().sort_by("gram")
     languages, numbers = np.unique(np.array(ranked["lang"].to_pylist(), object), return_inverse=True)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
