@@ -35,6 +35,7 @@ from forgepulse.plans import (
 from forgepulse.queries.catalogue import QUERIES
 from forgepulse.session import build_session
 from forgepulse.sources import archive, lake, scratch
+from forgepulse.sources.counts import read_counts
 from forgepulse.streaming import closed_hours, counts, events
 
 STREAMS = {
@@ -84,24 +85,24 @@ def rebuild_counts(spark: SparkSession, layout: Layout, args: argparse.Namespace
 def validate_counts(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> int:
     """Check published count files for missing and repeated names."""
     main_counts = watch_counts.main_table(spark, layout).create_if_absent().read()
-    verdicts = count_files.validate(count_files.read(spark, layout, args.hours), main_counts, layout)
+    verdicts = count_files.validate(read_counts(spark, layout.counts, args.hours), main_counts, layout)
     return _show_faults(verdicts.filter(~verdicts["is_valid"]))
 
 
 def merge_counts(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
     """Stage one published count file and merge it into the main table."""
-    rows = count_files.read(spark, layout, [args.hour])
+    rows = read_counts(spark, layout.counts, [args.hour])
     count_files.merge_file(rows, args.hour + hours.COUNTS_SUFFIX, layout).groupBy("action").count().show()
 
 
 def accumulate_counts(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
     """Add published count files to the running totals, each once."""
-    count_files.accumulate(count_files.read(spark, layout, args.hours), _opening_counts(spark, args), layout)
+    count_files.accumulate(read_counts(spark, layout.counts, args.hours), _opening_counts(spark, args), layout)
 
 
 def log_count_changes(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
     """Store what merging the published count files changes, hour by hour."""
-    count_files.log_changes(count_files.read(spark, layout), _opening_counts(spark, args), layout)
+    count_files.log_changes(read_counts(spark, layout.counts), _opening_counts(spark, args), layout)
 
 
 def _opening_counts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

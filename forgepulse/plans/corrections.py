@@ -5,13 +5,15 @@ Each step can be done again with the same outcome, so a retry finishes what a st
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgepulse import schemas
+from forgepulse.actions import side_by_side
 from forgepulse.functions import hours
 from forgepulse.layout import Layout
 from forgepulse.operators import upsert
@@ -26,9 +28,13 @@ _LINE = ["file_name", "line_id"]
 
 
 def take_redelivery(spark: SparkSession, layout: Layout, corrected: str) -> DataFrame:
-    """Process the hour files in the folder ``corrected`` as if only they had ever come; return the main table."""
+    """Process the hour files in the folder ``corrected`` as if only they had ever come; return the main table.
+
+    They join the archive first, so that no later run goes back to what they replace.
+    """
     hour_keys = sorted(partitions.hours_in(spark, corrected), key=hours.start_of)
-    return watch_counts.ingest_and_merge(spark, replace(layout, archive=corrected), hour_keys)
+    side_by_side(spark, *[partial(archive.add_delivery, spark, corrected, key, layout.archive) for key in hour_keys])
+    return watch_counts.ingest_and_merge(spark, layout, hour_keys)
 
 
 def replay_quarantine(offers: DataFrame, layout: Layout) -> list[str]:
@@ -63,7 +69,7 @@ def landed_repairs(spark: SparkSession, layout: Layout) -> DataFrame:
     return rows.filter(F.isnotnull(_REPAIRED_LINE))
 
 
-def _landed_with_origin(spark: SparkSession, layout: Layout, hour_keys: list[str] | set[str]) -> DataFrame:
+def _landed_with_origin(spark: SparkSession, layout: Layout, hour_keys: Collection[str]) -> DataFrame:
     paths = partitions.input_paths(spark, layout.lake, partitions.hours_in(spark, layout.lake).intersection(hour_keys))
     schema = StructType([*schemas.LANDED_EVENT]).add(_REPAIRED_LINE, "long")
     return lake.with_text_payloads(spark, paths, schema)

@@ -20,6 +20,7 @@ from forgepulse.operators import upsert
 from forgepulse.operators.ranking import most_first, stored_positions
 from forgepulse.plans.landing import land_archive
 from forgepulse.sources import lake, partitions
+from forgepulse.sources.counts import read_counts
 from forgepulse.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -85,7 +86,7 @@ def stage(counts: DataFrame, layout: Layout) -> DataFrame:
 
 def merge(staged: DataFrame, layout: Layout) -> DataFrame:
     """Merge counts with unique names into the main table, all or nothing, and return the table."""
-    table = main_table(staged.sparkSession, layout).create_if_absent()
+    table = _ready_for_merging(staged.sparkSession, layout)
     return table.update(lambda main: upsert.merged_table(main, staged)).read()
 
 
@@ -114,16 +115,16 @@ def publish_and_merge(counts: DataFrame, layout: Layout, hour_keys: Collection[s
     spark = counts.sparkSession
     publish_counts(counts, layout, hour_keys)
     published = partitions.hours_in(spark, layout.counts)
-    staged = stage(_read_published(spark, layout, published.intersection(hour_keys)), layout)
+    staged = stage(read_counts(spark, layout.counts, published.intersection(hour_keys)), layout)
     log_preview(logger, "most watched", staged.orderBy(*most_first("watch_count", "name")), _PREVIEW_ROWS)
-    table = main_table(spark, layout).create_if_absent()
+    table = _ready_for_merging(spark, layout)
     merged_before = table.version().inputs
     repeated = merged_before.intersection(hour_keys)
 
     def change(main: DataFrame) -> DataFrame:
         if repeated:
-            history = _read_published(spark, layout, (published & merged_before) - repeated)
-            opening = opening_table(spark, layout).create_if_absent().read()
+            history = read_counts(spark, layout.counts, (published & merged_before) - repeated)
+            opening = opening_table(spark, layout).read()
             main = upsert.without_hours(main, map(hours.start_of, repeated), staged, history, opening)
         return upsert.merged_table(main, staged)
 
@@ -132,6 +133,9 @@ def publish_and_merge(counts: DataFrame, layout: Layout, hour_keys: Collection[s
     return table.read()
 
 
-def _read_published(spark: SparkSession, layout: Layout, hour_keys: Collection[str]) -> DataFrame:
-    paths = partitions.input_paths(spark, layout.counts, hour_keys)
-    return spark.read.schema(schemas.HOURLY_WATCH_COUNT).options(**partitions.READ_EVERY_FILE).parquet(*paths)
+def _ready_for_merging(spark: SparkSession, layout: Layout) -> Table:
+    """The main table, whose opening counts are set aside before a merge first replaces any."""
+    table, opening = main_table(spark, layout).create_if_absent(), opening_table(spark, layout)
+    if not opening.exists():
+        opening.replace(table.read().filter("source_hour IS NULL"))
+    return table

@@ -9,10 +9,11 @@ from forgepulse.functions import hours
 from forgepulse.functions.events import is_watch
 from forgepulse.operators import upsert
 from forgepulse.operators.joins import lookup
-from forgepulse.plans import corrections, count_files, landing, restore, watch_counts
+from forgepulse.plans import corrections, landing, restore, watch_counts
 from forgepulse.queries import workspace
 from forgepulse.queries.sql_parts import FILE_HOUR, LINES, judged_lines
 from forgepulse.sources import archive, lake, partitions, snapshot
+from forgepulse.sources.counts import read_counts
 from forgepulse.sources.scratch import materialize
 
 _GOOD_AGAIN = f"good_again AS (WITH {judged_lines('redelivered_lines')} FROM good)"
@@ -71,7 +72,7 @@ def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
         F.when(is_watch("type"), F.col("repo.name")).alias("name"),
     )
     file_rows = lake.read_lake(spark, layout.lake).groupBy(hour).agg(F.count("*").alias("file_rows"))
-    hour_counts = count_files.read(spark, layout).select(hour, "name", F.col("watch_count").alias("hour_count"))
+    hour_counts = read_counts(spark, layout.counts).select(hour, "name", F.col("watch_count").alias("hour_count"))
     main = watch_counts.main_table(spark, layout).read().select("name", F.col("watch_count").alias("main_count"))
     return (
         lookup(quarantined.select("*", hour).join(repairs, "line_id", "left"), file_rows, "hour", "left")

@@ -7,6 +7,7 @@ kept exactly as it came.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
@@ -48,6 +49,12 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     writer.mode("overwrite").partitionBy("hour").text(folder)
 
 
+def add_delivery(spark: SparkSession, source: str, hour_key: str, folder: str) -> None:
+    """Copy an hour from another folder, line for line, to lie beside its earlier deliveries and supersede them."""
+    text = spark.read.options(**_READ_OPTIONS).text(partitions.input_paths(spark, source, [hour_key]))
+    text.write.text(f"{folder}/delivery_{uuid.uuid4().hex}={hour_key}", compression="gzip")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Give each line its typed, nested ``event`` and the ``reason`` not to land it.
 

@@ -49,7 +49,7 @@ def _error_of(spark: SparkSession, path: str) -> str | None:
     if files.is_empty_file(spark, path):
         return f"{path} has zero bytes"
     try:
-        _rows_per_file(lake.scan(spark, [path]), _DECODED_COLUMNS)
+        _rows_per_file(lake.scan(spark, [path]), _DECODED_COLUMNS).collect()
     except Py4JJavaError as failure:
         cause = failure.java_exception
         while cause.getCause() is not None:

@@ -46,6 +46,14 @@ def is_empty_file(spark: SparkSession, path: str) -> bool:
     return status.getLen() == 0 and status.isFile()
 
 
+def last_modified(spark: SparkSession, path: str) -> int:
+    """When a file, or the newest visible file in a folder, was written, in milliseconds; 0 if there is none."""
+    if is_folder(spark, path):
+        return max((last_modified(spark, f"{path}/{name}") for name in names(spark, path)), default=0)
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = locate(spark, path)
     system.mkdirs(location)

@@ -43,11 +43,9 @@ def named_events(stored: DataFrame) -> DataFrame:
     return stored.withColumn("file_name", F.coalesce("file_name", from_path))
 
 
-def read_with_payloads(spark: SparkSession, prefix: str, hour_keys: Collection[str] | None = None) -> DataFrame:
+def read_with_payloads(spark: SparkSession, prefix: str) -> DataFrame:
     """``read_lake`` for jobs that need the payload, which other tools may have landed as a struct."""
-    if hour_keys is None and partitions.hours_in(spark, prefix):
-        hour_keys = partitions.hours_in(spark, prefix)
-    return with_text_payloads(spark, partitions.input_paths(spark, prefix, hour_keys))
+    return with_text_payloads(spark, partitions.input_paths(spark, prefix, partitions.hours_in(spark, prefix) or None))
 
 
 def with_text_payloads(spark: SparkSession, paths: list[str], schema: StructType = schemas.LANDED_EVENT) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,11 +63,13 @@ def input_paths(spark: SparkSession, folder: str, hour_keys: Collection[str] | N
     """The paths to read for some hours of a folder, or for all of it.
 
     Spark passes over files of zero bytes without a word. Such an hour file is a failed delivery,
-    so it is refused here, as is an hour that was asked for and is not there. An hour that the library
-    has written as a folder supersedes a single file of that hour.
+    so it is refused here, as is an hour that was asked for and is not there. Of several files or
+    folders for one hour, the one that was written last counts.
     """
     present = hour_paths(spark, folder)
-    current = dict(sorted(present, key=lambda entry: entry[1].endswith(f"={entry[0]}")))
+    entries = Counter(key for key, _ in present)
+    rivals = [(files.last_modified(spark, path), key, path) for key, path in present if entries[key] > 1]
+    current = dict(present) | {key: path for _, key, path in sorted(rivals)}
     wanted = current.keys() if hour_keys is None else set(hour_keys)
     if absent := wanted - current.keys():
         raise FileNotFoundError(f"hours missing from {folder}: {', '.join(sorted(absent))}")

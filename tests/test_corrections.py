@@ -9,17 +9,16 @@ import pytest
 
 from forgepulse import schemas
 from forgepulse.layout import Layout
-from forgepulse.plans import corrections, count_files, landing, watch_counts
+from forgepulse.plans import corrections, landing, watch_counts
 from forgepulse.sources import lake
+from forgepulse.sources.counts import read_counts
 from tests.support import Stopped, bag, data_files, deliver, frame, line, records, stop_on_call
 
 NINE, TEN = "2025-03-31-9", "2025-03-31-10"
 
 
 def process(spark, layout, ten: list[str]) -> None:
-    opening = frame(spark, [("opening", 50, None)], schemas.WATCH_TABLE)
-    watch_counts.opening_table(spark, layout).replace(opening)
-    watch_counts.main_table(spark, layout).replace(opening)
+    watch_counts.main_table(spark, layout).replace(frame(spark, [("opening", 50, None)], schemas.WATCH_TABLE))
     deliver(layout, NINE, [line(name="earlier")] * 3)
     deliver(layout, TEN, ten)
     watch_counts.backfill(spark, layout, datetime.min, datetime.max)
@@ -29,7 +28,7 @@ def state(spark, layout) -> tuple:
     """The landed names, published counts and quarantined line numbers of hour ten, and the main table."""
     return (
         sorted(name for (name,) in records(lake.read_lake(spark, layout.lake, [TEN]), "repo.name")),
-        dict(records(count_files.read(spark, layout, [TEN]), "name", "watch_count")),
+        dict(records(read_counts(spark, layout.counts, [TEN]), "name", "watch_count")),
         sorted(number for (number,) in records(landing.quarantined_lines(spark, layout), "line_id")),
         dict(records(watch_counts.main_table(spark, layout).read(), "name", "watch_count")),
     )
@@ -60,6 +59,18 @@ def test_a_redelivery_ends_as_if_only_it_had_come(spark, layout, tmp_path, monke
     assert files_of_nine(layout) == untouched
 
 
+def test_a_retried_hourly_job_takes_the_latest_delivery(spark, layout, tmp_path):
+    process(spark, layout, [line(name="first")])
+    delivery = Layout.under(str(tmp_path / "corrected"))
+    deliver(delivery, TEN, [line(name="second")])
+    corrections.take_redelivery(spark, layout, delivery.archive)
+    for expected in ("second", "third"):
+        main = watch_counts.run_hourly(spark, layout, datetime(2025, 3, 31, 12))
+        assert dict(records(main, "name", "watch_count")) == {"opening": 50, "earlier": 3, expected: 1}
+        assert landing.land_archive(spark, layout).count() == 4
+        deliver(layout, TEN, [line(name="third")])
+
+
 @pytest.mark.parametrize(("owner", "step"), [(watch_counts, "publish_and_merge"), (landing, "quarantine")])
 def test_a_stopped_replay_lands_each_repair_once(spark, layout, monkeypatch, owner, step):
     process(spark, layout, ["{", line(name="a"), "[", "}"])

@@ -11,6 +11,7 @@ from forgepulse import schemas
 from forgepulse.plans import count_files, watch_counts
 from forgepulse.session import configured
 from forgepulse.sources import lake
+from forgepulse.sources.counts import read_counts
 from tests.support import Stopped, at, bag, data_files, deliver, frame, line, records, stop_on_call
 
 RUN_TIME = at("2025-03-31 11:20")
@@ -38,7 +39,7 @@ def test_the_hourly_job_lands_publishes_stages_and_merges_its_hour(spark, layout
         assert by_name(watch_counts.run_hourly(spark, layout, RUN_TIME)) == {"a": 1, "b": 2, "old": 1}
 
     assert lake.read_lake(spark, layout.lake, ["2025-03-31-9"]).count() == 5
-    assert by_name(count_files.read(spark, layout, ["2025-03-31-9"])) == {"a": 1, "b": 2, None: 1}
+    assert by_name(read_counts(spark, layout.counts, ["2025-03-31-9"])) == {"a": 1, "b": 2, None: 1}
     assert by_name(watch_counts.staging_table(spark, layout).read()) == {"a": 1, "b": 2}
     assert records(spark.read.parquet(f"{layout.quarantine}/lines"), "reason") == [("bad_id",)]
     assert by_name(watch_counts.rebuild(spark, layout)) == {"a": 1, "b": 2, "old": 1}
