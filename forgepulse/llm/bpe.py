@@ -98,13 +98,30 @@ def decoded(token_ids: Column | str, tokenizer: Tokenizer) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = _Decoder(tokenizer)
         for batch in batches:
-            sizes = pc.list_value_length(batch).fill_null(0).to_numpy()
-            for rows in slice_bounds(sizes, _ROWS_PER_QUERY):
-                yield decoder(batch[rows], sizes[rows])
+            yield from (decoder(batch[rows]) for rows in slice_bounds(_sizes(batch), _ROWS_PER_QUERY))
 
     return F.arrow_udf(decode, "binary")(token_ids)
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add ``token_ids`` and the bytes ``decoded`` from them, in one Python worker rather than two."""
+
+    def prepare():
+        encoder, decoder = _Encoder(tokenizer), _Decoder(tokenizer)
+
+        def round_trip(texts: pa.Array) -> list[pa.Array]:
+            (token_ids,) = encoder(texts)
+            return [token_ids, decoder(token_ids)]
+
+        return round_trip
+
+    return with_results(docs, prepare, _TOKEN_IDS.append(pa.field("decoded", pa.binary())), F.col("text"))
+
+
+def _sizes(arrays: pa.ListArray) -> np.ndarray:
+    return pc.list_value_length(arrays).fill_null(0).to_numpy()
+
+
 def _connect(name: str, table: pa.Table) -> duckdb.DuckDBPyConnection:
     """A database on the task's one core that never spills; callers bound the rows of each query."""
     connection = duckdb.connect(config={"threads": 1, "temp_directory": ""})
@@ -199,7 +216,8 @@ class _Decoder:
         vocabulary = {"token": list(tokenizer.ranks.values()), "hex": [token.hex() for token in tokenizer.ranks]}
         self._connection = _connect("vocabulary", pa.table(vocabulary))
 
-    def __call__(self, arrays: pa.ListArray, sizes: np.ndarray) -> pa.Array:
+    def __call__(self, arrays: pa.ListArray) -> pa.Array:
+        sizes = _sizes(arrays)
         owners = np.repeat(np.arange(len(arrays), dtype=np.int32), sizes)
         positions = np.arange(len(owners), dtype=np.int32)
         rows = pa.table({"owner": owners, "position": positions, "token": arrays.flatten()})

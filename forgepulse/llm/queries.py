@@ -92,12 +92,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that they decode to."""
-    tokenizer = bpe.Tokenizer.load(RANK_FILE)
-    return bpe.encode(_texts(spark, folder), tokenizer).select(
+    return bpe.encode_and_decode(_texts(spark, folder), bpe.Tokenizer.load(RANK_FILE)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded("token_ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
