@@ -145,6 +145,13 @@ class _Finding:
         self.item_ids: set[str | None] = set()
         self.spans: list[tuple[int, int]] = []
 
+    def add(self, start: int, stop: int, matched: int) -> None:
+        """Matches come in the order of their ends, so one that overlaps the last span widens it."""
+        self.longest_match = max(self.longest_match, matched)
+        if self.spans and start <= self.spans[-1][1]:
+            start = min(start, self.spans.pop()[0])
+        self.spans.append((start, stop))
+
     def include(self, earlier: dict) -> None:
         self.longest_match = max(self.longest_match, earlier["longest_match"])
         self.item_ids.update(earlier["item_ids"])
@@ -201,10 +208,8 @@ class _Matcher:
         shifts = starts - text_starts[owners]
         seen = set()
         for start, stop, owner, shift in zip(*(values.tolist() for values in (starts, stops, owners, shifts))):
-            finding = findings[owner]
             for end, matched, window in self._automaton.scan(symbols[start:stop].tolist()):
-                finding.spans.append((shift + end - window[1], shift + end))
-                finding.longest_match = max(finding.longest_match, matched)
+                findings[owner].add(shift + end - window.width, shift + end, matched)
                 seen.add((owner, window))
         for owner, window in seen:
             findings[owner].item_ids.update(self._item_ids[item] for item in self._automaton.items_with(window))

@@ -41,7 +41,7 @@ _LEGAL_WORDS = (
 )
 # A block of legal lines goes on across so many other lines.
 _MAX_GAP_LINES = 2
-_HOLDER = r"(?m)^\W*copyright\s*(\(c\)|©|\d{4}).*?(?=all rights reserved|licensed under|released under|$)"
+_HOLDER = r"(?m)^[^\w\r\n]*copyright\s*(\(c\)|©|\d{4}).*?(?=all rights reserved|licensed under|released under|$)"
 _WORD = r"\p{L}+|\d+(?:\.\d+)?"
 _RESULTS = ("license", "similarity", "license_origin", "license_path")
 

@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 _ROOT = 0
 
 
+class Window(NamedTuple):
+    """A run of symbols, named by the state that accepts it and its length."""
+
+    state: int
+    width: int
+
+
 class SuffixAutomaton:
     """Finds the windows of items in a stream. Item ``i`` has the windows of ``widths[i]`` consecutive symbols.
 
@@ -23,15 +31,14 @@ class SuffixAutomaton:
             state = _ROOT
             for symbol in item:
                 state = self._extend(state, symbol)
-        self._items_of: dict[tuple[int, int], list[int]] = defaultdict(list)
+        self._items_of: dict[Window, list[int]] = defaultdict(list)
         for number, (item, width) in enumerate(zip(items, widths)):
             for state in set(self._window_states(item, width)):
-                self._items_of[state, width].append(number)
+                self._items_of[Window(state, width)].append(number)
         self._windows = self._windows_along_links()
 
-    def scan(self, symbols: Iterable[int]) -> Iterator[tuple[int, int, tuple[int, int]]]:
-        """For every occurrence of a window: the position after it, the longest match that ends there, and
-        the window as (state, width)."""
+    def scan(self, symbols: Iterable[int]) -> Iterator[tuple[int, int, Window]]:
+        """For every occurrence of a window: the position after it, the longest match that ends there, and itself."""
         arcs, links, lengths, windows = self._arcs, self._links, self._lengths, self._windows
         state = matched = 0
         for stop, symbol in enumerate(symbols, 1):
@@ -41,10 +48,10 @@ class SuffixAutomaton:
             state = arcs[state].get(symbol, _ROOT)
             matched = matched + 1 if state != _ROOT else 0
             for window in windows[state]:
-                if window[1] <= matched:
+                if window.width <= matched:
                     yield stop, matched, window
 
-    def items_with(self, window: tuple[int, int]) -> list[int]:
+    def items_with(self, window: Window) -> list[int]:
         return self._items_of[window]
 
     def _add_state(self, length: int, link: int, arcs: dict[int, int]) -> int:
@@ -85,11 +92,11 @@ class SuffixAutomaton:
             if stop >= width:
                 yield state
 
-    def _windows_along_links(self) -> list[tuple[tuple[int, int], ...]]:
+    def _windows_along_links(self) -> list[tuple[Window, ...]]:
         """For each state, the windows that are suffixes of its longest run: at most one of each width."""
         windows: list[tuple] = [()] * len(self._arcs)
         for window in self._items_of:
-            windows[window[0]] += (window,)
+            windows[window.state] += (window,)
         for state in sorted(range(1, len(windows)), key=self._lengths.__getitem__):
             windows[state] += windows[self._links[state]]
         return windows

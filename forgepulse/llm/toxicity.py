@@ -53,7 +53,8 @@ def fit(
 
     At most ``max_examples`` documents are used, chosen by the hash of their ids. Features are the at
     most ``max_features`` n-grams whose G statistic against the label is greatest and reaches
-    ``min_evidence``; ``penalty`` weighs the squared coefficients against the summed log loss.
+    ``min_evidence``, or with very few examples half of what a perfect feature would. ``penalty``
+    weighs the squared coefficients against the summed log loss.
 
     Null ids and other labels are ignored. A repeated id counts once, with its greatest label and text.
     Without a telling n-gram, as with one class or no examples, every text gets the smoothed share of
@@ -122,7 +123,8 @@ def _telling_grams(
     )
     # Smoothing the rates rather than the counts keeps rare n-grams from leaning towards the smaller class.
     ratio = F.log((in_toxic / toxic + 1 / total) / (in_harmless / harmless + 1 / total))
-    best = frequencies.filter(evidence >= min_evidence).orderBy(evidence.desc(), "gram").limit(limit)
+    bar = F.least(F.lit(min_evidence), -_log_likelihood(F.lit(toxic), total))
+    best = frequencies.filter(evidence >= bar).orderBy(evidence.desc(), "gram").limit(limit)
     chosen = best.select("gram", ratio.alias("ratio")).toArrow().sort_by("gram")
     return chosen["gram"].to_numpy(), chosen["ratio"].to_numpy()
 

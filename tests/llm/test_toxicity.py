@@ -56,6 +56,13 @@ def test_features_are_scaled_by_their_log_count_ratio_and_found_anywhere(spark):
     assert_carried(scored)
 
 
+def test_a_handful_of_examples_is_enough_to_rank(spark):
+    texts, marks = examples(6)
+    docs = documents(spark, texts)
+    scores = dict(records(toxicity.score(docs, toxicity.fit(docs, labels(spark, marks))), "doc_id", "score"))
+    assert set(sorted(scores, key=scores.get)[-2:]) == {0, 4}
+
+
 def test_one_class_gives_its_smoothed_share_of_a_bounded_sample(spark):
     texts, _ = examples(50)
     docs = documents(spark, texts)
