@@ -36,11 +36,11 @@ _BLOCKS = pa.schema(
     }
 )
 _QUESTIONS = pa.schema(
-    {"shard": pa.int64(), "block": pa.int64(), "keys": pa.list_(pa.int64()), "counts": pa.list_(pa.int32())}
+    {"shard": pa.int32(), "block": pa.int64(), "keys": pa.list_(pa.int64()), "counts": pa.list_(pa.int32())}
 )
 _ANSWERS = pa.schema(
     {
-        "shard": pa.int64(),
+        "shard": pa.int32(),
         "block": pa.int64(),
         "counts": pa.list_(pa.int64()),
         "shard_total": pa.int64(),
@@ -128,7 +128,10 @@ class _Block:
 
 def _total_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
     questions = map_batches(blocks, partial(_ask, length, shards), _QUESTIONS)
-    answers = questions.groupBy("shard").applyInArrow(lambda asked: _answer(asked), from_arrow_schema(_ANSWERS))
+    # Shards are equally large, so dealing them out in turn fills tasks more evenly than hashing would.
+    tasks = min(shards, int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    by_shard = questions.repartitionById(tasks, "shard").groupBy("shard")
+    answers = by_shard.applyInArrow(lambda asked: _answer(asked), from_arrow_schema(_ANSWERS))
     return answers.withColumn("length", F.lit(length))
 
 
