@@ -63,7 +63,7 @@ def _runs(docs: DataFrame, normalize: Normalizer, keep: Keep, carried: Column) -
     ordered = (
         docs.select(F.struct("*").alias("row"), "doc_id", row_hash(docs).alias("tie"))
         .withColumns({"leading": F.substring(content, 1, _LEADING_BYTES), "hash": F.xxhash64(content)})
-        .repartitionByRange("leading", "hash", best_first)
+        .repartitionByRange("leading", "hash", best_first, "tie")
         .withColumn("text", content)
         .sortWithinPartitions("leading", "hash", "text", best_first, "tie")
         .select(carried.alias("row"), "doc_id", "hash", "text", F.monotonically_increasing_id().alias("position"))

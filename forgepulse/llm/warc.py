@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.llm import warc_format
 from forgepulse.llm.batches import batches_of, map_batches, rows_of
+from forgepulse.llm.tables import finish_step
 from forgepulse.operators.joins import lookup
 from forgepulse.sources import files
 
@@ -119,18 +120,19 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload_byte
 
 
 def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Number repeated rows by ``copy``, and give each revisit the key of its response instead of a payload."""
+    """Each payload's response, and all other rows numbered by ``copy``; a revisit has no payload.
+
+    Only the responses' aggregate shuffles payloads, and copies collapse in every task before that.
+    """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.struct("page_id", "url").alias("page"), payload.alias("payload"))
     rows = rows.withColumn("key", F.sha2("payload", 256))
-    is_small = F.length("payload") < min_revisit_bytes
     responses = rows.groupBy("key").agg(F.max("page").alias("page"), F.first("payload").alias("payload"))
-    repeats = rows.groupBy(
-        "key", "page", F.sha1("payload").alias("sha1"), F.when(is_small, F.col("payload")).alias("payload")
-    ).count()
-    copies = repeats.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).drop("count")
-    winners = repeats.groupBy("key").agg(F.max("page").alias("page"), F.lit(1).alias("copy"))
-    others = copies.join(winners, ["key", "page", "copy"], "left_anti")
+    if_small = F.when(F.length("payload") < min_revisit_bytes, F.col("payload"))
+    copies = finish_step(
+        rows.withColumns({"sha1": F.sha1("payload"), "payload": if_small, "copy": F.monotonically_increasing_id() + 1})
+    )
+    others = copies.join(copies.groupBy("key").agg(F.max_by("copy", "page").alias("copy")), "copy", "left_anti")
     everything = others.unionByName(responses.withColumns({"sha1": F.sha1("payload"), "copy": F.lit(0)}))
     return everything.select("key", "copy", "page.page_id", "page.url", "sha1", "payload")
 
