@@ -19,7 +19,7 @@ def finish_step(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Write rows to the shared folder and free the shuffle files that made them.
 
     A job then needs disk for its largest step rather than for all, and a lost executor costs at most
-    the current step. Without a ``scratch`` folder the table stays readable until Spark exits.
+    the current step. Without a ``scratch`` folder the table stays until the ``job`` ends or Spark exits.
     """
     with configured(rows.sparkSession, _STEP_SETTINGS):
         return (scratch or Scratch(rows.sparkSession)).table(rows)
@@ -32,4 +32,5 @@ def row_hash(docs: DataFrame) -> Column:
 
 def row_key(docs: DataFrame) -> Column:
     """A key that is never null, is equal only for equal rows, and sorts by ``doc_id`` with nulls last."""
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", row_hash(docs).alias("hash"))
+    # With the type that it has when read back from a table, a join on it needs no cast and so no further shuffle.
+    return F.struct(F.isnull("doc_id"), "doc_id", row_hash(docs)).cast("struct<unnamed:boolean, id:long, hash:long>")
