@@ -48,11 +48,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, none for a null text, and whether they decode to its text again."""
     tokenizer = bpe.Tokenizer.load(RANK_FILE)
     original = F.coalesce("text", F.lit("")).cast("binary")
-    return bpe.encode(docs.select("doc_id", "text"), tokenizer).select(
+    return bpe.encode_and_decode(docs.select("doc_id", "text"), tokenizer).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        (bpe.decoded("token_ids", tokenizer) == original).alias("round_trips"),
+        (F.col("decoded") == original).alias("round_trips"),
     )
 
 
