@@ -175,8 +175,10 @@ def compact(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> No
 
 def refresh_summary(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
     """Bring the stored daily summary up to date with the lake."""
-    landed = lake.read_lake(spark, layout.lake, args.hours)
-    summaries.refresh_daily_summary(_events(spark, layout), landed, layout)
+    stored, landed = _events(spark, layout), lake.read_lake(spark, layout.lake, args.hours)
+    if args.rebuild:
+        summaries.rebuild_daily_summary(stored, layout)
+    summaries.refresh_daily_summary(stored, landed, layout, cleaning.chosen_hours(spark, layout, args.hours))
 
 
 def ingest_and_serve(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
@@ -250,7 +252,7 @@ def precompute_rankings(spark: SparkSession, layout: Layout, args: argparse.Name
 
 def old_versions(spark: SparkSession, layout: Layout, args: argparse.Namespace) -> None:
     """Print the paths that only superseded table versions need, for a retention job to remove."""
-    for table in reports.tables(spark, layout).values():
+    for table in [*reports.tables(spark, layout).values(), *reports.working_tables(spark, layout)]:
         for folder in table.superseded(args.keep):
             print(folder)
 
@@ -317,7 +319,7 @@ def _parser() -> argparse.ArgumentParser:
     job(land, hours=some_hours, strict={"action": "store_true", "help": "let one bad line fail its hour"})
     job(load_events, hours=some_hours)
     job(reload_day, day={**day, "required": True})
-    job(refresh_summary, hours=some_hours)
+    job(refresh_summary, hours=some_hours, rebuild={"action": "store_true", "help": "after a repair of the events"})
     job(ingest_and_serve, today={**day, "required": True})
     for page in (activity_page, summary_page):
         job(page, today={**day, "required": True}, start=day, end=day, event_type={})

@@ -114,6 +114,13 @@ def tables(spark: SparkSession, layout: Layout) -> dict[str, Table]:
     return {name: table for name, table in found.items() if table.exists()}
 
 
+def working_tables(spark: SparkSession, layout: Layout) -> list[Table]:
+    """The tables that streams and refreshes keep beside their progress."""
+    jobs = [f"{layout.checkpoints}/{name}" for name in files.names(spark, layout.checkpoints)]
+    found = [Table(spark, f"{job}/{name}") for job in jobs for name in files.names(spark, job)]
+    return [table for table in found if table.exists()]
+
+
 def register_views(spark: SparkSession, layout: Layout) -> list[str]:
     """Make the lake and the current version of every table known to ``spark.sql``, and return their names.
 

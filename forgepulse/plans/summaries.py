@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
 from forgepulse.analytics.requests import request_rankings
+from forgepulse.functions import hours
 from forgepulse.functions.events import event_date, flat_columns
 from forgepulse.layout import Layout
-from forgepulse.operators.dedupe import id_ranges, ids_within, new_events
+from forgepulse.operators.dedupe import VERSION_ORDER, id_ranges, ids_within, least_per_key
 from forgepulse.operators.filters import having
+from forgepulse.operators.joins import lookup
 from forgepulse.operators.periods import PERIOD_COLUMNS, Period, on_days
+from forgepulse.sources import partitions
 from forgepulse.sources.scratch import Scratch
 from forgepulse.sources.table import Table
 
@@ -44,30 +49,32 @@ def rebuild_daily_summary(events: DataFrame, layout: Layout) -> Table:
     return daily_summary(events.sparkSession, layout).replace(_summarise(events.withColumn("is_new", F.lit(False))))
 
 
-def refresh_daily_summary(events: DataFrame, landed: DataFrame, layout: Layout) -> DataFrame:
+def refresh_daily_summary(
+    events: DataFrame, landed: DataFrame, layout: Layout, hour_keys: Collection[str] = ()
+) -> DataFrame:
     """Bring the daily summary of ``events`` up to date with any landed hours, and return it.
 
-    ``added`` counts the landed events that ``events`` does not hold yet. They are stored beside the
-    summary until it does, so refreshing hour by hour ends like refreshing once. Their dates are counted
+    ``added`` counts the landed events that ``events`` does not hold yet. Their rows are stored beside
+    the summary until it does, so refreshing hour by hour ends like refreshing once. The hours in
+    ``landed``, and any emptied ones among ``hour_keys``, replace their stored rows. Dates are counted
     afresh rather than incremented, and rewritten only if they have changed, so a retry adds nothing.
     """
     spark = events.sparkSession
     table = daily_summary(spark, layout)
     if not table.exists():
         rebuild_daily_summary(events, layout)
-    unloaded = Table(spark, f"{layout.checkpoints}/{layout.events_table}_daily", schemas.FLAT_EVENT).create_if_absent()
-    arriving = landed.select(*flat_columns()).union(unloaded.read())
-    days = [day for (day,) in having(arriving, "created_at").select(F.unix_date(event_date())).distinct().collect()]
-    new_parts = unloaded.stage(new_events(arriving, ids_within(events, id_ranges(arriving))))
-    old = on_days(events, days).select(*arriving.columns, F.lit(False).alias("is_new"))
-    new = unloaded.read_parts(new_parts).withColumn("is_new", F.lit(True))
-
-    with Scratch(spark) as scratch:
-        fresh = scratch.table(_summarise(old.unionByName(new)))
-        changed = _differing_dates(fresh, table.read().filter(F.unix_date("event_date").isin(days)))
-        if changed:
-            table.replace_partitions(fresh.filter(_date_name().isin(changed)), "event_date", changed)
-    unloaded.commit(new_parts, unloaded.version().parts)
+    arriving = landed.select("file_name", *flat_columns())
+    unloaded = Table(spark, f"{layout.checkpoints}/{layout.events_table}_daily/unloaded", arriving.schema.toNullable())
+    earlier = unloaded.create_if_absent().read()
+    timed = having(arriving.union(earlier), "created_at")
+    days = [day for (day,) in timed.select(F.unix_date(event_date())).distinct().collect()]
+    current = arriving.union(earlier.filter(~hours.file_key().isin(*hour_keys, *partitions.hours_of(landed))))
+    loaded_ids = ids_within(events, id_ranges(current))
+    parts = unloaded.stage(lookup(having(current, "event_id"), loaded_ids, "event_id", "left_anti"))
+    new = least_per_key(unloaded.read_parts(parts), "event_id", VERSION_ORDER).withColumn("is_new", F.lit(True))
+    old = on_days(events, days).select(*schemas.EVENT_COLUMNS, F.lit(False).alias("is_new"))
+    _replace_changed_dates(table, _summarise(old.unionByName(new)), days)
+    unloaded.commit(parts, unloaded.version().parts)
     return table.read()
 
 
@@ -76,11 +83,11 @@ def _summarise(events: DataFrame) -> DataFrame:
     return groups.agg(F.count("*").alias("event_count"), F.count_if("is_new").alias("added"))
 
 
-def _date_name() -> Column:
-    return F.col("event_date").cast("string")
-
-
-def _differing_dates(fresh: DataFrame, stored: DataFrame) -> list[str]:
-    """The hashes of the rows that both sides have cancel out."""
-    leftover = F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))).alias("leftover")
-    return [row[0] for row in fresh.unionByName(stored).groupBy(_date_name()).agg(leftover).collect() if row.leftover]
+def _replace_changed_dates(summary: Table, fresh: DataFrame, days: list[int]) -> None:
+    """A date is unchanged if the hashes of its fresh and its stored rows cancel out."""
+    date_name, leftover = F.col("event_date").cast("string"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))
+    with Scratch(summary.spark) as scratch:
+        fresh = scratch.table(fresh)
+        both = fresh.unionByName(summary.read().filter(F.unix_date("event_date").isin(days)))
+        if changed := [name for name, differs in both.groupBy(date_name).agg(leftover).collect() if differs]:
+            summary.replace_partitions(fresh.filter(date_name.isin(changed)), "event_date", changed)

@@ -167,6 +167,14 @@ def test_refreshing_hour_by_hour_ends_like_refreshing_once(spark, layout, tmp_pa
     assert bag(refresh(layout), "event_count", "added") == Counter([(1, 0), (2, 0), (1, 0), (1, 0)])
 
 
+def test_a_summary_drops_the_unloaded_events_of_an_hour_that_was_emptied(spark, layout):
+    for rows in ([landed(1)], []):
+        land(layout, "2025-03-20-12", rows)
+        arrived = lake.read_lake(spark, layout.lake)
+        summary = summaries.refresh_daily_summary(frame(spark, []), arrived, layout, ["2025-03-20-12"])
+        assert summary.count() == len(rows)
+
+
 def test_a_summary_takes_an_event_stamped_with_the_zero_time(spark, layout):
     land(layout, "2025-03-21-0", [landed(1, time="0001-01-01 00:00")])
     summary = summaries.refresh_daily_summary(frame(spark, []), lake.read_lake(spark, layout.lake), layout)
