@@ -29,6 +29,7 @@ _NAMES = {
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
     "Unlicense": ["Unlicense"],
 }
@@ -42,10 +43,21 @@ _NOTICES = (
     "This work is licensed under the {}",
 )
 
+# The titles with which the full texts of the long licences begin.
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+}
+
 # The standard wording of the licences and of the headers that their stewards recommend.
 _APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
 with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed
 on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for
 the specific language governing permissions and limitations under the License.
@@ -53,6 +65,7 @@ the specific language governing permissions and limitations under the License.
 _GNU_HEADER = """
 This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published
 by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
+
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
 warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.
 You should have received a copy of the {name} along with this program.
@@ -118,9 +131,11 @@ LONG_FORMS = {
     "Apache-2.0": _APACHE_HEADER,
     "BSD-2-Clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
     "BSD-3-Clause": _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER,
+    "GPL-1.0": _GNU_HEADER.format(name="GNU General Public License", version="1"),
     "GPL-2.0": _GNU_HEADER.format(name="GNU General Public License", version="2"),
     "GPL-3.0": _GNU_HEADER.format(name="GNU General Public License", version="3"),
     "ISC": _ISC_TEXT,
+    "LGPL-2.0": _GNU_HEADER.format(name="GNU Library General Public License", version="2"),
     "LGPL-2.1": _GNU_HEADER.format(name="GNU Lesser General Public License", version="2.1"),
     "LGPL-3.0": _GNU_HEADER.format(name="GNU Lesser General Public License", version="3"),
     "MIT": _MIT_GRANT + _NO_WARRANTY.format(holders="AUTHORS OR COPYRIGHT HOLDERS"),
@@ -132,7 +147,10 @@ LONG_FORMS = {
 def common_templates() -> Iterator[tuple[str, str]]:
     """Pairs of a licence and one way to state it."""
     yield PROPRIETARY, "All rights reserved."
-    yield from LONG_FORMS.items()
+    yield from _TITLES.items()
+    for identifier, text in LONG_FORMS.items():
+        first_paragraph = text.partition("\n\n")[0]
+        yield from ((identifier, form) for form in dict.fromkeys([text, first_paragraph]))
     for identifier, names in _NAMES.items():
         yield identifier, f"SPDX-License-Identifier: {identifier}"
         yield from ((identifier, notice.format(name)) for name in names for notice in _NOTICES)

@@ -1,9 +1,9 @@
 """Finding each file's licence, with built-in functions only.
 
-Notices are looked for in the whole text: each line with a legal word in it, and each block of such
-lines. A licence file also counts as a whole. Every distinct notice is compared with the templates by
-the cosine of sparse TF-IDF vectors of words and word pairs, as a join on the term. A file without a
-notice of its own inherits from the licence file in the nearest directory at or above it.
+Notices are looked for in the whole text: each line and paragraph with a legal word in it, and each
+block of such lines. A licence file also counts as a whole. Every distinct notice is compared with the
+templates by the cosine of sparse TF-IDF vectors of words and word pairs, as a join on the term. A file
+without a notice of its own inherits from the licence file in the nearest directory at or above it.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ UNRECOGNISED = "NOASSERTION"
 # The templates' vectors are broadcast, so their size is checked.
 MAX_TEMPLATE_CHARACTERS = 8 << 20
 
-_LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][^.]*(\.\d+)*)?(\.(txt|md|rst|lesser|lib))?$"
+_LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][^.]*(\.\d+)*)?(\.(txt|md|rst|(?-i:[A-Z]{2})[\w-]*))?$"
 _LEGAL_WORDS = (
     "licen",
     "copyright",
@@ -41,6 +41,7 @@ _LEGAL_WORDS = (
 )
 # A block of legal lines goes on across so many other lines.
 _MAX_GAP_LINES = 2
+_PARAGRAPH_BREAK = r"\n[^\p{L}\d\n]*\n"
 _HOLDER = r"(?m)^[^\w\r\n]*copyright\s*(\(c\)|©|\d{4}).*?(?=all rights reserved|licensed under|released under|$)"
 _WORD = r"\p{L}+|\d+(?:\.\d+)?"
 _RESULTS = ("license", "similarity", "license_origin", "license_path")
@@ -112,6 +113,7 @@ def _notices() -> Column:
 
     kinds = F.array(
         F.transform(legal, lambda number: F.element_at(lines, number)),
+        F.when(F.isnotnull(lines), F.filter(F.split("lowered", _PARAGRAPH_BREAK), _is_legal)),
         F.zip_with(block_ends(-1), block_ends(1), block),
         F.when(F.col("is_license_file") & F.isnotnull("lowered"), F.array("lowered")),
     )

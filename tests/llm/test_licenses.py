@@ -42,6 +42,13 @@ def test_headers_and_notices_are_found_anywhere_in_a_file(spark):
     assert [(path, name) for path, name in found if path[4:-3] != str(name)] == []
 
 
+def test_a_long_license_is_known_by_its_title_rather_than_by_others_that_it_mentions(spark):
+    text = "   GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999\n\n"
+    text += "You may distribute the library under these terms.\n" * 50 + "\nGNU General Public License, version 2\n"
+    found = scan_licenses(tree(spark, [("COPYING.LESSER", text)]))
+    assert records(found, "license", "similarity", "license_origin") == [("LGPL-2.1", 1.0, "license_file")]
+
+
 def test_similarity_is_the_tf_idf_cosine(spark):
     templates = [("A", "license to copy and to share"), ("B", "license to keep secret"), ("B", "secret license")]
     text = "a license to copy and copy again"
