@@ -25,6 +25,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ from forgepulse.llm.batches import (
     with_results,
 )
 from forgepulse.llm.tables import finish_step
-from forgepulse.llm.words import Words, extend_hashes, hash_words
+from forgepulse.llm.words import Words, hash_words
 from forgepulse.operators.joins import lookup
 from forgepulse.sources.scratch import Scratch
 
@@ -106,10 +107,7 @@ def _cut_stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         windows = np.flatnonzero(words.remaining() >= window)
         if not len(windows):
             continue
-        vocabulary, numbers = words.numbered()
-        anchors = single = hash_words(vocabulary.to_pylist())[numbers]
-        for step in range(1, anchor_words):
-            anchors = extend_hashes(anchors[:-1], single[step:])
+        *_, anchors = words.run_hashes(anchor_words)
         chosen = _leftmost_minima(anchors, window - anchor_words + 1)[windows]
         runs = run_starts(chosen)
         firsts, lasts = windows[runs], windows[np.append(runs[1:], len(windows)) - 1] + window - 1
@@ -150,7 +148,8 @@ def _excerpts(texts: DataFrame, suspects: DataFrame, max_variants: int) -> DataF
         F.inline("places"),
     )
     wanted = F.collect_list(F.struct(*_STRETCH, "part", "weight", "start", "size")).alias("wanted")
-    sources = texts.dropDuplicates(["content"]).join(witnesses.groupBy("content").agg(wanted), "content")
+    distinct = texts.groupBy("content").agg(F.explode(F.collect_set("text")).alias("text"))
+    sources = distinct.join(witnesses.groupBy("content").agg(wanted), "content")
 
     def excerpt(witness: Column) -> Column:
         text = F.col("text").cast("binary").substr(witness["start"] + 1, witness["size"])
@@ -164,7 +163,10 @@ def _confirm_within_parts(excerpts: DataFrame, window: int) -> DataFrame:
         for (anchor, part), group in groupby(rows_of(batches), itemgetter(0, 1)):
             weights: Counter = Counter()
             for _, _, stretch, weight, excerpt in group:
-                weights[stretch, b" ".join(excerpt.split())] += weight
+                text = b" ".join(excerpt.split())
+                # Two texts with the same hash are both cut at each other's places.
+                if xxhash.xxh3_64_intdigest(text + b" ") == stretch % 2**64:
+                    weights[stretch, text] += weight
             yield from ((anchor, *found) for found in _recurring(weights, window, is_whole=part is None))
 
     group = ["anchor", "part"]

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from forgepulse.llm import queries
 from forgepulse.llm.substring_dedup import remove_repeats
@@ -45,6 +46,15 @@ def test_overlapping_periodic_and_crowded_passages_equal_brute_force(spark, wind
         assert sorted(records(cleaned, "doc_id", "n_words", "n_removed", "kept_text")) == brute_force(texts, window)
 
 
+def test_texts_with_the_same_hash_are_kept_apart(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda text: F.crc32(text) % 3)
+    rng = random.Random(1)
+    base = prose(rng, 200)
+    texts = [*(edited(rng, base, 9) for _ in range(6)), *[prose(rng, 90)] * 3, *(prose(rng, 200) for _ in range(9))]
+    cleaned = remove_repeats(documents(spark, enumerate(texts)), window=20)
+    assert sorted(records(cleaned, "doc_id", "n_words", "n_removed", "kept_text")) == brute_force(texts, 20)
+
+
 def test_null_ids_repeated_rows_and_other_columns(spark):
     rows = [(1, "a b c"), (1, "a b c"), (None, "x p q r y p q r"), (None, "a  b"), (1, None)]
     cleaned = remove_repeats(with_clashing_columns(documents(spark, rows), "kept_text", "spans"), window=3)
