@@ -1,16 +1,19 @@
-"""Running Spark actions: several at once, or a few rows for the log."""
+"""Running Spark actions: several at once, several from one computation, or a few rows for the log."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from forgepulse.session import configured
+
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_STEPS = 8
@@ -23,6 +26,18 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     return [step.result() for step in running]
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the actions inside a block. What a lost executor held is computed again."""
+    # Unless told otherwise, Spark does not merge the small and empty partitions of a cached plan.
+    with configured(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def log_preview(logger: logging.Logger, title: str, rows: DataFrame, count: int) -> None:
     """Log the first rows, and spare the work if the log would not show them."""
     if logger.isEnabledFor(logging.INFO):

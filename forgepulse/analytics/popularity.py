@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions import links, utc
 from forgepulse.functions.events import event_date
-from forgepulse.operators.dedupe import least_per_key
 from forgepulse.operators.filters import watches
 from forgepulse.operators.joins import lookup
 from forgepulse.operators.periods import Period, within
@@ -40,9 +39,10 @@ def most_watched(counts: DataFrame, base_url: str, limit: int = 1000) -> DataFra
 
 def total_watches(events: DataFrame) -> DataFrame:
     """All watches per repository name, most watched first. A repeated event counts once, under its earliest name."""
-    whole_row = F.when(F.isnull("event_id"), F.to_json(F.struct(*EVENT_COLUMNS)))
-    identified = watches(events, "repo_name").withColumn("event", F.struct("event_id", whole_row))
-    by_name = least_per_key(identified, "event", ["created_at", "repo_name"]).groupBy(F.col("repo_name").alias("name"))
+    if_no_id = F.when(F.isnull("event_id"), F.struct(*EVENT_COLUMNS))
+    earliest_name = F.min(F.struct(F.isnull("created_at"), "created_at", "repo_name"))["repo_name"]
+    once = watches(events, "repo_name").groupBy("event_id", if_no_id).agg(earliest_name.alias("name"))
+    by_name = once.groupBy("name")
     return by_name.agg(F.count("*").alias("watch_count")).orderBy(*most_first("watch_count", "name"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
-from forgepulse.actions import side_by_side
+from forgepulse.actions import cached, side_by_side
 from forgepulse.analytics import table_health
 from forgepulse.functions import hours
 from forgepulse.functions.events import event_date, flat_columns
@@ -52,15 +52,17 @@ def unstored_events(arriving: DataFrame, table: Table, prefer: Sequence[str] = (
 def load_lake(spark: SparkSession, layout: Layout, hour_keys: Collection[str] | None = None) -> DataFrame:
     """Flatten the given hours of the lake, or all, append the events that are new, and return those.
 
-    The lake is read once; all further steps work on the much smaller clean files.
+    The lake is read once: its seven flat columns are cached for all three outputs.
     """
-    clean = cleaning.flatten_lake(spark, layout, hour_keys)
+    flat = cleaning.flat_events(spark, layout, hour_keys)
     table = stored_events(spark, layout).create_if_absent()
-    _, appended = side_by_side(
-        spark,
-        lambda: _quarantine_without_id(clean, layout, hour_keys),
-        lambda: table.append(unstored_events(clean, table)),
-    )
+    with cached(flat):
+        *_, appended = side_by_side(
+            spark,
+            lambda: cleaning.write_folders(flat, layout.clean, cleaning.chosen_hours(spark, layout, hour_keys)),
+            lambda: _quarantine_without_id(flat, layout, hour_keys),
+            lambda: table.append(unstored_events(flat, table)),
+        )
     return appended
 
 

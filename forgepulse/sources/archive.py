@@ -8,16 +8,16 @@ kept exactly as it came.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
+from forgepulse.actions import cached
 from forgepulse.functions import hours, json_text, utc
 from forgepulse.operators.joins import lookup
-from forgepulse.session import configured
 from forgepulse.sources import partitions
 
 _READ_OPTIONS = {**partitions.READ_EVERY_FILE, "pathGlobFilter": "*.gz", "lineSep": "\n"}
@@ -85,17 +85,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-@contextmanager
-def parsed_once(lines: DataFrame) -> Iterator[DataFrame]:
-    """``parse_lines``, cached for the writes inside the block. Only bad lines keep their text."""
-    parsed = parse_lines(lines).withColumn("line", F.when(is_bad(), F.col("line")))
-    # Unless told otherwise, Spark does not merge the small and empty partitions of a cached plan.
-    with configured(lines.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
-        parsed.persist()
-    try:
-        yield parsed
-    finally:
-        parsed.unpersist()
+def parsed_once(lines: DataFrame) -> AbstractContextManager[DataFrame]:
+    """``parse_lines``, cached for the writes inside a block. Only bad lines keep their text."""
+    return cached(parse_lines(lines).withColumn("line", F.when(is_bad(), F.col("line"))))
 
 
 def landed_name() -> Column:

@@ -15,6 +15,7 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -196,9 +197,10 @@ class Table:
         return [*(f"{self.path}/{folder}" for folder in sorted(past - needed)), *map(self._entry_path, old)]
 
     def _with_ranges(self, parts: list[Part]) -> list[Part]:
-        folder = F.regexp_extract("_metadata.file_path", r".*/(write=.*)/", 1)
-        ranges = self.read_parts(parts).groupBy(F.url_decode(folder)).agg(F.min(self.bounded), F.max(self.bounded))
-        return sorted((Part(*row) for row in ranges.collect()), key=lambda part: part.folder)
+        depth = 1 + len(self.partition_by)
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -depth - 1), "/", depth)
+        ranges = self.read_parts(parts).groupBy(folder).agg(F.min(self.bounded), F.max(self.bounded))
+        return [Part(unquote(name), least, greatest) for name, least, greatest in sorted(ranges.collect())]
 
     def _conform(self, field: StructField) -> Column:
         value = F.col(field.name).cast(field.dataType)

@@ -18,7 +18,7 @@ from forgepulse.operators.ranking import top_rows
 from forgepulse.plans.event_table import load_lake, stored_events
 from forgepulse.queries import dashboard
 from forgepulse.session import configured
-from forgepulse.sources import archive, snapshot
+from forgepulse.sources import archive, lake, snapshot
 from forgepulse.sources.scratch import materialize
 from tests.support import deliver, event, executed_plans, frame, land, landed, line, physical_plan, records
 
@@ -80,16 +80,22 @@ def test_a_load_looks_only_at_stored_ids_near_the_arriving_ones(spark, sample_sn
     assert "ReadSchema: struct<event_id:bigint>" in plan
 
 
-def test_a_load_reads_the_lake_once_and_opens_only_parts_with_nearby_ids(spark, layout):
+def test_a_load_reads_the_lake_once_and_opens_only_parts_with_nearby_ids(spark, layout, monkeypatch):
     table = stored_events(spark, layout).replace(frame(spark, [event(1, time="2025-01-01"), event(9_000)]))
     (old,) = Path(table.path).glob("*/event_date=2025-01-01/*.parquet")
     old.write_bytes(b"made-up damage, which fails any job that opens the file")
     land(layout, "2025-03-20-12", [landed(9_000), landed(9_001)])
-    with executed_plans(spark) as plans:
-        appended = load_lake(spark, layout)
-    assert records(appended, "event_id") == [(9_001,)]
-    assert "".join(plans).count("ReadSchema: struct<id:") == 1
-    (tree,) = [plan.partition("== Initial Plan ==")[0] for plan in plans if "LeftAnti" in plan]
+    scanned = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda: scanned.add(1) or True, "boolean").asNondeterministic()
+    read_lake = lake.read_lake
+    monkeypatch.setattr(lake, "read_lake", lambda *arguments: read_lake(*arguments).filter(counting()))
+    assert records(load_lake(spark, layout), "event_id") == [(9_001,)]
+    assert scanned.value == 2
+
+
+def test_known_events_go_before_versions_are_chosen(spark, sample_snapshot):
+    stored = snapshot.events(spark, sample_snapshot)
+    tree = physical_plan(dedupe.new_events(stored, stored.select("event_id"))).partition("\n\n")[0]
     assert tree.rindex("SortAggregate") < tree.index("LeftAnti")
 
 
