@@ -69,6 +69,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))
 
 
+def cut_bytes(data: bytes | np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes between each two of some 64-bit offsets, without a copy."""
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+
+
 def columns_except(rows: DataFrame, *names: str) -> list[Column]:
     left_out = {name.lower() for name in names}
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns if name.lower() not in left_out]
@@ -79,7 +84,12 @@ def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterator], schem
 
 
 def with_results(
-    rows: DataFrame, prepare: Callable[[], SliceFunction], results: pa.Schema, text: Column, *others: Column
+    rows: DataFrame,
+    prepare: Callable[[], SliceFunction],
+    results: pa.Schema,
+    text: Column,
+    *others: Column,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns ``results``, computed from a text and any other inputs; only these go to Python.
 
@@ -91,7 +101,7 @@ def with_results(
         function = prepare()
         for batch in batches:
             inputs = batch.flatten()
-            for part in text_slices(inputs[0]):
+            for part in text_slices(inputs[0], slice_bytes):
                 values = function(*(column[part] for column in inputs))
                 yield pa.record_batch(list(values), schema=results).to_struct_array()
 

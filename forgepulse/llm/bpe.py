@@ -11,7 +11,6 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import duckdb
@@ -22,7 +21,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm.batches import offsets_of, slice_bounds, with_results
+from forgepulse.llm.batches import cut_bytes, offsets_of, slice_bounds, with_results
+from forgepulse.llm.memo import Memo
 from forgepulse.llm.words import text_bytes
 
 # The split pattern that goes with the public 50k rank files.
@@ -52,15 +52,17 @@ SELECT word, token FROM tokens WHERE final ORDER BY word, start
 """
 
 JOIN_TOKENS_SQL = """
-SELECT owner, unhex(string_agg(hex, '' ORDER BY position)) AS bytes, count(hex) = count(*) AS complete
-FROM token_rows LEFT JOIN vocabulary USING (token) GROUP BY owner
+SELECT run, if(count(hex) = count(*), unhex(string_agg(hex, '' ORDER BY position)), NULL) AS bytes
+FROM token_rows LEFT JOIN vocabulary USING (token) GROUP BY run ORDER BY run
 """
 
 _MAX_RANK = (1 << 23) - 1
-_ROWS_PER_QUERY = 1 << 17
-_REMEMBERED_WORDS = 400_000
+_ROWS_PER_QUERY = 1 << 18
+_SLICE_BYTES = 1 << 20
 _BLOCK_BYTES = 256
-_TOKEN_IDS = pa.schema({"token_ids": pa.list_(pa.int32())})
+_IDS = pa.list_(pa.int32())
+_PIECES = pa.schema({"run": pa.int32(), "bytes": pa.binary()})
+_TOKEN_IDS = pa.schema({"token_ids": _IDS})
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     Bytes that are not valid UTF-8 are encoded as the replacement character.
     """
-    return with_results(docs, lambda: _Encoder(tokenizer), _TOKEN_IDS, F.col("text"))
+    return with_results(docs, lambda: _Encoder(tokenizer), _TOKEN_IDS, F.col("text"), slice_bytes=_SLICE_BYTES)
 
 
 def decoded(token_ids: Column | str, tokenizer: Tokenizer) -> Column:
@@ -98,7 +100,7 @@ def decoded(token_ids: Column | str, tokenizer: Tokenizer) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = _Decoder(tokenizer)
         for batch in batches:
-            yield from (decoder(batch[rows]) for rows in slice_bounds(_sizes(batch), _ROWS_PER_QUERY))
+            yield from (decoder(batch[rows]) for rows in slice_bounds(4 * _sizes(batch), _SLICE_BYTES))
 
     return F.arrow_udf(decode, "binary")(token_ids)
 
@@ -115,7 +117,8 @@ def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
         return round_trip
 
-    return with_results(docs, prepare, _TOKEN_IDS.append(pa.field("decoded", pa.binary())), F.col("text"))
+    results = _TOKEN_IDS.append(pa.field("decoded", pa.binary()))
+    return with_results(docs, prepare, results, F.col("text"), slice_bytes=_SLICE_BYTES)
 
 
 def _sizes(arrays: pa.ListArray) -> np.ndarray:
@@ -140,56 +143,71 @@ def _merge_table(ranks: dict[bytes, int]) -> pa.Table:
     return pa.table(list(np.array(rows, np.int32).reshape(-1, 3).T), names=["token", "following", "rank"])
 
 
+def _joined(ids: pa.ListArray, offsets: np.ndarray | pa.Array) -> pa.ListArray:
+    """Concatenate the lists between each two offsets."""
+    return pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values)
+
+
+def _sure_word_starts(data: np.ndarray) -> np.ndarray:
+    """Mark the spaces after a character of one or two bytes that is no white space. No match of
+    ``SPLIT_PATTERN`` crosses them, so the chunks between them can be split and remembered one by one."""
+    earlier, last = np.pad(data, (2, 0))[:-1], np.pad(data, (1, 0))
+    is_visible = ((last > 0x20) & (last < 0x7F)) | ((earlier >= 0xC3) & (earlier <= 0xDF) & (last >= 0x80))
+    return is_visible & np.append(data == 0x20, False)
+
+
 class _Encoder:
-    """Encodes slices of texts, and remembers the ids of recent words as packed 32-bit integers."""
+    """Encodes slices of texts, each distinct chunk and each distinct word in those once."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._ranks = tokenizer.ranks
         self._spellings = {rank: token for token, rank in tokenizer.ranks.items()}
+        self._tokens = pa.array(tokenizer.ranks.keys(), pa.large_binary())
         self._byte_tokens = np.array([tokenizer.ranks[bytes([value])] for value in range(256)], np.int32)
         self._pattern = regex.compile(tokenizer.pattern)
         self._connection = _connect("merges", _merge_table(tokenizer.ranks))
-        self._known: dict[str, bytes] = {}
+        self._chunks, self._words = Memo(_IDS), Memo(_IDS)
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        split = [self._split(text.decode(errors="replace")) for text in text_bytes(texts)]
-        self._learn(set(chain.from_iterable(split)).difference(self._known))
-        packed = [b"".join(map(self._known.__getitem__, words)) for words in split]
-        offsets = offsets_of([len(ids) // 4 for ids in packed])
-        return [pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))]
+        raw = text_bytes(texts)
+        data, text_starts = np.frombuffer(b"".join(raw), np.uint8), offsets_of([len(text) for text in raw])
+        is_cut = _sure_word_starts(data) & (self._pattern.pattern == SPLIT_PATTERN)
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        encoded = self._chunks.apply(self._encode_chunks, cut_bytes(data, cuts))
+        return [_joined(encoded, np.searchsorted(cuts, text_starts))]
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        split = (self._split(chunk.decode(errors="replace")) for chunk in chunks.to_numpy(zero_copy_only=False))
+        words = pa.array(list(map(tuple, split)), pa.list_(pa.large_binary()))
+        return _joined(self._words.apply(self._encode_words, words.values), words.offsets)
 
     def _split(self, text: str) -> list[str]:
         if self._pattern.groups:
             return [match[0] for match in self._pattern.finditer(text)]
         return self._pattern.findall(text)
 
-    def _learn(self, words: set[str]) -> None:
-        ordinary = []
-        for word in words:
-            spelling = word.encode()
-            if spelling in self._ranks:
-                self._known[word] = np.int32(self._ranks[spelling]).tobytes()
-            elif 0 < len(spelling) <= _BLOCK_BYTES:
-                ordinary.append(spelling)
-            else:
-                self._known[word] = np.array(self._contract_long(spelling), np.int32).tobytes()
-        for part in slice_bounds(np.array([len(spelling) for spelling in ordinary]), _ROWS_PER_QUERY):
-            self._known.update(zip(map(bytes.decode, ordinary[part]), self._contract(ordinary[part])))
-
-    def _contract(self, words: list[bytes]) -> list[bytes]:
-        sizes = np.array([len(word) for word in words])
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A word that is a token by itself is that token, whether or not merges would lead to it."""
+        sizes, is_token = pc.binary_length(words).to_numpy(), np.asarray(pc.is_in(words, self._tokens))
+        is_ordinary = (sizes > 0) & (sizes <= _BLOCK_BYTES) & ~is_token
+        ordinary, others = words.filter(is_ordinary), words.filter(~is_ordinary).to_pylist()
+        direct = [[self._ranks[word]] if word in self._ranks else self._contract_long(word) for word in others]
+        contracted = [self._contract(ordinary[part]) for part in slice_bounds(sizes[is_ordinary], _ROWS_PER_QUERY)]
+        places = np.argsort(np.argsort(is_ordinary, kind="stable"))
+        return pa.concat_arrays([pa.array(direct, _IDS), *contracted]).take(places)
+
+    def _contract(self, words: pa.Array) -> pa.ListArray:
+        sizes = pc.binary_length(words).to_numpy()
         offsets = offsets_of(sizes)
-        tokens = self._byte_tokens[np.frombuffer(b"".join(words), np.uint8)]
+        tokens = self._byte_tokens[np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8)]
         following = np.roll(tokens, -1)
         following[offsets[1:] - 1] = -1
         numbers = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
         starts = (np.arange(len(tokens)) - offsets[numbers]).astype(np.int32)
         rows = pa.table({"word": numbers, "start": starts, "token": tokens, "following": following})
         result = self._connection.register("word_bytes", rows).execute(CONTRACT_PAIRS_SQL).fetchnumpy()
-        packed, cuts = result["token"].tobytes(), (4 * offsets_of(np.bincount(result["word"]))).tolist()
-        return [packed[start:stop] for start, stop in zip(cuts, cuts[1:])]
+        return pa.ListArray.from_arrays(offsets_of(np.bincount(result["word"])), result["token"])
 
     def _contract_long(self, word: bytes) -> list[int]:
         """Encode a long word a block at a time, since one merge per step would take quadratic time.
@@ -197,7 +215,7 @@ class _Encoder:
         A sequence is the encoding of its bytes exactly if each two neighbours are the encoding of theirs.
         So it is enough to encode each block with the last few tokens, as long as the first of these stays.
         """
-        contract = lru_cache(256)(lambda block: np.frombuffer(self._contract([block])[0], np.int32).tolist())
+        contract = lru_cache(256)(lambda block: self._contract(pa.array([block])).values.to_pylist())
         ids: list[int] = []
         for start in range(0, len(word), _BLOCK_BYTES):
             block, reopened = word[start : start + _BLOCK_BYTES], 4
@@ -212,20 +230,33 @@ class _Encoder:
 
 
 class _Decoder:
+    """Decodes arrays of ids in runs that begin where a token begins with a space, each distinct run once."""
+
     def __init__(self, tokenizer: Tokenizer) -> None:
-        vocabulary = {"token": list(tokenizer.ranks.values()), "hex": [token.hex() for token in tokenizer.ranks]}
-        self._connection = _connect("vocabulary", pa.table(vocabulary))
+        ids = pa.array(tokenizer.ranks.values(), pa.int32())
+        vocabulary = pa.table({"token": ids, "hex": [token.hex() for token in tokenizer.ranks]})
+        self._connection = _connect("vocabulary", vocabulary)
+        self._openers = np.array([rank for token, rank in tokenizer.ranks.items() if token.startswith(b" ")], np.int32)
+        self._runs = Memo(pa.binary())
 
     def __call__(self, arrays: pa.ListArray) -> pa.Array:
-        sizes = _sizes(arrays)
-        owners = np.repeat(np.arange(len(arrays), dtype=np.int32), sizes)
-        positions = np.arange(len(owners), dtype=np.int32)
-        rows = pa.table({"owner": owners, "position": positions, "token": arrays.flatten()})
-        parts: list[list[bytes]] = [[] for _ in sizes]
-        valid = arrays.is_valid().to_pylist()
+        ids = arrays.flatten().fill_null(-1).to_numpy().clip(-1, _MAX_RANK + 1).astype(np.int32)
+        is_cut, array_starts = np.append(np.isin(ids, self._openers), False), offsets_of(_sizes(arrays))
+        is_cut[array_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        runs = self._runs.apply(self._decode_runs, cut_bytes(ids, cuts * ids.itemsize))
+        by_array = pa.ListArray.from_arrays(np.searchsorted(cuts, array_starts), runs, mask=arrays.is_null())
+        return pc.binary_join(by_array, b"")
+
+    def _decode_runs(self, runs: pa.Array) -> pa.Array:
+        """A run may span queries, so each gives pieces, which are null if they hold an unknown id."""
+        ids = np.frombuffer(b"".join(runs.to_numpy(zero_copy_only=False)), np.int32)
+        owners = np.repeat(np.arange(len(runs), dtype=np.int32), pc.binary_length(runs).to_numpy() // ids.itemsize)
+        rows = pa.table({"run": owners, "position": np.arange(len(ids), dtype=np.int32), "token": ids})
+        results = [_PIECES.empty_table()]
         for start in range(0, len(rows), _ROWS_PER_QUERY):
             self._connection.register("token_rows", rows.slice(start, _ROWS_PER_QUERY))
-            for owner, joined, complete in self._connection.execute(JOIN_TOKENS_SQL).fetchall():
-                parts[owner].append(joined)
-                valid[owner] &= complete
-        return pa.array([b"".join(own) if ok else None for own, ok in zip(parts, valid)], pa.binary())
+            results.append(self._connection.sql(JOIN_TOKENS_SQL).to_arrow_table())
+        pieces = pa.concat_tables(results)
+        offsets = offsets_of(np.bincount(pieces["run"].to_numpy()))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces["bytes"].combine_chunks()), b"")

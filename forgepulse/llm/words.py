@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from forgepulse.llm.batches import offsets_of
+from forgepulse.llm.batches import cut_bytes, offsets_of
 
 WHITE_SPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -62,8 +62,7 @@ class Words:
 
     def as_array(self) -> pa.Array:
         """All words, each with a space after it."""
-        buffers = [None, pa.py_buffer(self.cuts), pa.py_buffer(self.spaced)]
-        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
+        return cut_bytes(self.spaced, self.cuts)
 
     def numbered(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct words in the form of ``as_array``, and each word's place among them."""

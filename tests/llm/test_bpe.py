@@ -5,11 +5,13 @@ import sys
 import unicodedata
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from forgepulse.llm import bpe, queries
+from forgepulse.llm.memo import Memo
 from tests.llm.corpus import assert_carried, documents, stored_texts, with_clashing_columns
 from tests.support import frame, physical_plan, records
 
@@ -44,7 +46,7 @@ def test_query_equals_the_tiktoken_library(spark, corpus, tokenizer):
 
 def test_every_assigned_character(spark, tokenizer):
     characters = [c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) not in ("Cs", "Cn", "Co")]
-    texts = ["".join(f"a{c}1  {c}" for c in characters[start::16]) for start in range(16)]
+    texts = ["".join(f"a{c}1  {c} {c}  " for c in characters[start::16]) for start in range(16)]
     assert_round_trips(spark, tokenizer, texts)
 
 
@@ -71,3 +73,15 @@ def test_odd_rows_and_ids(spark, tokenizer):
     letter = tokenizer.ranks[b"a"]
     arrays = frame(spark, [(None,), ([],), ([letter, None],), ([letter, 10**7],), ([letter] * 2,)], "ids array<int>")
     assert records(arrays.select(bpe.decoded(F.col("ids"), tokenizer))) == [(None,), (b"",), (None,), (None,), (b"aa",)]
+
+
+def test_a_memo_computes_only_new_keys_until_it_is_full():
+    memo, asked = Memo(pa.large_binary(), max_bytes=30), []
+
+    def same(keys: pa.Array) -> pa.Array:
+        asked.append(b"".join(keys.to_pylist()))
+        return keys
+
+    for letters in (b"a b a", b"b c a", b"c c d"):
+        assert memo.apply(same, pa.array(letters.split(), pa.large_binary())).to_pylist() == letters.split()
+    assert asked == [b"ab", b"c", b"cd"]
