@@ -6,6 +6,7 @@ enough. A visit is *crowded* if many others are near it, and a meeting is crowde
 - Quiet meetings are few for each visit, so they are listed and counted pair by pair.
 - Pairs whose crowded meetings are enough by themselves are found by comparing tiles of a crowd as
   matrices. A tile gives each member's number of partners and a forest that connects them.
+- *Twins*, who meet just the same others in every crowd, are a clique and take one row of a tile.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.operators.filters import having
@@ -47,20 +48,48 @@ def find_partners(
     more than ``quiet_visits`` around it is crowded; this and ``tile_rows`` never change the result.
     """
     with Scratch(visits.sparkSession) as scratch:
-        visits = scratch.table(visits.withColumn("slot", F.floor(F.col("second") / max(max_gap, 1))))
+        visits = scratch.table(visits.withColumn("slot", _slot(max_gap)))
         able = visits.groupBy("member").count().filter(F.col("count") >= min_items)
         visits = lookup(visits, able, "member", "left_semi")
         around = F.sum("count").over(Window.partitionBy("item").orderBy("slot").rangeBetween(-1, 1))
         cells = visits.groupBy(*_CELL).count().select(*_CELL, around.alias("around")).filter("around > 1")
         visits = scratch.table(lookup(visits, cells, _CELL).withColumn("crowded", F.col("around") > quiet_visits))
         in_crowds = F.sort_array(F.collect_list(F.struct("item", "slot", "second"))).alias("in_crowds")
-        tours = scratch.table(visits.filter("crowded").groupBy("member").agg(in_crowds))
+        tours = scratch.table(_aligned(visits.filter("crowded"), max_gap).groupBy("member").agg(in_crowds))
+        long_tours = tours.filter(F.size("in_crowds") >= min_items)
+        twins = long_tours.groupBy("in_crowds").agg(F.min("member").alias("member"), F.count("*").alias("weight"))
+        between_twins = scratch.table(_within_crowds(twins, max_gap, min_items, tile_rows))
         found = _with_quiet_meetings(visits, tours, max_gap, min_items)
-        found = materialize(found.union(_within_crowds(tours, max_gap, min_items, tile_rows)))
+        found = materialize(found.union(_for_each_twin(long_tours, twins, between_twins)))
     counts = found.groupBy("member").agg(F.sum("partners").alias("partner_count"))
     return Partnerships(counts, having(found, "other").select("member", "other"))
 
 
+def _slot(max_gap: int) -> Column:
+    return F.floor(F.col("second") / max(max_gap, 1))
+
+
+def _aligned(visits: DataFrame, max_gap: int) -> DataFrame:
+    """Move each visit to the first second at which it would meet the same visits, so that twins become equal."""
+    in_reach = Window.partitionBy("item").orderBy("second").rangeBetween(-max_gap, max_gap)
+    seconds = (
+        visits.select("item", "second")
+        .distinct()
+        .withColumn("reach", F.struct(F.min("second").over(in_reach), F.max("second").over(in_reach)))
+        .select("item", "second", F.min("second").over(Window.partitionBy("item", "reach")).alias("first"))
+    )
+    moved = lookup(visits, seconds, ["item", "second"]).withColumn("second", F.col("first"))
+    return moved.withColumn("slot", _slot(max_gap))
+
+
+def _for_each_twin(tours: DataFrame, twins: DataFrame, between_twins: DataFrame) -> DataFrame:
+    """Link each member to the first of its twins, and give it that one's count less itself."""
+    totals = between_twins.groupBy("member").agg((F.sum("partners") - 1).alias("partners")).filter("partners > 0")
+    firsts = twins.join(totals, "member").withColumnRenamed("member", "other")
+    own = lookup(tours, firsts, "in_crowds").select("member", "other", "partners")
+    return own.union(between_twins.filter("member != other").withColumn("partners", F.lit(0)))
+
+
 def _in_nearby_slots(rows: DataFrame) -> DataFrame:
     return rows.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
 
@@ -85,10 +114,10 @@ def _with_quiet_meetings(visits: DataFrame, tours: DataFrame, max_gap: int, min_
     return partners.select(F.inline(F.array(F.struct("member", "other"), mirrored)), F.lit(1).alias("partners"))
 
 
-def _within_crowds(tours: DataFrame, max_gap: int, min_items: int, tile_rows: int) -> DataFrame:
+def _within_crowds(twins: DataFrame, max_gap: int, min_items: int, tile_rows: int) -> DataFrame:
     """A pair belongs to the first item at which it meets, which cannot be among either's last ``min_items - 1``."""
     first_items = F.slice("in_crowds", 1, F.size("in_crowds") - min_items + 1)
-    offered = tours.filter(F.size("in_crowds") >= min_items).select("*", F.inline(first_items)).drop("second")
+    offered = twins.select("*", F.inline(first_items)).drop("second")
     hosts = offered.withColumn("is_host", F.lit(True))
     guests = _in_nearby_slots(offered).withColumn("is_host", F.lit(False))
     rows, is_host = hosts.unionByName(guests), F.col("is_host")
@@ -100,17 +129,17 @@ def _within_crowds(tours: DataFrame, max_gap: int, min_items: int, tile_rows: in
         lookup(rows, cells, _CELL)
         .withColumn("facing", F.explode(F.sequence(F.lit(0), facing_tiles.otherwise(F.col("hosts")) - 1)))
         .withColumn("tile", F.when(is_host, own * F.col("guests") + facing).otherwise(facing * F.col("guests") + own))
-        .select(*_CELL, "tile", "is_host", "member", "in_crowds")
+        .select(*_CELL, "tile", "is_host", "member", "weight", "in_crowds")
     )
     return tiled.groupBy(*_CELL, "tile").applyInArrow(lambda tile: _compare(tile, max_gap, min_items), _FINDINGS)
 
 
 def _compare(tile: pa.Table, max_gap: int, min_items: int) -> pa.Table:
-    """Count each host's partners among the guests, and link all who are connected to one of them."""
+    """Weigh each host's partners among the guests, itself included, and link all who are connected to one of them."""
     hosts, guests = tile.filter(tile["is_host"]), tile.filter(pc.invert(tile["is_host"]))
     host_ids, guest_ids = hosts["member"].to_numpy(), guests["member"].to_numpy()
     owner, host_visits, guest_visits = tile["item"][0].as_py(), _by_item(hosts), _by_item(guests)
-    meetings, belongs = np.zeros((len(hosts), len(guests)), np.int32), host_ids[:, None] != guest_ids
+    meetings, belongs = np.zeros((len(hosts), len(guests)), np.int32), np.ones((len(hosts), len(guests)), bool)
     for item in host_visits.keys() & guest_visits.keys():
         (rows, host_times), (columns, guest_times) = host_visits[item], guest_visits[item]
         meet = np.zeros((len(rows), len(guests)), bool)
@@ -122,7 +151,7 @@ def _compare(tile: pa.Table, max_gap: int, min_items: int) -> pa.Table:
     partners = belongs & (meetings >= min_items)
     host_roots, guest_roots = _roots(partners)
     members, roots = np.append(host_ids, guest_ids), np.append(host_roots, guest_roots)
-    counts, linked = np.append(partners.sum(axis=1), np.zeros_like(guest_ids)), roots >= 0
+    counts, linked = np.append(partners @ guests["weight"].to_numpy(), np.zeros_like(guest_ids)), roots >= 0
     return pa.table({"member": members[linked], "other": host_ids[roots[linked]], "partners": counts[linked]})
 
 

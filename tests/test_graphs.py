@@ -73,11 +73,19 @@ def test_pairs_of_wide_members_grow_with_the_items_and_not_with_their_square(spa
     assert pair_rows(1200) < 2.1 * pair_rows(600) <= 2.1 * 3000 * 11
 
 
-def test_a_farm_is_counted_in_full_but_linked_by_a_few_rows_for_each_member(spark):
+def test_a_farm_is_counted_in_full_but_linked_by_one_row_for_each_member(spark):
     visits = [(member, item, 10_000 * item + member % 900) for member in range(6000) for item in range(3)]
     found = find_partners(frame(spark, visits, "member bigint, item bigint, second bigint"), 900, 3)
     assert bag(found.counts, "partner_count") == {(5999,): 6000}
-    assert found.links.count() <= 6 * 6000
+    assert found.links.count() == 6000
+
+
+def test_a_drawn_out_farm_is_counted_in_full_without_its_pairs(spark):
+    visits = [(member, item, 10_000 * item + member) for member in range(3000) for item in range(3)]
+    found = find_partners(frame(spark, visits, "member bigint, item bigint, second bigint"), 900, 3)
+    assert dict(records(found.counts)) == {member: min(member, 900) + min(2999 - member, 900) for member in range(3000)}
+    # A member has its own link, is a host in two tiles and a guest in three.
+    assert found.links.count() <= 6 * 3000
 
 
 @pytest.mark.parametrize(("min_items", "quiet_visits", "tile_rows"), [(1, 12, 4), (3, 0, 99), (3, 12, 4), (3, 99, 1)])
@@ -87,6 +95,8 @@ def test_partners_equal_comparing_everyone(spark, min_items, quiet_visits, tile_
         member: {item: random.randrange(-4, 4) * 50 + random.randrange(2) for item in random.sample(range(8), size)}
         for member, size in enumerate(random.choices(range(1, 8), k=40))
     }
+    times |= {100 + twin: times[twin % 12] for twin in range(20)}
+    times |= {200 + member: dict.fromkeys(range(4), 5000 + member * 20) for member in (0, 1, 2, 7, 8, 30, 31, 50)}
     expected = Counter(
         (a, b)
         for a, b in combinations(times, 2)
