@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -65,33 +67,35 @@ def repeat_inflation(events: DataFrame) -> DataFrame:
 
 
 def column_profile(events: DataFrame) -> DataFrame:
-    """Per day and column: missing and distinct values and, for text, untidy ones and the longest."""
-    text, rows = F.col("text"), F.col("count")
-    filled = text.isNotNull() | F.col("number").isNotNull()
-    untidy = (text == "") | text.startswith(" ") | text.endswith(" ")
-    is_text = F.col("column_name").isin(*_TEXT_COLUMNS)
+    """Per day and column: missing and distinct values and, for text, untidy ones and the longest.
+
+    Each column is read and counted apart, in its own type. A scan task thus holds at most one narrow
+    entry per row of its split, and frequent values are still combined before the shuffle.
+    """
+    return reduce(DataFrame.unionByName, [_profile_of(events, name) for name in EVENT_COLUMNS])
+
+
+def _profile_of(events: DataFrame, name: str) -> DataFrame:
+    value, rows = F.col(name), F.col("count")
+    untidy_count = max_length = F.lit(None)
+    if name in _TEXT_COLUMNS:
+        untidy = (value == "") | value.startswith(" ") | value.endswith(" ")
+        untidy_count, max_length = F.sum(F.when(untidy, rows).otherwise(0)), F.max(F.length(value))
     return (
-        events.select(event_date(), F.inline(F.array(*[_cell(name) for name in EVENT_COLUMNS])))
-        .groupBy("event_date", "column_name", "number", "text")
+        events.groupBy(event_date(), value)
         .count()
-        .groupBy("event_date", "column_name")
+        .groupBy("event_date")
         .agg(
+            F.lit(name).alias("column_name"),
             F.sum(rows).alias("row_count"),
-            F.sum(F.when(filled, 0).otherwise(rows)).alias("null_count"),
-            F.count_if(filled).alias("distinct_count"),
-            F.when(is_text, F.sum(F.when(untidy, rows).otherwise(0))).alias("untidy_count"),
-            F.max(F.length(text)).alias("max_length"),
+            F.sum(F.when(value.isNull(), rows).otherwise(0)).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            untidy_count.cast("long").alias("untidy_count"),
+            max_length.cast("int").alias("max_length"),
         )
     )
 
 
-def _cell(name: str) -> Column:
-    number, text = (F.lit(None), F.col(name)) if name in _TEXT_COLUMNS else (F.col(name), F.lit(None))
-    return F.struct(
-        F.lit(name).alias("column_name"), number.cast("long").alias("number"), text.cast("string").alias("text")
-    )
-
-
 def compare_with_lake(landed: DataFrame, events: DataFrame) -> DataFrame:
     """Each event id's rows on both sides and its ``status``: equal, different, lake_only or table_only."""
     in_lake = landed.select(*flat_columns(), F.lit(True).alias("in_lake"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgepulse import schemas
-from forgepulse.analytics import activity
+from forgepulse.analytics import activity, table_health
 from forgepulse.operators import dedupe, upsert
 from forgepulse.operators.joins import lookup
 from forgepulse.operators.periods import Period, within_any
@@ -135,3 +135,20 @@ def test_a_hot_key_is_split_in_a_lookup_of_its_own_aggregate(spark):
         joined = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.max("value"), F.max("count"))
         joined.collect()
         assert "skew=true" in physical_plan(joined)
+
+
+def test_a_column_profile_holds_the_values_of_one_column_at_a_time(spark):
+    size, number = 200_000, F.col("id")
+    columns = [number.cast(field.dataType).alias(field.name) for field in schemas.FLAT_EVENT]
+    events = spark.range(size, numPartitions=1).select(*columns)
+    one_task_per_step = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
+    with configured(spark, one_task_per_step):
+        profile = table_health.column_profile(events)
+        assert sum(row.distinct_count for row in profile.collect()) == size * len(columns)
+    steps, peak_bytes = [profile._jdf.queryExecution().executedPlan()], []
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(n) for n in range(step.children().size())]
+        if step.metrics().contains("peakMemory"):
+            peak_bytes.append(step.metrics().apply("peakMemory").value())
+    assert 0 < max(peak_bytes) / size < 200
